@@ -14,6 +14,11 @@ def collect_itemset(item: Column | str) -> Column:
     return F.sort_array(F.collect_set(item))
 
 
+def merge_itemsets(items: Column | str) -> Column:
+    """Aggregate a few itemsets into their union."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(items))))
+
+
 def as_text(items: str, separator: str = ",") -> Column:
     """An itemset as text, such as ``-8,2,10``."""
     return F.array_join(F.col(items).cast("array<string>"), separator)

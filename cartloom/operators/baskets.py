@@ -17,23 +17,20 @@ def complete_rows(basket_items: DataFrame) -> DataFrame:
     return basket_items.where(F.col("basket_id").isNotNull() & F.col("item_id").isNotNull())
 
 
-def build_baskets(basket_items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per basket, or per basket and value of the ``by`` columns.
+def build_baskets(basket_items: DataFrame, by: Sequence[str] = (), *aggregates: Column) -> DataFrame:
+    """One row per basket, or per basket and value of the ``by`` columns, with any further aggregates.
 
     Repeats are removed before the shuffle, so however many rows share a basket id, its group is no
     larger than the assortment.
     """
-    return complete_rows(basket_items).groupBy(*by, "basket_id").agg(collect_itemset("item_id").alias("items"))
+    rows = complete_rows(basket_items)
+    return rows.groupBy(*by, "basket_id").agg(collect_itemset("item_id").alias("items"), *aggregates)
 
 
 def describe_baskets(basket_items: DataFrame) -> DataFrame:
     """Baskets with their number of distinct items, ``basket_size``, and of rows, ``n_rows``."""
-    return (
-        complete_rows(basket_items)
-        .groupBy("basket_id")
-        .agg(collect_itemset("item_id").alias("items"), F.count("*").alias("n_rows"))
-        .select("basket_id", "items", F.size("items").alias("basket_size"), "n_rows")
-    )
+    baskets = build_baskets(basket_items, (), F.count("*").alias("n_rows"))
+    return baskets.select("basket_id", "items", F.size("items").alias("basket_size"), "n_rows")
 
 
 def basket_members(baskets: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,11 +47,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
-    file_system, draft = hadoop_path(spark, f"{path}.draft")
+    file_system, draft = hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, hadoop_path(spark, path)[1]):
-        raise OSError(f"could not create {path}")
+    if exists(spark, path) or not file_system.rename(draft, hadoop_path(spark, path)[1]):
+        raise FileExistsError(f"another writer has created {path}")

@@ -30,3 +30,13 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_feed(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    """A stream over the Parquet files that appear in a folder, with the schema of the named table."""
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan that uses it."""
+    return spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>)))").limit(0)

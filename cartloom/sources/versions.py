@@ -8,23 +8,19 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartloom.sources import folders
 
-_MANIFEST = "_manifest.json"
-_VERSION_FOLDER = re.compile(r"v\d{10}-[0-9a-f]+")
-
 
 @dataclass(frozen=True)
 class Version:
-    """One finished version: the schemas of its named parts, and the notes that its writer left."""
+    """One finished version: its folder within the table, the schemas of its parts, and its writer's notes."""
 
     number: int
     folder: str
@@ -38,16 +34,14 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._finished: dict[str, Version] = {}
+        self._seen: list[Version] = []
+        self._written: list[Version] = []
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        for name in folders.list_names(self.spark, self.path):
-            manifest = f"{self.path}/{name}/{_MANIFEST}"
-            if name not in self._finished and _VERSION_FOLDER.fullmatch(name) and folders.exists(self.spark, manifest):
-                content = json.loads(folders.read_text(self.spark, manifest))
-                self._finished[name] = Version(folder=f"{self.path}/{name}", **content)
-        return sorted(self._finished.values(), key=lambda version: version.number)
+        while folders.exists(self.spark, manifest := self._manifest(len(self._seen) + 1)):
+            self._seen.append(Version(**json.loads(folders.read_text(self.spark, manifest))))
+        return list(self._seen)
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
@@ -59,8 +53,7 @@ class VersionedTable:
 
     def next_number(self) -> int:
         """The number that the next commit will get."""
-        latest = self.latest()
-        return latest.number + 1 if latest else 1
+        return len(self.versions()) + 1
 
     def read(self, part: str, version: Version | None = None) -> DataFrame:
         """One part of a version, by default of the newest."""
@@ -72,19 +65,30 @@ class VersionedTable:
         if not holders:
             raise FileNotFoundError(f"no finished version of {self.path} has {part!r}")
         reader = self.spark.read.schema(StructType.fromJson(holders[-1].schemas[part]))
-        return reader.parquet(*(folders.literal_path(f"{version.folder}/{part}") for version in holders))
+        return reader.parquet(*(folders.literal_path(f"{self.path}/{version.folder}/{part}") for version in holders))
 
     def commit(self, parts: Mapping[str, DataFrame], **notes) -> Version:
         """Write the next version. The notes must be JSON values."""
         number = self.next_number()
-        folder = f"{self.path}/v{number:010d}-{uuid.uuid4().hex[:12]}"
+        schemas = {part: frame.schema.jsonValue() for part, frame in parts.items()}
+        version = Version(number, f"v{number}-{uuid.uuid4().hex}", schemas, notes)
         for part, frame in parts.items():
-            frame.write.parquet(f"{folder}/{part}")
-        version = Version(number, folder, {part: frame.schema.jsonValue() for part, frame in parts.items()}, notes)
+            frame.write.parquet(f"{self.path}/{version.folder}/{part}")
         self.seal(version)
+        self._written.append(version)
         return version
 
     def seal(self, version: Version) -> None:
         """Make a written version visible."""
-        manifest = {"number": version.number, "schemas": version.schemas, "notes": version.notes}
-        folders.create_text(self.spark, f"{version.folder}/{_MANIFEST}", json.dumps(manifest))
+        folders.create_text(self.spark, self._manifest(version.number), json.dumps(asdict(version)))
+
+    def expire(self, parts: Iterable[str], keep: int) -> None:
+        """Remove superseded parts from all but the last ``keep`` versions that this object wrote itself."""
+        while len(self._written) > keep:
+            version = self._written.pop(0)
+            for part in version.schemas.keys() & set(parts):
+                file_system, location = folders.hadoop_path(self.spark, f"{self.path}/{version.folder}/{part}")
+                file_system.delete(location, True)
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/_versions/{number}.json"
