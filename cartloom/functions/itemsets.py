@@ -19,9 +19,9 @@ def merge_itemsets(items: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_list(items))))
 
 
-def as_text(items: str, separator: str = ",") -> Column:
+def as_text(items: Column | str, separator: str = ",") -> Column:
     """An itemset as text, such as ``-8,2,10``."""
-    return F.array_join(F.col(items).cast("array<string>"), separator)
+    return F.array_join((F.col(items) if isinstance(items, str) else items).cast("array<string>"), separator)
 
 
 def all_but_last(items: str) -> Column:

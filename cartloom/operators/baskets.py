@@ -48,11 +48,6 @@ def keep_items(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def merge_equal_baskets(baskets: DataFrame) -> DataFrame:
-    """One row per distinct content, under its smallest ``basket_id``, standing for ``weight`` baskets."""
-    return baskets.groupBy("items").agg(F.min("basket_id").alias("basket_id"), F.count("*").alias("weight"))
-
-
 def item_counts(basket_items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per item, its rows (``occurrences``) and its distinct baskets (``support_count``)."""
     return (

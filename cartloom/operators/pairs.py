@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.thresholds import Share, exact, min_count, ratio_at_least, ratio_at_most, times
 from cartloom.operators.candidates import join_candidates
 from cartloom.operators.growth import grow_itemsets
-from cartloom.operators.ranking import best_per_group
+from cartloom.operators.mining import Mined
+from cartloom.operators.ranking import best_per_group, with_place
 from cartloom.staging import cached, stage
 
-PLACE_BUCKETS = 1024
-
 
 def pair_counts(baskets: DataFrame, threshold: int | Column, *, commonest_first: bool = False) -> DataFrame:
     """The pairs ``item_a < item_b`` that reach a threshold, with their items' ``count_a`` and ``count_b``.
@@ -62,23 +61,28 @@ def bought_together(baskets: DataFrame, min_shared: int, limit: int) -> DataFram
     return best.select("item_id", "rank", "partner_id", "support_count", "similarity")
 
 
-def _expected_pairs(baskets: DataFrame, min_support: Share, min_expected: Share) -> DataFrame:
-    """Pairs of frequent items, also those that never meet, that chance would put in enough baskets.
+def pairs_of_frequent_items(baskets: DataFrame, min_support: Share, floor: int = 1) -> Mined:
+    """The frequent items, and all pairs of them that share a basket.
 
-    However many baskets there are, the frequent items number at most their mean size over the support.
+    However many baskets there are, the frequent items number at most the mean basket size over the support.
     """
     with cached(baskets):
         n_baskets = baskets.count()
-        # A frequent item needs only one basket with a partner; a rare item cannot reach its minimum.
-        threshold = min_count(n_baskets, min_support)
-        itemsets = grow_itemsets(baskets, F.when(F.col("support_count") >= threshold, 1).otherwise(threshold), max_size=2)
-    singles = itemsets.where("k = 1")
-    pairs = join_candidates(singles).join(itemsets.drop("k"), "items", "left").fillna(0, ["support_count"])
+        threshold = min_count(n_baskets, min_support, floor)
+        # One basket is enough in the branch of a frequent item, and a rare item fails its own minimum.
+        minimum = F.when(F.col("support_count") >= threshold, 1).otherwise(threshold)
+        return Mined(grow_itemsets(baskets, minimum, max_size=2), n_baskets, threshold)
+
+
+def _expected_pairs(baskets: DataFrame, min_support: Share, min_expected: Share) -> DataFrame:
+    """Pairs of frequent items, also those that never meet, that chance would put in enough baskets."""
+    mined = pairs_of_frequent_items(baskets, min_support)
+    pairs = join_candidates(mined.level(1)).join(mined.level(2), ["items", "k"], "left").fillna(0, ["support_count"])
     chance = times("count_a", "count_b")
     return (
-        with_item_counts(pairs, singles)
-        .where(ratio_at_least(chance, n_baskets, min_expected))
-        .withColumns({"n_baskets": F.lit(n_baskets), "expected_count": chance.cast("double") / n_baskets})
+        with_item_counts(pairs, mined.level(1))
+        .where(ratio_at_least(chance, mined.n_baskets, min_expected))
+        .withColumns({"n_baskets": F.lit(mined.n_baskets), "expected_count": chance.cast("double") / mined.n_baskets})
     )
 
 
@@ -118,31 +122,11 @@ def significant_pairs(baskets: DataFrame, min_support: Share, false_discovery_ra
 
 
 def discoveries(tests: DataFrame, false_discovery_rate: Share) -> DataFrame:
-    """The rows whose ``p_value`` passes the procedure of Benjamini and Hochberg (1995).
-
-    A p-value's place in the sorted order is its place within a bucket plus the sizes of the buckets
-    before it, so no task sorts all the tests.
-    """
+    """The rows whose ``p_value`` passes the procedure of Benjamini and Hochberg (1995)."""
     rate = float(exact(false_discovery_rate))
     if not 0 < rate <= 1:
         raise ValueError(f"the false discovery rate must lie in (0, 1], got {false_discovery_rate}")
     staged = stage(tests)
-    values = (
-        staged.frame.where(F.col("p_value") <= rate)
-        .groupBy("p_value")
-        .count()
-        .withColumn("bucket", F.floor(F.col("p_value") / rate * PLACE_BUCKETS))
-    )
-    offsets = (
-        values.groupBy("bucket")
-        .agg(F.sum("count").alias("size"))
-        .select("bucket", (F.sum("size").over(Window.orderBy("bucket")) - F.col("size")).alias("offset"))
-    )
-    place = F.col("offset") + F.sum("count").over(Window.partitionBy("bucket").orderBy("p_value"))
-    cutoff = (
-        values.join(F.broadcast(offsets), "bucket")
-        .withColumn("place", place)
-        .where(F.col("p_value") * staged.n_rows <= rate * F.col("place"))
-        .select(F.max("p_value"))
-    )
+    hopeful = with_place(staged.frame.select("p_value").where(F.col("p_value") <= rate), "p_value")
+    cutoff = hopeful.where(F.col("p_value") * staged.n_rows <= rate * F.col("place")).select(F.max("p_value"))
     return staged.frame.where(F.col("p_value") <= cutoff.scalar())

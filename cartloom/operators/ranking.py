@@ -1,10 +1,12 @@
-"""The best few rows of each group."""
+"""Ranking rows without sending a whole group, or a whole table, to one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartloom.staging import checkpoint
+
 
 def best_per_group(rows: DataFrame, group: str, limit: int, *order: Column | str) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
@@ -13,3 +15,15 @@ def best_per_group(rows: DataFrame, group: str, limit: int, *order: Column | str
     """
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", place).where(F.col("rank") <= limit)
+
+
+def with_place(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """All rows with their ``place`` in an order, from 1: their place in a sorted range plus the earlier ranges."""
+    numbered = checkpoint(
+        rows.orderBy(*order).withColumns({"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    )
+    # One row per partition, so both the window and the broadcast are bounded.
+    ranges = numbered.groupBy("range").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    shifts = ranges.select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("last")).alias("shift"))
+    placed = numbered.join(F.broadcast(shifts), "range")
+    return placed.select(*rows.columns, (F.col("place") + F.col("shift")).alias("place"))
