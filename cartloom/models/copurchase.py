@@ -13,7 +13,7 @@ from cartloom.operators.baskets import basket_members, item_supports
 from cartloom.operators.pairs import both_ways, pair_counts
 from cartloom.operators.ranking import best_per_group, with_place
 from cartloom.sources.versions import VersionedTable
-from cartloom.staging import cached, checkpoint, lookup
+from cartloom.staging import cached, lookup
 
 POPULARITY_WEIGHT = 0.01
 
@@ -30,7 +30,7 @@ class CoPurchaseModel:
 
     @classmethod
     def fit(
-        cls, baskets: DataFrame, min_chance: float = 0.02, min_shared: int = 2, shrinkage: int = 10
+        cls, baskets: DataFrame, min_chance: float = 0.02, min_shared: int = 3, shrinkage: int = 10
     ) -> CoPurchaseModel:
         """Learn from baskets. ``shrinkage`` baskets without the partner temper what a rare item claims."""
         with cached(baskets):

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.itemsets import holds_all
 from cartloom.operators.baskets import keep_items
-from cartloom.staging import stage
+from cartloom.operators.subsets import in_stripes, widest_unstriped
+from cartloom.settings import ITEMSET_CHUNK_BYTES
+from cartloom.staging import checkpoint, stage
 
 MAX_PREFIX = 4
+FEW_MEMBERS = 10_000
 
 
 def match_itemsets(baskets: DataFrame, itemsets: DataFrame, relevant: Column | str = "items") -> DataFrame:
@@ -19,34 +25,47 @@ def match_itemsets(baskets: DataFrame, itemsets: DataFrame, relevant: Column | s
     The work thus follows the number of matches, not baskets times itemsets, nor the subsets of a large
     basket. Itemsets longer than ``MAX_PREFIX`` are joined on their prefix and then checked in full.
 
-    The result has the other columns of both inputs, and in ``basket`` those items of the basket that
-    occur in ``relevant``, an array over the columns of ``itemsets`` that must include their items.
+    The itemsets go to the baskets, which are many times larger once expanded and so are never shuffled.
+    If the itemsets are measured to be too large for one broadcast, they go in chunks, a pass for each.
+
+    The result has the other columns of both inputs, and in ``basket`` at least those items of the basket
+    that are in the itemset's ``relevant``, an array that must include its items.
     """
-    wanted = stage(itemsets.where(F.size("items") > 0), longest=F.max(F.size("items")))
-    depth = min(wanted.totals["longest"] or 1, MAX_PREFIX)
-    members = wanted.frame.select(F.explode(relevant).alias("item_id"))
-    prefixes = wanted.frame.select(
-        F.explode(F.array(*(F.slice("items", 1, length) for length in range(1, depth + 1)))).alias("prefix")
+    wanted = stage(
+        itemsets.where(F.size("items") > 0), longest=F.max(F.size("items")), n_members=F.sum(F.size(relevant))
     )
-    if not wanted.is_small:
-        members, prefixes = members.distinct(), prefixes.distinct()
+    depth = min(wanted.totals["longest"] or 1, MAX_PREFIX)
+    striped = depth > 1 and wanted.totals["n_members"] > FEW_MEMBERS
+    n_chunks = min(wanted.n_rows, math.ceil(wanted.n_bytes / ITEMSET_CHUNK_BYTES.of(baskets.sparkSession)))
+    if n_chunks <= 1:
+        return _match_chunk(baskets, wanted.frame, relevant, depth, striped)
+    ranges = checkpoint(wanted.frame.repartitionByRange(n_chunks, "items").withColumn("chunk", F.spark_partition_id()))
+    chunks = (ranges.where(F.col("chunk") == number).drop("chunk") for number in range(n_chunks))
+    return reduce(DataFrame.union, (checkpoint(_match_chunk(baskets, c, relevant, depth, striped)) for c in chunks))
+
+
+def _match_chunk(baskets: DataFrame, chunk: DataFrame, relevant: Column | str, depth: int, striped: bool) -> DataFrame:
+    members = F.broadcast(chunk.select(F.explode(relevant).alias("item_id")))
+    if striped:
+        is_wide = F.size("items") > widest_unstriped(2)
+        walk = in_stripes(*(keep_items(baskets.where(side), members) for side in (~is_wide, is_wide)), 2)
+    else:
+        walk = keep_items(baskets, members).withColumns({"stripe": F.lit(0), "n_stripes": F.lit(1)})
 
-    walk = keep_items(baskets, wanted.lookup(members)).withColumnRenamed("items", "basket")
-    walk = walk.withColumns({"prefix": F.slice("basket", 1, 0), "place": F.lit(-1)})
     end = F.size("basket")
-    for length in range(1, depth + 1):
+    walk = walk.withColumnRenamed("items", "basket")
+    walk = walk.withColumn("place", F.explode(F.sequence("stripe", end - 1, "n_stripes")))
+    walk = walk.withColumn("prefix", F.slice("basket", F.col("place") + 1, 1))
+    beginnings = F.array(*(F.slice("items", 1, length) for length in range(1, depth)))
+    for _ in range(1, depth):
+        walk = walk.join(F.broadcast(chunk.select(F.explode(beginnings).alias("prefix"))), "prefix", "left_semi")
         # Stepping to the place past the basket's end leaves a prefix as it is, for the shorter itemsets.
-        places = F.sequence(F.least(F.col("place") + 1, end), end if length > 1 else end - 1)
-        walk = walk.withColumn("place", F.explode(places))
+        walk = walk.withColumn("place", F.explode(F.sequence(F.least(F.col("place") + 1, end), end)))
         walk = walk.withColumn("prefix", F.concat("prefix", F.slice("basket", F.col("place") + 1, 1)))
-        if length < depth:
-            walk = walk.join(wanted.lookup(prefixes), "prefix", "left_semi")
-
-    keyed = wanted.frame.withColumn("prefix", F.slice("items", 1, depth))
     return (
-        walk.join(wanted.lookup(keyed), "prefix")
+        walk.join(F.broadcast(chunk.withColumn("prefix", F.slice("items", 1, depth))), "prefix")
         .where((F.size("items") <= depth) | holds_all("basket", "items"))
-        .drop("prefix", "place")
+        .drop("prefix", "place", "stripe", "n_stripes")
     )
 
 

@@ -7,18 +7,17 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions.thresholds import Share, checked_support, exact, ratio_at_least
-from cartloom.operators.baskets import basket_members, complete_rows
+from cartloom.functions.thresholds import Share, checked_support, exact, min_count, min_count_column
+from cartloom.operators.baskets import basket_members, build_baskets, complete_rows, item_supports
 from cartloom.operators.candidates import frequent_candidates
+from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import frequent_itemsets
 from cartloom.operators.pairs import with_item_counts, with_similarity
-from cartloom.operators.tiles import tiled_self_join
-from cartloom.staging import cached, checkpoint
+from cartloom.staging import cached, checkpoint, stage
 
 HASH_RANGE = 2**52
 HLL_PRECISION = 14
 THETA_PRECISION = 15
-HASHES_PER_BAND = 2
 
 
 def sample_size(min_support: Share, tolerance: float, risk: float) -> int:
@@ -39,7 +38,7 @@ def sampled_itemsets(
     rows = complete_rows(basket_items)
     n_baskets = rows.agg(F.approx_count_distinct("basket_id")).first()[0]
     rate = min(1.0, wanted / max(n_baskets, 1))
-    sample = rows.where(F.pmod(F.xxhash64("basket_id"), F.lit(HASH_RANGE)) < math.ceil(rate * HASH_RANGE))
+    sample = rows.where(_draw("basket_id") < rate)
     estimate = F.round(F.col("support_count") / rate).cast("long")
     return frequent_itemsets(sample, min_support).select("items", "k", estimate.alias("estimated_count"))
 
@@ -83,29 +82,32 @@ def estimate_bundle_support(sketches: DataFrame, bundles: DataFrame) -> DataFram
     return bundles.select("bundle_id", "k").join(estimates, "bundle_id", "left").fillna(0, ["estimated_count"])
 
 
-def similar_items(baskets: DataFrame, min_similarity: Share, floor: int, miss_rate: float = 0.005) -> DataFrame:
+def similar_items(baskets: DataFrame, min_similarity: Share, floor: int, risk: float = 1e-3) -> DataFrame:
     """Pairs of items, each in at least ``floor`` baskets, whose Jaccard ``similarity`` reaches a minimum.
 
-    Only pairs that agree in a band of their MinHash signatures are counted (Broder, 1997), so every row
-    is exact but a pair may be missing: with a chance of ``miss_rate`` at the minimum, and far less above.
+    Each item keeps only its few baskets with the lowest hashes (Broder, 1997), so the search for
+    candidates grows with the assortment and not with the baskets. Similar items keep largely the same
+    ones. The candidates are then counted in full: every row is exact, but a pair may be missing, with
+    at most the given ``risk`` at the minimum similarity and far less above it.
     """
-    agreement = float(checked_support(min_similarity)) ** HASHES_PER_BAND
-    n_bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement)) if exact(min_similarity) < 1 else 1
+    # By Chernoff's bound, a count with this mean falls below half of it with at most that risk.
+    expected_overlap = 8 * math.log(1 / risk)
+    sketch_size = expected_overlap / float(checked_support(min_similarity))
+    least_overlap = min_count(2 * floor, exact(min_similarity) / (1 + exact(min_similarity)))
+    overlap = F.least(
+        min_count_column("support_count", min_similarity, least_overlap), F.lit(math.ceil(expected_overlap / 2))
+    )
     with cached(baskets):
-        members = basket_members(baskets.select("basket_id", "items"))
-        minimums = [F.min(F.xxhash64("basket_id", "band", F.lit(i))) for i in range(HASHES_PER_BAND)]
-        signatures = checkpoint(
-            members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-            .groupBy("item_id", "band")
-            .agg(F.xxhash64(*minimums).alias("bucket"), F.count("*").alias("support_count"))
-            .where(F.col("support_count") >= floor)
-        )
-        entries = signatures.select("bucket", F.struct("support_count", "item_id").alias("entry"))
-        candidates = (
-            tiled_self_join(entries, ["bucket"], "entry")
-            .where(ratio_at_least("smaller.support_count", "larger.support_count", min_similarity))
-            .select(F.sort_array(F.array("smaller.item_id", "larger.item_id")).alias("items"))
-        )
-        singles = signatures.where("band = 1").select(F.array("item_id").alias("items"), "support_count")
+        supports = stage(item_supports(baskets).where(F.col("support_count") >= floor))
+        members = basket_members(baskets).join(supports.lookup(), "item_id")
+        sketched = build_baskets(members.where(_draw("basket_id") * F.col("support_count") < sketch_size))
+        with cached(sketched):
+            candidates = grow_itemsets(sketched, overlap, max_size=2, commonest_first=True).where("k = 2")
+        singles = supports.frame.select(F.array("item_id").alias("items"), "support_count")
         pairs = with_item_counts(frequent_candidates(baskets, candidates, 1), singles)
         return checkpoint(with_similarity(pairs, min_similarity).drop("count_a", "count_b"))
+
+
+def _draw(key: str) -> Column:
+    """A number in [0, 1) that looks random but is always the same for one key."""
+    return F.pmod(F.xxhash64(key), F.lit(HASH_RANGE)) / HASH_RANGE

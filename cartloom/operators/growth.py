@@ -28,11 +28,9 @@ from pyspark.sql import functions as F
 from cartloom.functions.itemsets import after
 from cartloom.operators.branches import BRANCH_COLUMNS, finish_branches
 from cartloom.operators.searches import SupportSearch, sums
+from cartloom.settings import TASK_CELLS
 from cartloom.staging import Staged, checkpoint, parallelism, stage
 
-TASK_CELLS_SETTING = "spark.cartloom.taskCells"
-DEFAULT_TASK_CELLS = 8_000_000
-
 _STAYS_IN_SPARK = -1
 
 # The code that runs inside tasks travels with them, so executors need not have the package installed.
@@ -61,8 +59,7 @@ def grow_itemsets(
     """
     if max_size is not None and max_size < 1:
         raise ValueError(f"an itemset has at least one item, got a size of {max_size}")
-    spark = baskets.sparkSession
-    task_cells = int(spark.conf.get(TASK_CELLS_SETTING, str(DEFAULT_TASK_CELLS)))
+    task_cells = TASK_CELLS.of(baskets.sparkSession)
     fits_a_task = F.col("load") <= task_cells
     scope = [*by, "scope_baskets"] if by else []
     reported = [*scope, "items", *search.measures]

@@ -12,24 +12,34 @@ from cartloom.staging import parallelism
 SUBSETS_PER_STRIPE = 100_000
 
 
-def basket_subsets(baskets: DataFrame, k: int) -> DataFrame:
-    """One row per basket and subset of ``k`` of its items, with the baskets' other columns.
+def widest_unstriped(k: int) -> int:
+    """About the largest basket size whose subsets of ``k`` items fit one stripe."""
+    return max(k, int(math.exp((math.log(SUBSETS_PER_STRIPE) + math.lgamma(k + 1)) / k)))
+
+
+def in_stripes(narrow: DataFrame, wide: DataFrame, k: int) -> DataFrame:
+    """All baskets with ``stripe`` and ``n_stripes``, the wide ones copied and spread over the cluster.
 
-    A large basket has far too many subsets for one task. It is copied into stripes, spread over the
-    cluster, that each list the subsets starting at their share of its items.
+    A wide basket has far too many subsets for one task. Each of its stripes is responsible for those
+    that start at every ``n_stripes``-th item.
     """
-    if k < 1:
-        raise ValueError(f"a subset has at least one item, got a size of {k}")
     size = F.size("items")
-    n_subsets = F.exp(k * F.log(size) - math.lgamma(k + 1))
-    n_stripes = F.ceil(F.least(n_subsets / SUBSETS_PER_STRIPE, size - k + 1)).cast("int")
-    striped = (
-        baskets.where(size >= k)
-        .withColumn("n_stripes", n_stripes)
+    n_stripes = F.ceil(F.least(F.pow(size / widest_unstriped(k), k), size)).cast("int")
+    spread = (
+        wide.withColumn("n_stripes", n_stripes)
         .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("n_stripes") - 1)))
+        .repartition(parallelism(wide.sparkSession), "basket_id", "stripe")
     )
-    spread = striped.where("n_stripes > 1").repartition(parallelism(baskets.sparkSession), "basket_id", "stripe")
-    subsets = striped.where("n_stripes = 1").unionByName(spread)
+    return narrow.withColumns({"n_stripes": F.lit(1), "stripe": F.lit(0)}).unionByName(spread)
+
+
+def basket_subsets(baskets: DataFrame, k: int) -> DataFrame:
+    """One row per basket and subset of ``k`` of its items, with the baskets' other columns."""
+    if k < 1:
+        raise ValueError(f"a subset has at least one item, got a size of {k}")
+    size = F.size("items")
+    is_wide = size > widest_unstriped(k)
+    subsets = in_stripes(baskets.where(~is_wide), baskets.where(is_wide), k).where(F.col("stripe") <= size - k)
 
     places = [f"place_{i}" for i in range(k)]
     subsets = subsets.withColumn(places[0], F.explode(F.sequence("stripe", size - k, "n_stripes")))

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BROADCAST_LIMIT_SETTING = "spark.cartloom.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+from cartloom.settings import BROADCAST_BYTES
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,8 +70,7 @@ class Staged:
 
     @property
     def is_small(self) -> bool:
-        limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.n_bytes <= int(limit)
+        return self.n_bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
     def lookup(self, derived: DataFrame | None = None) -> DataFrame:
         """The frame, or one derived from it and of like size, as the small side of a join.
