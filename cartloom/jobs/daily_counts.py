@@ -11,7 +11,8 @@ from cartloom.sources import folders
 from cartloom.sources.versions import VersionedTable
 from cartloom.staging import parallelism, stage
 
-SCHEMA = "item_id bigint, occurrences bigint, support_count bigint, day_baskets bigint, scan_date date"
+_LOG = "day int, basket_id bigint, item_id bigint, count bigint"
+_COUNTS = "item_id bigint, occurrences bigint, support_count bigint, day_baskets bigint, scan_date date"
 
 
 class DailyItemCounts:
@@ -38,14 +39,14 @@ class DailyItemCounts:
             version = self.log.commit(
                 {"rows": logged.frame.sortWithinPartitions("day")}, batch=batch, days=sorted(logged.totals["days"])
             )
-        counts = _daily_counts(read_days(self.log, "rows", version.notes["days"]))
+        counts = _daily_counts(read_days(self.log, "rows", _LOG, version.notes["days"]))
         # Ranges keep most days in one file and still let several tasks write a large day.
         writer = counts.repartitionByRange(parallelism(self.spark), "scan_date", "item_id").write
         writer.partitionBy("scan_date").option("partitionOverwriteMode", "dynamic").parquet(self.counts_path, "overwrite")
 
     def counts(self) -> DataFrame:
         """Per date and item, its rows, its distinct baskets, and the distinct baskets of that whole date."""
-        stored = self.spark.read.schema(SCHEMA).parquet(folders.literal_path(self.counts_path))
+        stored = self.spark.read.schema(_COUNTS).parquet(folders.literal_path(self.counts_path))
         return stored.select("scan_date", "item_id", "occurrences", "support_count", "day_baskets")
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.sources.tables import empty_table
 from cartloom.sources.versions import VersionedTable
 
 
@@ -15,13 +16,12 @@ def with_day(basket_items: DataFrame) -> DataFrame:
     return basket_items.where(F.col("scanned_at").isNotNull()).withColumn("day", F.unix_date(F.to_date("scanned_at")))
 
 
-def on_days(rows: DataFrame, days: Collection[int], column: str = "day") -> DataFrame:
-    """The rows of the given days. The filter reaches the Parquet scan."""
-    return rows.where(f"{column} IN ({', '.join(map(str, sorted(days)))})" if days else "false")
+def is_among(column: str, days: Collection[int]) -> Column:
+    """Whether a column is one of the days. As a filter, this reaches the Parquet scan."""
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(days)))})" if days else "false")
 
 
-def read_days(log: VersionedTable, part: str, days: Collection[int]) -> DataFrame:
+def read_days(log: VersionedTable, part: str, schema: str, days: Collection[int]) -> DataFrame:
     """The logged rows of some days, from only those versions whose ``days`` note names one of them."""
-    versions = log.versions()
-    holders = [version for version in versions if not set(days).isdisjoint(version.notes["days"])]
-    return on_days(log.read_all(part, holders or versions[:1]), days)
+    holders = [version for version in log.versions() if not set(days).isdisjoint(version.notes["days"])]
+    return log.read_all(part, holders).where(is_among("day", days)) if holders else empty_table(log.spark, schema)

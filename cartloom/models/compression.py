@@ -1,130 +1,109 @@
 """The itemsets that describe the baskets most briefly, and the baskets that they describe badly.
 
-A *code* stands for an itemset and costs fewer bits the more it is used. Every basket is written as
-codes that do not overlap, at first one per item. Two codes are merged wherever they occur together if
-that shortens the whole description, the table of codes included (after Smets and Vreeken, 2012).
+A basket is written as itemsets that do not overlap, and single items for the rest. Each has a code that
+is the shorter the more it is used. An itemset stays in the table of codes only while it saves more bits
+than its entry costs (after Vreeken, van Leeuwen and Siebes, 2011).
 """
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions.thresholds import Share, min_count
-from cartloom.operators.baskets import basket_members, item_supports
-from cartloom.operators.pairs import both_ways, pair_counts
-from cartloom.staging import Staged, checkpoint, lookup, stage
+from cartloom.functions.thresholds import Share
+from cartloom.operators.baskets import item_supports
+from cartloom.operators.condensed import closed_itemsets
+from cartloom.operators.containment import match_itemsets
+from cartloom.operators.mining import mine_baskets
+from cartloom.staging import Staged, cached, checkpoint, lookup, stage
 
 
 class Description(NamedTuple):
     """A table of codes, and the baskets written with it."""
 
     codes: DataFrame
-    """``code``, the ``items`` that it stands for, its ``usage`` and its length in ``bits``."""
+    """``items``, their number ``k``, the ``usage`` of their code and its length in ``bits``."""
 
     baskets: DataFrame
-    """``basket_id`` and ``codes``."""
+    """``basket_id`` and its ``parts``: itemsets from ``codes`` that together are exactly the basket."""
 
 
-def compress_baskets(baskets: DataFrame, min_support: Share, floor: int = 5, max_passes: int = 6) -> Description:
-    """Learn a table of codes. A merge must apply to ``min_support`` of the baskets and to ``floor`` of them.
+def compress_baskets(baskets: DataFrame, min_support: Share, floor: int = 5, passes: int = 2) -> Description:
+    """Choose codes among the closed itemsets; each must be used in ``min_support`` of the baskets.
 
-    A pass merges all codes that are each other's best partner, so the itemsets can double in each.
+    Each pass writes all baskets with the codes still in the running, prices these by the use that they
+    got, and drops those that do not pay. All candidates are thus judged at once, not one per pass.
     """
-    singles = item_supports(baskets).select(F.array("item_id").alias("items"))
-    meanings = stage(singles.select(F.xxhash64("items").alias("code"), "items"))
-    entry_bits = 4 * math.log2(max(meanings.n_rows, 2))
-
-    def measured(frame: DataFrame) -> Staged:
-        return stage(frame, n_codes=F.coalesce(F.sum(F.size("items")), F.lit(0)))
-
-    coded = measured(baskets.select("basket_id", F.transform("items", lambda x: F.xxhash64(F.array(x))).alias("items")))
-    threshold, meanings = min_count(coded.n_rows, min_support, floor), meanings.frame
-    for _ in range(max_passes):
-        pairs = _best_merges(pair_counts(coded.frame, threshold), coded.totals["n_codes"], entry_bits)
-        merges = stage(_with_meaning(pairs, meanings))
-        if not merges.n_rows:
-            break
-        meanings = meanings.union(merges.frame.select("code", "items"))
-        coded = measured(_apply(coded.frame, merges))
-
-    usages = item_supports(coded.frame).toDF("code", "usage")
-    codes = meanings.distinct().join(usages, "code").withColumn("bits", F.log2(coded.totals["n_codes"] / F.col("usage")))
-    return Description(checkpoint(codes), coded.frame.toDF("basket_id", "codes"))
-
-
-def _best_merges(pairs: DataFrame, n_codes: int, entry_bits: float) -> DataFrame:
-    """The ``parts`` of merges that save more than a table entry costs, with no code in two of them."""
-
-    def drop_in_weight(before: Column) -> Column:
-        after = before - F.col("support_count")
-        return before * F.log2(before) - after * F.log2(F.greatest(after, F.lit(1)))
-
-    # With usages u that add up to n, the baskets take n log n - sum(u log u) bits.
-    saved = (
-        drop_in_weight(F.lit(n_codes))
-        - drop_in_weight(F.col("item_count"))
-        - drop_in_weight(F.col("partner_count"))
-        + drop_in_weight(F.col("support_count"))
-    )
-    parts = F.sort_array(F.array("item_id", "partner_id"))
-    return (
-        both_ways(pairs)
-        .where(saved > entry_bits)
-        .groupBy("item_id")
-        .agg(F.max(F.struct(F.floor(saved), parts.alias("parts")))["parts"].alias("parts"))
-        .groupBy("parts")
-        .count()
-        .where("count = 2")
-    )
-
-
-def _with_meaning(merges: DataFrame, meanings: DataFrame) -> DataFrame:
-    return (
-        merges.select("parts", F.explode("parts").alias("code"))
-        .join(meanings, "code")
-        .groupBy("parts")
-        .agg(F.sort_array(F.flatten(F.collect_set("items"))).alias("items"))
-        .withColumn("code", F.xxhash64("items"))
-    )
-
-
-def _apply(coded: DataFrame, merges: Staged) -> DataFrame:
-    """Replace the two parts of a merge by its code in every basket that has both."""
-    targets = merges.lookup(merges.frame.select(F.explode("parts").alias("item_id"), "code"))
-    return (
-        basket_members(coded.repartition("basket_id"))
-        .join(targets, "item_id", "left")
-        .groupBy("basket_id", F.coalesce("code", "item_id").alias("code"))
-        .agg(F.count("*").alias("n_parts"), F.min("item_id").alias("part"))
-        .groupBy("basket_id")
-        .agg(F.collect_list(F.when(F.col("n_parts") == 2, F.col("code")).otherwise(F.col("part"))).alias("items"))
-    )
-
-
-def unusual_baskets(description: Description, max_deviations: float = 3.0) -> DataFrame:
+    with cached(baskets):
+        mined = mine_baskets(baskets, min_support, floor=floor)
+        singles = stage(item_supports(baskets), n_cells=F.coalesce(F.sum("support_count"), F.lit(0)))
+        n_cells = singles.totals["n_cells"]
+        candidates = (
+            closed_itemsets(mined.itemsets)
+            .where("k > 1")
+            .select("items", F.col("support_count").alias("usage"), F.explode("items").alias("item_id"))
+            .join(singles.lookup(), "item_id")
+            .groupBy("items", "usage")
+            .agg(F.sum(F.log2(n_cells / F.col("support_count"))).alias("plain_bits"))
+        )
+
+        def paying(itemsets: DataFrame) -> Staged:
+            bits = F.log2(n_cells / F.col("usage"))
+            saving = F.round(F.col("plain_bits") - bits, 6)
+            pays = (F.col("usage") >= mined.min_count) & (F.col("usage") * saving > F.col("plain_bits") + bits)
+            return stage(itemsets.where(pays).select("items", "plain_bits", saving.alias("saving")))
+
+        table = paying(candidates)
+        with cached(match_itemsets(baskets, table.frame).select("basket_id", "items")) as matches:
+            for _ in range(passes):
+                table = paying(_usages(_cover(matches, table)).join(table.lookup(), "items"))
+            covered = baskets.join(_cover(matches, table), "basket_id", "left")
+            chosen = F.coalesce("parts", F.array())
+            rest = F.transform(F.array_except("items", F.flatten(chosen)), lambda item: F.array(item))
+            written = stage(
+                covered.select("basket_id", F.concat(chosen, rest).alias("parts")), n_parts=F.sum(F.size("parts"))
+            )
+    bits = F.log2(F.lit(written.totals["n_parts"]) / F.col("usage"))
+    codes = _usages(written.frame).select("items", F.size("items").alias("k"), "usage", bits.alias("bits"))
+    return Description(checkpoint(codes), written.frame)
+
+
+def _cover(matches: DataFrame, table: Staged) -> DataFrame:
+    """Per basket, in ``parts``, the matching itemsets taken by falling saving unless they overlap."""
+
+    def take(chosen: Column, items: Column) -> Column:
+        return F.when(F.arrays_overlap(F.flatten(chosen), items), chosen).otherwise(F.array_append(chosen, items))
+
+    nothing = F.array().cast(f"array<{matches.schema['items'].dataType.simpleString()}>")
+    options = F.sort_array(F.collect_list(F.struct("saving", "items")), asc=False)["items"]
+    return matches.join(table.lookup(), "items").groupBy("basket_id").agg(F.aggregate(options, nothing, take).alias("parts"))
+
+
+def _usages(written: DataFrame) -> DataFrame:
+    return written.select(F.explode("parts").alias("items")).groupBy("items").agg(F.count("*").alias("usage"))
+
+
+def unusual_baskets(description: Description, share: float = 0.01) -> DataFrame:
     """Per basket, the learned ``itemsets`` that it uses, its length in ``bits``, and whether it ``is_unusual``.
 
-    ``surprise`` is how many standard deviations longer it is than baskets with as many items tend to be.
+    ``surprise`` is its excess over the usual length for as many items, scaled by the root of their number
+    so that sizes compare. At most the given share of the baskets, the most surprising, are unusual.
     """
     lengths = stage(
-        description.baskets.select("basket_id", F.explode("codes").alias("code"))
-        .join(lookup(description.codes), "code")
+        description.baskets.select("basket_id", F.explode("parts").alias("items"))
+        .join(lookup(description.codes), "items")
         .groupBy("basket_id")
         .agg(
-            F.sum(F.size("items")).cast("int").alias("basket_size"),
-            F.sort_array(F.collect_list(F.when(F.size("items") > 1, F.col("items")))).alias("itemsets"),
+            F.sum("k").cast("int").alias("basket_size"),
+            F.sort_array(F.collect_list(F.when(F.col("k") > 1, F.col("items")))).alias("itemsets"),
             F.sum("bits").alias("bits"),
         ),
         bits_per_item=F.sum("bits") / F.sum("basket_size"),
     )
     size = F.col("basket_size")
-    excess = (F.col("bits") - size * F.lit(lengths.totals["bits_per_item"])) / F.sqrt(size)
-    # The least spread keeps rounding noise from standing out among baskets that are all alike.
-    spread = F.greatest(lengths.frame.select(F.sqrt(F.avg(excess * excess))).scalar(), F.lit(1e-6))
-    return lengths.frame.withColumn("surprise", excess / spread).withColumn(
-        "is_unusual", F.col("surprise") > max_deviations
-    )
+    # Two decimals leave few distinct values, which bounds the memory of the exact percentile.
+    surprise = F.round((F.col("bits") - size * F.lit(lengths.totals["bits_per_item"])) / F.sqrt(size), 2)
+    scored = lengths.frame.withColumns({"bits_per_item": F.col("bits") / size, "surprise": surprise})
+    return scored.withColumn("is_unusual", F.col("surprise") > scored.select(F.percentile("surprise", 1 - share)).scalar())

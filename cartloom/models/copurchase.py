@@ -15,7 +15,7 @@ from cartloom.operators.ranking import best_per_group, with_place
 from cartloom.sources.versions import VersionedTable
 from cartloom.staging import cached, lookup
 
-POPULARITY_WEIGHT = 0.01
+POPULARITY_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class CoPurchaseModel:
 
     @classmethod
     def fit(
-        cls, baskets: DataFrame, min_chance: float = 0.02, min_shared: int = 3, shrinkage: int = 10
+        cls, baskets: DataFrame, min_chance: float = 0.05, min_shared: int = 3, shrinkage: int = 10
     ) -> CoPurchaseModel:
         """Learn from baskets. ``shrinkage`` baskets without the partner temper what a rare item claims."""
         with cached(baskets):
@@ -56,31 +56,33 @@ class CoPurchaseModel:
     def complete(self, baskets: DataFrame, limit: int) -> DataFrame:
         """For each basket, the ``limit`` missing items with the strongest link from one that it holds."""
         holdings = basket_members(baskets.select("basket_id", "items")).withColumn("weight", F.lit(1))
-        return self._best_items(holdings, "basket_id", limit, F.max, popularity_weight=1.0)
+        return self._best_items(holdings, "basket_id", limit, F.max, popularity_weight=F.lit(1.0))
 
     def recommend(self, baskets: DataFrame, limit: int) -> DataFrame:
         """For each ``shopper_id``, the ``limit`` new items with most link strength from all their purchases."""
         purchases = basket_members(baskets.where(F.col("shopper_id").isNotNull()))
         holdings = purchases.groupBy("shopper_id", "item_id").agg(F.count("*").alias("weight"))
-        return self._best_items(holdings, "shopper_id", limit, F.sum, POPULARITY_WEIGHT)
+        return self._best_items(holdings, "shopper_id", limit, F.sum, POPULARITY_WEIGHT * F.sum("weight"))
 
     def _best_items(
-        self, holdings: DataFrame, owner: str, limit: int, combine: Callable[[str], Column], popularity_weight: float
+        self, holdings: DataFrame, owner: str, limit: int, combine: Callable[[str], Column], popularity_weight: Column
     ) -> DataFrame:
         """Rank the items that an owner does not hold, without scoring the whole assortment for each.
 
         An item without a link has only its popularity. So for an owner of n items, no such item beyond
         the n + ``limit`` most popular can make the list.
         """
+        # With an owner's rows side by side, their scores merge before the shuffle.
+        holdings = holdings.repartition(owner)
         linked = holdings.join(lookup(self.links), "item_id").select(
             owner, F.col("partner_id").alias("item_id"), (F.col("weight") * F.col("chance")).alias("score")
         )
         popular = (
             holdings.groupBy(owner)
-            .count()
-            .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + limit)))
+            .agg(F.count("*").alias("n_held"), popularity_weight.alias("weight"))
+            .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("n_held") + limit)))
             .join(lookup(self.popularity), "place")
-            .select(owner, "item_id", F.col("chance") * popularity_weight)
+            .select(owner, "item_id", F.col("weight") * F.col("chance"))
         )
         held = holdings.select(owner, "item_id", F.lit(None))
         scores = (

@@ -52,20 +52,25 @@ def _match_chunk(baskets: DataFrame, chunk: DataFrame, relevant: Column | str, d
     else:
         walk = keep_items(baskets, members).withColumns({"stripe": F.lit(0), "n_stripes": F.lit(1)})
 
-    end = F.size("basket")
+    # A prefix is one column per item. An itemset that is too short for it repeats its last item.
+    prefix = [f"prefix_{i}" for i in range(depth)]
+    keyed = chunk.withColumns({name: F.get("items", F.least(F.lit(i), F.size("items") - 1)) for i, name in enumerate(prefix)})
+    hashes = [F.xxhash64(*prefix[:length]) for length in range(1, depth)]
+
+    last_place = F.size("basket") - 1
+    places = F.sequence("stripe", last_place, "n_stripes")
     walk = walk.withColumnRenamed("items", "basket")
-    walk = walk.withColumn("place", F.explode(F.sequence("stripe", end - 1, "n_stripes")))
-    walk = walk.withColumn("prefix", F.slice("basket", F.col("place") + 1, 1))
-    beginnings = F.array(*(F.slice("items", 1, length) for length in range(1, depth)))
-    for _ in range(1, depth):
-        walk = walk.join(F.broadcast(chunk.select(F.explode(beginnings).alias("prefix"))), "prefix", "left_semi")
-        # Stepping to the place past the basket's end leaves a prefix as it is, for the shorter itemsets.
-        walk = walk.withColumn("place", F.explode(F.sequence(F.least(F.col("place") + 1, end), end)))
-        walk = walk.withColumn("prefix", F.concat("prefix", F.slice("basket", F.col("place") + 1, 1)))
+    for i, name in enumerate(prefix):
+        walk = walk.withColumn("place", F.explode(places)).withColumn(name, F.get("basket", "place"))
+        if i < depth - 1:
+            beginnings = F.broadcast(keyed.select(F.explode(F.array(*hashes)).alias("beginning")))
+            walk = walk.join(beginnings, hashes[i] == F.col("beginning"), "left_semi")
+            has_ended = F.col(name) == F.col(prefix[i - 1]) if i else F.lit(False)
+            places = F.sequence("place", F.when(has_ended, F.col("place")).otherwise(last_place))
     return (
-        walk.join(F.broadcast(chunk.withColumn("prefix", F.slice("items", 1, depth))), "prefix")
+        walk.join(F.broadcast(keyed), prefix)
         .where((F.size("items") <= depth) | holds_all("basket", "items"))
-        .drop("prefix", "place", "stripe", "n_stripes")
+        .drop(*prefix, "place", "stripe", "n_stripes")
     )
 
 

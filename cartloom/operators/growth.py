@@ -128,7 +128,8 @@ def _shard_count(branches: Staged, task_cells: int) -> int:
     """Enough groups of small branches to keep every core busy and each group within a task's means."""
     if not branches.totals["n_small"]:
         return 1
-    needed = math.ceil(branches.totals["small_load"] / task_cells)
+    # A load counts whole baskets, of which a branch gets the part after its item: half, over all items.
+    needed = math.ceil(branches.totals["small_load"] / 2 / task_cells)
     return min(branches.totals["n_small"], max(needed, parallelism(branches.frame.sparkSession)))
 
 

@@ -32,7 +32,9 @@ def update_itemsets(stored: Mined, baskets: DataFrame, changes: DataFrame, min_s
     threshold = min_count(n_baskets, min_support)
 
     changed = _state(changes, "previous_items", old=1, new=0).union(_state(changes, "items", old=0, new=1))
-    gains = checkpoint(_gains(changed, generate_candidates(stored.itemsets)))
+    needed_gain = threshold - stored.min_count + 1
+    watched = generate_candidates(stored.itemsets) if needed_gain >= 1 else stored.itemsets.where("k > 1")
+    gains = checkpoint(_gains(changed, watched.select("items")))
     corrected = stored.itemsets.join(gains, "items", "left").select(
         "items",
         "k",
@@ -40,7 +42,6 @@ def update_itemsets(stored: Mined, baskets: DataFrame, changes: DataFrame, min_s
         (F.col("support_count") + F.coalesce("gain", F.lit(0))).alias("new_count"),
     )
 
-    needed_gain = threshold - stored.min_count + 1
     risers = stage(gains.where(F.col("gain") >= needed_gain).join(stored.itemsets, "items", "left_anti"))
     if risers.n_rows or needed_gain < 1:
         unchanged = _state(baskets.join(changes, "basket_id", "left_anti"), "items", old=1, new=1)

@@ -81,23 +81,16 @@ def covering_itemsets(baskets: DataFrame, min_support: Share, n_picks: int) -> D
         combinations = mine_baskets(baskets, min_support).itemsets.where("k > 1")
         matches = checkpoint(match_itemsets(baskets, combinations).groupBy("basket", *combinations.columns).count())
 
-    picks = []
+    picks, is_covered = [], {}
     while len(picks) < n_picks:
-        n_new = F.col("k") - _n_covered([pick["items"] for pick in picks])
-        gains = matches.groupBy(*combinations.columns).agg(F.sum(n_new * F.col("count")).alias("newly_covered"))
-        best = gains.where("newly_covered > 0").orderBy(F.desc("newly_covered"), "k", "items").first()
+        n_covered = sum((F.array_contains("items", item) & covered).cast("int") for item, covered in is_covered.items())
+        gain = F.sum((F.col("k") - n_covered) * F.col("count")).alias("newly_covered")
+        gains = matches.groupBy(*combinations.columns).agg(gain).where("newly_covered > 0")
+        best = gains.orderBy(F.desc("newly_covered"), "k", "items").first()
         if best is None:
             break
-        picks.append(best)
+        picks.append((len(picks) + 1, *best))
+        is_held = reduce(operator.and_, (F.array_contains("basket", item) for item in best["items"]))
+        is_covered |= {item: is_held | is_covered.get(item, False) for item in best["items"]}
     layout = combinations.select(F.lit(0).alias("pick_no"), "*", F.lit(0).cast("long").alias("newly_covered"))
-    return baskets.sparkSession.createDataFrame([(no, *pick) for no, pick in enumerate(picks, 1)], layout.schema)
-
-
-def _n_covered(picks: list[list]) -> Column:
-    """How many of a match's ``items`` the picked itemsets already cover in its ``basket``."""
-    covering = {}
-    for pick in picks:
-        is_held = reduce(operator.and_, (F.array_contains("basket", item) for item in pick))
-        for item in pick:
-            covering[item] = covering[item] | is_held if item in covering else is_held
-    return sum(((F.array_contains("items", item) & held).cast("int") for item, held in covering.items()), F.lit(0))
+    return baskets.sparkSession.createDataFrame(picks, layout.schema)

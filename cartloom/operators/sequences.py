@@ -11,7 +11,9 @@ from cartloom.functions.itemsets import collect_itemset
 from cartloom.functions.thresholds import Share, min_count
 from cartloom.operators.baskets import basket_members
 from cartloom.operators.subsets import basket_subsets
-from cartloom.staging import cached, checkpoint, lookup, parallelism, stage
+from cartloom.staging import Staged, cached, checkpoint, lookup, stage
+
+VISITS_PER_LANE = 256
 
 
 def purchase_sequences(baskets: DataFrame, min_support: Share, floor: int = 1) -> DataFrame:
@@ -26,14 +28,8 @@ def purchase_sequences(baskets: DataFrame, min_support: Share, floor: int = 1) -
     """
     with cached(baskets.dropna(subset=["shopper_id", "paid_at"]).select("shopper_id", "paid_at", "items")) as dated:
         threshold = min_count(dated.select("shopper_id").distinct().count(), min_support, floor)
-
-        def frequent(occurrences: DataFrame, *items: str) -> DataFrame:
-            counts = occurrences.groupBy(*items).agg(F.count("*").alias("n_shoppers"))
-            return counts.where(F.col("n_shoppers") >= threshold)
-
         item_spans = checkpoint(_spans(basket_members(dated), "item_id"))
-        frequent_items = lookup(frequent(item_spans, "item_id"))
-        item_spans = item_spans.join(frequent_items, "item_id", "left_semi")
+        frequent_items = lookup(_frequent(item_spans, threshold, "item_id"))
         visits = checkpoint(
             basket_members(dated)
             .join(frequent_items, "item_id", "left_semi")
@@ -41,46 +37,32 @@ def purchase_sequences(baskets: DataFrame, min_support: Share, floor: int = 1) -
             .agg(collect_itemset("item_id").alias("items"))
         )
     histories = checkpoint(
-        item_spans.groupBy("shopper_id").agg(F.collect_list(F.struct("item_id", "first_at", "last_at")).alias("history"))
+        item_spans.join(frequent_items, "item_id", "left_semi")
+        .groupBy("shopper_id")
+        .agg(F.collect_list(F.struct("item_id", "first_at", "last_at")).alias("spans"))
+        .select("shopper_id", "spans.item_id", "spans.first_at", "spans.last_at")
+        .toDF("shopper_id", "bought", "firsts", "lasts")
     )
-    is_before = F.col("other.first_at") < F.col("last_at")
-    is_after = F.col("other.last_at") > F.col("first_at")
-
-    own_spans = histories.select("shopper_id", "history", F.inline("history")).withColumnRenamed("item_id", "a")
-    steps = own_spans.withColumn("other", F.explode("history")).where(is_after).withColumn("b", F.col("other.item_id"))
-    steps = stage(frequent(steps, "a", "b"))
-
-    def with_steps(occurrences: DataFrame, *required: str) -> DataFrame:
-        """Keep the occurrences in which each required step, such as ``ac``, is frequent."""
-        for names in map(list, required):
-            occurrences = occurrences.join(steps.lookup(steps.frame.select("a", "b").toDF(*names)), names, "left_semi")
-        return occurrences
-
-    def extended(occurrences: DataFrame, condition, name: str) -> DataFrame:
-        """Each occurrence with the shopper's items that meet a condition, under a new name."""
-        joined = occurrences.join(histories.hint("merge"), "shopper_id")
-        # Spread a hot shopper's rows before each is multiplied by the history.
-        spread = joined.repartition(parallelism(baskets.sparkSession), *occurrences.columns)
-        others = spread.select(*occurrences.columns, F.explode("history").alias("other"))
-        return others.where(condition).withColumn(name, F.col("other.item_id"))
-
-    later_visits = extended(visits.withColumn("last_at", F.col("paid_at")), is_before, "a")
-    step_spans = _spans(with_steps(later_visits.withColumn("b", F.explode("items")), "ab"), "a", "b")
-
-    as_baskets = visits.withColumn("basket_id", F.struct("shopper_id", "paid_at"))
-    together = basket_subsets(as_baskets, 2).withColumns({"a": F.get("items", 0), "b": F.get("items", 1)})
-    pair_spans = checkpoint(_spans(together, "a", "b"))
-    pair_spans = pair_spans.join(lookup(frequent(pair_spans, "a", "b")), ["a", "b"], "left_semi")
-    closing_pairs = pair_spans.select("shopper_id", F.col("a").alias("b"), F.col("b").alias("c"), "last_at")
 
+    started = histories.select("*", F.inline(F.arrays_zip("bought", "firsts")).alias("a", "first_at"))
+    steps = stage(_frequent(_bought_later(started, "b"), threshold, "a", "b"))
+
+    def with_history(spans: DataFrame) -> DataFrame:
+        return spans.join(histories.hint("merge"), "shopper_id")
+
+    arrivals = _bought_earlier(_join_in_lanes(visits, histories).withColumn("last_at", F.col("paid_at")), "a")
+    step_spans = _spans(_possible(arrivals.withColumn("b", F.explode("items")), steps, "ab"), "a", "b")
+    pair_spans = with_history(_frequent_pair_spans(visits, threshold))
+    closing_pairs = pair_spans.withColumnRenamed("b", "c").withColumnRenamed("a", "b")
     triples = {
-        "%s>%s>%s": with_steps(extended(step_spans, is_after, "c"), "ac", "bc"),
-        "%s,%s>%s": with_steps(extended(pair_spans, is_after, "c"), "ac", "bc"),
-        "%s>%s,%s": with_steps(extended(closing_pairs, is_before, "a"), "ab", "ac"),
+        "%s>%s>%s": _possible(_bought_later(with_history(step_spans), "c"), steps, "ac", "bc"),
+        "%s,%s>%s": _possible(_bought_later(pair_spans, "c"), steps, "ac", "bc"),
+        "%s>%s,%s": _possible(_bought_earlier(closing_pairs, "a"), steps, "ab", "ac"),
     }
     patterns = [steps.frame.select(F.format_string("%s>%s", "a", "b").alias("pattern"), "n_shoppers")]
     for form, occurrences in triples.items():
-        patterns.append(frequent(occurrences, *"abc").select(F.format_string(form, *"abc"), "n_shoppers"))
+        counts = _frequent(occurrences, threshold, "a", "b", "c")
+        patterns.append(counts.select(F.format_string(form, "a", "b", "c"), "n_shoppers"))
     return reduce(DataFrame.union, patterns)
 
 
@@ -89,3 +71,48 @@ def _spans(occurrences: DataFrame, *items: str) -> DataFrame:
     return occurrences.groupBy("shopper_id", *items).agg(
         F.min("paid_at").alias("first_at"), F.max("paid_at").alias("last_at")
     )
+
+
+def _frequent(occurrences: DataFrame, threshold: int, *items: str) -> DataFrame:
+    """The items that enough shoppers have, given one row per shopper and occurrence."""
+    return occurrences.groupBy(*items).agg(F.count("*").alias("n_shoppers")).where(F.col("n_shoppers") >= threshold)
+
+
+def _frequent_pair_spans(visits: DataFrame, threshold: int) -> DataFrame:
+    """The spans of the items ``a < b`` that enough shoppers buy on one visit."""
+    pairs = basket_subsets(visits.withColumn("basket_id", F.struct("shopper_id", "paid_at")), 2)
+    spans = checkpoint(_spans(pairs.withColumns({"a": F.get("items", 0), "b": F.get("items", 1)}), "a", "b"))
+    return spans.join(lookup(_frequent(spans, threshold, "a", "b")), ["a", "b"], "left_semi")
+
+
+def _bought_later(rows: DataFrame, name: str) -> DataFrame:
+    """Each row once per item of its history that was bought after its ``first_at``."""
+    others = rows.select("*", F.posexplode("lasts").alias("place", "other_at"))
+    return others.where(F.col("other_at") > F.col("first_at")).withColumn(name, F.get("bought", "place"))
+
+
+def _bought_earlier(rows: DataFrame, name: str) -> DataFrame:
+    """Each row once per item of its history that was bought before its ``last_at``."""
+    others = rows.select("*", F.posexplode("firsts").alias("place", "other_at"))
+    return others.where(F.col("other_at") < F.col("last_at")).withColumn(name, F.get("bought", "place"))
+
+
+def _possible(occurrences: DataFrame, steps: Staged, *required: str) -> DataFrame:
+    """Drop the patterns in which a required step, such as ``"ac"`` for ``a>c``, is not frequent.
+
+    Steps are compared by hash. A collision only lets a pattern be counted that then proves infrequent.
+    """
+    known = steps.lookup(steps.frame.select(F.xxhash64("a", "b").alias("step")))
+    for first, second in required:
+        occurrences = occurrences.join(known, F.xxhash64(first, second) == F.col("step"), "left_semi")
+    return occurrences
+
+
+def _join_in_lanes(visits: DataFrame, histories: DataFrame) -> DataFrame:
+    """Visits with their shopper's history. A shopper with many visits is salted over several lanes."""
+    lanes = visits.groupBy("shopper_id").agg(F.ceil(F.count("*") / VISITS_PER_LANE).alias("n_lanes"))
+    busy = lookup(lanes.where("n_lanes > 1"))
+    n_lanes = F.coalesce("n_lanes", F.lit(1))
+    visits = visits.join(busy, "shopper_id", "left").withColumn("lane", F.pmod(F.xxhash64("paid_at"), n_lanes))
+    histories = histories.join(busy, "shopper_id", "left").withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return visits.join(histories.hint("merge"), ["shopper_id", "lane"]).drop("lane", "n_lanes")

@@ -62,18 +62,14 @@ def return_classifier(
         return checkpoint(ReturnModel.load(spark, path).score(baskets.where(~is_earlier).drop("returned")))
 
 
-def _code_table(description: compression.Description) -> DataFrame:
-    return description.codes.select("items", F.size("items").alias("k"), "usage", "bits")
-
-
 def compression_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations that describe the baskets most briefly, with their usage and their length in bits."""
-    return readable(_code_table(compression.compress_baskets(read_baskets(spark, data_dir), 0.001)).where("k > 1"))
+    return readable(compression.compress_baskets(read_baskets(spark, data_dir), 0.001).codes.where("k > 1"))
 
 
 def compressing_itemsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How briefly learned itemsets describe each basket. The table of codes is written as Parquet."""
     description = compression.compress_baskets(read_baskets(spark, data_dir), 0.001)
-    write_table(_code_table(description), output or work_folder(spark, "code-table"))
+    write_table(description.codes, output or work_folder(spark, "code-table"))
     used = F.array_join(F.transform("itemsets", lambda items: as_text(items)), ";")
     return compression.unusual_baskets(description).withColumn("itemsets", used)

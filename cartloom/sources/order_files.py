@@ -33,28 +33,27 @@ def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the first of ``LINE_CLASSES`` that applies as ``line_class`` and, to valid lines, the two ids."""
-    raw = F.col("line_text")
-    text = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-    is_numeric = text.rlike(r"\A-?[0-9]+\t-?[0-9]+\z")
-    ids = {
-        field.name: F.when(F.col("is_numeric"), F.substring_index(text, "\t", side).try_cast(field.dataType))
+    text = F.col("line_text")
+    is_numeric = text.rlike(r"\A-?[0-9]+\t-?[0-9]+\r?\z")
+    ids = [
+        F.substring_index(text, "\t", side).try_cast(field.dataType).alias(field.name)
         for field, side in zip(PAIR_SCHEMA, (1, -1))
-    }
+    ]
     line_class = (
-        F.when(F.col("basket_id").isNotNull() & F.col("item_id").isNotNull(), "valid")
-        .when(F.col("is_numeric"), "out_of_range")
-        .when(text == "", "empty")
+        F.when(is_valid(), "valid")
+        .when(text.isin("", "\r"), "empty")
         .when(~text.rlike(r"\A[^\t]*\t[^\t]*\z"), "field_count")
-        .when(text.startswith("\t") | text.endswith("\t"), "empty_field")
-        .otherwise("not_integer")
+        .when(text.rlike(r"\A\t|\t\r?\z"), "empty_field")
+        .when(~is_numeric, "not_integer")
+        .otherwise("out_of_range")
     )
-    parsed = lines.withColumn("is_numeric", is_numeric).withColumns(ids).withColumn("line_class", line_class)
-    return parsed.drop("is_numeric")
+    # Behind a generator a line is parsed once; as plain columns, every later filter would parse it again.
+    return lines.select("*", F.inline(F.array(F.when(is_numeric, F.struct(*ids))))).withColumn("line_class", line_class)
 
 
 def is_valid() -> Column:
     """Whether a parsed line is a pair of ids."""
-    return F.col("line_class") == "valid"
+    return F.col("basket_id").isNotNull() & F.col("item_id").isNotNull()
 
 
 def is_malformed() -> Column:

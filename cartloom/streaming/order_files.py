@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.thresholds import Share, min_count
 from cartloom.operators.searches import sums
-from cartloom.sources.order_files import is_valid, malformed_lines, parse_lines
+from cartloom.sources.order_files import is_malformed, is_valid, malformed_lines, parse_lines
 from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob
 from cartloom.streaming.sightings import track_sightings
@@ -25,6 +25,7 @@ class OrderFileCounts(StreamJob):
     appended_parts = {"quarantine": "file_name string, line_text string, line_class string"}
 
     def prepare(self, lines: DataFrame) -> DataFrame:
+        """Three kinds of event: an item's line, a malformed line, and a new basket or item in a basket."""
         parsed = parse_lines(lines)
         new = track_sightings(parsed.where(is_valid())).where("is_new")
         evidence = [F.when(~is_valid(), F.col(name)).alias(name) for name in ("file_name", "line_text")]
@@ -35,15 +36,16 @@ class OrderFileCounts(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> Outcome:
         is_new_basket = F.col("is_new") & F.col("item_id").isNull()
         events = stage(batch.groupBy(*batch.columns).count(), n_baskets=F.sum(F.when(is_new_basket, F.col("count"))))
-        gains = events.frame.where(is_valid() | F.col("is_new") & F.col("item_id").isNotNull()).select(
-            "item_id",
-            F.when(is_valid(), F.col("count")).otherwise(0),
-            F.when(F.col("is_new"), F.col("count")).otherwise(0),
+        counts = (
+            self.stored("counts")
+            .union(events.frame.where("line_class = 'valid'").select("item_id", "count", F.lit(0)))
+            .union(events.frame.where("is_new AND item_id IS NOT NULL").select("item_id", F.lit(0), "count"))
+            .groupBy("item_id")
+            .agg(*sums("occurrences", "support_count"))
         )
-        counts = self.stored("counts").union(gains).groupBy("item_id").agg(*sums("occurrences", "support_count"))
-        bad_lines = malformed_lines(events.frame.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))))
+        bad_lines = events.frame.where(is_malformed()).withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
         n_baskets = self.notes().get("n_baskets", 0) + (events.totals["n_baskets"] or 0)
-        return Outcome({"counts": counts, "quarantine": bad_lines}, {"n_baskets": n_baskets})
+        return Outcome({"counts": counts, "quarantine": malformed_lines(bad_lines)}, {"n_baskets": n_baskets})
 
     def counts(self, min_support: Share) -> DataFrame:
         """Per item, its ``occurrences``, its ``support_count``, and whether it ``is_frequent``."""

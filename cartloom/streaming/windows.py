@@ -1,8 +1,9 @@
-"""Frequent itemsets per window of days, from a live feed of scans."""
+"""Mining windows of days of ``scanned_at`` from a live feed of scans."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from abc import abstractmethod
+from collections.abc import Collection, Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,105 +11,132 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.itemsets import merge_itemsets
 from cartloom.functions.thresholds import Share, checked_support
-from cartloom.jobs.day_log import on_days, read_days, with_day
+from cartloom.jobs.day_log import is_among, read_days, with_day
 from cartloom.operators.baskets import build_baskets, complete_rows
 from cartloom.operators.segments import mine_segments
+from cartloom.operators.sliding import sliding_pairs
 from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob
 
 FIRST_MONDAY = 4
+_DAY_BASKETS = "day int, basket_id bigint, items array<bigint>"
 
 
-class WindowedItemsets(StreamJob):
-    """Mines windows of ``length`` days of ``scanned_at`` that start every ``slide`` days from a Monday.
+class _WindowJob(StreamJob):
+    """Logs each batch's baskets by day, and mines a window from the logged days of that window alone."""
 
-    With a ``lateness``, rows that arrive later than that after their scan are dropped, and a window is
-    mined once, when no row for it can come any more. Without one, no row is dropped, and each batch
-    revises the windows that it touches. Only the days of those windows are read again.
+    def __init__(self, spark: SparkSession, path: str, min_support: Share, floor: int):
+        super().__init__(spark, path)
+        self.min_support, self.floor = checked_support(min_support), floor
+
+    @abstractmethod
+    def _days_of(self, start: int) -> Iterable[int]:
+        """The days under which the baskets of a window are logged."""
+
+    @abstractmethod
+    def _mine(self, day_baskets: DataFrame, starts: Collection[int]) -> DataFrame:
+        """The results of some windows, each row with its window's ``start``."""
+
+    def _outcome(self, new_baskets: DataFrame, new_days: list[int], starts: Collection[int], **notes) -> Outcome:
+        parts = {"baskets": new_baskets.sortWithinPartitions("day")} if new_days else {}
+        if starts:
+            days = {day for start in starts for day in self._days_of(start)}
+            baskets = new_baskets.where(is_among("day", days)).union(read_days(self.table, "baskets", _DAY_BASKETS, days))
+            parts["results"] = self._mine(baskets, starts).withColumn("version", F.lit(self.table.next_number()))
+        return Outcome(parts, {"days": sorted(new_days), "mined": sorted(starts), **notes})
+
+    def _results(self, start_name: str) -> DataFrame:
+        """Each window as it was last mined; versions that have been revised in full are not read."""
+        newest = {start: version for version in self.table.versions() for start in version.notes["mined"]}
+        if newest:
+            current = ", ".join(f"({start}, {version.number})" for start, version in newest.items())
+            versions = {version.number: version for version in newest.values()}
+            results = self.table.read_all("results", versions.values()).where(f"(start, version) IN ({current})")
+        else:
+            results = self.stored("results")
+        return results.select(F.date_from_unix_date("start").alias(start_name), *results.drop("start", "version").columns)
+
+
+class WeeklyItemsets(_WindowJob):
+    """Mines each week, from Monday, once no row for it can come any more.
+
+    A row that arrives more than ``lateness`` after its scan is dropped.
     """
 
     appended_parts = {
-        "baskets": "day int, basket_id bigint, items array<bigint>",
-        "itemsets": "start int, scope_baskets bigint, items array<bigint>, k int, support_count bigint, version int",
+        "baskets": _DAY_BASKETS,
+        "results": "start int, items array<bigint>, k int, support_count bigint, week_baskets bigint, version int",
     }
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        min_support: Share,
-        *,
-        length: int,
-        slide: int,
-        floor: int = 1,
-        max_size: int | None = None,
-        lateness: timedelta | None = None,
+        self, spark: SparkSession, path: str, min_support: Share, floor: int = 1, lateness: timedelta = timedelta(days=2)
     ):
-        if slide < 1 or length < slide or length % slide:
-            raise ValueError(f"a window's length must be a multiple of its slide, got {length} and {slide}")
-        super().__init__(spark, path)
-        self.min_support, self.floor, self.max_size = checked_support(min_support), floor, max_size
-        self.length, self.slide, self.lateness = length, slide, lateness
+        super().__init__(spark, path, min_support, floor)
+        self.lateness = lateness
 
     def prepare(self, scans: DataFrame) -> DataFrame:
-        scans = with_day(complete_rows(scans))
-        if self.lateness is not None:
-            scans = scans.where(F.col("scanned_at") >= F.col("received_at") - self.lateness)
-        # Days that always fall into the same windows are stored under the first of them.
-        day = F.col("day") - F.pmod(F.col("day") - FIRST_MONDAY, F.lit(self.slide))
-        return scans.select(day.alias("day"), "basket_id", "item_id", "received_at")
+        on_time = with_day(complete_rows(scans)).where(F.col("scanned_at") >= F.col("received_at") - self.lateness)
+        monday = F.col("day") - F.pmod(F.col("day") - FIRST_MONDAY, F.lit(7))
+        return on_time.select(monday.alias("day"), "basket_id", "item_id", "received_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> Outcome:
-        earliest_open_day = F.unix_date(F.to_date(F.max("received_at") - (self.lateness or timedelta())))
         baskets = stage(
             build_baskets(batch, ["day"], F.max("received_at").alias("received_at")),
-            days=F.collect_set("day"),
-            earliest_open_day=earliest_open_day,
+            mondays=F.collect_set("day"),
+            first_open_day=F.unix_date(F.to_date(F.max("received_at") - self.lateness)),
         )
-        days = sorted(baskets.totals["days"])
-        touched = {day - offset for day in days for offset in self._offsets()}.union(self.notes().get("waiting", []))
-        due = touched
-        if self.lateness is not None:
-            due = {start for start in touched if days and start + self.length <= baskets.totals["earliest_open_day"]}
-        new = baskets.frame.drop("received_at")
-        outcome = self._mine(due, new)
-        parts = {**outcome.parts, "baskets": new.sortWithinPartitions("day")}
-        return Outcome(parts, {**outcome.notes, "days": days, "waiting": sorted(touched - due)})
+        mondays = baskets.totals["mondays"]
+        unmined = {*mondays, *self.notes().get("waiting", [])}
+        due = {monday for monday in unmined if baskets.n_rows and monday + 7 <= baskets.totals["first_open_day"]}
+        return self._outcome(baskets.frame.drop("received_at"), mondays, due, waiting=sorted(unmined - due))
 
     def finish(self) -> None:
-        """Mine the windows that still wait for late rows, because the feed has ended for good."""
+        """Mine the weeks that still wait for late rows, because the feed has ended for good."""
         if not self.notes().get("finished"):
-            outcome = self._mine(set(self.notes().get("waiting", [])), self.stored("baskets").limit(0))
-            self._finish_with(Outcome(outcome.parts, {**outcome.notes, "days": []}))
+            self._finish_with(self._outcome(self.stored("baskets").limit(0), [], self.notes().get("waiting", [])))
 
     def itemsets(self) -> DataFrame:
-        """Per ``window_start``, the frequent itemsets as last mined, and the ``window_baskets``."""
-        newest = {start: version.number for version in self.table.versions() for start in version.notes["mined"]}
-        revisions = ", ".join(f"({start}, {number})" for start, number in newest.items())
-        return (
-            self.stored("itemsets")
-            .where(f"(start, version) IN ({revisions})" if newest else "false")
-            .select(
-                F.date_from_unix_date("start").alias("window_start"),
-                "items",
-                "k",
-                "support_count",
-                F.col("scope_baskets").alias("window_baskets"),
-            )
-        )
+        """Per ``week_start``, the frequent itemsets and the number of ``week_baskets``."""
+        return self._results("week_start")
+
+    def _days_of(self, start: int) -> Iterable[int]:
+        return [start]
+
+    def _mine(self, day_baskets: DataFrame, starts: Collection[int]) -> DataFrame:
+        baskets = day_baskets.groupBy(F.col("day").alias("start"), "basket_id").agg(merge_itemsets("items").alias("items"))
+        itemsets = mine_segments(baskets, "start", self.min_support, self.floor)
+        return itemsets.select("start", "items", "k", "support_count", F.col("scope_baskets").alias("week_baskets"))
+
+
+class SlidingPairs(_WindowJob):
+    """Keeps the frequent pairs of the windows of ``length`` days that start at each midnight.
+
+    No row is too late: each batch revises the windows that it touches.
+    """
+
+    appended_parts = {
+        "baskets": _DAY_BASKETS,
+        "results": "start int, item_a bigint, item_b bigint, support_count bigint, window_baskets bigint, version int",
+    }
+
+    def __init__(self, spark: SparkSession, path: str, min_support: Share, floor: int = 1, length: int = 7):
+        super().__init__(spark, path, min_support, floor)
+        self.length = length
+
+    def prepare(self, scans: DataFrame) -> DataFrame:
+        return with_day(complete_rows(scans)).select("day", "basket_id", "item_id")
+
+    def process(self, batch: DataFrame, batch_id: int) -> Outcome:
+        baskets = stage(build_baskets(batch, ["day"]), days=F.collect_set("day"))
+        touched = {day - offset for day in baskets.totals["days"] for offset in range(self.length)}
+        return self._outcome(baskets.frame, baskets.totals["days"], touched)
+
+    def pairs(self) -> DataFrame:
+        """Per ``window_start``, the frequent pairs and the number of ``window_baskets``."""
+        return self._results("window_start")
+
+    def _days_of(self, start: int) -> Iterable[int]:
+        return range(start, start + self.length)
 
-    def _offsets(self) -> Iterable[int]:
-        return range(0, self.length, self.slide)
-
-    def _mine(self, starts: set[int], new_baskets: DataFrame) -> Outcome:
-        if not starts:
-            return Outcome({}, {"mined": []})
-        days = {start + offset for start in starts for offset in self._offsets()}
-        baskets = on_days(new_baskets, days)
-        if self.table.latest():
-            baskets = baskets.unionByName(read_days(self.table, "baskets", days))
-        placed = baskets.withColumn("start", F.explode(F.array(*(F.col("day") - n for n in self._offsets()))))
-        merged = on_days(placed, starts, "start").groupBy("start", "basket_id").agg(merge_itemsets("items").alias("items"))
-        itemsets = mine_segments(merged, "start", self.min_support, self.floor, self.max_size)
-        versioned = itemsets.withColumn("version", F.lit(self.table.next_number()))
-        return Outcome({"itemsets": versioned}, {"mined": sorted(starts)})
+    def _mine(self, day_baskets: DataFrame, starts: Collection[int]) -> DataFrame:
+        return sliding_pairs(day_baskets, self.length, is_among("start", starts), self.min_support, self.floor)
