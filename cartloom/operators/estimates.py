@@ -65,19 +65,26 @@ def estimate_distinct_counts(sketches: DataFrame, *periods: Column) -> DataFrame
 
 
 def item_sketches(basket_items: DataFrame, precision: int = THETA_PRECISION) -> DataFrame:
-    """Per item, a theta sketch of its baskets: the ``2 ** precision`` smallest hashes of their ids."""
-    return complete_rows(basket_items).groupBy("item_id").agg(F.theta_sketch_agg("basket_id", precision).alias("baskets"))
+    """Per item, its ``support_count`` and a theta sketch: the ``2 ** precision`` lowest hashes of its baskets."""
+    purchases = complete_rows(basket_items).select("basket_id", "item_id").distinct()
+    return purchases.groupBy("item_id").agg(
+        F.count("*").alias("support_count"), F.theta_sketch_agg("basket_id", precision).alias("baskets")
+    )
 
 
 def estimate_bundle_support(sketches: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Per bundle, an ``estimated_count`` of its baskets, from the intersection of its items' sketches."""
+    """Per bundle, an ``estimated_count`` of its baskets, from the intersection of its items' sketches.
+
+    No estimate exceeds the exact support of the bundle's rarest item.
+    """
     members = bundles.select("bundle_id", "k", F.explode("items").alias("item_id"))
+    estimate = F.least(F.theta_sketch_estimate(F.theta_intersection_agg("baskets")), F.min("support_count"))
     estimates = (
         members.join(sketches.hint("merge"), "item_id")
         .groupBy("bundle_id", "k")
-        .agg(F.theta_intersection_agg("baskets").alias("shared"), F.count("*").alias("n_sold"))
+        .agg(estimate.alias("estimated_count"), F.count("*").alias("n_sold"))
         .where(F.col("n_sold") == F.col("k"))
-        .select("bundle_id", F.theta_sketch_estimate("shared").alias("estimated_count"))
+        .select("bundle_id", "estimated_count")
     )
     return bundles.select("bundle_id", "k").join(estimates, "bundle_id", "left").fillna(0, ["estimated_count"])
 

@@ -108,7 +108,9 @@ def grow_itemsets(
 
 
 def _weighted(baskets: DataFrame, by: Sequence[str], search: SupportSearch) -> DataFrame:
-    weights = [(F.col(w) if w in baskets.columns else F.lit(1)).cast("long").alias(w) for w in search.weights]
+    defaults = dict.fromkeys(search.weights, 0) | {search.weights[0]: 1}
+    baskets = baskets.withColumns({name: F.lit(n) for name, n in defaults.items() if name not in baskets.columns})
+    weights = [F.col(name).cast("long") for name in search.weights]
     return baskets.select(*by, "basket_id", "items", *search.cell_columns, *search.basket_columns, *weights)
 
 

@@ -32,8 +32,8 @@ def sum_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
 class SupportSearch:
     """Counts baskets.
 
-    ``weights`` name integer columns of the baskets; one that is missing is 1 throughout. Each is added
-    up over the baskets that hold an itemset, and the first must reach the minimum count.
+    ``weights`` name integer columns of the baskets. Each is added up over the baskets that hold an
+    itemset, and the first must reach the minimum count. If missing, the first is 1 and any other is 0.
     """
 
     basket_columns: tuple[str, ...] = ()
@@ -157,11 +157,11 @@ class DisjointSearch(SupportSearch):
     cell_columns = ("ends",)
 
     def descend(self, tails):
-        def is_apart(_, position):
-            starts_later = F.get("items", position) > F.col("head.items")
-            return starts_later | (F.get("ends", position) < F.col("head.items"))
+        def is_apart(cell):
+            return (cell["items"] > F.col("head.ends")) | (cell["ends"] < F.col("head.items"))
 
-        return tails.withColumns({name: F.filter(name, is_apart) for name in ("items", "ends")})
+        apart = tails.withColumn("apart", F.filter(F.arrays_zip("items", "ends"), is_apart))
+        return apart.withColumns({"items": F.col("apart.items"), "ends": F.col("apart.ends")})
 
     def descend_arrays(self, tails, cells, head):
         is_apart = (tails["item"] > cells["ends"][head]) | (tails["ends"] < cells["item"][head])

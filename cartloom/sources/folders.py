@@ -21,13 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, if it exists, without those that Spark treats as hidden."""
+def list_names(spark: SparkSession, folder: str, *, hidden: bool = False) -> list[str]:
+    """The sorted names in a folder, if it exists; by default without those that Spark's readers skip."""
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
 
 def literal_path(path: str) -> str:

@@ -69,8 +69,9 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 def read_basket_items(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The pairs in order files. Empty lines are skipped, and a malformed line fails the job."""
     complaint = F.format_string("malformed line (%s) in %s: %s", "line_class", "file_name", "line_text")
-    checked = F.when(is_malformed(), F.raise_error(complaint)).otherwise(is_valid())
-    return parse_lines(read_lines(spark, paths)).where(checked).select(*PAIR_SCHEMA.names)
+    checked = F.when(is_malformed(), F.raise_error(complaint)).otherwise(F.struct(*PAIR_SCHEMA.names))
+    # The generator keeps a caller's filter from being moved ahead of the check and hiding a bad line.
+    return parse_lines(read_lines(spark, paths)).select(F.inline(F.array(checked))).where(is_valid())
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:

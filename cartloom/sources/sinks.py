@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -17,13 +19,14 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_SPARK_OUTPUT = re.compile(r"\.?part-\d+-.*|_SUCCESS|\._SUCCESS\.crc|_temporary")
 
 
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier result, and refuses a folder that holds anything else."""
-    foreign = [name for name in folders.list_names(frame.sparkSession, path) if not name.startswith("part-")]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier result")
+    for name in folders.list_names(frame.sparkSession, path, hidden=True):
+        if not _SPARK_OUTPUT.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, which is not part of an earlier result")
     return frame.write.mode("overwrite")
 
 
