@@ -31,7 +31,7 @@ class BasketTable:
         if existing:
             return existing[0]
         state = {"decisions": F.array().cast(DECISIONS_TYPE), "version": F.lit(1)}
-        return self.table.commit({"snapshot": build_baskets(basket_items).withColumns(state)})
+        return self._write_snapshot(build_baskets(basket_items).withColumns(state))
 
     def baskets(self, as_of: int | None = None) -> DataFrame:
         """The baskets now, or as they were in the version with a given number."""
@@ -56,7 +56,7 @@ class BasketTable:
         """Merge a batch of edits. An edit never overrides a newer one that came in an earlier batch."""
         if merged := self.table.find(batch=batch):
             return merged
-        current = checkpoint(self._current(stage(edits.select("basket_id").distinct())))
+        current = checkpoint(self._current(_stage_ids(edits.select("basket_id").distinct())))
         remembered = current.select("basket_id", F.inline("decisions"))
         decisions = deciding_edits(edits.select(*EDIT_COLUMNS).unionByName(remembered))
         touched = decisions.join(current.drop("decisions"), "basket_id", "left")
@@ -66,7 +66,7 @@ class BasketTable:
         """Merge a batch of new and late rows. Stored edits also apply to the items that these bring."""
         if merged := self.table.find(batch=batch):
             return merged
-        arrivals = stage(build_baskets(basket_items))
+        arrivals = _stage_ids(build_baskets(basket_items))
         touched = arrivals.frame.join(self._current(arrivals), "basket_id", "left")
         extended = F.array_union("items", F.coalesce("previous_items", F.array()))
         return self._commit(touched.withColumn("items", extended), batch)
@@ -78,9 +78,13 @@ class BasketTable:
         )
         version = self.table.commit({"changes": changes.select(*_STATE_COLUMNS, "previous_items")}, batch=batch)
         if len(self._since_snapshot()) > self.snapshot_every:
-            self.table.commit({"snapshot": self._state()})
+            self._write_snapshot(self._state())
         return version
 
+    def _write_snapshot(self, state: DataFrame) -> Version:
+        # Sorted files let a batch of recent baskets skip the row groups of all older ones.
+        return self.table.commit({"snapshot": state.sortWithinPartitions("basket_id")})
+
     def _since_snapshot(self, as_of: int | None = None) -> list[Version]:
         """The newest snapshot, followed by the batches after it."""
         versions = self.table.versions()[:as_of]
@@ -102,10 +106,15 @@ class BasketTable:
         rows = self.table.read("snapshot", first)
         if batches:
             rows = rows.unionByName(self.table.read_all("changes", batches).select(*_STATE_COLUMNS))
+        rows = rows.where(F.col("basket_id").between(wanted.totals["lowest"], wanted.totals["highest"]))
         rows = rows.join(wanted.lookup(wanted.frame.select("basket_id")), "basket_id", "left_semi")
         return _newest(rows).select("basket_id", F.col("items").alias("previous_items"), "decisions")
 
 
+def _stage_ids(baskets: DataFrame) -> Staged:
+    return stage(baskets, lowest=F.min("basket_id"), highest=F.max("basket_id"))
+
+
 def _newest(rows: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct("items", "decisions", "version"), "version")
     return rows.groupBy("basket_id").agg(newest.alias("newest")).select("basket_id", "newest.*")

@@ -45,8 +45,8 @@ def generate_candidates(frequent: DataFrame) -> DataFrame:
 
 def eligible_baskets(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     """The baskets large enough to hold a candidate, with the candidates' size as ``k``."""
-    smallest = candidates.select(F.min("k")).scalar()
-    return baskets.withColumn("k", smallest).where(F.size("items") >= F.col("k"))
+    smallest = candidates.agg(F.min("k")).first()[0]
+    return baskets.withColumn("k", F.lit(smallest).cast("int")).where(F.size("items") >= F.col("k"))
 
 
 def frequent_candidates(baskets: DataFrame, candidates: DataFrame, min_count: int) -> DataFrame:

@@ -19,6 +19,7 @@ import itertools
 import math
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import cloudpickle
@@ -59,10 +60,7 @@ def grow_itemsets(
     """
     if max_size is not None and max_size < 1:
         raise ValueError(f"an itemset has at least one item, got a size of {max_size}")
-    task_cells = TASK_CELLS.of(baskets.sparkSession)
-    fits_a_task = F.col("load") <= task_cells
     scope = [*by, "scope_baskets"] if by else []
-    reported = [*scope, "items", *search.measures]
     rank = F.col(search.measures[0]) * (-1 if commonest_first else 1)
 
     baskets, keys = _weighted(baskets, by, search), list(by)
@@ -71,24 +69,16 @@ def grow_itemsets(
     for size in itertools.count(1):
         promising = tally.where(search.promising(tally, F.col("min_count")))
         if size == max_size:
-            found.append(promising.select(*reported))
+            found.append(promising)
             break
-        branches = stage(
-            promising.sortWithinPartitions("load").withColumn("branch", F.monotonically_increasing_id()),
-            n_small=F.count_if(fits_a_task),
-            small_load=F.sum(F.when(fits_a_task, F.col("load"))),
-        )
-        found.append(branches.frame.select(*reported))
-
-        n_small = branches.totals["n_small"]
-        n_shards = _shard_count(branches, task_cells)
-        shard = F.when(fits_a_task, F.pmod("branch", F.lit(n_shards))).otherwise(_STAYS_IN_SPARK)
-        routed = branches.frame.withColumns({"shard": shard.cast("int"), "rank": rank})
-        trimmed = _trim(baskets, branches.lookup(routed), keys, search)
-        if n_small:
-            small = routed.where(fits_a_task).select(*scope, *BRANCH_COLUMNS)
+        branches, n_shards = _route(promising.withColumn("rank", rank))
+        found.append(branches.frame)
+
+        trimmed = _trim(baskets, branches.lookup(), keys, search)
+        if n_shards:
+            small = branches.frame.where(F.col("shard") != _STAYS_IN_SPARK).select(*scope, *BRANCH_COLUMNS)
             found.append(_finish_in_tasks(small, trimmed, n_shards, search, max_size or math.inf))
-        if n_small == branches.n_rows:
+        if branches.totals["n_small"] == branches.n_rows:
             break
 
         baskets, keys = _split_large_branches(trimmed, search), ["parent"]
@@ -101,10 +91,8 @@ def grow_itemsets(
         tally = _tally(baskets, keys, search).join(branches.lookup(parents), "parent")
         tally = tally.withColumn("items", F.array_append("items", F.col("item")))
 
-    itemsets = reduce(DataFrame.unionByName, found)
-    return checkpoint(
-        itemsets.select(*scope, F.sort_array("items").alias("items"), F.size("items").alias("k"), *search.measures)
-    )
+    columns = [*scope, F.sort_array("items").alias("items"), F.size("items").alias("k"), *search.measures]
+    return checkpoint(reduce(DataFrame.union, (part.select(*columns) for part in found)))
 
 
 def _weighted(baskets: DataFrame, by: Sequence[str], search: SupportSearch) -> DataFrame:
@@ -126,13 +114,26 @@ def _first_tally(baskets: DataFrame, by: Sequence[str], min_count: int | Column,
     return tally.withColumns({"items": F.array("item"), "min_count": F.lit(min_count).cast("long")})
 
 
-def _shard_count(branches: Staged, task_cells: int) -> int:
-    """Enough groups of small branches to keep every core busy and each group within a task's means."""
-    if not branches.totals["n_small"]:
-        return 1
-    # A load counts whole baskets, of which a branch gets the part after its item: half, over all items.
-    needed = math.ceil(branches.totals["small_load"] / 2 / task_cells)
-    return min(branches.totals["n_small"], max(needed, parallelism(branches.frame.sparkSession)))
+def _route(promising: DataFrame) -> tuple[Staged, int]:
+    """Number the new branches and deal the small ones out to shards; also return the number of shards.
+
+    There are enough shards to keep every core busy and each shard within a task's means.
+    """
+    spark = promising.sparkSession
+    fits_a_task = F.col("load") <= TASK_CELLS.of(spark)
+    numbered = promising.sortWithinPartitions("load").withColumns(
+        {"branch": F.monotonically_increasing_id(), "first_shard": F.hash(F.spark_partition_id())}
+    )
+    branches = stage(numbered, n_small=F.count_if(fits_a_task), small_load=F.sum(F.when(fits_a_task, F.col("load"))))
+
+    n_shards, shard = 0, F.lit(_STAYS_IN_SPARK)
+    if branches.totals["n_small"]:
+        # A load counts whole baskets, of which a branch gets the part after its item: half, over all items.
+        needed = math.ceil(branches.totals["small_load"] / 2 / TASK_CELLS.of(spark))
+        n_shards = min(branches.totals["n_small"], max(needed, parallelism(spark)))
+        in_turn = F.pmod(F.col("first_shard") + F.col("branch"), F.lit(n_shards)).cast("int")
+        shard = F.when(fits_a_task, in_turn).otherwise(shard)
+    return replace(branches, frame=branches.frame.withColumn("shard", shard)), n_shards
 
 
 def _trim(baskets: DataFrame, branches: DataFrame, keys: Sequence[str], search: SupportSearch) -> DataFrame:

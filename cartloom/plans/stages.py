@@ -151,9 +151,9 @@ FROM baskets WHERE len(items) >= 3 AND EXISTS (FROM candidates WHERE len(candida
 
 def eligible_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets large enough for a candidate of three items, if there is one at 0.3%."""
-    every_basket = read_baskets(spark, data_dir)
-    triples = candidates.generate_candidates(mine_baskets(every_basket, 0.003, max_size=2).level(2))
-    return readable(candidates.eligible_baskets(every_basket.withColumn("basket_size", F.size("items")), checkpoint(triples)))
+    with cached(read_baskets(spark, data_dir).withColumn("basket_size", F.size("items"))) as every_basket:
+        triples = candidates.generate_candidates(mine_baskets(every_basket, 0.003, max_size=2).level(2))
+        return readable(checkpoint(candidates.eligible_baskets(every_basket, triples)))
 
 
 FREQUENT_CANDIDATES_SQL = f"""{with_mining("0.003 * count(*)")}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -26,3 +28,19 @@ ITEMSET_CHUNK_BYTES = Setting("spark.cartloom.itemsetChunkBytes", 64 * 2**20)
 
 TASK_CELLS = Setting("spark.cartloom.taskCells", 16_000_000)
 """The most basket items in a branch that one task searches. With 0, mining uses built-in operators alone."""
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change a session's settings for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -15,6 +15,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = hadoop_path(spark, path)

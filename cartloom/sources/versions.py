@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 
@@ -35,7 +36,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._seen: list[Version] = []
-        self._written: list[Version] = []
+        self._written: dict[str, list[str]] = defaultdict(list)
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
@@ -61,11 +62,12 @@ class VersionedTable:
 
     def read_all(self, part: str, versions: Iterable[Version] | None = None) -> DataFrame:
         """The rows of one part in several versions, by default in all: a table that only grows."""
-        holders = [version for version in (self.versions() if versions is None else versions) if part in version.schemas]
+        versions = self.versions() if versions is None else versions
+        holders = [version for version in versions if part in version.schemas]
         if not holders:
             raise FileNotFoundError(f"no finished version of {self.path} has {part!r}")
         reader = self.spark.read.schema(StructType.fromJson(holders[-1].schemas[part]))
-        return reader.parquet(*(folders.literal_path(f"{self.path}/{version.folder}/{part}") for version in holders))
+        return reader.parquet(*(folders.literal_path(self._folder(version, part)) for version in holders))
 
     def commit(self, parts: Mapping[str, DataFrame], **notes) -> Version:
         """Write the next version. The notes must be JSON values."""
@@ -73,22 +75,25 @@ class VersionedTable:
         schemas = {part: frame.schema.jsonValue() for part, frame in parts.items()}
         version = Version(number, f"v{number}-{uuid.uuid4().hex}", schemas, notes)
         for part, frame in parts.items():
-            frame.write.parquet(f"{self.path}/{version.folder}/{part}")
+            frame.write.parquet(self._folder(version, part))
         self.seal(version)
-        self._written.append(version)
+        for part in parts:
+            self._written[part].append(self._folder(version, part))
         return version
 
     def seal(self, version: Version) -> None:
         """Make a written version visible."""
         folders.create_text(self.spark, self._manifest(version.number), json.dumps(asdict(version)))
 
-    def expire(self, parts: Iterable[str], keep: int) -> None:
-        """Remove superseded parts from all but the last ``keep`` versions that this object wrote itself."""
-        while len(self._written) > keep:
-            version = self._written.pop(0)
-            for part in version.schemas.keys() & set(parts):
-                file_system, location = folders.hadoop_path(self.spark, f"{self.path}/{version.folder}/{part}")
-                file_system.delete(location, True)
+    def expire(self, part: str, keep: int) -> None:
+        """Remove a superseded part from all but the last ``keep`` versions in which this object wrote it."""
+        copies = self._written[part]
+        while len(copies) > keep:
+            file_system, location = folders.hadoop_path(self.spark, copies.pop(0))
+            file_system.delete(location, True)
+
+    def _folder(self, version: Version, part: str) -> str:
+        return f"{self.path}/{version.folder}/{part}"
 
     def _manifest(self, number: int) -> str:
         return f"{self.path}/_versions/{number}.json"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartloom.settings import BROADCAST_BYTES
+from cartloom.sources import folders
+
+OBSERVATION_WAIT_SECONDS = 30
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,12 +25,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or not current.startswith(folders.qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cartloom-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cartloom-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -86,9 +94,10 @@ def stage(frame: DataFrame, **totals: Column) -> Staged:
     """Checkpoint a frame and, in the same pass, measure it and compute the given aggregates."""
     row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in frame.schema), F.lit(8))
     metrics = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **totals}
+    aggregates = [metric.alias(name) for name, metric in metrics.items()]
     observation = Observation()
-    kept = checkpoint(frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    seen = observation.get
+    kept = checkpoint(frame.observe(observation, *aggregates))
+    seen = _await(observation) or kept.agg(*aggregates).first().asDict()
     return Staged(kept, seen["n_rows"], seen["n_bytes"] or 0, {name: seen[name] for name in totals})
 
 
@@ -97,6 +106,15 @@ def lookup(frame: DataFrame) -> DataFrame:
     return stage(frame).lookup()
 
 
+def _await(observation: Observation) -> dict | None:
+    """Observed values, or None if they do not come: a busy cluster may drop the event that carries them."""
+    received = []
+    waiter = threading.Thread(target=lambda: received.append(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_WAIT_SECONDS)
+    return received[0] if received else None
+
+
 def _bytes(value: Column, data_type: T.DataType) -> Column:
     """About how much room a value takes in one of Spark's rows."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.itemsets import collect_itemset, merge_itemsets
 from cartloom.operators.baskets import complete_rows
 from cartloom.staging import stage
-from cartloom.streaming.job import Outcome, StreamJob
+from cartloom.streaming.job import STATE_ON_DISK, Outcome, StreamJob
 
 _BASKET = "basket_id bigint, closed_at timestamp_ntz, items array<bigint>, n_rows bigint"
 
@@ -23,6 +23,7 @@ class BasketAssembly(StreamJob):
     """
 
     output_mode = "update"
+    stream_settings = STATE_ON_DISK
     replaced_parts = {"open": _BASKET}
     appended_parts = {"closed": _BASKET, "late": "basket_id bigint, item_id bigint, received_at timestamp_ntz"}
 

@@ -9,7 +9,7 @@ from cartloom.functions.itemsets import collect_itemset
 from cartloom.operators.baskets import complete_rows
 from cartloom.operators.containment import match_itemsets
 from cartloom.staging import checkpoint, stage
-from cartloom.streaming.job import Outcome, StreamJob
+from cartloom.streaming.job import STATE_ON_DISK, Outcome, StreamJob
 from cartloom.streaming.sightings import track_sightings
 
 
@@ -21,6 +21,7 @@ class BundleMatches(StreamJob):
     """
 
     output_mode = "update"
+    stream_settings = STATE_ON_DISK
     appended_parts = {"matches": "basket_id bigint, bundle_id bigint, completed_at timestamp_ntz"}
 
     def __init__(self, spark: SparkSession, path: str, bundles: DataFrame):

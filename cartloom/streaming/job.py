@@ -10,11 +10,22 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cartloom.settings import configured
+from cartloom.sources import folders
 from cartloom.sources.tables import empty_table
 from cartloom.sources.versions import VersionedTable
 
 KEPT_VERSIONS = 10
 
+# For state that outgrows the executors' memory: RocksDB, of which a batch uploads only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class Outcome(NamedTuple):
     """What one batch writes, and the notes that it leaves for the next."""
@@ -32,6 +43,9 @@ class StreamJob(ABC):
 
     output_mode: ClassVar[str] = "append"
 
+    stream_settings: ClassVar[Mapping[str, str]] = {}
+    """Spark settings that apply to the streaming part alone."""
+
     replaced_parts: ClassVar[Mapping[str, str]] = {}
     """The schemas of the parts that each batch writes anew."""
 
@@ -51,17 +65,27 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> Outcome:
         """Turn one batch of the prepared stream, which must be read exactly once, into the next version."""
 
-    def start(self, *feeds: DataFrame, **trigger) -> StreamingQuery:
-        """Start the job, or go on where it stopped. The trigger is given as to ``DataStreamWriter.trigger``."""
+    def start(self, *feeds: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the job, or go on where it stopped. The trigger is given as to ``DataStreamWriter.trigger``.
+
+        ``state_partitions`` takes the place of the session's shuffle partitions in the streaming part.
+        Spark fixes that number at the first start, and each partition writes files in every batch.
+        """
         if self.notes().get("finished"):
             raise ValueError(f"the stream of {self.path} was finished and cannot go on")
+        progress = f"{self.path}/checkpoint"
+        if "batch_id" in self.notes() and not folders.exists(self.spark, progress):
+            raise FileNotFoundError(f"{progress} is missing, so the feed would be counted a second time")
         writer = self.prepare(*feeds).writeStream.outputMode(self.output_mode).foreachBatch(self._write)
-        writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = writer.option("checkpointLocation", progress)
+        partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+        # A query copies the session's settings as it starts.
+        with configured(self.spark, {**self.stream_settings, **partitions}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, *feeds: DataFrame) -> None:
+    def catch_up(self, *feeds: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived, and stop."""
-        self.start(*feeds, availableNow=True).awaitTermination()
+        self.start(*feeds, state_partitions=state_partitions, availableNow=True).awaitTermination()
 
     def notes(self) -> dict:
         """The notes of the newest version."""
@@ -79,16 +103,14 @@ class StreamJob(ABC):
         self.table.commit(outcome.parts, **outcome.notes, finished=True)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        written = self.notes().get("batch_id", -1)
-        if batch_id < written:
-            raise RuntimeError(f"{self.path}/checkpoint does not belong to {self.path}/table, which is ahead of it")
-        if batch_id == written:
+        if batch_id <= self.notes().get("batch_id", -1):
             # Spark rebuilds its own state for a batch only as the batch is read.
             batch.write.format("noop").mode("append").save()
             return
         outcome = self.process(self._in_own_session(batch), batch_id)
         self.table.commit(outcome.parts, **outcome.notes, batch_id=batch_id)
-        self.table.expire(self.replaced_parts, KEPT_VERSIONS)
+        for part in self.replaced_parts:
+            self.table.expire(part, KEPT_VERSIONS)
 
     def _in_own_session(self, batch: DataFrame) -> DataFrame:
         """The batch outside the stream's private session, in which adaptive execution is switched off."""

@@ -9,7 +9,7 @@ from cartloom.functions.thresholds import Share, min_count
 from cartloom.operators.searches import sums
 from cartloom.sources.order_files import is_malformed, is_valid, malformed_lines, parse_lines
 from cartloom.staging import stage
-from cartloom.streaming.job import Outcome, StreamJob
+from cartloom.streaming.job import STATE_ON_DISK, Outcome, StreamJob
 from cartloom.streaming.sightings import track_sightings
 
 
@@ -21,6 +21,7 @@ class OrderFileCounts(StreamJob):
     """
 
     output_mode = "update"
+    stream_settings = STATE_ON_DISK
     replaced_parts = {"counts": "item_id bigint, occurrences bigint, support_count bigint"}
     appended_parts = {"quarantine": "file_name string, line_text string, line_class string"}
 

@@ -6,11 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def item_and_basket() -> Column:
-    """Gives each row twice: with its item, and with a null that stands for its basket as a whole."""
-    return F.explode(F.array("item_id", F.lit(None)))
-
-
 def track_sightings(scans: DataFrame, *aggregates: Column) -> DataFrame:
     """Running aggregates per basket and ``subject``: one of its items, or null for the whole basket.
 
@@ -19,7 +14,7 @@ def track_sightings(scans: DataFrame, *aggregates: Column) -> DataFrame:
     that is sent a million times weighs no more than any other.
     """
     return (
-        scans.withColumn("subject", item_and_basket())
+        scans.withColumn("subject", F.explode(F.array("item_id", F.lit(None))))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("basket_id", "subject")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *aggregates)

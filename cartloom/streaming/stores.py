@@ -10,44 +10,71 @@ from pyspark.sql import functions as F
 from cartloom.functions.thresholds import Share, min_count_column
 from cartloom.operators.baskets import complete_rows
 from cartloom.operators.searches import sums
+from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob
-from cartloom.streaming.sightings import item_and_basket
 
 
 class StoreItemCounts(StreamJob):
     """Counts baskets per store and item, for the scans that arrive within ``max_gap`` of their receipt.
 
-    Watermarks bound all state to about twice that gap. In the stored counts, the row of a store without
-    an item holds its number of baskets.
+    Watermarks bound all state to about twice that gap. A basket's scans are salted over ``n_lanes`` join
+    keys, each with a copy of the receipt; that number must stay the same for the life of the job.
     """
 
-    replaced_parts = {"counts": "store_id bigint, item_id bigint, support_count bigint"}
+    # Nothing is emitted when state expires, so that can wait for the next batch with rows.
+    stream_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    replaced_parts = {
+        "items": "store_id bigint, item_id bigint, support_count bigint",
+        "stores": "store_id bigint, store_baskets bigint",
+        "recent": "store_id bigint, basket_id bigint, deadline bigint",
+    }
 
-    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = timedelta(hours=24)):
+    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = timedelta(hours=24), n_lanes: int = 4):
         super().__init__(spark, path)
-        self.max_gap = max_gap
+        self.max_gap, self.n_lanes = max_gap, n_lanes
 
     def prepare(self, scans: DataFrame, receipts: DataFrame) -> DataFrame:
+        """Each matched item of a basket, once."""
         scans = _with_arrival(complete_rows(scans), "scan_arrival", "basket_id", "item_id")
-        receipts = _with_arrival(receipts.where("store_id IS NOT NULL"), "receipt_arrival", "basket_id", "store_id")
-        receipts = receipts.dropDuplicates().withColumnRenamed("basket_id", "receipt_id")
-        arrival = F.col("receipt_arrival")
-        in_time = F.col("scan_arrival").between(arrival - self.max_gap, arrival + self.max_gap)
-        return (
-            scans.join(receipts, (F.col("basket_id") == F.col("receipt_id")) & in_time)
-            .select("store_id", "basket_id", "receipt_arrival", item_and_basket().alias("item_id"))
+        scan_lane = F.pmod(F.hash("item_id", "scan_arrival"), F.lit(self.n_lanes))
+        receipts = (
+            _with_arrival(receipts.where("store_id IS NOT NULL"), "receipt_arrival", "basket_id", "store_id")
             .dropDuplicates()
+            .withColumnRenamed("basket_id", "receipt_id")
+            .withColumn("lane", F.explode(F.lit(list(range(self.n_lanes)))))
+        )
+        # An interval in seconds is a fixed length; one in days would follow daylight saving.
+        gap = F.make_interval(secs=F.lit(self.max_gap.total_seconds()))
+        deadline = F.col("receipt_arrival") + gap
+        in_time = F.col("scan_arrival").between(F.col("receipt_arrival") - gap, deadline)
+        same_lane = (F.col("basket_id") == F.col("receipt_id")) & (F.col("scan_lane") == F.col("lane"))
+        times = [F.unix_micros(deadline).alias("deadline"), F.unix_micros("scan_arrival").alias("clock")]
+        return (
+            scans.withColumn("scan_lane", scan_lane)
+            .join(receipts, same_lane & in_time)
+            .select("store_id", "basket_id", "item_id", "receipt_arrival", *times)
+            .dropDuplicates(["basket_id", "item_id", "receipt_arrival"])
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> Outcome:
-        counts = self.stored("counts").union(batch.select("store_id", "item_id", F.lit(1)))
-        return Outcome({"counts": counts.groupBy("store_id", "item_id").agg(*sums("support_count"))})
+        purchases = stage(batch, clock=F.max("clock"))
+        if not purchases.n_rows:
+            return Outcome({})
+        recent = self.stored("recent")
+        new = purchases.frame.select(*recent.columns).distinct().join(recent, "basket_id", "left_anti")
+        items = self.stored("items").union(purchases.frame.select("store_id", "item_id", F.lit(1)))
+        stores = self.stored("stores").union(new.select("store_id", F.lit(1)))
+        return Outcome(
+            {
+                "items": items.groupBy("store_id", "item_id").agg(*sums("support_count")),
+                "stores": stores.groupBy("store_id").agg(*sums("store_baskets")),
+                "recent": recent.unionByName(new).where(F.col("deadline") >= purchases.totals["clock"]),
+            }
+        )
 
     def frequent_items(self, min_support: Share, floor: int = 1) -> DataFrame:
         """The items that reach the support among the ``store_baskets`` of their store."""
-        counts = self.stored("counts")
-        stores = counts.where("item_id IS NULL").select("store_id", F.col("support_count").alias("store_baskets"))
-        items = counts.where("item_id IS NOT NULL").join(stores, "store_id")
+        items = self.stored("items").join(self.stored("stores"), "store_id")
         return items.where(F.col("support_count") >= min_count_column("store_baskets", min_support, floor))
 
 

@@ -5,8 +5,7 @@ import os
 import pytest
 
 from cartloom import build_session
-from cartloom.settings import BROADCAST_BYTES, TASK_CELLS
-from tests.helpers import configured
+from cartloom.settings import BROADCAST_BYTES, TASK_CELLS, configured
 
 EXECUTION_MODES = {
     "in_tasks": {},
@@ -19,7 +18,7 @@ EXECUTION_MODES = {
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

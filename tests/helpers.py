@@ -23,17 +23,6 @@ TEXTBOOK = {100: {1, 3, 4}, 200: {2, 3, 5}, 300: {1, 2, 3, 5}, 400: {2, 5}}
 ITEMS = [2, 10, -8, 7, 0, 2**63 - 1, 100, -(2**63), 4300000001, 33, 9, -150]
 
 
-@contextmanager
-def configured(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 def arrow_table(schema, rows):
     """Rows are tuples, or dicts in which a missing column is null."""
     columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))

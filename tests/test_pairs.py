@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cartloom.operators.graph import connected_components, copurchase_rank
 from cartloom.operators.pairs import discoveries, significant_pairs
 from cartloom.operators.ranking import with_place
-from tests.helpers import basket_frame, configured, frame, keyed, random_baskets, supports
+from cartloom.settings import configured
+from tests.helpers import basket_frame, frame, keyed, random_baskets, supports
 
 
 def test_significant_pairs(spark):

@@ -4,13 +4,15 @@ from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cartloom import frequent_itemsets
+from cartloom.operators.growth import grow_itemsets
 from cartloom.plans import criteria, itemsets, pairs, segments, stages
-from cartloom.settings import BROADCAST_BYTES, TASK_CELLS
-from cartloom.staging import cached, checkpoint, lookup, shared_folder
-from tests.helpers import TEXTBOOK, configured, item_rows
+from cartloom.settings import BROADCAST_BYTES, TASK_CELLS, configured
+from cartloom.staging import cached, checkpoint, lookup, shared_folder, stage
+from tests.helpers import TEXTBOOK, basket_frame, counts, item_rows, random_baskets, supports
 
 
 @pytest.fixture
@@ -55,6 +57,24 @@ def test_a_side_is_broadcast_only_if_measured_small(spark, plans_of):
         assert "Broadcast" not in plans_of(join_with(1000))
 
 
+def test_sizes_are_measured_even_if_the_observation_is_lost(spark):
+    with patch("cartloom.staging._await", return_value=None):
+        staged = stage(spark.range(5), largest=F.max("id"))
+    assert (staged.n_rows, staged.totals) == (5, {"largest": 4})
+
+
+def test_results_survive_failed_tasks(spark, every_mode):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("failed on purpose")
+
+    baskets = random_baskets(seed=17)
+    flaky = basket_frame(spark, baskets).mapInArrow(fail_once, "basket_id bigint, items array<bigint>")
+    assert stage(flaky).n_rows == len(baskets)
+    assert counts(grow_itemsets(flaky, 6)) == supports(baskets, 6)
+
+
 def test_a_cache_is_released_unless_it_is_the_callers(spark):
     with cached(spark.range(4)) as outer:
         with cached(spark.range(4)):

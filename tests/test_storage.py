@@ -62,6 +62,6 @@ def test_only_a_writers_own_superseded_parts_expire(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     for _ in range(3):
         table.commit(parts)
-        table.expire(["state"], keep=2)
+        table.expire("state", keep=2)
     assert [(tmp_path / version.folder / "state").exists() for version in table.versions()] == [True, False, True, True]
     assert table.read_all("log").count() == 4

@@ -193,6 +193,17 @@ def test_store_item_counts(spark, tmp_path):
     assert keyed(job.frequent_items(0.1, floor=2), "store_id item_id", "support_count", "store_baskets") == expected
 
 
+def test_the_gap_to_a_receipt_ignores_daylight_saving(spark, tmp_path):
+    # In the session's zone, the clocks change in the night after each of these.
+    paid = [datetime(2025, 3, 29, 12), datetime(2025, 10, 25, 12)]
+    receipts = [(n, None, n, None, None, time, None) for n, time in enumerate(paid)]
+    minutes = [-1441, -1440, 0, 1440, 1441]
+    scans = [(n, m, 1, 1, None, time + timedelta(minutes=m)) for n, time in enumerate(paid) for m in minutes]
+    job = replay(spark, tmp_path, StoreItemCounts, basket_items=scans, receipts=receipts)
+    found = keyed(job.frequent_items(1), "store_id item_id", "store_baskets")
+    assert found == {(store, item): 1 for store in (0, 1) for item in (-1440, 0, 1440)}
+
+
 @pytest.mark.parametrize("n_uploads", [90, 6000])
 def test_heavy_pairs(spark, tmp_path, n_uploads):
     draw, uploads = random.Random(2), {}
