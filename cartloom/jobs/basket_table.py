@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.operators.baskets import build_baskets
-from cartloom.operators.edits import DECISIONS_TYPE, EDIT_COLUMNS, deciding_edits, edited_items
+from cartloom.operators.edits import DECISIONS_TYPE, deciding_edits, edited_items, still_deciding
+from cartloom.sources.tables import empty_table
 from cartloom.sources.versions import Version, VersionedTable
-from cartloom.staging import Staged, checkpoint, stage
+from cartloom.staging import Staged, stage
 
 _STATE_COLUMNS = ["basket_id", "items", "decisions", "version"]
+_CHANGES = "basket_id bigint, previous_items array<bigint>, items array<bigint>"
 
 
 class BasketTable:
@@ -30,8 +32,15 @@ class BasketTable:
         existing = self.table.versions()
         if existing:
             return existing[0]
-        state = {"decisions": F.array().cast(DECISIONS_TYPE), "version": F.lit(1)}
-        return self._write_snapshot(build_baskets(basket_items).withColumns(state))
+        return self._write_snapshot(_unedited(basket_items).withColumn("version", F.lit(1)))
+
+    def merge_edits(self, edits: DataFrame, batch: str) -> Version:
+        """Merge a batch of edits. An edit never overrides a newer one that came in an earlier batch."""
+        return self._merge(deciding_edits(edits).withColumn("items", F.array().cast("array<bigint>")), batch)
+
+    def add_rows(self, basket_items: DataFrame, batch: str) -> Version:
+        """Merge a batch of new and late rows. Stored edits also apply to the items that these bring."""
+        return self._merge(_unedited(basket_items), batch)
 
     def baskets(self, as_of: int | None = None) -> DataFrame:
         """The baskets now, or as they were in the version with a given number."""
@@ -40,41 +49,30 @@ class BasketTable:
     def changes(self, after: int, up_to: int) -> DataFrame:
         """The baskets that differ between two versions: ``previous_items``, ``items`` and the kind of ``change``."""
         batches = [version for version in self.table.versions()[after:up_to] if "changes" in version.schemas]
-        if batches:
-            rows = self.table.read_all("changes", batches)
-        else:
-            rows = self._state(up_to).withColumn("previous_items", F.col("items")).limit(0)
+        rows = self.table.read_all("changes", batches) if batches else empty_table(self.table.spark, _CHANGES)
         if len(batches) > 1:
             rows = rows.groupBy("basket_id").agg(
-                F.min_by("previous_items", "version").alias("previous_items"), F.max_by("items", "version").alias("items")
+                F.min_by("previous_items", "version").alias("previous_items"),
+                F.max_by("items", "version").alias("items"),
             )
-        change = F.when(F.size("previous_items") == 0, "insert").when(F.size("items") == 0, "delete").otherwise("update")
+        kind = F.when(F.size("previous_items") == 0, "insert").when(F.size("items") == 0, "delete").otherwise("update")
         altered = rows.where(F.col("items") != F.col("previous_items"))
-        return altered.select("basket_id", "previous_items", "items", change.alias("change"))
+        return altered.select("basket_id", "previous_items", "items", kind.alias("change"))
 
-    def merge_edits(self, edits: DataFrame, batch: str) -> Version:
-        """Merge a batch of edits. An edit never overrides a newer one that came in an earlier batch."""
-        if merged := self.table.find(batch=batch):
-            return merged
-        current = checkpoint(self._current(_stage_ids(edits.select("basket_id").distinct())))
-        remembered = current.select("basket_id", F.inline("decisions"))
-        decisions = deciding_edits(edits.select(*EDIT_COLUMNS).unionByName(remembered))
-        touched = decisions.join(current.drop("decisions"), "basket_id", "left")
-        return self._commit(touched.withColumn("items", F.col("previous_items")), batch)
-
-    def add_rows(self, basket_items: DataFrame, batch: str) -> Version:
-        """Merge a batch of new and late rows. Stored edits also apply to the items that these bring."""
+    def _merge(self, arrivals: DataFrame, batch: str) -> Version:
+        """Insert, update or delete each basket for which new ``items`` or ``decisions`` have arrived."""
         if merged := self.table.find(batch=batch):
             return merged
-        arrivals = _stage_ids(build_baskets(basket_items))
-        touched = arrivals.frame.join(self._current(arrivals), "basket_id", "left")
-        extended = F.array_union("items", F.coalesce("previous_items", F.array()))
-        return self._commit(touched.withColumn("items", extended), batch)
-
-    def _commit(self, touched: DataFrame, batch: str) -> Version:
-        changes = touched.withColumns({name: F.coalesce(name, F.array()) for name in ("previous_items", "decisions")})
-        changes = changes.withColumns(
-            {"items": edited_items("items", "decisions"), "version": F.lit(self.table.next_number())}
+        staged = stage(arrivals, lowest=F.min("basket_id"), highest=F.max("basket_id"))
+        all_decisions = F.sort_array(F.concat("decisions", F.coalesce("stored.decisions", F.array())))
+        changes = (
+            staged.frame.join(self._stored(staged), "basket_id", "left")
+            .withColumn("previous_items", F.coalesce("stored.items", F.array()))
+            .withColumn("all_decisions", all_decisions)
+            .withColumn("all_items", F.array_union("items", "previous_items"))
+            .withColumn("decisions", still_deciding("all_decisions"))
+            .withColumn("items", edited_items("all_items", "decisions"))
+            .withColumn("version", F.lit(self.table.next_number()))
         )
         version = self.table.commit({"changes": changes.select(*_STATE_COLUMNS, "previous_items")}, batch=batch)
         if len(self._since_snapshot()) > self.snapshot_every:
@@ -98,23 +96,23 @@ class BasketTable:
         if not batches:
             return snapshot
         changes = self.table.read_all("changes", batches)
-        return snapshot.join(changes, "basket_id", "left_anti").unionByName(_newest(changes))
+        unchanged = snapshot.join(changes, "basket_id", "left_anti")
+        return unchanged.unionByName(_newest(changes).select("basket_id", "stored.*"))
 
-    def _current(self, wanted: Staged) -> DataFrame:
-        """The ``previous_items`` and ``decisions`` of the wanted baskets, found without a shuffle of the rest."""
+    def _stored(self, wanted: Staged) -> DataFrame:
+        """The ``stored`` state of the wanted baskets, found without a shuffle of the rest if they are few."""
         first, *batches = self._since_snapshot()
         rows = self.table.read("snapshot", first)
         if batches:
             rows = rows.unionByName(self.table.read_all("changes", batches).select(*_STATE_COLUMNS))
         rows = rows.where(F.col("basket_id").between(wanted.totals["lowest"], wanted.totals["highest"]))
-        rows = rows.join(wanted.lookup(wanted.frame.select("basket_id")), "basket_id", "left_semi")
-        return _newest(rows).select("basket_id", F.col("items").alias("previous_items"), "decisions")
+        return _newest(rows.join(wanted.lookup(wanted.frame.select("basket_id")), "basket_id", "left_semi"))
 
 
-def _stage_ids(baskets: DataFrame) -> Staged:
-    return stage(baskets, lowest=F.min("basket_id"), highest=F.max("basket_id"))
+def _unedited(basket_items: DataFrame) -> DataFrame:
+    return build_baskets(basket_items).withColumn("decisions", F.array().cast(DECISIONS_TYPE))
 
 
 def _newest(rows: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct("items", "decisions", "version"), "version")
-    return rows.groupBy("basket_id").agg(newest.alias("newest")).select("basket_id", "newest.*")
+    return rows.groupBy("basket_id").agg(newest.alias("stored"))

@@ -13,8 +13,11 @@ from cartloom.operators.mining import mine_baskets
 from cartloom.staging import cached, checkpoint, lookup
 
 
-def cluster_baskets(baskets: DataFrame, min_support: Share, n_clusters: int, seed: int = 1) -> DataFrame:
-    """Each basket with its frequent ``items``, possibly none, and its ``cluster_no`` from 0."""
+def cluster_baskets(baskets: DataFrame, min_support: Share, n_clusters: int, n_starts: int = 2) -> DataFrame:
+    """Each basket with its frequent ``items``, possibly none, and its ``cluster_no`` from 0.
+
+    K-means can settle in a poor optimum, so the best of ``n_starts`` seeded runs is kept.
+    """
     with cached(baskets):
         frequent = mine_baskets(baskets, min_support, max_size=1).itemsets
         known = lookup(frequent.select(F.get("items", 0).alias("item_id"), F.lit(True).alias("is_frequent")))
@@ -28,9 +31,10 @@ def cluster_baskets(baskets: DataFrame, min_support: Share, n_clusters: int, see
         return described.withColumn("cluster_no", F.lit(0))
 
     worded = described.withColumn("words", F.col("items").cast("array<string>"))
-    vectors = CountVectorizer(inputCol="words", outputCol="features").fit(worded).transform(worded)
-    model = KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit(vectors)
-    return model.transform(vectors).select("basket_id", "items", "cluster_no")
+    with cached(CountVectorizer(inputCol="words", outputCol="features").fit(worded).transform(worded)) as vectors:
+        runs = [KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit(vectors) for seed in range(n_starts)]
+        best = min(runs, key=lambda model: model.summary.trainingCost)
+        return checkpoint(best.transform(vectors).select("basket_id", "items", "cluster_no"))
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:

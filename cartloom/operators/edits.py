@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EDIT_COLUMNS = ["basket_id", "item_id", "edited_at", "edit_id", "edit_kind"]
 DECISIONS_TYPE = "array<struct<item_id: bigint, edited_at: timestamp_ntz, edit_id: bigint, edit_kind: string>>"
 
 
@@ -26,11 +25,21 @@ def deciding_edits(edits: DataFrame) -> DataFrame:
     )
 
 
+def still_deciding(sorted_decisions: str) -> Column:
+    """Of a sorted array of the decisions of several batches, the last one for each item."""
+
+    def is_last(edit: Column, place: Column) -> Column:
+        following = F.get(sorted_decisions, place + 1)
+        return following.isNull() | ~following["item_id"].eqNullSafe(edit["item_id"])
+
+    return F.filter(sorted_decisions, is_last)
+
+
 def edited_items(items: str, decisions: str) -> Column:
-    """A basket's items, null if it did not exist, after the decisions. An emptied basket gives ``[]``."""
+    """A basket's items after the decisions. An emptied basket gives ``[]``."""
 
     def of_kind(kind: str) -> Column:
         return F.filter(decisions, lambda edit: edit["edit_kind"] == kind)["item_id"]
 
-    kept = F.array_except(F.coalesce(items, F.array()), of_kind("remove"))
+    kept = F.array_except(items, of_kind("remove"))
     return F.when(F.size(of_kind("cancel")) > 0, F.array()).otherwise(F.sort_array(F.array_union(kept, of_kind("add"))))

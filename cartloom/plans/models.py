@@ -47,7 +47,7 @@ def item_vectors(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def basket_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each basket's kind of trip, out of twelve. The clusters' profiles are written as a Parquet table."""
-    clustered = checkpoint(clusters.cluster_baskets(read_baskets(spark, data_dir), 0.003, n_clusters=12))
+    clustered = clusters.cluster_baskets(read_baskets(spark, data_dir), 0.003, n_clusters=12)
     write_table(clusters.cluster_profiles(clustered), output or work_folder(spark, "cluster-profiles"))
     return clustered.select("basket_id", F.size("items").alias("n_frequent_items"), "cluster_no")
 

@@ -17,13 +17,15 @@ from cartloom.sources.versions import VersionedTable
 
 KEPT_VERSIONS = 10
 
-# For state that outgrows the executors' memory: RocksDB, of which a batch uploads only its changes.
-STATE_ON_DISK = {
+STREAM_SETTINGS = {
+    # State may outgrow the executors' memory, so it lives in RocksDB, of which a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job emits rows when its state expires, so that can wait for the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -43,9 +45,6 @@ class StreamJob(ABC):
 
     output_mode: ClassVar[str] = "append"
 
-    stream_settings: ClassVar[Mapping[str, str]] = {}
-    """Spark settings that apply to the streaming part alone."""
-
     replaced_parts: ClassVar[Mapping[str, str]] = {}
     """The schemas of the parts that each batch writes anew."""
 
@@ -80,7 +79,7 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", progress)
         partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
         # A query copies the session's settings as it starts.
-        with configured(self.spark, {**self.stream_settings, **partitions}):
+        with configured(self.spark, STREAM_SETTINGS | partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *feeds: DataFrame, state_partitions: int | None = None) -> None:

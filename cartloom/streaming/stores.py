@@ -21,8 +21,6 @@ class StoreItemCounts(StreamJob):
     keys, each with a copy of the receipt; that number must stay the same for the life of the job.
     """
 
-    # Nothing is emitted when state expires, so that can wait for the next batch with rows.
-    stream_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     replaced_parts = {
         "items": "store_id bigint, item_id bigint, support_count bigint",
         "stores": "store_id bigint, store_baskets bigint",
