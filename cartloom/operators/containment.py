@@ -9,68 +9,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.itemsets import holds_all
-from cartloom.operators.baskets import keep_items
-from cartloom.operators.subsets import in_stripes, widest_unstriped
+from cartloom.operators.subsets import in_stripes
 from cartloom.settings import ITEMSET_CHUNK_BYTES
 from cartloom.staging import checkpoint, stage
 
 MAX_PREFIX = 4
-FEW_MEMBERS = 10_000
 
+# A basket costs at most its size times the itemsets' prefixes; with this few, even the widest is cheap.
+FEW_ITEMSETS = 1000
 
-def match_itemsets(baskets: DataFrame, itemsets: DataFrame, relevant: Column | str = "items") -> DataFrame:
+
+def match_itemsets(baskets: DataFrame, itemsets: DataFrame, condition: Column | bool = True) -> DataFrame:
     """One row per basket and row of ``itemsets`` whose non-empty ``items`` the basket holds.
 
+    The result has the columns of both inputs but for the basket's own items. Only a further ``condition``
+    on the match sees those, as ``basket``.
+
     A basket's subsets are grown an item at a time, and kept only while some itemset starts with them.
     The work thus follows the number of matches, not baskets times itemsets, nor the subsets of a large
     basket. Itemsets longer than ``MAX_PREFIX`` are joined on their prefix and then checked in full.
 
     The itemsets go to the baskets, which are many times larger once expanded and so are never shuffled.
     If the itemsets are measured to be too large for one broadcast, they go in chunks, a pass for each.
-
-    The result has the other columns of both inputs, and in ``basket`` at least those items of the basket
-    that are in the itemset's ``relevant``, an array that must include its items.
     """
-    wanted = stage(
-        itemsets.where(F.size("items") > 0), longest=F.max(F.size("items")), n_members=F.sum(F.size(relevant))
-    )
+    wanted = stage(itemsets.where(F.size("items") > 0), longest=F.max(F.size("items")))
     depth = min(wanted.totals["longest"] or 1, MAX_PREFIX)
-    striped = depth > 1 and wanted.totals["n_members"] > FEW_MEMBERS
+    if wanted.n_rows > FEW_ITEMSETS:
+        stripes = in_stripes(baskets, 2)
+    else:
+        stripes = baskets.withColumns({"stripe": F.lit(0), "n_stripes": F.lit(1)})
+    stripes = stripes.where(F.size("items") > 0).withColumnRenamed("items", "basket")
+
     n_chunks = min(wanted.n_rows, math.ceil(wanted.n_bytes / ITEMSET_CHUNK_BYTES.of(baskets.sparkSession)))
     if n_chunks <= 1:
-        return _match_chunk(baskets, wanted.frame, relevant, depth, striped)
+        return _match_chunk(stripes, wanted.frame, depth, condition)
     ranges = checkpoint(wanted.frame.repartitionByRange(n_chunks, "items").withColumn("chunk", F.spark_partition_id()))
     chunks = (ranges.where(F.col("chunk") == number).drop("chunk") for number in range(n_chunks))
-    return reduce(DataFrame.union, (checkpoint(_match_chunk(baskets, c, relevant, depth, striped)) for c in chunks))
-
+    return reduce(DataFrame.union, (checkpoint(_match_chunk(stripes, chunk, depth, condition)) for chunk in chunks))
 
-def _match_chunk(baskets: DataFrame, chunk: DataFrame, relevant: Column | str, depth: int, striped: bool) -> DataFrame:
-    members = F.broadcast(chunk.select(F.explode(relevant).alias("item_id")))
-    if striped:
-        is_wide = F.size("items") > widest_unstriped(2)
-        walk = in_stripes(*(keep_items(baskets.where(side), members) for side in (~is_wide, is_wide)), 2)
-    else:
-        walk = keep_items(baskets, members).withColumns({"stripe": F.lit(0), "n_stripes": F.lit(1)})
 
+def _match_chunk(stripes: DataFrame, chunk: DataFrame, depth: int, condition: Column | bool) -> DataFrame:
     # A prefix is one column per item. An itemset that is too short for it repeats its last item.
     prefix = [f"prefix_{i}" for i in range(depth)]
-    keyed = chunk.withColumns({name: F.get("items", F.least(F.lit(i), F.size("items") - 1)) for i, name in enumerate(prefix)})
+    padded = [F.get("items", F.least(F.lit(i), F.size("items") - 1)) for i in range(depth)]
+    keyed = chunk.withColumns(dict(zip(prefix, padded)))
     hashes = [F.xxhash64(*prefix[:length]) for length in range(1, depth)]
+    beginnings = (
+        keyed.select("items", F.posexplode(F.array(*hashes)).alias("last", "beginning"))
+        .groupBy("beginning")
+        .agg(F.bool_or(F.size("items") > F.col("last") + 1).alias("goes_on"))
+    )
 
     last_place = F.size("basket") - 1
-    places = F.sequence("stripe", last_place, "n_stripes")
-    walk = walk.withColumnRenamed("items", "basket")
+    walk, places = stripes, F.sequence("stripe", last_place, "n_stripes")
     for i, name in enumerate(prefix):
-        walk = walk.withColumn("place", F.explode(places)).withColumn(name, F.get("basket", "place"))
+        walk = walk.withColumn("place", F.explode(places)).withColumn(name, F.get("basket", "place")).drop("goes_on")
         if i < depth - 1:
-            beginnings = F.broadcast(keyed.select(F.explode(F.array(*hashes)).alias("beginning")))
-            walk = walk.join(beginnings, hashes[i] == F.col("beginning"), "left_semi")
-            has_ended = F.col(name) == F.col(prefix[i - 1]) if i else F.lit(False)
-            places = F.sequence("place", F.when(has_ended, F.col("place")).otherwise(last_place))
+            walk = walk.withColumn("beginning", hashes[i]).join(F.broadcast(beginnings), "beginning")
+            places = F.sequence("place", F.when(F.col("goes_on"), last_place).otherwise(F.col("place")))
     return (
         walk.join(F.broadcast(keyed), prefix)
         .where((F.size("items") <= depth) | holds_all("basket", "items"))
-        .drop(*prefix, "place", "stripe", "n_stripes")
+        .where(F.lit(condition))
+        .drop(*prefix, "basket", "beginning", "place", "stripe", "n_stripes")
     )
 
 

@@ -19,6 +19,7 @@ import itertools
 import math
 import sys
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import reduce
 
@@ -30,7 +31,7 @@ from cartloom.functions.itemsets import after
 from cartloom.operators.branches import BRANCH_COLUMNS, finish_branches
 from cartloom.operators.searches import SupportSearch, sums
 from cartloom.settings import TASK_CELLS
-from cartloom.staging import Staged, checkpoint, parallelism, stage
+from cartloom.staging import Staged, cached, checkpoint, parallelism, stage
 
 _STAYS_IN_SPARK = -1
 
@@ -66,33 +67,34 @@ def grow_itemsets(
     baskets, keys = _weighted(baskets, by, search), list(by)
     tally = _first_tally(baskets, by, min_count, search)
     found = []
-    for size in itertools.count(1):
-        promising = tally.where(search.promising(tally, F.col("min_count")))
-        if size == max_size:
-            found.append(promising)
-            break
-        branches, n_shards = _route(promising.withColumn("rank", rank))
-        found.append(branches.frame)
-
-        trimmed = _trim(baskets, branches.lookup(), keys, search)
-        if n_shards:
-            small = branches.frame.where(F.col("shard") != _STAYS_IN_SPARK).select(*scope, *BRANCH_COLUMNS)
-            found.append(_finish_in_tasks(small, trimmed, n_shards, search, max_size or math.inf))
-        if branches.totals["n_small"] == branches.n_rows:
-            break
-
-        baskets, keys = _split_large_branches(trimmed, search), ["parent"]
-        if size + 1 != max_size:
-            remaining = stage(baskets.withColumn("basket_id", F.monotonically_increasing_id()))
-            if not remaining.n_rows:
+    with ExitStack() as caches:
+        for size in itertools.count(1):
+            promising = tally.where(search.promising(tally, F.col("min_count")))
+            if size == max_size:
+                found.append(promising)
                 break
-            baskets = remaining.frame
-        parents = branches.frame.select(F.col("branch").alias("parent"), *scope, "items", "min_count")
-        tally = _tally(baskets, keys, search).join(branches.lookup(parents), "parent")
-        tally = tally.withColumn("items", F.array_append("items", F.col("item")))
+            branches, n_shards = _route(promising.withColumn("rank", rank))
+            found.append(branches.frame)
+
+            trimmed = _trim(baskets, branches.lookup(), keys, search)
+            has_large = branches.totals["n_small"] < branches.n_rows
+            if n_shards and has_large:
+                caches.enter_context(cached(trimmed)).count()
+            if n_shards:
+                small = branches.frame.where(F.col("shard") != _STAYS_IN_SPARK).select(*scope, *BRANCH_COLUMNS)
+                found.append(_finish_in_tasks(small, trimmed, n_shards, search, max_size or math.inf))
+            if not has_large:
+                break
+
+            baskets, keys = _split_large_branches(trimmed, search), ["parent"]
+            if size + 1 != max_size:
+                baskets = checkpoint(baskets.withColumn("basket_id", F.monotonically_increasing_id()))
+            parents = branches.frame.select(F.col("branch").alias("parent"), *scope, "items", "min_count")
+            tally = _tally(baskets, keys, search).join(branches.lookup(parents), "parent")
+            tally = tally.withColumn("items", F.array_append("items", F.col("item")))
 
-    columns = [*scope, F.sort_array("items").alias("items"), F.size("items").alias("k"), *search.measures]
-    return checkpoint(reduce(DataFrame.union, (part.select(*columns) for part in found)))
+        columns = [*scope, F.sort_array("items").alias("items"), F.size("items").alias("k"), *search.measures]
+        return checkpoint(reduce(DataFrame.union, (part.select(*columns) for part in found)))
 
 
 def _weighted(baskets: DataFrame, by: Sequence[str], search: SupportSearch) -> DataFrame:

@@ -138,10 +138,10 @@ def backtest_rules(
 
 def suggest_items(baskets: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
     """For each basket, the ``limit`` missing items that single-item rules predict with most confidence."""
-    conditions = rules.select(F.col("antecedent").alias("items"), "item_id", "confidence")
+    antecedents = rules.select(F.col("antecedent").alias("items"), "item_id", "confidence")
+    is_missing = ~F.array_contains("basket", F.col("item_id"))
     suggestions = (
-        match_itemsets(baskets.select("basket_id", "items"), conditions, F.array_append("items", F.col("item_id")))
-        .where(~F.array_contains("basket", F.col("item_id")))
+        match_itemsets(baskets.select("basket_id", "items"), antecedents, is_missing)
         .groupBy("basket_id", "item_id")
         .agg(F.max("confidence").alias("confidence"))
     )

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.thresholds import Share
-from cartloom.operators.baskets import item_supports
+from cartloom.operators.baskets import item_supports, keep_items
 from cartloom.operators.containment import match_itemsets
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import mine_baskets
 from cartloom.operators.subsets import basket_subsets
-from cartloom.staging import cached, checkpoint, stage
+from cartloom.staging import cached, checkpoint, lookup, stage
 
 
 def top_itemsets(baskets: DataFrame, limit: int, min_size: int) -> DataFrame:
@@ -79,18 +79,21 @@ def covering_itemsets(baskets: DataFrame, min_support: Share, n_picks: int) -> D
     """
     with cached(baskets):
         combinations = mine_baskets(baskets, min_support).itemsets.where("k > 1")
-        matches = checkpoint(match_itemsets(baskets, combinations).groupBy("basket", *combinations.columns).count())
+        members = lookup(combinations.select(F.explode("items").alias("item_id")).distinct())
+        kinds = keep_items(baskets, members).groupBy("items").agg(F.min("basket_id"), F.count("*"))
+        kinds = kinds.toDF("items", "basket_id", "n_baskets").withColumn("content", F.col("items"))
+        matches = checkpoint(match_itemsets(kinds, combinations).drop("basket_id"))
 
     picks, is_covered = [], {}
     while len(picks) < n_picks:
         n_covered = sum((F.array_contains("items", item) & covered).cast("int") for item, covered in is_covered.items())
-        gain = F.sum((F.col("k") - n_covered) * F.col("count")).alias("newly_covered")
+        gain = F.sum((F.col("k") - n_covered) * F.col("n_baskets")).alias("newly_covered")
         gains = matches.groupBy(*combinations.columns).agg(gain).where("newly_covered > 0")
         best = gains.orderBy(F.desc("newly_covered"), "k", "items").first()
         if best is None:
             break
         picks.append((len(picks) + 1, *best))
-        is_held = reduce(operator.and_, (F.array_contains("basket", item) for item in best["items"]))
+        is_held = reduce(operator.and_, (F.array_contains("content", item) for item in best["items"]))
         is_covered |= {item: is_held | is_covered.get(item, False) for item in best["items"]}
     layout = combinations.select(F.lit(0).alias("pick_no"), "*", F.lit(0).cast("long").alias("newly_covered"))
     return baskets.sparkSession.createDataFrame(picks, layout.schema)

@@ -12,25 +12,25 @@ from cartloom.staging import parallelism
 SUBSETS_PER_STRIPE = 100_000
 
 
-def widest_unstriped(k: int) -> int:
-    """About the largest basket size whose subsets of ``k`` items fit one stripe."""
-    return max(k, int(math.exp((math.log(SUBSETS_PER_STRIPE) + math.lgamma(k + 1)) / k)))
+def in_stripes(baskets: DataFrame, k: int) -> DataFrame:
+    """The baskets with ``stripe`` and ``n_stripes``, the wide ones copied and spread over the cluster.
 
-
-def in_stripes(narrow: DataFrame, wide: DataFrame, k: int) -> DataFrame:
-    """All baskets with ``stripe`` and ``n_stripes``, the wide ones copied and spread over the cluster.
-
-    A wide basket has far too many subsets for one task. Each of its stripes is responsible for those
-    that start at every ``n_stripes``-th item.
+    A wide basket has far too many subsets of ``k`` items for one task. Each of its stripes is responsible
+    for those that start at every ``n_stripes``-th item. The other baskets stay where they are.
     """
-    size = F.size("items")
-    n_stripes = F.ceil(F.least(F.pow(size / widest_unstriped(k), k), size)).cast("int")
+    size, n_tasks = F.size("items"), parallelism(baskets.sparkSession)
+    # A basket of n items has about n^k / k! subsets.
+    widest = max(k, int(math.exp((math.log(SUBSETS_PER_STRIPE) + math.lgamma(k + 1)) / k)))
+    last_stripe = F.col("n_stripes") - 1
+    # A task gets one copy and cuts its stripes from that. Spark buffers a stripe's rows, so they stay small.
     spread = (
-        wide.withColumn("n_stripes", n_stripes)
-        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("n_stripes") - 1)))
-        .repartition(parallelism(wide.sparkSession), "basket_id", "stripe")
+        baskets.where(size > widest)
+        .withColumn("n_stripes", F.ceil(F.least(F.pow(size / widest, k), size)).cast("int"))
+        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.least(last_stripe, F.lit(n_tasks - 1)))))
+        .repartitionById(n_tasks, F.pmod(F.hash("basket_id"), F.lit(n_tasks)) + F.col("stripe"))
+        .withColumn("stripe", F.explode(F.sequence("stripe", last_stripe, F.lit(n_tasks))))
     )
-    return narrow.withColumns({"n_stripes": F.lit(1), "stripe": F.lit(0)}).unionByName(spread)
+    return baskets.where(size <= widest).withColumns({"n_stripes": F.lit(1), "stripe": F.lit(0)}).unionByName(spread)
 
 
 def basket_subsets(baskets: DataFrame, k: int) -> DataFrame:
@@ -38,8 +38,7 @@ def basket_subsets(baskets: DataFrame, k: int) -> DataFrame:
     if k < 1:
         raise ValueError(f"a subset has at least one item, got a size of {k}")
     size = F.size("items")
-    is_wide = size > widest_unstriped(k)
-    subsets = in_stripes(baskets.where(~is_wide), baskets.where(is_wide), k).where(F.col("stripe") <= size - k)
+    subsets = in_stripes(baskets, k).where(F.col("stripe") <= size - k)
 
     places = [f"place_{i}" for i in range(k)]
     subsets = subsets.withColumn(places[0], F.explode(F.sequence("stripe", size - k, "n_stripes")))
