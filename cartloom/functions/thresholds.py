@@ -7,6 +7,7 @@ share is read as the decimal that the caller wrote, and ratios are compared by c
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from decimal import Decimal
 from fractions import Fraction
 
@@ -51,6 +52,18 @@ def min_count_column(total: Count, min_support: Share, floor: int = 1) -> Column
     return F.greatest(F.call_function("div", scaled, _wide(share.denominator)), F.lit(floor)).cast("long")
 
 
+def support_options(total: Count, min_supports: Iterable[Share]) -> Column:
+    """An array with each distinct ``min_support``, as a decimal, and the ``min_count`` that it means."""
+    options = [
+        F.struct(
+            F.lit(Decimal(share.numerator) / share.denominator).alias("min_support"),
+            min_count_column(total, share).alias("min_count"),
+        )
+        for share in sorted(set(map(checked_support, min_supports)))
+    ]
+    return F.array(*options)
+
+
 def times(left: Count, right: Count) -> Column:
     """The product of two counts, in 38 digits so that it cannot overflow."""
     return _wide(left) * _wide(right)

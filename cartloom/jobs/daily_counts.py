@@ -41,8 +41,9 @@ class DailyItemCounts:
             )
         counts = _daily_counts(read_days(self.log, "rows", _LOG, version.notes["days"]))
         # Ranges keep most days in one file and still let several tasks write a large day.
-        writer = counts.repartitionByRange(parallelism(self.spark), "scan_date", "item_id").write
-        writer.partitionBy("scan_date").option("partitionOverwriteMode", "dynamic").parquet(self.counts_path, "overwrite")
+        ranges = counts.repartitionByRange(parallelism(self.spark), "scan_date", "item_id")
+        writer = ranges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("scan_date").parquet(self.counts_path)
 
     def counts(self) -> DataFrame:
         """Per date and item, its rows, its distinct baskets, and the distinct baskets of that whole date."""

@@ -43,7 +43,9 @@ class ItemsetTable:
 
         stored = Mined(self.itemsets(latest), latest.notes["n_baskets"], latest.notes["min_count"])
         update = update_itemsets(stored, self.source.baskets(then), self.source.changes(then, now), self.min_support)
-        merged = update.itemsets.where("status != 'left'").select("items", "k", F.col("new_count").alias("support_count"))
+        # Those that entered are inserted, those that stayed take their new count, and those that left go.
+        kept = update.itemsets.where("status != 'left'")
+        merged = kept.select("items", "k", F.col("new_count").alias("support_count"))
         return self._publish({"itemsets": merged, "changes": update.itemsets}, update, now)
 
     def _publish(self, parts: dict[str, DataFrame], mined: Mined, basket_version: int) -> Version:

@@ -78,7 +78,8 @@ def _cover(matches: DataFrame, table: Staged) -> DataFrame:
 
     nothing = F.array().cast(f"array<{matches.schema['items'].dataType.simpleString()}>")
     options = F.sort_array(F.collect_list(F.struct("saving", "items")), asc=False)["items"]
-    return matches.join(table.lookup(), "items").groupBy("basket_id").agg(F.aggregate(options, nothing, take).alias("parts"))
+    priced = matches.join(table.lookup(), "items")
+    return priced.groupBy("basket_id").agg(F.aggregate(options, nothing, take).alias("parts"))
 
 
 def _usages(written: DataFrame) -> DataFrame:
@@ -106,4 +107,5 @@ def unusual_baskets(description: Description, share: float = 0.01) -> DataFrame:
     # Two decimals leave few distinct values, which bounds the memory of the exact percentile.
     surprise = F.round((F.col("bits") - size * F.lit(lengths.totals["bits_per_item"])) / F.sqrt(size), 2)
     scored = lengths.frame.withColumns({"bits_per_item": F.col("bits") / size, "surprise": surprise})
-    return scored.withColumn("is_unusual", F.col("surprise") > scored.select(F.percentile("surprise", 1 - share)).scalar())
+    cutoff = scored.select(F.percentile("surprise", 1 - share)).scalar()
+    return scored.withColumn("is_unusual", F.col("surprise") > cutoff)

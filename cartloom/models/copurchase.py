@@ -92,7 +92,8 @@ class CoPurchaseModel:
             .agg(combine("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_held"))
             .where(~F.col("is_held"))
         )
-        return best_per_group(scores, owner, limit, F.desc("score"), "item_id").select(owner, "rank", "item_id", "score")
+        best = best_per_group(scores, owner, limit, F.desc("score"), "item_id")
+        return best.select(owner, "rank", "item_id", "score")
 
 
 def hide_one_item(baskets: DataFrame) -> DataFrame:

@@ -88,4 +88,5 @@ def _regress(examples: DataFrame, strength: float) -> PipelineModel:
         CountVectorizer(inputCol="words", outputCol="features"),
         LogisticRegression(regParam=strength, elasticNetParam=1.0, maxIter=40, tol=1e-5),
     ]
-    return Pipeline(stages=steps).fit(checkpoint(examples.select(F.col("returned").cast("int").alias("label"), "words")))
+    label = F.col("returned").cast("int").alias("label")
+    return Pipeline(stages=steps).fit(checkpoint(examples.select(label, "words")))

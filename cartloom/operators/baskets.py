@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.itemsets import collect_itemset
-from cartloom.functions.thresholds import Share, checked_support, min_count_column, times
+from cartloom.functions.thresholds import Share, support_options, times
 
 
 def complete_rows(basket_items: DataFrame) -> DataFrame:
@@ -81,18 +80,10 @@ def distinct_item_count(basket_items: DataFrame) -> DataFrame:
 
 def support_thresholds(basket_items: DataFrame, min_supports: Sequence[Share]) -> DataFrame:
     """One row per minimum support, with ``n_baskets``, ``n_items`` and the ``min_count`` that it means."""
-    for share in min_supports:
-        checked_support(share)
-    thresholds = [
-        F.struct(
-            F.lit(Decimal(str(share))).alias("min_support"), min_count_column("n_baskets", share).alias("min_count")
-        )
-        for share in min_supports
-    ]
     return (
         complete_rows(basket_items)
         .agg(F.count_distinct("basket_id").alias("n_baskets"), F.count_distinct("item_id").alias("n_items"))
-        .select("*", F.inline(F.array(*thresholds)))
+        .select("*", F.inline(support_options("n_baskets", min_supports)))
         .select("min_support", "n_baskets", "n_items", "min_count")
     )
 

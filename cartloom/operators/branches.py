@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,29 +16,30 @@ BRANCH_COLUMNS = ["shard", "branch", "min_count", "items"]
 
 def finish_branches(branches: pa.Table, baskets: pa.Table, search: SupportSearch, max_size: float) -> pa.Table:
     """Every promising extension of each branch's itemset: the branch's scope, ``items`` and the measures."""
-    basket = np.repeat(np.arange(len(baskets)), pc.list_value_length(baskets["items"]).to_numpy())
-    cells = {"basket": basket, "item": _flat(baskets["items"])}
-    cells |= {name: _flat(baskets[name]) for name in search.cell_columns}
-    cells |= {name: baskets[name].to_numpy()[basket] for name in (*search.weights, *search.basket_columns)}
-
+    cells = _cells(baskets, search)
     projections = _project(cells, _flat(baskets["branches"]), branches["branch"].to_numpy(), search)
-    found = [
-        (origin, itemsets, tally)
-        for origin, (branch, tails) in enumerate(zip(branches.select(BRANCH_COLUMNS).to_pylist(), projections))
-        for itemsets, tally in _grow(tails, branch["items"], branch["min_count"], max_size, search)
-    ]
-
-    origins = _joined(np.full(len(itemsets), origin) for origin, itemsets, _ in found)
-    sizes = _joined(np.full(len(itemsets), itemsets.shape[1]) for _, itemsets, _ in found)
-    items = pa.array(_joined(itemsets.ravel() for _, itemsets, _ in found).astype(cells["item"].dtype))
-    offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
-    result = branches.take(origins).drop_columns(BRANCH_COLUMNS)
-    result = result.append_column("items", pa.ListArray.from_arrays(offsets, items.cast(baskets["items"].type.value_type)))
+    origins, blocks, tallies = [], [], []
+    for origin, (branch, tails) in enumerate(zip(branches.select(BRANCH_COLUMNS).to_pylist(), projections)):
+        for itemsets, tally in _grow(tails, branch["items"], branch["min_count"], max_size, search):
+            origins.append(np.full(len(itemsets), origin))
+            blocks.append(itemsets)
+            tallies.append(tally)
+
+    result = branches.take(_joined(origins)).drop_columns(BRANCH_COLUMNS)
+    result = result.append_column("items", _as_lists(blocks, baskets["items"].type.value_type))
     for name in search.measures:
-        result = result.append_column(name, pa.array(_joined(tally[name] for _, _, tally in found)))
+        result = result.append_column(name, pa.array(_joined(tally[name] for tally in tallies)))
     return result
 
 
+def _cells(baskets: pa.Table, search: SupportSearch) -> Arrays:
+    """Arrays with one entry per cell, in the order of the baskets and, within each, of its items."""
+    basket = np.repeat(np.arange(len(baskets)), pc.list_value_length(baskets["items"]).to_numpy())
+    cells = {"basket": basket, "item": _flat(baskets["items"])}
+    cells |= {name: _flat(baskets[name]) for name in search.cell_columns}
+    return cells | {name: baskets[name].to_numpy()[basket] for name in (*search.weights, *search.basket_columns)}
+
+
 def _grow(
     cells: Arrays, prefix: list, min_count: int, max_size: float, search: SupportSearch
 ) -> Iterator[tuple[np.ndarray, Arrays]]:
@@ -72,6 +73,7 @@ def _project(cells: Arrays, labels: np.ndarray, wanted: np.ndarray, search: Supp
         heads = by_label[start:stop]
         lengths = n_following[heads]
         basket = np.repeat(np.arange(len(heads)), lengths)
+        # The places from each head + 1 to the end of its basket, one run after another.
         tail = (heads + 1 + lengths - np.cumsum(lengths))[basket] + np.arange(len(basket))
         tails = {name: basket if name == "basket" else column[tail] for name, column in cells.items()}
         yield search.descend_arrays(tails, cells, heads[basket])
@@ -81,5 +83,12 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
-def _joined(parts: Iterator[np.ndarray]) -> np.ndarray:
+def _as_lists(blocks: list[np.ndarray], item_type: pa.DataType) -> pa.ListArray:
+    """One list per row of the matrices."""
+    sizes = _joined(np.full(len(block), block.shape[1]) for block in blocks)
+    items = pa.array(_joined(block.ravel() for block in blocks)).cast(item_type)
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), items)
+
+
+def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.empty(0, dtype=np.int64), *parts])

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.functions.aggregates import sums
 from cartloom.functions.itemsets import all_but_last
-from cartloom.functions.thresholds import Share, checked_support, min_count
+from cartloom.functions.thresholds import Share, checked_support, support_options
 from cartloom.operators.baskets import item_supports
 from cartloom.operators.candidates import generate_candidates
 from cartloom.operators.containment import match_itemsets
@@ -47,7 +47,8 @@ def level_statistics(baskets: DataFrame, min_support: Share) -> DataFrame:
             .count()
             .select(F.explode(F.sequence(F.lit(1), "size")).alias("k"), F.col("count").alias("n_eligible"))
         )
-        levels = _add_up([singles, joined, pruned, proven, eligible], "k")
+        figures = _stacked([singles, joined, pruned, proven, eligible])
+        levels = figures.groupBy("k").agg(*sums("n_joined", "n_candidates", "n_frequent", "n_eligible"))
         searched = F.when(F.col("n_candidates") > 0, F.col("n_eligible")).otherwise(0)
         return checkpoint(levels.withColumn("n_eligible", searched))
 
@@ -59,43 +60,29 @@ def support_sweep(baskets: DataFrame, min_supports: Sequence[Share]) -> DataFram
     """
     with cached(baskets):
         mined = mine_baskets(baskets, min(map(checked_support, min_supports)))
-        settings = [
-            F.struct(
-                F.lit(share).alias("min_support"), F.lit(min_count(mined.n_baskets, share)).cast("long").alias("min_count")
-            )
-            for share in sorted({Decimal(str(share)) for share in min_supports})
-        ]
-
-        def per_setting(supports: DataFrame, figures) -> DataFrame:
-            rows = [
-                F.struct(setting.alias("setting"), *figures(F.col("support_count") >= setting["min_count"]))
-                for setting in settings
-            ]
-            return supports.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-        sizes = per_setting(
-            mined.itemsets,
-            lambda reached: [
-                F.count_if(reached).alias("n_itemsets"),
-                F.count_if(reached & (F.col("k") == 1)).alias("n_items"),
-                F.max(F.when(reached, F.col("k"))).alias("max_k"),
-            ],
+        options = support_options(mined.n_baskets, min_supports)
+        sizes = mined.itemsets.groupBy("support_count").agg(
+            F.count("*").alias("n_itemsets"), F.count_if(F.col("k") == 1).alias("n_items"), F.max("k").alias("max_k")
         )
         # A basket holds a frequent combination exactly if its best supported pair is frequent.
-        best_pairs = (
+        coverage = (
             match_itemsets(baskets, mined.level(2))
             .groupBy("basket_id")
             .agg(F.max("support_count").alias("support_count"))
+            .groupBy("support_count")
+            .agg(F.count("*").alias("covered_baskets"))
         )
-        coverage = per_setting(best_pairs, lambda reached: [F.count_if(reached).alias("covered_baskets")])
-        sweep = _add_up([sizes, coverage], "setting")
+        # A support that reaches every option gives a row also to those at which nothing is frequent.
+        nothing = baskets.sparkSession.range(1).select(F.lit(mined.n_baskets + 1).alias("support_count"))
         return checkpoint(
-            sweep.select("setting.*", "n_itemsets", "n_items", F.col("max_k").cast("int"), "covered_baskets")
+            _stacked([sizes, coverage, nothing])
+            .select("*", F.inline(options))
+            .where(F.col("support_count") >= F.col("min_count"))
+            .groupBy("min_support", "min_count")
+            .agg(*sums("n_itemsets", "n_items"), F.max("max_k").alias("max_k"), *sums("covered_baskets"))
         )
 
 
-def _add_up(parts: Sequence[DataFrame], key: str) -> DataFrame:
-    """One row per key with the sums of all other columns of the parts; what is missing counts as 0."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    figures = stacked.drop(key).columns
-    return stacked.groupBy(key).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all parts, with 0 for the figures that a part lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).fillna(0)

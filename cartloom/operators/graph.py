@@ -73,7 +73,8 @@ def copurchase_rank(baskets: DataFrame, min_shared: int, iterations: int = 20, d
                 F.col("item_id").alias("partner_id"), (F.col("score") / F.col("total_weight")).alias("per_weight")
             )
             score = (1 - damping) * even_share + damping * F.sum(F.col("per_weight") * F.col("support_count"))
-            scores = links.join(items.lookup(offers), "partner_id").groupBy("item_id").agg(*totals, score.alias("score"))
+            received = links.join(items.lookup(offers), "partner_id")
+            scores = received.groupBy("item_id").agg(*totals, score.alias("score"))
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = checkpoint(scores)
     return scores.select("item_id", "n_links", "score")

@@ -27,17 +27,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.functions.aggregates import sums
 from cartloom.functions.itemsets import after
 from cartloom.operators.branches import BRANCH_COLUMNS, finish_branches
-from cartloom.operators.searches import SupportSearch, sums
+from cartloom.operators.searches import SupportSearch
 from cartloom.settings import TASK_CELLS
 from cartloom.staging import Staged, cached, checkpoint, parallelism, stage
 
 _STAYS_IN_SPARK = -1
 
 # The code that runs inside tasks travels with them, so executors need not have the package installed.
-for _shipped in (finish_branches, SupportSearch):
-    cloudpickle.register_pickle_by_value(sys.modules[_shipped.__module__])
+cloudpickle.register_pickle_by_value(sys.modules["cartloom"])
 
 
 def grow_itemsets(
@@ -59,8 +59,7 @@ def grow_itemsets(
         and the size of the scope, ``scope_baskets``, are in the result and are known to ``min_count``.
     :param max_size: the largest itemset size wanted, if there is one.
     """
-    if max_size is not None and max_size < 1:
-        raise ValueError(f"an itemset has at least one item, got a size of {max_size}")
+    max_size = math.inf if max_size is None else max_size
     scope = [*by, "scope_baskets"] if by else []
     rank = F.col(search.measures[0]) * (-1 if commonest_first else 1)
 
@@ -70,7 +69,7 @@ def grow_itemsets(
     with ExitStack() as caches:
         for size in itertools.count(1):
             promising = tally.where(search.promising(tally, F.col("min_count")))
-            if size == max_size:
+            if size >= max_size:
                 found.append(promising)
                 break
             branches, n_shards = _route(promising.withColumn("rank", rank))
@@ -82,12 +81,12 @@ def grow_itemsets(
                 caches.enter_context(cached(trimmed)).count()
             if n_shards:
                 small = branches.frame.where(F.col("shard") != _STAYS_IN_SPARK).select(*scope, *BRANCH_COLUMNS)
-                found.append(_finish_in_tasks(small, trimmed, n_shards, search, max_size or math.inf))
+                found.append(_finish_in_tasks(small, trimmed, n_shards, search, max_size))
             if not has_large:
                 break
 
             baskets, keys = _split_large_branches(trimmed, search), ["parent"]
-            if size + 1 != max_size:
+            if size + 1 < max_size:
                 baskets = checkpoint(baskets.withColumn("basket_id", F.monotonically_increasing_id()))
             parents = branches.frame.select(F.col("branch").alias("parent"), *scope, "items", "min_count")
             tally = _tally(baskets, keys, search).join(branches.lookup(parents), "parent")

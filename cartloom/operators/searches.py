@@ -14,12 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Arrays = dict[str, np.ndarray]
-
+from cartloom.functions.aggregates import sums
 
-def sums(*names: str) -> list[Column]:
-    """Aggregates that add up the named columns under their own names."""
-    return [F.sum(name).alias(name) for name in names]
+Arrays = dict[str, np.ndarray]
 
 
 def sum_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,9 +60,8 @@ def contrast_itemsets(
     and ``n_other``. The support is a share of the target baskets, or with ``of_all`` of both groups.
     Baskets for which ``is_target`` is null are in neither.
     """
-    sides = baskets.where(is_target.isNotNull()).select(
-        "basket_id", "items", is_target.cast("long").alias("target_count"), (~is_target).cast("long").alias("other_count")
-    )
+    weights = [is_target.cast("long").alias("target_count"), (~is_target).cast("long").alias("other_count")]
+    sides = baskets.where(is_target.isNotNull()).select("basket_id", "items", *weights)
     with cached(sides):
         n_all, n_target = sides.agg(F.count("*"), F.count_if(F.col("target_count") == 1)).first()
         threshold = min_count(n_all if of_all else n_target, min_support, floor)
@@ -135,10 +135,7 @@ def context_rules(
 
 def _count_by_context(rows: DataFrame, attributes: Sequence[str], keys: Sequence[str], name: str) -> DataFrame:
     """Count per key and context. The finest counts come first, so only they are copied into the contexts."""
-    contexts = [
-        [*keys, *(attribute for i, attribute in enumerate(attributes) if mask >> i & 1)]
-        for mask in range(1, 2 ** len(attributes))
-    ]
+    contexts = [[*keys, *fixed] for n in range(len(attributes)) for fixed in combinations(attributes, n + 1)]
     context = F.concat_ws(";", *(F.concat(F.lit(f"{attribute}="), attribute) for attribute in attributes))
     return (
         rows.groupBy(*keys, *attributes)

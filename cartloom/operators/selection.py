@@ -7,7 +7,7 @@ import math
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.thresholds import Share
@@ -16,7 +16,7 @@ from cartloom.operators.containment import match_itemsets
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import mine_baskets
 from cartloom.operators.subsets import basket_subsets
-from cartloom.staging import cached, checkpoint, lookup, stage
+from cartloom.staging import Staged, cached, checkpoint, lookup, stage
 
 
 def top_itemsets(baskets: DataFrame, limit: int, min_size: int) -> DataFrame:
@@ -26,29 +26,38 @@ def top_itemsets(baskets: DataFrame, limit: int, min_size: int) -> DataFrame:
     so the support of the last place is found among itemsets of exactly ``min_size`` items, by halving a
     threshold. Larger itemsets must beat that support, and few can.
     """
-    if limit < 1:
-        raise ValueError(f"the limit must be at least 1, got {limit}")
-    order = [F.desc("support_count"), "k", "items"]
+    if limit < 1 or min_size < 1:
+        raise ValueError(f"the limit and the size must be at least 1, got {limit} and {min_size}")
     with cached(baskets):
-        commonest = item_supports(baskets).orderBy(F.desc("support_count")).limit(limit)
-        threshold = max(2, commonest.agg(F.min("support_count")).first()[0] or 0)
-        while True:
-            level = grow_itemsets(baskets, threshold, max_size=min_size).where(F.col("k") == min_size)
-            leaders = stage(level.orderBy(*order).limit(limit), lowest=F.min("support_count"))
-            if leaders.n_rows == limit or threshold == 2:
-                break
-            threshold = max(2, threshold // 2)
-
-        contenders = leaders.frame
-        to_beat = leaders.totals["lowest"] if leaders.n_rows == limit else 1
-        if leaders.n_rows < limit:
-            held_once = _first_subsets(baskets, min_size, limit).join(contenders, "items", "left_anti")
-            filled = contenders.unionByName(held_once.withColumn("support_count", F.lit(1).cast("long")))
-            filled = stage(filled.orderBy(*order).limit(limit))
-            contenders, to_beat = filled.frame, int(filled.n_rows == limit)
-        larger = grow_itemsets(baskets, to_beat + 1).where(F.col("k") > min_size)
-    top = contenders.unionByName(larger).orderBy(*order).limit(limit)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        leaders = _top_of_size(baskets, limit, min_size)
+        last_support = leaders.totals["last_support"] if leaders.n_rows == limit else 0
+        larger = grow_itemsets(baskets, last_support + 1).where(F.col("k") > min_size)
+    top = leaders.frame.unionByName(larger).orderBy(*_by_rank()).limit(limit)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*_by_rank())))
+
+
+def _by_rank() -> list[Column]:
+    return [F.desc("support_count"), F.asc("k"), F.asc("items")]
+
+
+def _top_of_size(baskets: DataFrame, limit: int, k: int) -> Staged:
+    """The ``limit`` most common itemsets of exactly ``k`` items, and the ``last_support`` among them."""
+
+    def best(itemsets: DataFrame) -> Staged:
+        return stage(itemsets.orderBy(*_by_rank()).limit(limit), last_support=F.min("support_count"))
+
+    commonest = item_supports(baskets).orderBy(F.desc("support_count")).limit(limit)
+    threshold = max(2, commonest.agg(F.min("support_count")).first()[0] or 0)
+    while True:
+        leaders = best(grow_itemsets(baskets, threshold, max_size=k).where(F.col("k") == k))
+        if leaders.n_rows == limit:
+            return leaders
+        if threshold == 2:
+            break
+        threshold = max(2, threshold // 2)
+    # The places left go to itemsets of a single basket. Mining would list every subset of every basket.
+    held_once = _first_subsets(baskets, k, limit).join(leaders.frame, "items", "left_anti")
+    return best(leaders.frame.unionByName(held_once.withColumn("support_count", F.lit(1))))
 
 
 def _first_subsets(baskets: DataFrame, k: int, limit: int) -> DataFrame:

@@ -114,5 +114,6 @@ def _join_in_lanes(visits: DataFrame, histories: DataFrame) -> DataFrame:
     busy = lookup(lanes.where("n_lanes > 1"))
     n_lanes = F.coalesce("n_lanes", F.lit(1))
     visits = visits.join(busy, "shopper_id", "left").withColumn("lane", F.pmod(F.xxhash64("paid_at"), n_lanes))
-    histories = histories.join(busy, "shopper_id", "left").withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
+    histories = histories.join(busy, "shopper_id", "left").withColumn("lane", every_lane)
     return visits.join(histories.hint("merge"), ["shopper_id", "lane"]).drop("lane", "n_lanes")

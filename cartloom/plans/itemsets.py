@@ -52,7 +52,8 @@ def export_named_itemsets(spark: SparkSession, data_dir: str, output: str | None
 
 CLOSED_ITEMSETS_SQL = f"""{with_mining("0.003 * count(*)")}
 SELECT {ITEMSET}, support_count FROM frequent f WHERE NOT EXISTS (
-    FROM frequent g WHERE g.support_count = f.support_count AND g.items != f.items AND list_has_all(g.items, f.items))"""
+    FROM frequent g
+    WHERE g.support_count = f.support_count AND g.items != f.items AND list_has_all(g.items, f.items))"""
 
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

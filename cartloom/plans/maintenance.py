@@ -57,7 +57,8 @@ def refresh_itemsets_with_new_rows(
 
 
 RESTATED_ITEMSETS_SQL = f"""{with_mining("0.003 * count(*)", EDITED_ITEMS)}
-SELECT {ITEMSET}, support_count, n AS old_count FROM frequent JOIN {counted("frequent", "basket_items")} USING (items)"""
+SELECT {ITEMSET}, support_count, n AS old_count
+FROM frequent JOIN {counted("frequent", "basket_items")} USING (items)"""
 
 
 def restate_itemsets_after_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

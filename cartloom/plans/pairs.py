@@ -15,7 +15,8 @@ links AS MATERIALIZED (
     FROM pairs WHERE support_count >= 3)"""
 
 BOUGHT_TOGETHER_SQL = f"""{_LINKS}
-SELECT item_id, (row_number() OVER best)::INTEGER AS rank, partner_id, support_count, support_count / either AS similarity
+SELECT item_id, (row_number() OVER best)::INTEGER AS rank, partner_id, support_count,
+    support_count / either AS similarity
 FROM links WINDOW best AS (PARTITION BY item_id ORDER BY support_count / either DESC, support_count DESC, partner_id)
 QUALIFY rank <= 5"""
 
@@ -62,7 +63,8 @@ def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COPURCHASE_RANK_SQL = f"""{_LINKS},
 linked AS MATERIALIZED (
-    SELECT item_id, count(*) AS n_links, sum(support_count) AS weight, count(*) OVER () AS v FROM links GROUP BY item_id),
+    SELECT item_id, count(*) AS n_links, sum(support_count) AS weight, count(*) OVER () AS v
+    FROM links GROUP BY item_id),
 scores AS (
     SELECT item_id, 1 / v AS score, 0 AS step FROM linked
     UNION ALL

@@ -10,7 +10,8 @@ from cartloom.plans.common import before, read_baskets, readable
 from cartloom.plans.sql import ITEMSET, WITH_RECEIPTS, counted, with_mining
 
 ITEMSETS_BY_STORE_SQL = f"""{with_mining("greatest(5, 0.01 * count(*))", WITH_RECEIPTS, scope="store_id")}
-SELECT scope AS store_id, {ITEMSET}, support_count, scope_baskets AS store_baskets, n < 0.01 * (FROM total) AS local_only
+SELECT scope AS store_id, {ITEMSET}, support_count, scope_baskets AS store_baskets,
+    n < 0.01 * (FROM total) AS local_only
 FROM frequent JOIN scopes USING (scope) JOIN {counted("frequent")} USING (items)"""
 
 

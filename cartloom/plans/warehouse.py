@@ -41,18 +41,20 @@ SELECT {ITEMSET}, support_count FROM frequent"""
 
 def order_part_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of parts in at least 0.01% of the orders, and at least two."""
-    lines = read_table(spark, data_dir, "lineitem").withColumnsRenamed({"l_orderkey": "basket_id", "l_partkey": "item_id"})
+    lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey").toDF("basket_id", "item_id")
     return readable(frequent_itemsets(lines, 0.0001, floor=2))
 
 
 _USER_DAYS = f"""(
-    SELECT user_id || '/' || ts::DATE AS basket_id, event_type AS item_id FROM events WHERE event_type IN {EVENT_TYPES})"""
+    SELECT user_id || '/' || ts::DATE AS basket_id, event_type AS item_id
+    FROM events WHERE event_type IN {EVENT_TYPES})"""
 
-USER_DAY_ITEMSETS_SQL = f"""{with_mining("0.005 * count(*)", _USER_DAYS)} SELECT {ITEMSET}, support_count FROM frequent"""
+USER_DAY_ITEMSETS_SQL = f"""{with_mining("0.005 * count(*)", _USER_DAYS)}
+SELECT {ITEMSET}, support_count FROM frequent"""
 
 
 def user_day_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of event types that occur together on at least 0.5% of the users' days."""
     events = read_table(spark, data_dir, "events").dropna().where(F.col("event_type").isin(*EVENT_TYPES))
     user_day = F.struct("user_id", F.to_date("ts").alias("day"))
-    return readable(frequent_itemsets(events.select(user_day.alias("basket_id"), F.col("event_type").alias("item_id")), 0.005))
+    return readable(frequent_itemsets(events.select(user_day, "event_type").toDF("basket_id", "item_id"), 0.005))

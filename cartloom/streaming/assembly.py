@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.itemsets import collect_itemset, merge_itemsets
 from cartloom.operators.baskets import complete_rows
+from cartloom.sources.tables import SCHEMAS
 from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob
 
@@ -24,14 +25,14 @@ class BasketAssembly(StreamJob):
 
     output_mode = "update"
     replaced_parts = {"open": _BASKET}
-    appended_parts = {"closed": _BASKET, "late": "basket_id bigint, item_id bigint, received_at timestamp_ntz"}
+    appended_parts = {"closed": _BASKET, "late": SCHEMAS["basket_items"]}
 
     def __init__(self, spark: SparkSession, path: str, open_for: timedelta = timedelta(hours=1)):
         super().__init__(spark, path)
         self.open_for = open_for
 
     def prepare(self, scans: DataFrame) -> DataFrame:
-        scans = complete_rows(scans).select("basket_id", "item_id", "received_at")
+        scans = complete_rows(scans)
         deadlines = scans.groupBy("basket_id").agg((F.min("received_at") + self.open_for).alias("closed_at"))
         return scans.unionByName(deadlines, allowMissingColumns=True)
 

@@ -30,7 +30,8 @@ class BundleMatches(StreamJob):
     def prepare(self, scans: DataFrame) -> DataFrame:
         members = self.bundles.lookup(self.bundles.frame.select(F.explode("items").alias("item_id")))
         relevant = complete_rows(scans).join(members, "item_id", "left_semi")
-        return track_sightings(relevant, collect_itemset("item_id").alias("items"), F.min("received_at").alias("first_at"))
+        first_at = F.min("received_at").alias("first_at")
+        return track_sightings(relevant, collect_itemset("item_id").alias("items"), first_at)
 
     def process(self, batch: DataFrame, batch_id: int) -> Outcome:
         sightings = checkpoint(batch)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.functions.aggregates import sums
 from cartloom.jobs.basket_table import BasketTable
 from cartloom.operators.baskets import item_supports
-from cartloom.operators.searches import sums
 from cartloom.streaming.job import Outcome, StreamJob
 
 
@@ -23,7 +23,8 @@ class EditedItemSupport(StreamJob):
         if self.table.latest() is None:
             first = self.baskets.create(basket_items)
             counts = item_supports(self.baskets.baskets(first.number))
-            self.table.commit({"counts": counts.select("item_id", F.col("support_count").alias("old_count"), "support_count")})
+            old_count = F.col("support_count").alias("old_count")
+            self.table.commit({"counts": counts.select("item_id", old_count, "support_count")})
 
     def prepare(self, edits: DataFrame) -> DataFrame:
         return edits

@@ -7,11 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.functions.aggregates import sums
 from cartloom.functions.thresholds import Share, checked_support, min_count
 from cartloom.operators.baskets import basket_members, build_baskets, complete_rows
 from cartloom.operators.containment import count_itemsets
 from cartloom.operators.growth import grow_itemsets
-from cartloom.operators.searches import sums
 from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob
 

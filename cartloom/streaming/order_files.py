@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.functions.aggregates import sums
 from cartloom.functions.thresholds import Share, min_count
-from cartloom.operators.searches import sums
 from cartloom.sources.order_files import is_malformed, is_valid, malformed_lines, parse_lines
 from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob

@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.functions.aggregates import sums
 from cartloom.functions.thresholds import Share, min_count_column
 from cartloom.operators.baskets import complete_rows
-from cartloom.operators.searches import sums
 from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob
 

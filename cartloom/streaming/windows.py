@@ -41,7 +41,8 @@ class _WindowJob(StreamJob):
         parts = {"baskets": new_baskets.sortWithinPartitions("day")} if new_days else {}
         if starts:
             days = {day for start in starts for day in self._days_of(start)}
-            baskets = new_baskets.where(is_among("day", days)).union(read_days(self.table, "baskets", _DAY_BASKETS, days))
+            logged = read_days(self.table, "baskets", _DAY_BASKETS, days)
+            baskets = logged.unionByName(new_baskets.where(is_among("day", days)))
             parts["results"] = self._mine(baskets, starts).withColumn("version", F.lit(self.table.next_number()))
         return Outcome(parts, {"days": sorted(new_days), "mined": sorted(starts), **notes})
 
@@ -54,7 +55,8 @@ class _WindowJob(StreamJob):
             results = self.table.read_all("results", versions.values()).where(f"(start, version) IN ({current})")
         else:
             results = self.stored("results")
-        return results.select(F.date_from_unix_date("start").alias(start_name), *results.drop("start", "version").columns)
+        dated = results.withColumn("start", F.date_from_unix_date("start"))
+        return dated.withColumnRenamed("start", start_name).drop("version")
 
 
 class WeeklyItemsets(_WindowJob):
@@ -69,7 +71,12 @@ class WeeklyItemsets(_WindowJob):
     }
 
     def __init__(
-        self, spark: SparkSession, path: str, min_support: Share, floor: int = 1, lateness: timedelta = timedelta(days=2)
+        self,
+        spark: SparkSession,
+        path: str,
+        min_support: Share,
+        floor: int = 1,
+        lateness: timedelta = timedelta(hours=48),
     ):
         super().__init__(spark, path, min_support, floor)
         self.lateness = lateness
@@ -103,7 +110,8 @@ class WeeklyItemsets(_WindowJob):
         return [start]
 
     def _mine(self, day_baskets: DataFrame, starts: Collection[int]) -> DataFrame:
-        baskets = day_baskets.groupBy(F.col("day").alias("start"), "basket_id").agg(merge_itemsets("items").alias("items"))
+        parts = day_baskets.withColumnRenamed("day", "start")
+        baskets = parts.groupBy("start", "basket_id").agg(merge_itemsets("items").alias("items"))
         itemsets = mine_segments(baskets, "start", self.min_support, self.floor)
         return itemsets.select("start", "items", "k", "support_count", F.col("scope_baskets").alias("week_baskets"))
 

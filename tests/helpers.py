@@ -18,15 +18,15 @@ from cartloom.sources.tables import SCHEMAS
 from cartloom.sources.versions import VersionedTable
 
 TEXTBOOK = {100: {1, 3, 4}, 200: {2, 3, 5}, 300: {1, 2, 3, 5}, 400: {2, 5}}
+TEXTBOOK_LINES = [f"{basket_id}\t{item}" for basket_id, items in TEXTBOOK.items() for item in items]
 
 # Ids whose text order differs from their numeric order, up to the ends of the 64-bit range.
 ITEMS = [2, 10, -8, 7, 0, 2**63 - 1, 100, -(2**63), 4300000001, 33, 9, -150]
 
 
 def arrow_table(schema, rows):
-    """Rows are tuples, or dicts in which a missing column is null."""
     columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns)
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
 
 
 def frame(spark, schema, rows):
@@ -50,10 +50,17 @@ def itemset_frame(spark, itemsets):
     return frame(spark, "items array<bigint>, k int", [(sorted(items), len(items)) for items in itemsets])
 
 
+def write_lines(path, lines):
+    """Write a text file and return its folder."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path.parent)
+
+
 def random_baskets(seed, n_baskets=60, items=ITEMS):
     """Baskets in which the first items are common and the last rare, and one that holds everything."""
     draw = random.Random(seed)
-    baskets = {n: {x for place, x in enumerate(items) if draw.random() < 2.4 / (place + 3)} for n in range(1, n_baskets)}
+    baskets = {n: {x for i, x in enumerate(items) if draw.random() < 2.4 / (i + 3)} for n in range(1, n_baskets)}
     return {0: set(items)} | {basket_id: held for basket_id, held in baskets.items() if held}
 
 

@@ -7,13 +7,24 @@ import pyarrow.parquet as pq
 
 from tests.helpers import ITEMS, arrow_table
 
-# Made-up lines, most of them corrupted on purpose.
-ORDER_LINES = [
-    "1\t2", "1\t2", "1\t-3\r", "007\t0000000000000000000000002", "-0\t-9223372036854775808", "", "\r", "\r\r", "1\t2\r\r",
-    "1\r2\t3", "1", "1\t2\t3", "\t", "\t2", "1\t", "1\t\r", "+1\t2", "1\t 2", '1\t"2"', "1\t2.0", "1\t１２", "1\t-",
-    "basket_id\titem_id", "1\t9223372036854775808", "1\t2\u0085", "1\t2 ", "1,2",
+VALID_LINES = {
+    "1\t2": (1, 2),
+    "1\t2\r": (1, 2),
+    "1\t-3\r": (1, -3),
+    "007\t0000000000000000000000002": (7, 2),
+    "-0\t-9223372036854775808": (0, -(2**63)),
+}
+
+# Made-up lines that are corrupted on purpose.
+MALFORMED_LINES = [
+    *("\r\r", "1\t2\r\r", "1\r2\t3", "1\t2\u0085", "1\t2 "),
+    *("1", "1,2", "1\t2\t3", "\t", "\t2", "1\t", "1\t\r"),
+    *("+1\t2", "1\t 2", '1\t"2"', "1\t2.0", "1\t１２", "1\t-", "basket_id\titem_id", "1\t9223372036854775808"),
 ]
-PRODUCT_NAMES = [" padded ", 'say "cheese"', "a,b", "two\nlines", "back\\slash", "Käse 🧀", "", None, "same", "same", "cr\r\nlf"]
+ORDER_LINES = [*VALID_LINES, "", "\r", *MALFORMED_LINES]
+
+PRODUCT_NAMES = [" pad ", 'a "b"', "a,b", "two\nlines", "back\\slash", "Käse 🧀", "", None, "same", "same", "cr\r\nlf"]
+BRANDS = ["Brand#1", "Brand#01", "Brand#22", "Brand#3", "brand#4", "Brand#5 ", "Brand#6\n", "Brand#1234567890", None]
 
 # Two trees, a branch whose parent is missing, a cycle with a branch on it, and a category inside itself.
 CATEGORY_PARENTS = {1: None, 2: 1, 3: 2, 4: 3, 10: None, 11: 10, 20: 99, 21: 20, 30: 31, 31: 30, 32: 31, 40: 40}
@@ -71,7 +82,6 @@ def odd_tables(seed=5):
         for edit_id in range(150)
     ]
     bundles = [(bundle, draw.choice([*ITEMS, 555, None])) for bundle in range(40) for _ in range(1 + bundle % 6)]
-    brands = ["Brand#1", "Brand#01", "Brand#22", "Brand#3", "brand#4", "Brand#5 ", "Brand#6\n", "Brand#1234567890", None]
     event_types = ["click", "error", "purchase", "signup", "view", "View", " click", None]
     return {
         "basket_items": scans + scans[::9],
@@ -89,7 +99,7 @@ def odd_tables(seed=5):
             ("blank.tsv", 1, ""),
         ],
         "lineitem": [(draw.randrange(60), sometimes_null(draw.randrange(11))) for _ in range(240)],
-        "part": list(enumerate(brands)),
+        "part": list(enumerate(BRANDS)),
         "events": [
             (sometimes_null(draw.randrange(8)), sometimes_null(draw.choice(TIMES)), draw.choice(event_types))
             for _ in range(300)

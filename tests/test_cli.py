@@ -3,11 +3,12 @@
 import pytest
 
 from cartloom.cli import main
-from tests.test_order_files import TEXTBOOK_LINES, write_lines
+from tests.helpers import TEXTBOOK_LINES, write_lines
 
 
 @pytest.mark.parametrize(
-    "arguments", [[], ["mine"], ["mine", "in"], ["mine", "in", "0"], ["mine", "in", "1.5"], ["query", "nothing", "a", "b"]]
+    "arguments",
+    [[], ["mine"], ["mine", "in"], ["mine", "in", "0"], ["mine", "in", "1.5"], ["query", "nothing", "a", "b"]],
 )
 def test_bad_arguments_end_with_usage(capsys, arguments):
     with pytest.raises(SystemExit) as stop:

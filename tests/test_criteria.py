@@ -46,7 +46,8 @@ def test_high_revenue(spark, every_mode):
         revenue.update({x: sum(paid[basket_id, item] for item in x) for x in subsets(items)})
     expected = {x: (n, revenue[x]) for x, n in supports(baskets, 5).items() if 8 * revenue[x] >= paid.total()}
 
-    table = frame(spark, "basket_id bigint, item_id bigint, amount_cents bigint", [*rows, (None, 2, 10**9), (1, None, 10**9)])
+    rows += [(None, 2, 10**9), (1, None, 10**9)]
+    table = frame(spark, "basket_id bigint, item_id bigint, amount_cents bigint", rows)
     assert keyed(criteria.high_revenue_itemsets(table, 0.125, 5), "items", "support_count", "revenue_cents") == expected
     assert any((item,) not in expected for x in expected for item in x)
 
@@ -65,7 +66,8 @@ def test_shopper_support(spark, every_mode):
 
 def test_one_shoppers_standing_order_is_not_searched(spark):
     rows = [(n, 1, list(range(60))) for n in range(200)] + [(200, 2, [1, 2])]
-    found = criteria.shopper_supported_itemsets(frame(spark, "basket_id int, shopper_id int, items array<int>", rows), 1)
+    baskets = frame(spark, "basket_id int, shopper_id int, items array<int>", rows)
+    found = criteria.shopper_supported_itemsets(baskets, 1)
     assert keyed(found, "items", "n_shoppers") == {(1,): 2, (2,): 2, (1, 2): 2}
 
 
@@ -82,7 +84,8 @@ def test_purchase_sequences(spark, seed):
     followers = Counter()
     for history in visits.values():
         parts = [subsets(history[time], [1, 2]) for time in sorted(history)]
-        patterns = {p for n in (2, 3) for chosen in combinations(parts, n) for p in product(*chosen) if sum(map(len, p)) <= 3}
+        chains = (chain for n in (2, 3) for chosen in combinations(parts, n) for chain in product(*chosen))
+        patterns = {chain for chain in chains if sum(map(len, chain)) <= 3}
         followers.update(">".join(",".join(map(str, part)) for part in pattern) for pattern in patterns)
 
     baskets = frame(spark, VISITS, [*rows, (None, datetime(2025, 1, 1), [2]), (99, None, [2])])

@@ -53,7 +53,8 @@ def test_bundle_support_from_item_sketches(spark, multiples):
     true = keyed(count_itemsets(build_baskets(multiples), bundles), "bundle_id", "support_count")
 
     def estimate(rows):
-        return keyed(estimates.estimate_bundle_support(estimates.item_sketches(rows), bundles), "bundle_id", "estimated_count")
+        sketches = estimates.item_sketches(rows)
+        return keyed(estimates.estimate_bundle_support(sketches, bundles), "bundle_id", "estimated_count")
 
     found = estimate(multiples)
     for bundle, items in enumerate(members):

@@ -40,7 +40,8 @@ def test_completion_beats_popularity(spark, sample_dir):
     baseline = most_popular(holdings(data_dir, "basket_id", "<"), 5)
 
     guesses = keyed(models.basket_completion_model(spark, data_dir), "basket_id item_id", "rank", "is_hit")
-    assert sorted((n, rank) for (n, _), (rank, _) in guesses.items()) == [(n, r) for n in sorted(tests) for r in range(1, 6)]
+    places = sorted((n, rank) for (n, _), (rank, _) in guesses.items())
+    assert places == [(n, rank) for n in sorted(tests) for rank in range(1, 6)]
     assert all(is_hit == (item == hidden[n]) == (item in tests[n]) for (n, item), (_, is_hit) in guesses.items())
     baseline_hits = sum(hidden[n] in baseline(items - {hidden[n]}) for n, items in tests.items())
     assert sum(is_hit for _, is_hit in guesses.values()) >= 1.5 * baseline_hits
@@ -92,7 +93,8 @@ def test_clusters_explain_part_of_the_variance(spark, sample_dir, tmp_path):
     clusters = keyed(clustered, "basket_id", "cluster_no")
     _, ones = run_sql(
         sample_dir("0.01"),
-        f"{with_baskets()} SELECT basket_id, item_id FROM purchases JOIN singles USING (item_id) WHERE n >= 0.003 * (FROM total)",
+        f"""{with_baskets()}
+        SELECT basket_id, item_id FROM purchases JOIN singles USING (item_id) WHERE n >= 0.003 * (FROM total)""",
     )
 
     def scatter(label):
@@ -135,6 +137,6 @@ def test_compression_finds_planted_itemsets_and_loses_nothing(spark):
     description = compress_baskets(basket_frame(spark, baskets), 0.02)
     assert keyed(description.codes.where("k > 1"), "items", "usage") == {(1, 2, 3, 4, 5): 150, (10, 11, 12): 150}
     assert sum(2**-bits for bits in keyed(description.codes, "items", "bits").values()) == pytest.approx(1)
-    written = {row.basket_id: sorted(item for part in row.parts for item in part) for row in description.baskets.collect()}
+    written = {n: sorted(item for part in parts for item in part) for n, parts in description.baskets.collect()}
     assert written == {n: sorted(items) for n, items in baskets.items()}
     assert keyed(unusual_baskets(description).where("is_unusual"), "basket_id").keys() == {999}

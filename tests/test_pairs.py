@@ -23,8 +23,9 @@ def test_significant_pairs(spark):
     for x, y in combinations(sorted(set.union(*baskets.values())), 2):
         a, b, both = count[x,], count[y,], count.get((x, y), 0)
         if a < n and b < n and a * b >= n:
-            cells = [(both, a * b), (a - both, a * (n - b)), (b - both, (n - a) * b), (n - a - b + both, (n - a) * (n - b))]
-            statistic = sum((seen - chance / n) ** 2 / (chance / n) for seen, chance in cells)
+            seen = [both, a - both, b - both, n - a - b + both]
+            chance = [row * column / n for row in (a, n - a) for column in (b, n - b)]
+            statistic = sum((actual - expected) ** 2 / expected for actual, expected in zip(seen, chance))
             figures = (both, pytest.approx(statistic), "together" if both * n > a * b else "apart")
             tests.append((math.erfc(math.sqrt(statistic / 2)), (x, y), figures))
     cutoff = max(p for place, (p, _, _) in enumerate(sorted(tests), 1) if p <= 0.2 * place / len(tests))
@@ -50,7 +51,8 @@ def test_places_run_on_across_partitions(spark):
 def test_components_of_chains_and_a_hub(spark):
     shuffled = random.Random(1).sample(range(1000, 1200), 200)
     links = [*pairwise(range(-5, 295)), *pairwise(shuffled), *((5000, n) for n in range(4000, 4100)), (9001, 9000)]
-    groups = keyed(connected_components(frame(spark, "item_a bigint, item_b bigint", links)), "item_id", "group_id", "group_size")
+    components = connected_components(frame(spark, "item_a bigint, item_b bigint", links))
+    groups = keyed(components, "item_id", "group_id", "group_size")
     members = [range(-5, 295), shuffled, [*range(4000, 4100), 5000], [9000, 9001]]
     assert groups == {item: (min(group), len(group)) for group in members for item in group}
 

@@ -20,9 +20,8 @@ from cartloom.streaming.heavy_pairs import HeavyPairs
 from cartloom.streaming.order_files import OrderFileCounts
 from cartloom.streaming.stores import StoreItemCounts
 from cartloom.streaming.windows import SlidingPairs, WeeklyItemsets
-from tests.helpers import arrow_table, frame, keyed, stopping_before_commit, supports
-from tests.odd_warehouse import ORDER_LINES, odd_tables
-from tests.test_order_files import MALFORMED_LINES, write_lines
+from tests.helpers import arrow_table, frame, keyed, stopping_before_commit, supports, write_lines
+from tests.odd_warehouse import MALFORMED_LINES, ORDER_LINES, odd_tables
 
 Scan = namedtuple("Scan", "basket item quantity amount scanned received")
 TABLES = odd_tables()
@@ -120,7 +119,8 @@ def test_basket_assembly(spark, tmp_path):
 
 
 def test_weekly_itemsets(spark, tmp_path):
-    job = replay(spark, tmp_path, partial(WeeklyItemsets, min_support=0.1, floor=3), basket_items=TABLES["basket_items"])
+    weekly = partial(WeeklyItemsets, min_support=0.1, floor=3)
+    job = replay(spark, tmp_path, weekly, basket_items=TABLES["basket_items"])
     assert job.itemsets().count() > 0
     job.finish()
     entries = [
@@ -128,7 +128,8 @@ def test_weekly_itemsets(spark, tmp_path):
         for scan in SCANS
         if scan.scanned and scan.received - scan.scanned <= timedelta(hours=48)
     ]
-    assert keyed(job.itemsets(), "week_start items", "support_count", "week_baskets") == mined_per_scope(entries, 0.1, 3)
+    found = keyed(job.itemsets(), "week_start items", "support_count", "week_baskets")
+    assert found == mined_per_scope(entries, 0.1, 3)
     assert set(Counter(week for version in job.table.versions() for week in version.notes["mined"]).values()) == {1}
 
 
@@ -210,7 +211,8 @@ def test_heavy_pairs(spark, tmp_path, n_uploads):
     for n in range(n_uploads):
         # Tastes drift, so pairs enter and leave the summary.
         favourites = {item + 6 * n // n_uploads for item in range(8) if draw.random() < 0.35}
-        uploads[n % 50, datetime(2025, 1, 1) + timedelta(minutes=n // 7)] = favourites | set(draw.sample(range(100, 900), 3))
+        rarities = set(draw.sample(range(100, 900), 3))
+        uploads[n % 50, datetime(2025, 1, 1) + timedelta(minutes=n // 7)] = favourites | rarities
     scans = [(basket, item, 1, 1, None, time) for (basket, time), items in uploads.items() for item in items]
 
     job = replay(spark, tmp_path, partial(HeavyPairs, error=0.01), basket_items=scans + scans[::5])
