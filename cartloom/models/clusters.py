@@ -32,7 +32,9 @@ def cluster_baskets(baskets: DataFrame, min_support: Share, n_clusters: int, n_s
 
     worded = described.withColumn("words", F.col("items").cast("array<string>"))
     with cached(CountVectorizer(inputCol="words", outputCol="features").fit(worded).transform(worded)) as vectors:
-        runs = [KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit(vectors) for seed in range(n_starts)]
+        # MLlib's block solver fails when there are fewer distinct baskets than clusters.
+        k_means = KMeans(k=n_clusters, predictionCol="cluster_no", solver="row")
+        runs = [k_means.fit(vectors, {k_means.seed: seed}) for seed in range(n_starts)]
         best = min(runs, key=lambda model: model.summary.trainingCost)
         return checkpoint(best.transform(vectors).select("basket_id", "items", "cluster_no"))
 

@@ -95,6 +95,16 @@ def negative_border(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(condensed.negative_border(read_baskets(spark, data_dir), 0.005))
 
 
+_SUPPORT_OF_300TH_TRIPLE = """coalesce((
+    SELECT count(*) FROM purchases x JOIN purchases y USING (basket_id) JOIN purchases z USING (basket_id)
+    WHERE x.item_id < y.item_id AND y.item_id < z.item_id
+    GROUP BY x.item_id, y.item_id, z.item_id ORDER BY count(*) DESC LIMIT 1 OFFSET 299), 1)"""
+
+TOP_ITEMSETS_SQL = f"""{with_mining(_SUPPORT_OF_300TH_TRIPLE)}
+SELECT {ITEMSET}, support_count, (row_number() OVER (ORDER BY support_count DESC, len(items), items))::INTEGER AS rank
+FROM frequent WHERE len(items) >= 3 QUALIFY rank <= 300"""
+
+
 def top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 300 most common combinations of three or more items."""
     return readable(selection.top_itemsets(read_baskets(spark, data_dir), limit=300, min_size=3))

@@ -79,9 +79,9 @@ class StoreItemCounts(StreamJob):
 def _with_arrival(feed: DataFrame, name: str, *columns: str) -> DataFrame:
     """The columns and ``received_at`` as an event time.
 
-    A watermark needs an instant. Going through the time since 1970 keeps the session's time zone, and
-    its daylight saving, out of it. The second of delay admits equal times in consecutive batches.
+    A watermark needs an instant after 1970. Taking the time since the year 0 for one fits any date and
+    keeps the session's time zone out of it. The second of delay admits equal times in consecutive batches.
     """
-    elapsed = F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+    elapsed = F.col("received_at") - F.lit("0000-01-01").cast("timestamp_ntz")
     instant = F.timestamp_seconds(elapsed.cast("decimal(20,6)"))
     return feed.select(*columns, instant.alias(name)).withWatermark(name, "1 second")

@@ -112,6 +112,7 @@ def test_fewer_kinds_of_basket_than_clusters(spark):
     baskets = basket_frame(spark, {1: {1, 2}, 2: {1, 2, 8}, 3: {9}})
     clusters = keyed(cluster_baskets(baskets, 0.5, 12), "basket_id", "cluster_no")
     assert clusters[1] == clusters[2] != clusters[3]
+    assert len(set(keyed(cluster_baskets(baskets, 0.1, 12), "basket_id", "cluster_no").values())) == 3
     assert keyed(cluster_baskets(baskets, 1, 12), "basket_id", "cluster_no") == {1: 0, 2: 0, 3: 0}
 
 
