@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up the named columns under their own names."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def copies(rows: DataFrame) -> Column:
+    """How many baskets a row stands for: ``n_copies`` where equal baskets were merged, and otherwise one."""
+    return F.col("n_copies") if "n_copies" in rows.columns else F.lit(1)
+
+
+def basket_total(rows: DataFrame) -> Column:
+    """An aggregate that counts the baskets that the rows stand for."""
+    return F.coalesce(F.sum(copies(rows)), F.lit(0))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +14,10 @@ from cartloom.functions.itemsets import as_text
 from cartloom.functions.thresholds import Share
 from cartloom.operators.containment import match_itemsets
 from cartloom.operators.mining import mine_baskets
+from cartloom.sources.tables import small_table
 from cartloom.sources.versions import VersionedTable
 from cartloom.staging import cached, checkpoint, lookup
 
-_WEIGHTS = "feature string, weight double"
-
 
 @dataclass(frozen=True)
 class ReturnModel:
@@ -37,19 +35,17 @@ class ReturnModel:
         An L1 penalty, which shrinks with the noise as ``penalty / sqrt(baskets)``, keeps only the few
         features that matter.
         """
-        spark = baskets.sparkSession
         with cached(baskets.where(F.col("returned").isNotNull())) as labelled:
             mined = mine_baskets(labelled, min_support, floor=floor)
             n_returned = labelled.where("returned").count()
-            learned, intercept = [], math.log((n_returned + 1) / (mined.n_baskets - n_returned + 1))
             if 0 < n_returned < mined.n_baskets:
-                examples = _features(labelled, mined.itemsets, "returned").groupBy("basket_id", "returned")
-                examples = examples.agg(F.collect_list("feature").alias("words"))
-                vocabulary, regression = _regress(examples, penalty / math.sqrt(mined.n_baskets)).stages
-                pairs = zip(vocabulary.vocabulary, regression.coefficients.toArray().tolist())
-                learned, intercept = [pair for pair in pairs if pair[1]], regression.intercept
+                features = _features(labelled, mined.itemsets, "returned")
+                weights, intercept = _regress(features, penalty / math.sqrt(mined.n_baskets))
+            else:
+                weights, intercept = [], math.log((n_returned + 1) / (mined.n_baskets - n_returned + 1))
         itemsets = mined.itemsets.select(as_text("items").alias("feature"), "items")
-        return cls(spark.createDataFrame(learned, _WEIGHTS).join(itemsets, "feature", "left"), intercept)
+        weighted = small_table(baskets.sparkSession, "feature string, weight double", weights)
+        return cls(weighted.join(itemsets, "feature", "left"), intercept)
 
     def save(self, path: str) -> None:
         """Store the model, with its itemsets, as the next version at a path."""
@@ -83,10 +79,12 @@ def _features(baskets: DataFrame, itemsets: DataFrame, *kept: str) -> DataFrame:
     return held.select("basket_id", *kept, as_text("items").alias("feature")).union(traits)
 
 
-def _regress(examples: DataFrame, strength: float) -> PipelineModel:
-    steps = [
-        CountVectorizer(inputCol="words", outputCol="features"),
-        LogisticRegression(regParam=strength, elasticNetParam=1.0, maxIter=40, tol=1e-5),
-    ]
+def _regress(features: DataFrame, strength: float) -> tuple[list[tuple[str, float]], float]:
+    """The features whose weight is not zero, each with that weight, and the intercept."""
     label = F.col("returned").cast("int").alias("label")
-    return Pipeline(stages=steps).fit(checkpoint(examples.select(label, "words")))
+    examples = checkpoint(features.groupBy("basket_id", label).agg(F.collect_list("feature").alias("words")))
+    encoder = CountVectorizer(inputCol="words", outputCol="features").fit(examples)
+    regression = LogisticRegression(regParam=strength, elasticNetParam=1.0, maxIter=40, tol=1e-5)
+    model = regression.fit(encoder.transform(examples))
+    weights = zip(encoder.vocabulary, model.coefficients.toArray().tolist())
+    return [(feature, weight) for feature, weight in weights if weight], model.intercept

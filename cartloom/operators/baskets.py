@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartloom.functions.aggregates import basket_total
 from cartloom.functions.itemsets import collect_itemset
 from cartloom.functions.thresholds import Share, support_options, times
 
@@ -47,18 +48,23 @@ def keep_items(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def item_counts(basket_items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def merge_equal_baskets(baskets: DataFrame) -> DataFrame:
+    """One row per distinct content, under its smallest ``basket_id``, that stands for ``n_copies`` baskets."""
+    return baskets.groupBy("items").agg(F.min("basket_id").alias("basket_id"), basket_total(baskets).alias("n_copies"))
+
+
+def item_counts(basket_items: DataFrame) -> DataFrame:
     """Per item, its rows (``occurrences``) and its distinct baskets (``support_count``)."""
     return (
         complete_rows(basket_items)
-        .groupBy(*by, "item_id")
+        .groupBy("item_id")
         .agg(F.count("*").alias("occurrences"), F.count_distinct("basket_id").alias("support_count"))
     )
 
 
 def item_supports(baskets: DataFrame) -> DataFrame:
     """Per item, the number of baskets that hold it."""
-    return basket_members(baskets).groupBy("item_id").agg(F.count("*").alias("support_count"))
+    return basket_members(baskets).groupBy("item_id").agg(basket_total(baskets).alias("support_count"))
 
 
 def frequent_items(counts: DataFrame, min_count: int) -> DataFrame:

@@ -52,4 +52,4 @@ def eligible_baskets(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
 def frequent_candidates(baskets: DataFrame, candidates: DataFrame, min_count: int) -> DataFrame:
     """The distinct candidates that at least ``min_count`` baskets hold, with their ``support_count``."""
     proposed = candidates.select("items").distinct().withColumn("k", F.size("items"))
-    return frequent_subsets(match_itemsets(baskets.select("basket_id", "items"), proposed), min_count)
+    return frequent_subsets(match_itemsets(baskets.drop("k"), proposed), min_count)

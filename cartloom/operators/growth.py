@@ -27,7 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions.aggregates import sums
+from cartloom.functions.aggregates import copies, sums
 from cartloom.functions.itemsets import after
 from cartloom.operators.branches import BRANCH_COLUMNS, finish_branches
 from cartloom.operators.searches import SupportSearch
@@ -97,7 +97,7 @@ def grow_itemsets(
 
 
 def _weighted(baskets: DataFrame, by: Sequence[str], search: SupportSearch) -> DataFrame:
-    defaults = dict.fromkeys(search.weights, 0) | {search.weights[0]: 1}
+    defaults = dict.fromkeys(search.weights, 0) | {search.weights[0]: copies(baskets)}
     baskets = baskets.withColumns({name: F.lit(n) for name, n in defaults.items() if name not in baskets.columns})
     weights = [F.col(name).cast("long") for name in search.weights]
     return baskets.select(*by, "basket_id", "items", *search.cell_columns, *search.basket_columns, *weights)

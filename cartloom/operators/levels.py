@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.operators.baskets import frequent_items, item_supports, keep_items
+from cartloom.operators.baskets import frequent_items, item_supports, keep_items, merge_equal_baskets
 from cartloom.operators.candidates import frequent_candidates, generate_candidates
 from cartloom.operators.subsets import basket_subsets, frequent_subsets
 from cartloom.staging import checkpoint, stage
@@ -24,17 +24,19 @@ def mine_levels(
 ) -> DataFrame:
     """All frequent itemsets by Apriori, in built-in operators alone. Stops at the first empty level.
 
+    Before each level the baskets lose the items that have dropped out, and those that become equal are
+    merged, so the later levels read only a small part of the input.
+
     :param finished: the levels of sizes 1, 2, ... that are known already and are not mined again.
     :param save: stores each new level durably and returns it as stored.
     """
     levels = list(finished) or [save(frequent_items(item_supports(baskets), min_count))]
-    baskets = baskets.select("basket_id", "items")
     while len(levels) != max_size:
         k = len(levels) + 1
         alive = stage(levels[-1].select(F.explode("items").alias("item_id")).distinct())
         if not alive.n_rows:
             break
-        baskets = checkpoint(keep_items(baskets, alive.lookup()).where(F.size("items") >= k))
+        baskets = checkpoint(merge_equal_baskets(keep_items(baskets, alive.lookup()).where(F.size("items") >= k)))
         if k == 2:
             # Any two frequent items are a candidate, so listing the candidates would rule nothing out.
             level = frequent_subsets(basket_subsets(baskets, k), min_count)

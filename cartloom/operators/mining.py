@@ -8,8 +8,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.functions.aggregates import basket_total
 from cartloom.functions.thresholds import Share, checked_support, min_count
-from cartloom.operators.baskets import build_baskets
+from cartloom.operators.baskets import build_baskets, merge_equal_baskets
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.levels import mine_levels
 from cartloom.staging import cached, checkpoint
@@ -41,7 +42,13 @@ METHODS = {"growth": grow_itemsets, "levelwise": mine_levels, "fpgrowth": _mllib
 
 
 def mine_baskets(
-    baskets: DataFrame, min_support: Share, *, floor: int = 1, max_size: int | None = None, method: str = "growth"
+    baskets: DataFrame,
+    min_support: Share,
+    *,
+    floor: int = 1,
+    max_size: int | None = None,
+    method: str = "growth",
+    few_items: bool = False,
 ) -> Mined:
     """The itemsets that at least ``min_support`` of the baskets, and at least ``floor`` baskets, hold.
 
@@ -50,21 +57,26 @@ def mine_baskets(
     * ``growth`` bounds the work of each task and needs the fewest passes;
     * ``levelwise`` is Apriori, which needs no Python on the executors but makes a pass per itemset size;
     * ``fpgrowth`` is MLlib's, which builds the tree of all baskets with a given item in a single task.
+
+    Where there are ``few_items``, such as brands or departments, most baskets equal some other. Saying so
+    merges them first, as MLlib's trees do anyway, which leaves little to mine.
     """
     checked_support(min_support)
     if max_size is not None and max_size < 1:
         raise ValueError(f"an itemset has at least one item, got a size of {max_size}")
     if method not in METHODS:
         raise ValueError(f"the method must be one of {', '.join(METHODS)}, got {method!r}")
+    if few_items and method != "fpgrowth":
+        baskets = merge_equal_baskets(baskets)
     with cached(baskets):
-        n_baskets = baskets.count()
+        n_baskets = baskets.agg(basket_total(baskets)).first()[0]
         threshold = min_count(n_baskets, min_support, floor)
         return Mined(METHODS[method](baskets, threshold, max_size=max_size), n_baskets, threshold)
 
 
-def frequent_itemsets(
-    basket_items: DataFrame, min_support: Share, *, floor: int = 1, max_size: int | None = None, method: str = "growth"
-) -> DataFrame:
-    """The frequent itemsets of any table with a ``basket_id`` and an integer or text ``item_id``."""
-    baskets = build_baskets(basket_items)
-    return mine_baskets(baskets, min_support, floor=floor, max_size=max_size, method=method).itemsets
+def frequent_itemsets(basket_items: DataFrame, min_support: Share, **options) -> DataFrame:
+    """The frequent itemsets of any table with a ``basket_id`` and an integer or text ``item_id``.
+
+    Takes the options of :func:`mine_baskets`.
+    """
+    return mine_baskets(build_baskets(basket_items), min_support, **options).itemsets

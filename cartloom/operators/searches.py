@@ -30,7 +30,8 @@ class SupportSearch:
     """Counts baskets.
 
     ``weights`` name integer columns of the baskets. Each is added up over the baskets that hold an
-    itemset, and the first must reach the minimum count. If missing, the first is 1 and any other is 0.
+    itemset, and the first must reach the minimum count. If missing, the first counts the baskets
+    and any other is 0.
     """
 
     basket_columns: tuple[str, ...] = ()

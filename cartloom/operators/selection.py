@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import itertools
 import math
-import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.thresholds import Share
-from cartloom.operators.baskets import item_supports, keep_items
+from cartloom.operators.baskets import item_supports, keep_items, merge_equal_baskets
 from cartloom.operators.containment import match_itemsets
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import mine_baskets
 from cartloom.operators.subsets import basket_subsets
+from cartloom.sources.tables import small_table
 from cartloom.staging import Staged, cached, checkpoint, lookup, stage
 
 
@@ -89,20 +89,28 @@ def covering_itemsets(baskets: DataFrame, min_support: Share, n_picks: int) -> D
     with cached(baskets):
         combinations = mine_baskets(baskets, min_support).itemsets.where("k > 1")
         members = lookup(combinations.select(F.explode("items").alias("item_id")).distinct())
-        kinds = keep_items(baskets, members).groupBy("items").agg(F.min("basket_id"), F.count("*"))
-        kinds = kinds.toDF("items", "basket_id", "n_baskets").withColumn("content", F.col("items"))
-        matches = checkpoint(match_itemsets(kinds, combinations).drop("basket_id"))
+        kinds = checkpoint(
+            match_itemsets(merge_equal_baskets(keep_items(baskets, members)), combinations)
+            .groupBy("basket_id", "n_copies")
+            .agg(F.collect_list("items").alias("held"))
+        )
 
-    picks, is_covered = [], {}
+    picks, picked = [], F.slice("held", 1, 0)
     while len(picks) < n_picks:
-        n_covered = sum((F.array_contains("items", item) & covered).cast("int") for item, covered in is_covered.items())
-        gain = F.sum((F.col("k") - n_covered) * F.col("n_baskets")).alias("newly_covered")
-        gains = matches.groupBy(*combinations.columns).agg(gain).where("newly_covered > 0")
-        best = gains.orderBy(F.desc("newly_covered"), "k", "items").first()
+        gain = F.sum(F.size(F.array_except("items", "covered")) * F.col("n_copies"))
+        best = (
+            kinds.withColumn("covered", F.flatten(F.array_intersect(picked, "held")))
+            .withColumn("items", F.explode("held"))
+            .groupBy("items", F.size("items").alias("k"))
+            .agg(F.sum("n_copies").alias("support_count"), gain.alias("newly_covered"))
+            .where("newly_covered > 0")
+            .orderBy(F.desc("newly_covered"), "k", "items")
+            .first()
+        )
         if best is None:
             break
         picks.append((len(picks) + 1, *best))
-        is_held = reduce(operator.and_, (F.array_contains("content", item) for item in best["items"]))
-        is_covered |= {item: is_held | is_covered.get(item, False) for item in best["items"]}
-    layout = combinations.select(F.lit(0).alias("pick_no"), "*", F.lit(0).cast("long").alias("newly_covered"))
-    return baskets.sparkSession.createDataFrame(picks, layout.schema)
+        picked = F.array(*(F.lit(items) for _, items, *_ in picks))
+    itemset_type = baskets.schema["items"].dataType.simpleString()
+    schema = f"pick_no int, items {itemset_type}, k int, support_count bigint, newly_covered bigint"
+    return small_table(baskets.sparkSession, schema, picks)

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.functions.aggregates import basket_total
 from cartloom.staging import parallelism
 
 SUBSETS_PER_STRIPE = 100_000
@@ -50,5 +51,5 @@ def basket_subsets(baskets: DataFrame, k: int) -> DataFrame:
 
 def frequent_subsets(subsets: DataFrame, min_count: int) -> DataFrame:
     """Count the rows of :func:`basket_subsets` per itemset, and keep those that reach ``min_count``."""
-    counts = subsets.groupBy("items", "k").agg(F.count("*").alias("support_count"))
+    counts = subsets.groupBy("items", "k").agg(basket_total(subsets).alias("support_count"))
     return counts.where(F.col("support_count") >= min_count)

@@ -25,7 +25,7 @@ def order_brand_itemsets(spark: SparkSession, data_dir: str, method: str = "grow
     number = F.regexp_extract("p_brand", r"\ABrand#([0-9]{1,9})\z", 1).try_cast("long")
     brands = read_table(spark, data_dir, "part").select(F.col("p_partkey").alias("l_partkey"), number.alias("item_id"))
     lines = read_table(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", "basket_id")
-    return readable(frequent_itemsets(lines.join(brands, "l_partkey"), 0.003, method=method))
+    return readable(frequent_itemsets(lines.join(brands, "l_partkey"), 0.003, method=method, few_items=True))
 
 
 def levelwise_brand_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +57,5 @@ def user_day_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of event types that occur together on at least 0.5% of the users' days."""
     events = read_table(spark, data_dir, "events").dropna().where(F.col("event_type").isin(*EVENT_TYPES))
     user_day = F.struct("user_id", F.to_date("ts").alias("day"))
-    return readable(frequent_itemsets(events.select(user_day, "event_type").toDF("basket_id", "item_id"), 0.005))
+    basket_items = events.select(user_day, "event_type").toDF("basket_id", "item_id")
+    return readable(frequent_itemsets(basket_items, 0.005, few_items=True))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -40,3 +43,10 @@ def read_feed(spark: SparkSession, folder: str, name: str, **options) -> DataFra
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
     return spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>)))").limit(0)
+
+
+def small_table(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows as a table. Passed through Arrow, they need no Python workers to be read."""
+    if not rows:
+        return empty_table(spark, schema)
+    return spark.createDataFrame(pa.table({str(i): column for i, column in enumerate(zip(*rows))}), schema)

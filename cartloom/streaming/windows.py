@@ -15,6 +15,7 @@ from cartloom.jobs.day_log import is_among, read_days, with_day
 from cartloom.operators.baskets import build_baskets, complete_rows
 from cartloom.operators.segments import mine_segments
 from cartloom.operators.sliding import sliding_pairs
+from cartloom.sources.tables import empty_table
 from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob
 
@@ -100,7 +101,8 @@ class WeeklyItemsets(_WindowJob):
     def finish(self) -> None:
         """Mine the weeks that still wait for late rows, because the feed has ended for good."""
         if not self.notes().get("finished"):
-            self._finish_with(self._outcome(self.stored("baskets").limit(0), [], self.notes().get("waiting", [])))
+            nothing_new = empty_table(self.spark, _DAY_BASKETS)
+            self._finish_with(self._outcome(nothing_new, [], self.notes().get("waiting", [])))
 
     def itemsets(self) -> DataFrame:
         """Per ``week_start``, the frequent itemsets and the number of ``week_baskets``."""

@@ -36,6 +36,13 @@ def test_random_baskets(spark, method):
     assert found.dtypes == [("items", "array<bigint>"), ("k", "int"), ("support_count", "bigint")]
 
 
+@each_method
+def test_merging_equal_baskets_first_changes_nothing(spark, method):
+    baskets = random_baskets(seed=1, items=[2, 10, -8, 7])
+    found = frequent_itemsets(item_rows(spark, baskets), 0.1, method=method, few_items=True)
+    assert counts(found) == supports(baskets, min_count(len(baskets), 0.1))
+
+
 @each_method
 def test_an_itemset_exactly_on_the_threshold_is_kept(spark, method):
     baskets = {n: {1} if n < 7 else {3} if n < 13 else {2} for n in range(100)}
