@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "basket_items": (
@@ -49,4 +50,5 @@ def small_table(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> Data
     """A few rows as a table. Passed through Arrow, they need no Python workers to be read."""
     if not rows:
         return empty_table(spark, schema)
-    return spark.createDataFrame(pa.table({str(i): column for i, column in enumerate(zip(*rows))}), schema)
+    columns = dict(zip(StructType.fromDDL(schema).names, zip(*rows)))
+    return spark.createDataFrame(pa.table(columns), schema)
