@@ -13,7 +13,7 @@ from cartloom.operators.candidates import frequent_candidates
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import frequent_itemsets
 from cartloom.operators.pairs import with_item_counts, with_similarity
-from cartloom.staging import cached, checkpoint, stage
+from cartloom.staging import cached, checkpoint, lookup, parallelism, stage
 
 HASH_RANGE = 2**52
 HLL_PRECISION = 14
@@ -78,9 +78,11 @@ def estimate_bundle_support(sketches: DataFrame, bundles: DataFrame) -> DataFram
     No estimate exceeds the exact support of the bundle's rarest item.
     """
     members = bundles.select("bundle_id", "k", F.explode("items").alias("item_id"))
+    needed = lookup(sketches.join(members, "item_id", "left_semi"))
     estimate = F.least(F.theta_sketch_estimate(F.theta_intersection_agg("baskets")), F.min("support_count"))
     estimates = (
-        members.join(sketches.hint("merge"), "item_id")
+        members.repartition(parallelism(bundles.sparkSession), "bundle_id")
+        .join(needed, "item_id")
         .groupBy("bundle_id", "k")
         .agg(estimate.alias("estimated_count"), F.count("*").alias("n_sold"))
         .where(F.col("n_sold") == F.col("k"))

@@ -20,11 +20,10 @@ import math
 import sys
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import replace
 from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.aggregates import copies, sums
@@ -116,25 +115,28 @@ def _first_tally(baskets: DataFrame, by: Sequence[str], min_count: int | Column,
 
 
 def _route(promising: DataFrame) -> tuple[Staged, int]:
-    """Number the new branches and deal the small ones out to shards; also return the number of shards.
+    """Number the new branches and pack the small ones into shards; also return the number of shards.
 
-    There are enough shards to keep every core busy and each shard within a task's means.
+    The small branches are dealt out in turn to one lane per core. A lane starts a new shard whenever its
+    load passes another multiple of the task limit, so no shard reaches twice that limit.
     """
-    spark = promising.sparkSession
-    fits_a_task = F.col("load") <= TASK_CELLS.of(spark)
-    numbered = promising.sortWithinPartitions("load").withColumns(
-        {"branch": F.monotonically_increasing_id(), "first_shard": F.hash(F.spark_partition_id())}
-    )
-    branches = stage(numbered, n_small=F.count_if(fits_a_task), small_load=F.sum(F.when(fits_a_task, F.col("load"))))
-
-    n_shards, shard = 0, F.lit(_STAYS_IN_SPARK)
-    if branches.totals["n_small"]:
-        # A load counts whole baskets, of which a branch gets the part after its item: half, over all items.
-        needed = math.ceil(branches.totals["small_load"] / 2 / TASK_CELLS.of(spark))
-        n_shards = min(branches.totals["n_small"], max(needed, parallelism(spark)))
-        in_turn = F.pmod(F.col("first_shard") + F.col("branch"), F.lit(n_shards)).cast("int")
-        shard = F.when(fits_a_task, in_turn).otherwise(shard)
-    return replace(branches, frame=branches.frame.withColumn("shard", shard)), n_shards
+    task_cells, n_lanes = TASK_CELLS.of(promising.sparkSession), parallelism(promising.sparkSession)
+    fits_a_task = F.col("load") <= task_cells
+    small_load = F.when(fits_a_task, F.col("load"))
+    totals = {"n_small": F.count(small_load), "small_load": F.sum(small_load), "last_shard": F.max("shard")}
+
+    def in_shards(branches: DataFrame, shard: Column) -> Staged:
+        routed = branches.withColumn("shard", F.when(fits_a_task, shard).otherwise(_STAYS_IN_SPARK).cast("int"))
+        return stage(routed, **totals)
+
+    numbered = promising.sortWithinPartitions("load").withColumn("branch", F.monotonically_increasing_id())
+    branches = in_shards(numbered, F.pmod(F.hash(F.spark_partition_id()) + F.col("branch"), F.lit(n_lanes)))
+    if not branches.totals["n_small"]:
+        return branches, 0
+    if branches.totals["small_load"] > task_cells:
+        load_before = F.sum(small_load).over(Window.partitionBy("shard").orderBy("branch")) - small_load
+        branches = in_shards(branches.frame, F.col("shard") + n_lanes * F.floor(load_before / task_cells))
+    return branches, branches.totals["last_shard"] + 1
 
 
 def _trim(baskets: DataFrame, branches: DataFrame, keys: Sequence[str], search: SupportSearch) -> DataFrame:

@@ -27,7 +27,10 @@ ITEMSET_CHUNK_BYTES = Setting("spark.cartloom.itemsetChunkBytes", 64 * 2**20)
 """The size of the itemsets that one pass of the containment join looks for."""
 
 TASK_CELLS = Setting("spark.cartloom.taskCells", 16_000_000)
-"""The most basket items in a branch that one task searches. With 0, mining uses built-in operators alone."""
+"""The most basket items in a branch that a Python task searches; a task gets less than twice that in all.
+
+With 0, mining uses built-in operators alone.
+"""
 
 
 @contextmanager

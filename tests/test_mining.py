@@ -1,13 +1,17 @@
 """All mining methods and execution modes agree with listing every subset."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from cartloom import frequent_itemsets
 from cartloom.functions.thresholds import min_count
+from cartloom.operators.branches import finish_branches
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import METHODS
 from cartloom.operators.segments import contrast_itemsets, mine_segments
+from cartloom.settings import TASK_CELLS, configured
 from tests.helpers import TEXTBOOK, basket_frame, counts, frame, item_rows, keyed, random_baskets, supports
 
 each_method = pytest.mark.parametrize("method", METHODS)
@@ -87,6 +91,20 @@ def test_a_huge_basket_does_not_have_its_subsets_listed(spark):
     assert counts(grow_itemsets(basket_frame(spark, {**baskets, -1: set(range(-1, 3001))}), 2)) == expected
 
 
+def test_no_task_gets_much_more_than_its_limit_when_an_item_is_in_every_basket(spark):
+    limit = 1500
+
+    def checked(branches, baskets, search, max_size):
+        assert sum(map(len, baskets["items"].to_pylist())) <= 2 * limit
+        return finish_branches(branches, baskets, search, max_size)
+
+    baskets = {n: {0, 1 + n % 7, 10 + n % 11, 30 + n % 53} for n in range(3000)}
+    settings = {TASK_CELLS.key: limit, "spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}
+    with configured(spark, settings), patch("cartloom.operators.growth.finish_branches", checked):
+        found = grow_itemsets(basket_frame(spark, baskets), 30, commonest_first=True)
+    assert counts(found) == supports(baskets, 30)
+
+
 def test_segments_have_their_own_thresholds(spark, every_mode):
     baskets = random_baskets(seed=4, n_baskets=90)
     store = F.when(F.col("basket_id") < 60, "large").when(F.col("basket_id") < 80, "small")

@@ -1,6 +1,7 @@
 """Streaming jobs against brute force, on odd rows cut into batches at awkward places, with a crash."""
 
 import random
+import shutil
 from collections import Counter, defaultdict, namedtuple
 from datetime import datetime, timedelta
 from functools import partial
@@ -17,6 +18,7 @@ from cartloom.streaming.assembly import BasketAssembly
 from cartloom.streaming.bundles import BundleMatches
 from cartloom.streaming.edits import EditedItemSupport
 from cartloom.streaming.heavy_pairs import HeavyPairs
+from cartloom.streaming.job import KEPT_VERSIONS
 from cartloom.streaming.order_files import OrderFileCounts
 from cartloom.streaming.stores import StoreItemCounts
 from cartloom.streaming.windows import SlidingPairs, WeeklyItemsets
@@ -100,6 +102,22 @@ def test_order_file_counts(spark, tmp_path):
     assert sorted(row.line_text for row in job.quarantine().collect()) == sorted([*MALFORMED_LINES, MALFORMED_LINES[0]])
 
 
+def test_a_running_job_expires_its_old_counts_and_needs_its_checkpoint(spark, tmp_path):
+    for n in range(KEPT_VERSIONS + 2):
+        folder = write_lines(tmp_path / f"in/{n}.tsv", [f"{n}\t7"])
+    job = OrderFileCounts(spark, str(tmp_path / "job"))
+    query = job.start(stream_lines(spark, folder, maxFilesPerTrigger=1), state_partitions=1)
+    query.processAllAvailable()
+    query.stop()
+    assert keyed(job.counts(1), "item_id", "support_count") == {7: KEPT_VERSIONS + 2}
+    assert len(list(tmp_path.glob("job/table/v*/counts"))) == KEPT_VERSIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+    shutil.copytree(tmp_path / "job/table", tmp_path / "copy/table")
+    with pytest.raises(FileNotFoundError, match="second time"):
+        OrderFileCounts(spark, str(tmp_path / "copy")).catch_up(stream_lines(spark, folder))
+
+
 def test_basket_assembly(spark, tmp_path):
     expected = {}
     for basket in {scan.basket for scan in SCANS}:
