@@ -5,4 +5,6 @@ They share three shapes of table:
 * *basket items*: ``basket_id``, ``item_id``; rows may repeat, and rows with a null id are ignored.
 * *baskets*: one row per ``basket_id``, with its itemset in ``items``.
 * *itemsets*: one row per itemset in ``items``, with its size ``k`` and, once counted, ``support_count``.
+
+An operator that needs several passes runs them when it is called and returns a checkpointed result.
 """

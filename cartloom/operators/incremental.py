@@ -23,7 +23,8 @@ def update_itemsets(stored: Mined, baskets: DataFrame, changes: DataFrame, min_s
 
     Stored counts are corrected from the changed baskets alone. An itemset can enter only if one just
     outside the stored result gained more than the threshold rose (Cheung et al., 1996). Only the baskets
-    with such a riser are mined again, and without any riser the old baskets are not read at all.
+    with such a riser are mined again, and without any riser the old baskets are not read at all. If the
+    threshold has fallen, anything may enter, and all baskets are mined.
     """
     n_created, n_deleted = changes.agg(
         F.count_if(F.size("previous_items") == 0), F.count_if(F.size("items") == 0)
@@ -31,45 +32,50 @@ def update_itemsets(stored: Mined, baskets: DataFrame, changes: DataFrame, min_s
     n_baskets = stored.n_baskets + n_created - n_deleted
     threshold = min_count(n_baskets, min_support)
 
-    changed = _state(changes, "previous_items", old=1, new=0).union(_state(changes, "items", old=0, new=1))
+    # A change takes a basket's previous items out of the new counts and puts its present items in.
+    corrections = _weighted(changes, "previous_items", old=0, new=-1).union(_weighted(changes, "items", old=0, new=1))
+    searched = _weighted(baskets, "items", old=1, new=1).union(corrections)
     needed_gain = threshold - stored.min_count + 1
-    watched = generate_candidates(stored.itemsets) if needed_gain >= 1 else stored.itemsets.where("k > 1")
-    gains = checkpoint(_gains(changed, watched.select("items")))
-    corrected = stored.itemsets.join(gains, "items", "left").select(
+    if needed_gain < 1:
+        gains = _gains(corrections, stored.itemsets.where("k > 1"))
+    else:
+        gains = checkpoint(_gains(corrections, generate_candidates(stored.itemsets)))
+        risers = stage(gains.where(F.col("gain") >= needed_gain).join(stored.itemsets, "items", "left_anti"))
+        searched = _holding_any(searched, risers.frame) if risers.n_rows else None
+
+    counts = stored.itemsets.join(gains, "items", "left").select(
         "items",
         "k",
         F.col("support_count").alias("old_count"),
         (F.col("support_count") + F.coalesce("gain", F.lit(0))).alias("new_count"),
     )
-
-    risers = stage(gains.where(F.col("gain") >= needed_gain).join(stored.itemsets, "items", "left_anti"))
-    if risers.n_rows or needed_gain < 1:
-        unchanged = _state(baskets.join(changes, "basket_id", "left_anti"), "items", old=1, new=1)
-        searched = unchanged.union(changed)
-        if needed_gain >= 1:
-            searched = searched.join(match_itemsets(searched, risers.frame), "basket_id", "left_semi")
+    if searched is not None:
         with cached(searched):
             found = grow_itemsets(searched, threshold, search=SupportSearch("new_count", "old_count"))
-        corrected = corrected.unionByName(found.join(stored.itemsets, "items", "left_anti"))
+        counts = counts.unionByName(found.join(stored.itemsets, "items", "left_anti"))
 
     status = (
         F.when(F.col("old_count") < stored.min_count, "entered")
         .when(F.col("new_count") < threshold, "left")
         .otherwise("stayed")
     )
-    return Mined(checkpoint(corrected.withColumn("status", status)), n_baskets, threshold)
+    return Mined(checkpoint(counts.withColumn("status", status)), n_baskets, threshold)
 
 
-def _state(baskets: DataFrame, items: str, old: int, new: int) -> DataFrame:
-    """Baskets weighted by whether they count before and after. The two states of one get different ids."""
-    old_count, new_count = F.lit(old).alias("old_count"), F.lit(new).alias("new_count")
-    return baskets.select(
-        F.struct("basket_id", new_count).alias("basket_id"), F.col(items).alias("items"), old_count, new_count
-    )
+def _weighted(baskets: DataFrame, items: str, old: int, new: int) -> DataFrame:
+    """Baskets with their weights in the old and the new counts, which also keep one basket's rows apart."""
+    weights = [F.lit(old).alias("old_count"), F.lit(new).alias("new_count")]
+    return baskets.select(F.struct("basket_id", *weights).alias("basket_id"), F.col(items).alias("items"), *weights)
 
 
-def _gains(changed: DataFrame, combinations: DataFrame) -> DataFrame:
+def _gains(corrections: DataFrame, combinations: DataFrame) -> DataFrame:
     """The net change in support of the single items and of the given larger itemsets."""
-    singles = basket_members(changed).select(F.array("item_id").alias("items"), "old_count", "new_count")
-    held = singles.union(match_itemsets(changed, combinations).select(*singles.columns))
-    return held.groupBy("items").agg(F.sum(F.col("new_count") - F.col("old_count")).alias("gain"))
+    singles = basket_members(corrections).select(F.array("item_id").alias("items"), "new_count")
+    larger = match_itemsets(corrections, combinations.select("items")).select("items", "new_count")
+    return singles.union(larger).groupBy("items").agg(F.sum("new_count").alias("gain"))
+
+
+def _holding_any(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """The baskets that hold at least one of the itemsets. The others are read but not shuffled."""
+    matches = match_itemsets(baskets.withColumn("content", F.col("items")), itemsets.select("items"))
+    return matches.drop("items").withColumnRenamed("content", "items").distinct()
