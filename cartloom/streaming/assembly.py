@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.itemsets import collect_itemset, merge_itemsets
 from cartloom.operators.baskets import complete_rows
 from cartloom.sources.tables import SCHEMAS
-from cartloom.staging import stage
+from cartloom.staging import checkpoint, stage
 from cartloom.streaming.job import Outcome, StreamJob
 
 _BASKET = "basket_id bigint, closed_at timestamp_ntz, items array<bigint>, n_rows bigint"
@@ -47,11 +47,11 @@ class BasketAssembly(StreamJob):
             .groupBy("basket_id", "closed_at")
             .agg(collect_itemset("item_id").alias("items"), F.count("*").alias("n_rows"))
         )
-        baskets = stage(
+        baskets = checkpoint(
             arrivals.unionByName(self.stored("open"))
             .groupBy("basket_id", "closed_at")
             .agg(merge_itemsets("items").alias("items"), F.sum("n_rows").alias("n_rows"))
-        ).frame
+        )
         is_due = F.coalesce(F.col("closed_at") <= F.lit(events.totals["clock"]).cast("timestamp_ntz"), F.lit(False))
         late = scans.where(~is_on_time).drop("closed_at")
         return Outcome({"closed": baskets.where(is_due), "open": baskets.where(~is_due), "late": late})

@@ -58,6 +58,7 @@ class StoreItemCounts(StreamJob):
         purchases = stage(batch, clock=F.max("clock"))
         if not purchases.n_rows:
             return Outcome({})
+        # The baskets that are counted already and may still get items, until the scans pass their deadline.
         recent = self.stored("recent")
         new = purchases.frame.select(*recent.columns).distinct().join(recent, "basket_id", "left_anti")
         items = self.stored("items").union(purchases.frame.select("store_id", "item_id", F.lit(1)))

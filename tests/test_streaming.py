@@ -1,5 +1,6 @@
 """Streaming jobs against brute force, on odd rows cut into batches at awkward places, with a crash."""
 
+import os
 import random
 import shutil
 from collections import Counter, defaultdict, namedtuple
@@ -212,6 +213,27 @@ def test_store_item_counts(spark, tmp_path):
     assert keyed(job.frequent_items(0.1, floor=2), "store_id item_id", "support_count", "store_baskets") == expected
 
 
+def test_the_join_forgets_old_rows_but_none_that_can_still_match(spark, tmp_path):
+    steps = range(16)
+    for step in steps:
+        time = datetime(2025, 1, 1) + timedelta(hours=8 * step)
+        scans = [(basket, item, 1, 1, None, time) for basket in steps for item in (step - basket, 99)]
+        for name, rows in {"basket_items": scans, "receipts": [(step, None, 1, None, None, time, None)]}.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows), tmp_path / name / f"{step}.parquet")
+            os.utime(tmp_path / name / f"{step}.parquet", (step + 1, step + 1))
+
+    job = StoreItemCounts(spark, str(tmp_path / "job"))
+    feeds = [read_feed(spark, str(tmp_path / x), x, maxFilesPerTrigger=1) for x in ("basket_items", "receipts")]
+    job.catch_up(*feeds, state_partitions=1)
+    expected = {gap: (len(steps) - abs(gap), len(steps)) for gap in range(-3, 4)} | {99: (len(steps), len(steps))}
+    assert keyed(job.frequent_items(0.01), "item_id", "support_count", "store_baskets") == expected
+
+    state = spark.read.format("statestore").options(operatorId=1, joinSide="left").load(f"{job.path}/checkpoint")
+    assert state.select("value.scan_arrival").distinct().count() <= 6
+    assert job.stored("recent").count() == 4
+
+
 def test_the_gap_to_a_receipt_ignores_daylight_saving(spark, tmp_path):
     # In the session's zone, the clocks change in the night after each of these.
     paid = [datetime(2025, 3, 29, 12), datetime(2025, 10, 25, 12)]
