@@ -1,4 +1,4 @@
-"""The command line: mine order files, load them into a table, or run a ready-made query."""
+"""The command line: mine, validate or load order files, or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from cartloom.jobs.order_files import OrderTable, mine_order_files
 from cartloom.operators.mining import METHODS
 from cartloom.plans import criteria, estimates, itemsets, maintenance, models, pairs, rules, segments, stages, warehouse
 from cartloom.session import build_session
+from cartloom.sources.order_files import read_numbered_lines, validate_lines
 from cartloom.sources.sinks import write_table
 from cartloom.staging import work_folder
 
@@ -37,6 +38,11 @@ def _mine(spark: SparkSession, arguments: argparse.Namespace) -> str:
     return f"{lines.count()} frequent itemsets written to {report}"
 
 
+def _validate(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    files = write_table(validate_lines(read_numbered_lines(spark, arguments.input)), arguments.output)
+    return f"{files.where('NOT accepted').count()} of {files.count()} files refused; see {arguments.output}"
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> str:
     loaded = OrderTable(spark, arguments.table).load(arguments.folder)
     return f"{len(loaded)} new files loaded into {arguments.table}"
@@ -66,6 +72,11 @@ def _parser() -> argparse.ArgumentParser:
     mine.add_argument("--method", choices=METHODS, default="growth")
     mine.set_defaults(run=_mine)
 
+    validate = commands.add_parser("validate", help="write a table of where and why order files are malformed")
+    validate.add_argument("input")
+    validate.add_argument("output")
+    validate.set_defaults(run=_validate)
+
     load = commands.add_parser("load", help="add the new order files of a folder to a typed table")
     load.add_argument("folder")
     load.add_argument("table")

@@ -7,18 +7,20 @@ digits, so the lines are read as text and checked here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cartloom.staging import lookup
+
 PAIR_SCHEMA = StructType([StructField("basket_id", LongType()), StructField("item_id", LongType())])
 LINE_CLASSES = ("empty", "field_count", "empty_field", "not_integer", "out_of_range", "valid")
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
     # Spark reports the name as it stands in a URI, where a plus sign means itself.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    return text.select(file_name.alias("file_name"), F.col("value").alias("line_text"), *more)
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -26,6 +28,16 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return _named_lines(spark.read.text(paths, lineSep="\n"))
 
 
+def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """:func:`read_lines` with ``line_no`` from 1. A first pass counts the lines of each split of a file."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    lines = _named_lines(spark.read.text(paths, lineSep="\n"), split, F.monotonically_increasing_id().alias("id"))
+    splits = lines.groupBy("split").agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
+    last_line_no = F.sum("size").over(Window.partitionBy("split.file_path").orderBy("split.file_block_start"))
+    shifts = lookup(splits.select("split", (last_line_no - F.col("last_id")).alias("shift")))
+    return lines.join(shifts, "split").select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text")
+
+
 def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     """:func:`read_lines` as a stream over the files that appear in a folder."""
     return _named_lines(spark.readStream.options(**options).text(folder, lineSep="\n"))

@@ -20,7 +20,8 @@ def test_bad_arguments_end_with_usage(capsys, arguments):
 def test_commands(spark, tmp_path, sample_dir, capsys):
     folder = write_lines(tmp_path / "in/a.tsv", TEXTBOOK_LINES)
     main(["mine", folder, "0.5"])
+    main(["validate", folder, str(tmp_path / "findings")])
     main(["load", folder, str(tmp_path / "table")])
     main(["query", "support_threshold", sample_dir("0.001"), str(tmp_path / "thresholds")])
     said = [" ".join(line.split()[:3]) for line in capsys.readouterr().out.splitlines()]
-    assert said == ["9 frequent itemsets", "1 new files", "4 rows written"]
+    assert said == ["9 frequent itemsets", "0 of 1", "1 new files", "4 rows written"]
