@@ -1,5 +1,9 @@
 """Market-basket analysis on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from cartloom.jobs.order_files import mine_order_files
 from cartloom.operators.baskets import build_baskets
 from cartloom.operators.containment import count_itemsets, match_itemsets
@@ -9,6 +13,9 @@ from cartloom.session import build_session
 from cartloom.sources.order_files import read_basket_items
 from cartloom.sources.sinks import write_report, write_table
 
+# The little code that runs inside tasks travels with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "Mined",
     "association_rules",

@@ -17,12 +17,10 @@ from __future__ import annotations
 
 import itertools
 import math
-import sys
 from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import reduce
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +33,6 @@ from cartloom.staging import Staged, cached, checkpoint, parallelism, stage
 
 _STAYS_IN_SPARK = -1
 
-# The code that runs inside tasks travels with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules["cartloom"])
-
 
 def grow_itemsets(
     baskets: DataFrame,

@@ -10,6 +10,7 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cartloom.session import STATE_ON_DISK, is_local
 from cartloom.settings import configured
 from cartloom.sources import folders
 from cartloom.sources.tables import empty_table
@@ -17,16 +18,8 @@ from cartloom.sources.versions import VersionedTable
 
 KEPT_VERSIONS = 10
 
-STREAM_SETTINGS = {
-    # State may outgrow the executors' memory, so it lives in RocksDB, of which a batch uploads only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job emits rows when its state expires, so that can wait for the next batch with data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# No job emits rows when its state expires, so that can wait for the next batch with data.
+STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class Outcome(NamedTuple):
@@ -41,6 +34,8 @@ class StreamJob(ABC):
 
     All that a batch writes is committed together with its number. Spark delivers a batch again after a
     stop, and one that is in the table already is passed over, so no row is lost or doubled.
+
+    On a cluster, Spark keeps the query's state in RocksDB; a local session uses its own choice of store.
     """
 
     output_mode: ClassVar[str] = "append"
@@ -78,8 +73,9 @@ class StreamJob(ABC):
         writer = self.prepare(*feeds).writeStream.outputMode(self.output_mode).foreachBatch(self._write)
         writer = writer.option("checkpointLocation", progress)
         partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+        state_store = {} if is_local(self.spark) else STATE_ON_DISK
         # A query copies the session's settings as it starts.
-        with configured(self.spark, STREAM_SETTINGS | partitions):
+        with configured(self.spark, STREAM_SETTINGS | state_store | partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *feeds: DataFrame, state_partitions: int | None = None) -> None:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.functions.aggregates import sums
 from cartloom.functions.thresholds import Share, min_count_column
-from cartloom.operators.baskets import complete_rows
+from cartloom.operators.baskets import basket_members, build_baskets, complete_rows
 from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob
 
@@ -17,57 +19,62 @@ from cartloom.streaming.job import Outcome, StreamJob
 class StoreItemCounts(StreamJob):
     """Counts baskets per store and item, for the scans that arrive within ``max_gap`` of their receipt.
 
-    Watermarks bound all state to about twice that gap. A basket's scans are salted over ``n_lanes`` join
-    keys, each with a copy of the receipt; that number must stay the same for the life of the job.
+    Watermarks bound all state to about twice that gap. Scans that arrive together enter the join as one
+    row, and its key includes the period of arrival, which spreads a basket id that never stops sending.
     """
 
     replaced_parts = {
         "items": "store_id bigint, item_id bigint, support_count bigint",
         "stores": "store_id bigint, store_baskets bigint",
-        "recent": "store_id bigint, basket_id bigint, deadline bigint",
+        "recent": "store_id bigint, deadline bigint, basket_id bigint, items array<bigint>",
     }
 
-    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = timedelta(hours=24), n_lanes: int = 4):
+    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = timedelta(hours=24)):
         super().__init__(spark, path)
-        self.max_gap, self.n_lanes = max_gap, n_lanes
+        self.max_gap = max_gap
 
     def prepare(self, scans: DataFrame, receipts: DataFrame) -> DataFrame:
-        """Each matched item of a basket, once."""
-        scans = _with_arrival(complete_rows(scans), "scan_arrival", "basket_id", "item_id")
-        scan_lane = F.pmod(F.hash("item_id", "scan_arrival"), F.lit(self.n_lanes))
+        """The matched items, with their time of arrival and the last at which their basket can get more."""
+
+        def period(arrival: Column) -> Column:
+            length = 2 * self.max_gap // timedelta(microseconds=1)
+            return F.call_function("div", F.unix_micros(arrival), F.lit(length))
+
+        # An interval in seconds is a fixed length; one in days would follow daylight saving.
+        gap = F.make_interval(secs=F.lit(self.max_gap.total_seconds()))
+        earliest, latest = F.col("receipt_arrival") - gap, F.col("receipt_arrival") + gap
         receipts = (
             _with_arrival(receipts.where("store_id IS NOT NULL"), "receipt_arrival", "basket_id", "store_id")
             .dropDuplicates()
             .withColumnRenamed("basket_id", "receipt_id")
-            .withColumn("lane", F.explode(F.lit(list(range(self.n_lanes)))))
-        )
-        # An interval in seconds is a fixed length; one in days would follow daylight saving.
-        gap = F.make_interval(secs=F.lit(self.max_gap.total_seconds()))
-        deadline = F.col("receipt_arrival") + gap
-        in_time = F.col("scan_arrival").between(F.col("receipt_arrival") - gap, deadline)
-        same_lane = (F.col("basket_id") == F.col("receipt_id")) & (F.col("scan_lane") == F.col("lane"))
-        times = [F.unix_micros(deadline).alias("deadline"), F.unix_micros("scan_arrival").alias("clock")]
-        return (
-            scans.withColumn("scan_lane", scan_lane)
-            .join(receipts, same_lane & in_time)
-            .select("store_id", "basket_id", "item_id", "receipt_arrival", *times)
-            .dropDuplicates(["basket_id", "item_id", "receipt_arrival"])
+            .withColumn("receipt_period", F.explode(F.array(period(earliest), period(latest))))
         )
+        rows = complete_rows(scans).select("basket_id", "received_at", "item_id")
+        uploads = rows.mapInArrow(_combine_scans, "basket_id bigint, received_at timestamp_ntz, items array<bigint>")
+        uploads = _with_arrival(uploads, "arrival", "basket_id", "items").withColumn("period", period(F.col("arrival")))
+
+        same_key = (F.col("basket_id") == F.col("receipt_id")) & (F.col("period") == F.col("receipt_period"))
+        times = [F.unix_micros(latest).alias("deadline"), F.unix_micros("arrival").alias("clock")]
+        matched = uploads.join(receipts, same_key & F.col("arrival").between(earliest, latest))
+        return matched.select("store_id", "basket_id", "items", *times)
 
     def process(self, batch: DataFrame, batch_id: int) -> Outcome:
-        purchases = stage(batch, clock=F.max("clock"))
-        if not purchases.n_rows:
-            return Outcome({})
-        # The baskets that are counted already and may still get items, until the scans pass their deadline.
+        # The recent baskets, which have no clock, say what is counted already of those that may still grow.
         recent = self.stored("recent")
-        new = purchases.frame.select(*recent.columns).distinct().join(recent, "basket_id", "left_anti")
-        items = self.stored("items").union(purchases.frame.select("store_id", "item_id", F.lit(1)))
-        stores = self.stored("stores").union(new.select("store_id", F.lit(1)))
+        rows = basket_members(batch.unionByName(recent, allowMissingColumns=True))
+        counted = F.collect_set(F.when(F.col("clock").isNull(), F.col("item_id"))).alias("counted")
+        baskets = stage(
+            build_baskets(rows, ["store_id", "deadline"], counted, F.max("clock").alias("clock")), clock=F.max("clock")
+        )
+        new_items = baskets.frame.select("store_id", F.explode(F.array_except("items", "counted")), F.lit(1))
+        new_baskets = baskets.frame.where(F.size("counted") == 0).select("store_id", F.lit(1))
+        items, stores = self.stored("items").union(new_items), self.stored("stores").union(new_baskets)
+        may_grow = F.col("deadline") >= (baskets.totals["clock"] or 0)
         return Outcome(
             {
                 "items": items.groupBy("store_id", "item_id").agg(*sums("support_count")),
                 "stores": stores.groupBy("store_id").agg(*sums("store_baskets")),
-                "recent": recent.unionByName(new).where(F.col("deadline") >= purchases.totals["clock"]),
+                "recent": baskets.frame.where(may_grow).select(*recent.columns),
             }
         )
 
@@ -77,6 +84,14 @@ class StoreItemCounts(StreamJob):
         return items.where(F.col("support_count") >= min_count_column("store_baskets", min_support, floor))
 
 
+def _combine_scans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Group each batch on its own. A streaming aggregation before a join would hold the newest rows back."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(["basket_id", "received_at"], use_threads=False)
+        combined = groups.aggregate([("item_id", "distinct")])
+        yield from combined.rename_columns({"item_id_distinct": "items"}).to_batches()
+
+
 def _with_arrival(feed: DataFrame, name: str, *columns: str) -> DataFrame:
     """The columns and ``received_at`` as an event time.
 

@@ -13,6 +13,8 @@ import pytest
 
 from cartloom.functions.thresholds import min_count
 from cartloom.operators.bundles import build_bundles
+from cartloom.session import STATE_ON_DISK
+from cartloom.settings import configured
 from cartloom.sources.order_files import stream_lines
 from cartloom.sources.tables import read_feed
 from cartloom.streaming.assembly import BasketAssembly
@@ -32,6 +34,14 @@ SCANS = [Scan(*row) for row in TABLES["basket_items"] if None not in row[:2]]
 RECEIVED_AT = 5
 
 
+@pytest.fixture(params=["in_memory", "on_disk"])
+def every_state_store(request, spark):
+    # Closing each store on commit leaves no RocksDB thread running when the session ends.
+    on_disk = {**STATE_ON_DISK, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+    with configured(spark, on_disk if request.param == "on_disk" else {}):
+        yield
+
+
 def lose_last_commit(folder):
     """Leave the checkpoint as if the process had died between writing a batch and telling Spark so."""
     commits = folder / "checkpoint/commits"
@@ -169,7 +179,7 @@ def test_a_revised_window_can_lose_all_its_pairs(spark, tmp_path):
     assert job.pairs().count() == 0
 
 
-def test_bundle_matches(spark, tmp_path):
+def test_bundle_matches(spark, tmp_path, every_state_store):
     first_seen = defaultdict(dict)
     for scan in sorted(SCANS, key=lambda scan: scan.received):
         first_seen[scan.basket].setdefault(scan.item, scan.received)
@@ -201,7 +211,7 @@ def test_edited_item_support(spark, tmp_path):
     assert keyed(job.counts(), "item_id", "old_count", "support_count") == {x: (old[x], new[x]) for x in old | new}
 
 
-def test_store_item_counts(spark, tmp_path):
+def test_store_item_counts(spark, tmp_path, every_state_store):
     receipts = {row[0]: (row[2], row[RECEIVED_AT]) for row in TABLES["receipts"] if row[2] is not None}
     entries = [
         (receipts[scan.basket][0], scan.basket, scan.item)
@@ -229,8 +239,8 @@ def test_the_join_forgets_old_rows_but_none_that_can_still_match(spark, tmp_path
     expected = {gap: (len(steps) - abs(gap), len(steps)) for gap in range(-3, 4)} | {99: (len(steps), len(steps))}
     assert keyed(job.frequent_items(0.01), "item_id", "support_count", "store_baskets") == expected
 
-    state = spark.read.format("statestore").options(operatorId=1, joinSide="left").load(f"{job.path}/checkpoint")
-    assert state.select("value.scan_arrival").distinct().count() <= 6
+    state = spark.read.format("statestore").options(operatorId=0, joinSide="left").load(f"{job.path}/checkpoint")
+    assert state.select("value.arrival").distinct().count() <= 6
     assert job.stored("recent").count() == 4
 
 
