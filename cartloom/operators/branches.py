@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,24 +13,32 @@ import pyarrow.compute as pc
 from cartloom.operators.searches import Arrays, SupportSearch
 
 BRANCH_COLUMNS = ["shard", "branch", "min_count", "items"]
+CELLS_PER_STEP = 100_000
+
+
+class _Prefixes(NamedTuple):
+    """Itemsets of one size, one per matrix row, each with the place and minimum count of its branch."""
+
+    items: np.ndarray
+    branch: np.ndarray
+    min_count: np.ndarray
 
 
 def finish_branches(branches: pa.Table, baskets: pa.Table, search: SupportSearch, max_size: float) -> pa.Table:
     """Every promising extension of each branch's itemset: the branch's scope, ``items`` and the measures."""
-    cells = _cells(baskets, search)
-    projections = _project(cells, _flat(baskets["branches"]), branches["branch"].to_numpy(), search)
-    origins, blocks, tallies = [], [], []
-    for origin, (branch, tails) in enumerate(zip(branches.select(BRANCH_COLUMNS).to_pylist(), projections)):
-        for itemsets, tally in _grow(tails, branch["items"], branch["min_count"], max_size, search):
-            origins.append(np.full(len(itemsets), origin))
-            blocks.append(itemsets)
-            tallies.append(tally)
-
-    result = branches.take(_joined(origins)).drop_columns(BRANCH_COLUMNS)
-    result = result.append_column("items", _as_lists(blocks, baskets["items"].type.value_type))
-    for name in search.measures:
-        result = result.append_column(name, pa.array(_joined(tally[name] for tally in tallies)))
-    return result
+    scopes, item_type = branches.drop_columns(BRANCH_COLUMNS), branches["items"].type.value_type
+
+    def as_table(found: _Prefixes, tally: Arrays) -> pa.Table:
+        itemsets = pa.FixedSizeListArray.from_arrays(pa.array(found.items.ravel(), item_type), found.items.shape[1])
+        columns = {name: scopes[name].take(found.branch) for name in scopes.column_names}
+        return pa.table({**columns, "items": itemsets.cast(pa.list_(item_type)), **tally})
+
+    items = _flat(branches["items"]).reshape(len(branches), -1)
+    roots = _Prefixes(items, np.arange(len(branches)), branches["min_count"].to_numpy())
+    opens = pd.Index(branches["branch"].to_numpy()).get_indexer(_flat(baskets["branches"]))
+    tables = [as_table(*found) for found in _grow(roots, _cells(baskets, search), opens, search, max_size)]
+    nothing = _Prefixes(*(column[:0] for column in roots))
+    return pa.concat_tables(tables or [as_table(nothing, dict.fromkeys(search.measures, nothing.min_count))])
 
 
 def _cells(baskets: pa.Table, search: SupportSearch) -> Arrays:
@@ -41,54 +50,45 @@ def _cells(baskets: pa.Table, search: SupportSearch) -> Arrays:
 
 
 def _grow(
-    cells: Arrays, prefix: list, min_count: int, max_size: float, search: SupportSearch
-) -> Iterator[tuple[np.ndarray, Arrays]]:
-    """Depth first, yield the promising extensions of ``prefix``, one per matrix row, with their measures."""
-    if not len(cells["item"]):
-        return
-    item, values = pd.factorize(cells["item"])
-    tally = search.tally_arrays(cells, item)
-    is_promising = search.promising(tally, min_count)
-    promising = np.flatnonzero(is_promising)
-    if not len(promising):
-        return
-    itemsets = np.empty((len(promising), len(prefix) + 1), dtype=values.dtype)
-    itemsets[:, :-1] = prefix
-    itemsets[:, -1] = values[promising]
-    yield itemsets, {name: tally[name][promising] for name in search.measures}
-
-    if len(promising) > 1 and len(prefix) + 1 < max_size:
-        kept = np.flatnonzero(is_promising[item])
-        cells = {name: column[kept] for name, column in cells.items()}
-        for value, tails in zip(values[promising], _project(cells, item[kept], promising, search)):
-            yield from _grow(tails, [*prefix, value], min_count, max_size, search)
-
-
-def _project(cells: Arrays, labels: np.ndarray, wanted: np.ndarray, search: SupportSearch) -> Iterator[Arrays]:
-    """For each wanted label, the cells that follow a cell with that label in their basket."""
-    n_following = np.cumsum(np.bincount(cells["basket"]))[cells["basket"]] - np.arange(len(labels)) - 1
-    by_label = np.argsort(labels, kind="stable")
-    starts, stops = (np.searchsorted(labels, wanted, side, sorter=by_label) for side in ("left", "right"))
-    for start, stop in zip(starts, stops):
-        heads = by_label[start:stop]
+    prefixes: _Prefixes, cells: Arrays, opens: np.ndarray, search: SupportSearch, max_size: float
+) -> Iterator[tuple[_Prefixes, Arrays]]:
+    """Yield the promising extensions of the prefixes, with their measures.
+
+    ``opens`` gives for each cell the prefix that ends with it, or -1.
+    """
+    for prefix, tails in _project(cells, opens, search):
+        item, values = pd.factorize(tails["item"])
+        extension, keys = pd.factorize(prefix * len(values) + item)
+        tally = search.tally_arrays(tails, extension)
+        is_promising = search.promising(tally, prefixes.min_count[keys // len(values)])
+
+        parent, added = np.divmod(keys[is_promising], len(values))
+        items = np.column_stack([prefixes.items[parent], values[added]])
+        grown = _Prefixes(items, prefixes.branch[parent], prefixes.min_count[parent])
+        yield grown, {name: tally[name][is_promising] for name in search.measures}
+
+        if items.shape[1] < max_size:
+            kept = np.flatnonzero(is_promising[extension])
+            remaining = {name: column[kept] for name, column in tails.items()}
+            yield from _grow(grown, remaining, (np.cumsum(is_promising) - 1)[extension[kept]], search, max_size)
+
+
+def _project(cells: Arrays, opens: np.ndarray, search: SupportSearch) -> Iterator[tuple[np.ndarray, Arrays]]:
+    """The cells that follow a prefix in their basket, each with that prefix, for a few prefixes at a time."""
+    n_following = np.cumsum(np.bincount(cells["basket"]))[cells["basket"]] - np.arange(len(opens)) - 1
+    all_heads = np.flatnonzero((opens >= 0) & (n_following > 0))
+    all_heads = all_heads[np.argsort(opens[all_heads], kind="stable")]
+    step = np.cumsum(np.bincount(opens[all_heads], n_following[all_heads])) // CELLS_PER_STEP
+    for heads in np.split(all_heads, np.flatnonzero(np.diff(step[opens[all_heads]])) + 1):
         lengths = n_following[heads]
         basket = np.repeat(np.arange(len(heads)), lengths)
         # The places from each head + 1 to the end of its basket, one run after another.
         tail = (heads + 1 + lengths - np.cumsum(lengths))[basket] + np.arange(len(basket))
         tails = {name: basket if name == "basket" else column[tail] for name, column in cells.items()}
-        yield search.descend_arrays(tails, cells, heads[basket])
+        tails = search.descend_arrays(tails, cells, heads[basket])
+        if len(tails["basket"]):
+            yield opens[heads][tails["basket"]], tails
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
-
-
-def _as_lists(blocks: list[np.ndarray], item_type: pa.DataType) -> pa.ListArray:
-    """One list per row of the matrices."""
-    sizes = _joined(np.full(len(block), block.shape[1]) for block in blocks)
-    items = pa.array(_joined(block.ravel() for block in blocks)).cast(item_type)
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), items)
-
-
-def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.empty(0, dtype=np.int64), *parts])

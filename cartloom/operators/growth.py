@@ -74,8 +74,7 @@ def grow_itemsets(
             if n_shards and has_large:
                 caches.enter_context(cached(trimmed)).count()
             if n_shards:
-                small = branches.frame.where(F.col("shard") != _STAYS_IN_SPARK).select(*scope, *BRANCH_COLUMNS)
-                found.append(_finish_in_tasks(small, trimmed, n_shards, search, max_size))
+                found.append(_finish_in_tasks(branches.frame, trimmed, n_shards, scope, search, max_size))
             if not has_large:
                 break
 
@@ -156,7 +155,7 @@ def _trim(baskets: DataFrame, branches: DataFrame, keys: Sequence[str], search:
 
 
 def _finish_in_tasks(
-    branches: DataFrame, trimmed: DataFrame, n_shards: int, search: SupportSearch, max_size: float
+    branches: DataFrame, trimmed: DataFrame, n_shards: int, scope: list[str], search: SupportSearch, max_size: float
 ) -> DataFrame:
     """Send each basket once to every shard that has a branch in it, and search the shards."""
     unneeded = F.array_position("shards", F.col("shard")).cast("int") - 2
@@ -170,11 +169,10 @@ def _finish_in_tasks(
             *(after(name, unneeded).alias(name) for name in ("items", "branches", *search.cell_columns)),
         )
     )
-    layout = branches.select(
-        *branches.drop(*BRANCH_COLUMNS).columns, "items", *(F.lit(0).cast("long").alias(m) for m in search.measures)
-    )
+    small = branches.where(F.col("shard") != _STAYS_IN_SPARK).select(*scope, *BRANCH_COLUMNS)
+    layout = small.select(*scope, "items", *(F.lit(0).cast("long").alias(name) for name in search.measures))
     return (
-        branches.repartitionById(n_shards, "shard")
+        small.repartitionById(n_shards, "shard")
         .groupBy("shard")
         .cogroup(baskets.repartitionById(n_shards, "shard").groupBy("shard"))
         .applyInArrow(lambda own, held: finish_branches(own, held, search, max_size), layout.schema.toNullable())

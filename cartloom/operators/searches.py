@@ -58,11 +58,11 @@ class SupportSearch:
         """The measures, and the summed ``load`` of the baskets, per key and item."""
         return self.cells(baskets).groupBy(*keys, "item").agg(*sums(*self.weights, "load"))
 
-    def tally_arrays(self, cells: Arrays, item: np.ndarray) -> Arrays:
-        """The measures per item, where ``item`` numbers the cells' items from zero."""
-        return {name: sum_by(item, cells[name]) for name in self.weights}
+    def tally_arrays(self, cells: Arrays, extension: np.ndarray) -> Arrays:
+        """The measures per itemset, where ``extension`` numbers, from zero, the itemset that each cell makes."""
+        return {name: sum_by(extension, cells[name]) for name in self.weights}
 
-    def promising(self, tally: DataFrame | Arrays, min_count: Column | int) -> Column | np.ndarray:
+    def promising(self, tally: DataFrame | Arrays, min_count: Column | np.ndarray) -> Column | np.ndarray:
         """Which itemsets to report and extend. If an itemset fails, all its extensions must fail too."""
         return tally[self.measures[0]] >= min_count
 
@@ -92,9 +92,9 @@ class ShopperSearch(SupportSearch):
             *sums("support_count", "load"),
         )
 
-    def tally_arrays(self, cells, item):
+    def tally_arrays(self, cells, extension):
         shopper, shoppers = pd.factorize(cells["shopper_id"])
-        purchase, purchases = pd.factorize(item * len(shoppers) + shopper)
+        purchase, purchases = pd.factorize(extension * len(shoppers) + shopper)
         n_baskets = sum_by(purchase, cells["support_count"])
         bought = purchases // len(shoppers)
         return {
@@ -130,9 +130,9 @@ class RevenueSearch(SupportSearch):
         earnings = self._earnings(cells, cells["remaining"])
         return cells.withColumns(earnings).groupBy(*keys, "item").agg(*sums(*earnings, "load"))
 
-    def tally_arrays(self, cells, item):
+    def tally_arrays(self, cells, extension):
         remaining = sum_by(cells["basket"], cells["amounts"])[cells["basket"]]
-        return {name: sum_by(item, values) for name, values in self._earnings(cells, remaining).items()}
+        return {name: sum_by(extension, values) for name, values in self._earnings(cells, remaining).items()}
 
     def promising(self, tally, min_count):
         return super().promising(tally, min_count) & (tally["reachable_cents"] >= self.min_revenue)

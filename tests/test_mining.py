@@ -1,5 +1,6 @@
 """All mining methods and execution modes agree with listing every subset."""
 
+import math
 from unittest.mock import patch
 
 import pytest
@@ -91,6 +92,12 @@ def test_a_huge_basket_does_not_have_its_subsets_listed(spark):
     assert counts(grow_itemsets(basket_frame(spark, {**baskets, -1: set(range(-1, 3001))}), 2)) == expected
 
 
+def test_a_result_far_larger_than_its_input(spark):
+    found = grow_itemsets(basket_frame(spark, {n: set(range(19)) for n in range(3)}), 3)
+    sizes = found.distinct().groupBy("k", "support_count").count()
+    assert keyed(sizes, "k", "support_count", "count") == {k: (3, math.comb(19, k)) for k in range(1, 20)}
+
+
 def test_no_task_gets_much_more_than_its_limit_when_an_item_is_in_every_basket(spark):
     limit = 1500
 
