@@ -14,6 +14,11 @@ from cartloom.operators.searches import Arrays, SupportSearch
 
 BRANCH_COLUMNS = ["shard", "branch", "min_count", "items"]
 CELLS_PER_STEP = 100_000
+MAX_RESULT_BYTES = 2**30
+
+
+class ResultTooLargeError(Exception):
+    """A shard has more itemsets than one task should hold."""
 
 
 class _Prefixes(NamedTuple):
@@ -36,7 +41,12 @@ def finish_branches(branches: pa.Table, baskets: pa.Table, search: SupportSearch
     items = _flat(branches["items"]).reshape(len(branches), -1)
     roots = _Prefixes(items, np.arange(len(branches)), branches["min_count"].to_numpy())
     opens = pd.Index(branches["branch"].to_numpy()).get_indexer(_flat(baskets["branches"]))
-    tables = [as_table(*found) for found in _grow(roots, _cells(baskets, search), opens, search, max_size)]
+    tables, n_bytes = [], 0
+    for found, tally in _grow(roots, _cells(baskets, search), opens, search, max_size):
+        tables.append(as_table(found, tally))
+        n_bytes += tables[-1].nbytes
+        if n_bytes > MAX_RESULT_BYTES:
+            raise ResultTooLargeError
     nothing = _Prefixes(*(column[:0] for column in roots))
     return pa.concat_tables(tables or [as_table(nothing, dict.fromkeys(search.measures, nothing.min_count))])
 

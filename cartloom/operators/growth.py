@@ -19,14 +19,15 @@ import itertools
 import math
 from collections.abc import Sequence
 from contextlib import ExitStack
-from functools import reduce
+from functools import partial, reduce
 
+from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.aggregates import copies, sums
 from cartloom.functions.itemsets import after
-from cartloom.operators.branches import BRANCH_COLUMNS, finish_branches
+from cartloom.operators.branches import BRANCH_COLUMNS, ResultTooLargeError, finish_branches
 from cartloom.operators.searches import SupportSearch
 from cartloom.settings import TASK_CELLS
 from cartloom.staging import Staged, cached, checkpoint, parallelism, stage
@@ -53,11 +54,29 @@ def grow_itemsets(
         and the size of the scope, ``scope_baskets``, are in the result and are known to ``min_count``.
     :param max_size: the largest itemset size wanted, if there is one.
     """
-    max_size = math.inf if max_size is None else max_size
-    scope = [*by, "scope_baskets"] if by else []
     rank = F.col(search.measures[0]) * (-1 if commonest_first else 1)
-
-    baskets, keys = _weighted(baskets, by, search), list(by)
+    size_limit = math.inf if max_size is None else max_size
+    mine = partial(_run_passes, _weighted(baskets, by, search), min_count, search, by, rank, size_limit)
+    try:
+        return mine(task_cells=TASK_CELLS.of(baskets.sparkSession))
+    except PythonException as error:
+        if ResultTooLargeError.__name__ not in str(error):
+            raise
+    # Even a small branch can have more itemsets than fit in memory. Spark's own operators spill.
+    return mine(task_cells=0)
+
+
+def _run_passes(
+    baskets: DataFrame,
+    min_count: int | Column,
+    search: SupportSearch,
+    by: Sequence[str],
+    rank: Column,
+    max_size: float,
+    task_cells: int,
+) -> DataFrame:
+    scope = [*by, "scope_baskets"] if by else []
+    keys = list(by)
     tally = _first_tally(baskets, by, min_count, search)
     found = []
     with ExitStack() as caches:
@@ -66,7 +85,7 @@ def grow_itemsets(
             if size >= max_size:
                 found.append(promising)
                 break
-            branches, n_shards = _route(promising.withColumn("rank", rank))
+            branches, n_shards = _route(promising.withColumn("rank", rank), task_cells)
             found.append(branches.frame)
 
             trimmed = _trim(baskets, branches.lookup(), keys, search)
@@ -108,13 +127,13 @@ def _first_tally(baskets: DataFrame, by: Sequence[str], min_count: int | Column,
     return tally.withColumns({"items": F.array("item"), "min_count": F.lit(min_count).cast("long")})
 
 
-def _route(promising: DataFrame) -> tuple[Staged, int]:
+def _route(promising: DataFrame, task_cells: int) -> tuple[Staged, int]:
     """Number the new branches and pack the small ones into shards; also return the number of shards.
 
     The small branches are dealt out in turn to one lane per core. A lane starts a new shard whenever its
     load passes another multiple of the task limit, so no shard reaches twice that limit.
     """
-    task_cells, n_lanes = TASK_CELLS.of(promising.sparkSession), parallelism(promising.sparkSession)
+    n_lanes = parallelism(promising.sparkSession)
     fits_a_task = F.col("load") <= task_cells
     small_load = F.when(fits_a_task, F.col("load"))
     totals = {"n_small": F.count(small_load), "small_load": F.sum(small_load), "last_shard": F.max("shard")}

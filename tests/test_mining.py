@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartloom import frequent_itemsets
 from cartloom.functions.thresholds import min_count
+from cartloom.operators import growth
 from cartloom.operators.branches import finish_branches
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import METHODS
@@ -98,6 +99,14 @@ def test_a_result_far_larger_than_its_input(spark):
     assert keyed(sizes, "k", "support_count", "count") == {k: (3, math.comb(19, k)) for k in range(1, 20)}
 
 
+def test_a_result_too_large_for_a_task_is_still_whole(spark):
+    baskets = random_baskets(seed=2)
+    with patch("cartloom.operators.branches.MAX_RESULT_BYTES", 100):
+        with patch("cartloom.operators.growth._run_passes", wraps=growth._run_passes) as attempts:
+            assert counts(grow_itemsets(basket_frame(spark, baskets), 5)) == supports(baskets, 5)
+    assert attempts.call_count == 2
+
+
 def test_no_task_gets_much_more_than_its_limit_when_an_item_is_in_every_basket(spark):
     limit = 1500
 
