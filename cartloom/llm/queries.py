@@ -9,12 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.llm import decontamination, mixing, quality, sharding, simhash
+from cartloom.llm import decontamination, html_text, language_model, mixing, quality, sharding, simhash, url_filter
 from cartloom.llm.boosting import BoostedTrees
 from cartloom.llm.texts import or_empty, text_digest
+from cartloom.sources.tables import small_table
 
 WEIGHT_CYCLE = (1, 2, 3)
 N_SHARDS = 16
+HELD_OUT_ONE_IN = 10
+
+# Host, path and verdict of the standard site rules.
+SITES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+# Addresses of gambling, pill shops, adult sites, advertising and executables, blocked where no site rule fits.
+UNWANTED_PATTERNS = """
+    ^casino^ ^bets^ ^betting^ ^poker^ ^jackpot^ ^pills^ ^viagra^ ^porn^ ^xxx^ ||adult-
+    ||ads^ ||adserver^ ^click-track^ .exe| .apk|
+""".split()
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +57,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality.COUNTS, *quality.VERDICTS)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model learned from all but a tenth of them, which is held out."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_ONE_IN
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(0))
+    model = language_model.train_language_model(docs.where("NOT held_out"))
+    scored = language_model.score_documents(docs, model, keep=["doc_id", "held_out"])
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal bytes that keep equal texts together."""
     docs = read_corpus_table(spark, data_dir, "documents").select(
@@ -55,6 +81,23 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    extracted = html_text.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the longest site ``rule`` that fits, or else by an unwanted ``pattern``."""
+    sites = url_filter.site_rules(small_table(spark, "host string, path string, verdict string", SITES))
+    unwanted = [(pattern, pattern, "block", 0) for pattern in UNWANTED_PATTERNS]
+    rules = sites.union(small_table(spark, "rule string, pattern string, verdict string, priority int", unwanted))
+    judged = url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+    winner, is_pattern = F.col("rule"), F.col("rule").isin(UNWANTED_PATTERNS)
+    rule, pattern = F.when(~is_pattern, winner).alias("rule"), F.when(is_pattern, winner).alias("pattern")
+    return judged.select("page_id", "host", "path", rule, "verdict", pattern)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, as written or with other values, and where."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
