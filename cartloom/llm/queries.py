@@ -6,12 +6,14 @@ text) and ``pages`` (page_id, url, html). Each ``*_SQL`` states a result, or its
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.llm import decontamination, html_text, language_model, mixing, quality, sharding, simhash, url_filter
 from cartloom.llm.boosting import BoostedTrees
-from cartloom.llm.texts import or_empty, text_digest
+from cartloom.llm.texts import WORD, or_empty, text_digest
 from cartloom.sources.tables import small_table
 
 WEIGHT_CYCLE = (1, 2, 3)
@@ -26,18 +28,31 @@ SITES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
-# Addresses of gambling, pill shops, adult sites, advertising and executables, blocked where no site rule fits.
+# Addresses of gambling, pill shops, adult sites, spam, advertising and executables, blocked where no site rule fits.
 UNWANTED_PATTERNS = """
     ^casino^ ^bets^ ^betting^ ^poker^ ^jackpot^ ^pills^ ^viagra^ ^porn^ ^xxx^ ||adult-
-    ||ads^ ||adserver^ ^click-track^ .exe| .apk|
+    ^spam^ ||ads^ ||adserver^ ^click-track^ .exe| .apk|
 """.split()
 
 
+def _words_sql(text: str = "text") -> str:
+    return f"regexp_extract_all(coalesce({text}, ''), '{WORD}')"
+
+
+def _lower_sql(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+SOURCE_SIZES_SQL = f"""
+SELECT doc_id, len({_words_sql()}) AS size, (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
+FROM documents"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with at most three epochs."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -51,12 +66,45 @@ def quality_model(spark: SparkSession, data_dir: str) -> BoostedTrees:
     return quality.train_quality_model(docs, labels)
 
 
+DOCUMENT_STATISTICS_SQL = f"""
+WITH split AS (
+    SELECT doc_id, {_words_sql()} AS words,
+        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, start FROM (SELECT doc_id, words, unnest(range(1, len(words) - 6)) AS start FROM split)
+    QUALIFY count(*) OVER (PARTITION BY doc_id, words[start : start + 7]) > 1),
+repeated AS (SELECT DISTINCT doc_id, unnest(range(start, start + 8)) FROM windows)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+    coalesce(len(regexp_extract_all(array_to_string(words, ''), '[#*$%&|<>]')), 0) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    (SELECT count(*) FROM repeated WHERE doc_id = split.doc_id) AS n_repeat_words
+FROM split"""
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether the base rules and the trees keep it."""
     judged = quality.judge_quality(read_corpus_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return judged.select("doc_id", *quality.COUNTS, *quality.VERDICTS)
 
 
+# DuckDB has no CRC-32, so the statement works it out bit by bit.
+UNIGRAM_SCORES_SQL = f"""
+WITH bits AS (
+    SELECT *, flatten([[ascii(digit) >> n & 1 FOR n IN range(8)] FOR digit IN split(doc_id::TEXT, '')]) AS bits
+    FROM documents),
+folds AS (
+    SELECT doc_id, text, xor(4294967295, list_reduce([4294967295] || bits,
+        lambda crc, b: xor(crc >> 1, 3988292384 * xor(crc & 1, b)))) % {HELD_OUT_ONE_IN} = 0 AS held_out
+    FROM bits),
+tokens AS (SELECT doc_id, held_out, unnest({_words_sql(_lower_sql("text"))} || ['']) AS word FROM folds),
+counts AS (SELECT word, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY word),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (word), totals GROUP BY doc_id, held_out, n"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model learned from all but a tenth of them, which is held out."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_ONE_IN
@@ -87,8 +135,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+SITE_RULES_SQL = f"""
+WITH parts AS (
+    SELECT page_id, {_lower_sql("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, arg_max(site || prefix, length(site || prefix)) AS rule
+FROM parts LEFT JOIN (VALUES {", ".join(map(str, SITES))}) AS sites(site, prefix, verdict)
+    ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+GROUP BY page_id, host, path"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed: by the longest site ``rule`` that fits, or else by an unwanted ``pattern``."""
+    """Each URL's verdict: that of the longest site ``rule`` that fits, or else a block by an unwanted ``pattern``."""
     sites = url_filter.site_rules(small_table(spark, "host string, path string, verdict string", SITES))
     unwanted = [(pattern, pattern, "block", 0) for pattern in UNWANTED_PATTERNS]
     rules = sites.union(small_table(spark, "rule string, pattern string, verdict string, priority int", unwanted))
