@@ -140,17 +140,22 @@ def _in_furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
     """Whether a tag, a name or a heading such as "Comments" marks each block as no part of the article.
 
     A mark does not count on a wrapper of the article, such as ``class="with-sidebar"``, nor on its own header.
+    A small article within another is a reply or a teaser.
     """
     prose = _totals(_prose(blocks), elements)
     landmarks = _totals(Counter(element for element in elements if element.tag in ("h1", "main")), elements)
     paragraphs = _totals(Counter(block.element for block in blocks if block.element.tag == "p"), elements)
-    in_article = _below({element for element in elements if element.tag in ("article", "main")}, elements)
+    in_article, in_main = (_below({e for e in elements if e.tag == tag}, elements) for tag in ("article", "main"))
 
     def is_marked(element: Element) -> bool:
+        holds_most = 2 * prose[element] > prose[elements[0]]
+        if element.tag == "article" and element.parent in in_article and not (landmarks[element] or holds_most):
+            return True
         marks = (element.names & FURNITURE_NAMES) | ({element.tag} & FURNITURE_TAGS)
-        if not marks or element.tag in ("html", "body", "main") or (marks == {"header"} and element in in_article):
+        is_own_header = marks == {"header"} and (element in in_article or element in in_main)
+        if not marks or is_own_header or element.tag in ("html", "body", "main"):
             return False
-        return not (landmarks[element] and paragraphs[element] > 1 and 2 * prose[element] > prose[elements[0]])
+        return not (landmarks[element] and paragraphs[element] > 1 and holds_most)
 
     marked, appendices, begun = set(filter(is_marked, elements)), {}, set()
     for block in blocks:
