@@ -9,7 +9,7 @@ from cartloom.jobs.day_log import read_days, with_day
 from cartloom.operators.baskets import complete_rows
 from cartloom.sources import folders
 from cartloom.sources.versions import VersionedTable
-from cartloom.staging import parallelism, stage
+from cartloom.staging import stage
 
 _LOG = "day int, basket_id bigint, item_id bigint, count bigint"
 _COUNTS = "item_id bigint, occurrences bigint, support_count bigint, day_baskets bigint, scan_date date"
@@ -40,8 +40,8 @@ class DailyItemCounts:
                 {"rows": logged.frame.sortWithinPartitions("day")}, batch=batch, days=sorted(logged.totals["days"])
             )
         counts = _daily_counts(read_days(self.log, "rows", _LOG, version.notes["days"]))
-        # Ranges keep most days in one file and still let several tasks write a large day.
-        ranges = counts.repartitionByRange(parallelism(self.spark), "scan_date", "item_id")
+        # Ranges, which adaptive execution sizes, keep most days in one file and let several tasks write a large day.
+        ranges = counts.repartitionByRange("scan_date", "item_id")
         writer = ranges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("scan_date").parquet(self.counts_path)
 

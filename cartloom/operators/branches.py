@@ -12,43 +12,35 @@ import pyarrow.compute as pc
 
 from cartloom.operators.searches import Arrays, SupportSearch
 
-BRANCH_COLUMNS = ["shard", "branch", "min_count", "items"]
+BRANCH_COLUMNS = ["shard", "branch", "own_count", "min_count", "items"]
 CELLS_PER_STEP = 100_000
-MAX_RESULT_BYTES = 2**30
-
-
-class ResultTooLargeError(Exception):
-    """A shard has more itemsets than one task should hold."""
 
 
 class _Prefixes(NamedTuple):
-    """Itemsets of one size, one per matrix row, each with the place and minimum count of its branch."""
+    """Itemsets of one size, one per matrix row, each with its count and the place and minimum count of its branch."""
 
     items: np.ndarray
+    own_count: np.ndarray
     branch: np.ndarray
     min_count: np.ndarray
 
 
-def finish_branches(branches: pa.Table, baskets: pa.Table, search: SupportSearch, max_size: float) -> pa.Table:
-    """Every promising extension of each branch's itemset: the branch's scope, ``items`` and the measures."""
-    scopes, item_type = branches.drop_columns(BRANCH_COLUMNS), branches["items"].type.value_type
-
-    def as_table(found: _Prefixes, tally: Arrays) -> pa.Table:
-        itemsets = pa.FixedSizeListArray.from_arrays(pa.array(found.items.ravel(), item_type), found.items.shape[1])
-        columns = {name: scopes[name].take(found.branch) for name in scopes.column_names}
-        return pa.table({**columns, "items": itemsets.cast(pa.list_(item_type)), **tally})
+def finish_branches(
+    branches: pa.Table, baskets: pa.Table, search: SupportSearch, max_size: float
+) -> Iterator[pa.RecordBatch]:
+    """Every promising extension of each branch's itemset: the branch's scope, ``items`` and the measures.
 
+    Itemsets leave the task as they are found, so there may be far more of them than fit in its memory.
+    """
+    scopes, item_type = branches.drop_columns(BRANCH_COLUMNS), branches["items"].type.value_type
     items = _flat(branches["items"]).reshape(len(branches), -1)
-    roots = _Prefixes(items, np.arange(len(branches)), branches["min_count"].to_numpy())
+    own_count, min_count = (branches[name].to_numpy() for name in ("own_count", "min_count"))
+    roots = _Prefixes(items, own_count, np.arange(len(branches)), min_count)
     opens = pd.Index(branches["branch"].to_numpy()).get_indexer(_flat(baskets["branches"]))
-    tables, n_bytes = [], 0
     for found, tally in _grow(roots, _cells(baskets, search), opens, search, max_size):
-        tables.append(as_table(found, tally))
-        n_bytes += tables[-1].nbytes
-        if n_bytes > MAX_RESULT_BYTES:
-            raise ResultTooLargeError
-    nothing = _Prefixes(*(column[:0] for column in roots))
-    return pa.concat_tables(tables or [as_table(nothing, dict.fromkeys(search.measures, nothing.min_count))])
+        itemsets = pa.FixedSizeListArray.from_arrays(pa.array(found.items.ravel(), item_type), found.items.shape[1])
+        columns = {name: scopes[name].take(found.branch) for name in scopes.column_names}
+        yield from pa.table({**columns, "items": itemsets.cast(pa.list_(item_type)), **tally}).to_batches()
 
 
 def _cells(baskets: pa.Table, search: SupportSearch) -> Arrays:
@@ -66,19 +58,20 @@ def _grow(
 
     ``opens`` gives for each cell the prefix that ends with it, or -1.
     """
-    for prefix, tails in _project(cells, opens, search):
+    for prefix, tails in _project(cells, search.worth_opening(cells, opens), search):
         item, values = pd.factorize(tails["item"])
         extension, keys = pd.factorize(prefix * len(values) + item)
-        tally = search.tally_arrays(tails, extension)
+        tally = search.tally_arrays(tails, extension) | {"parent_count": prefixes.own_count[keys // len(values)]}
         is_promising = search.promising(tally, prefixes.min_count[keys // len(values)])
 
         parent, added = np.divmod(keys[is_promising], len(values))
         items = np.column_stack([prefixes.items[parent], values[added]])
-        grown = _Prefixes(items, prefixes.branch[parent], prefixes.min_count[parent])
-        yield grown, {name: tally[name][is_promising] for name in search.measures}
+        measures = {name: tally[name][is_promising] for name in search.measures}
+        grown = _Prefixes(items, measures[search.measures[0]], prefixes.branch[parent], prefixes.min_count[parent])
+        yield grown, measures
 
         if items.shape[1] < max_size:
-            kept = np.flatnonzero(is_promising[extension])
+            kept = np.flatnonzero((is_promising & search.goes_on(tally))[extension])
             remaining = {name: column[kept] for name, column in tails.items()}
             yield from _grow(grown, remaining, (np.cumsum(is_promising) - 1)[extension[kept]], search, max_size)
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.thresholds import Share, min_count, min_count_column
-from cartloom.operators.baskets import complete_rows, keep_items
+from cartloom.operators.baskets import basket_members, complete_rows
 from cartloom.operators.growth import grow_itemsets
-from cartloom.operators.searches import RevenueSearch, ShopperSearch
+from cartloom.operators.searches import OfferSearch, RevenueSearch, ShopperSearch
 from cartloom.staging import cached, stage
 
 
@@ -76,23 +76,31 @@ def constrained_itemsets(
 ) -> DataFrame:
     """Frequent combinations of priced items from different categories, with ``total_cents`` in a range.
 
-    Items that can be in no such combination are removed before mining; their baskets still count.
+    The search never adds an item that repeats a category or exceeds the price, so combinations that are
+    unfit cost no time. Baskets without any item on offer still count.
     """
     offerable = stage(
         products.where(F.col("category_id").isNotNull() & F.col("price_cents").between(1, max_cents)).select(
             "item_id", "category_id", "price_cents"
         )
     )
-    with cached(baskets), cached(keep_items(baskets, offerable.lookup())) as offers:
-        itemsets = grow_itemsets(offers, min_count(baskets.count(), min_support, floor))
+    offers = (
+        basket_members(baskets)
+        .join(offerable.lookup(), "item_id")
+        .groupBy("basket_id")
+        .agg(F.collect_list(F.struct("item_id", "price_cents", "category_id")).alias("cells"))
+        .select("basket_id", "cells.item_id", "cells.price_cents", "cells.category_id", F.lit(max_cents).cast("long"))
+        .toDF("basket_id", "items", "prices", "categories", "budget")
+    )
+    with cached(baskets), cached(offers):
+        itemsets = grow_itemsets(offers, min_count(baskets.count(), min_support, floor), search=OfferSearch())
     return (
         itemsets.where("k > 1")
         .withColumn("item_id", F.explode("items"))
         .join(offerable.lookup(), "item_id")
         .groupBy(*itemsets.columns)
-        .agg(F.sum("price_cents").alias("total_cents"), F.size(F.collect_set("category_id")).alias("n_categories"))
-        .where((F.col("n_categories") == F.col("k")) & F.col("total_cents").between(min_cents, max_cents))
-        .drop("n_categories")
+        .agg(F.sum("price_cents").alias("total_cents"))
+        .where(F.col("total_cents") >= min_cents)
     )
 
 

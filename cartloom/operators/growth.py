@@ -10,29 +10,32 @@ still extend it. One pass of the miner
 4. keeps the larger branches in Spark, merges their equal baskets, and splits them in the next pass.
 
 No task therefore holds more than a bounded amount of data, however hot an item, store or month is, and
-no candidates are generated. Small inputs finish in one pass whatever the depth of their itemsets.
+no candidates are generated. Small inputs finish in one pass whatever the depth of their itemsets. Steps 3
+and 4 are two stages of one search, like the leaves and the inner nodes of a sort: the more data, the
+more passes a branch spends in step 4 before its parts reach step 3.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.errors import PythonException
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.aggregates import copies, sums
 from cartloom.functions.itemsets import after
-from cartloom.operators.branches import BRANCH_COLUMNS, ResultTooLargeError, finish_branches
+from cartloom.operators.branches import BRANCH_COLUMNS, finish_branches
 from cartloom.operators.searches import SupportSearch
+from cartloom.operators.subsets import in_stripes
 from cartloom.settings import TASK_CELLS
 from cartloom.staging import Staged, cached, checkpoint, parallelism, stage
 
-_STAYS_IN_SPARK = -1
+_STAYS_IN_SPARK, _ENDS_HERE = -1, -2
 
 
 def grow_itemsets(
@@ -43,6 +46,7 @@ def grow_itemsets(
     by: Sequence[str] = (),
     max_size: int | None = None,
     commonest_first: bool = False,
+    as_paths: bool = False,
 ) -> DataFrame:
     """All promising itemsets of the baskets, with ``items``, ``k`` and the measures of the search.
 
@@ -53,28 +57,12 @@ def grow_itemsets(
     :param by: columns, never null, that divide the baskets into scopes to be mined each on its own. They
         and the size of the scope, ``scope_baskets``, are in the result and are known to ``min_count``.
     :param max_size: the largest itemset size wanted, if there is one.
+    :param as_paths: leave ``items`` in the order in which they were added, rather than sorted.
     """
     rank = F.col(search.measures[0]) * (-1 if commonest_first else 1)
-    size_limit = math.inf if max_size is None else max_size
-    mine = partial(_run_passes, _weighted(baskets, by, search), min_count, search, by, rank, size_limit)
-    try:
-        return mine(task_cells=TASK_CELLS.of(baskets.sparkSession))
-    except PythonException as error:
-        if ResultTooLargeError.__name__ not in str(error):
-            raise
-    # Even a small branch can have more itemsets than fit in memory. Spark's own operators spill.
-    return mine(task_cells=0)
-
-
-def _run_passes(
-    baskets: DataFrame,
-    min_count: int | Column,
-    search: SupportSearch,
-    by: Sequence[str],
-    rank: Column,
-    max_size: float,
-    task_cells: int,
-) -> DataFrame:
+    max_size = math.inf if max_size is None else max_size
+    task_cells = TASK_CELLS.of(baskets.sparkSession)
+    baskets = _weighted(baskets, by, search)
     scope = [*by, "scope_baskets"] if by else []
     keys = list(by)
     tally = _first_tally(baskets, by, min_count, search)
@@ -85,26 +73,30 @@ def _run_passes(
             if size >= max_size:
                 found.append(promising)
                 break
-            branches, n_shards = _route(promising.withColumn("rank", rank), task_cells)
+            described = {"rank": rank, "own_count": F.col(search.measures[0]), "goes_on": F.lit(search.goes_on(tally))}
+            branches, n_shards = _route(promising.withColumns(described), task_cells)
             found.append(branches.frame)
 
-            trimmed = _trim(baskets, branches.lookup(), keys, search)
-            has_large = branches.totals["n_small"] < branches.n_rows
-            if n_shards and has_large:
-                caches.enter_context(cached(trimmed)).count()
+            trimmed = _trim(baskets, branches.lookup(branches.frame.where("goes_on")), keys, search)
+            has_large = branches.totals["n_large"] > 0
+            if has_large:
+                caches.enter_context(cached(trimmed))
             if n_shards:
                 found.append(_finish_in_tasks(branches.frame, trimmed, n_shards, scope, search, max_size))
             if not has_large:
                 break
 
-            baskets, keys = _split_large_branches(trimmed, search), ["parent"]
+            baskets, keys = _tails_of_large_branches(trimmed, search), ["parent"]
+            # The last size is only counted, so its tails are tallied where they arise and never shuffled.
             if size + 1 < max_size:
-                baskets = checkpoint(baskets.withColumn("basket_id", F.monotonically_increasing_id()))
-            parents = branches.frame.select(F.col("branch").alias("parent"), *scope, "items", "min_count")
+                baskets = checkpoint(_merge_equal_tails(baskets, search))
+            as_parent = [F.col("branch").alias("parent"), F.col("own_count").alias("parent_count")]
+            parents = branches.frame.select(*as_parent, *scope, "items", "min_count")
             tally = _tally(baskets, keys, search).join(branches.lookup(parents), "parent")
             tally = tally.withColumn("items", F.array_append("items", F.col("item")))
 
-        columns = [*scope, F.sort_array("items").alias("items"), F.size("items").alias("k"), *search.measures]
+        items = F.col("items") if as_paths else F.sort_array("items").alias("items")
+        columns = [*scope, items, F.size("items").alias("k"), *search.measures]
         return checkpoint(reduce(DataFrame.union, (part.select(*columns) for part in found)))
 
 
@@ -124,7 +116,8 @@ def _first_tally(baskets: DataFrame, by: Sequence[str], min_count: int | Column,
     tally = _tally(baskets, by, search)
     if by:
         tally = tally.join(baskets.groupBy(*by).agg(F.sum(search.weights[0]).alias("scope_baskets")), list(by))
-    return tally.withColumns({"items": F.array("item"), "min_count": F.lit(min_count).cast("long")})
+    counts = {"min_count": F.lit(min_count).cast("long"), "parent_count": F.lit(0).cast("long")}
+    return tally.withColumns({"items": F.array("item"), **counts})
 
 
 def _route(promising: DataFrame, task_cells: int) -> tuple[Staged, int]:
@@ -134,13 +127,18 @@ def _route(promising: DataFrame, task_cells: int) -> tuple[Staged, int]:
     load passes another multiple of the task limit, so no shard reaches twice that limit.
     """
     n_lanes = parallelism(promising.sparkSession)
-    fits_a_task = F.col("load") <= task_cells
+    fits_a_task = F.col("goes_on") & (F.col("load") <= task_cells)
     small_load = F.when(fits_a_task, F.col("load"))
-    totals = {"n_small": F.count(small_load), "small_load": F.sum(small_load), "last_shard": F.max("shard")}
+    totals = {
+        "n_small": F.count(small_load),
+        "n_large": F.count(F.when(F.col("shard") == _STAYS_IN_SPARK, 1)),
+        "small_load": F.sum(small_load),
+        "last_shard": F.max("shard"),
+    }
 
     def in_shards(branches: DataFrame, shard: Column) -> Staged:
-        routed = branches.withColumn("shard", F.when(fits_a_task, shard).otherwise(_STAYS_IN_SPARK).cast("int"))
-        return stage(routed, **totals)
+        destination = F.when(fits_a_task, shard).when(F.col("goes_on"), _STAYS_IN_SPARK).otherwise(_ENDS_HERE)
+        return stage(branches.withColumn("shard", destination.cast("int")), **totals)
 
     numbered = promising.sortWithinPartitions("load").withColumn("branch", F.monotonically_increasing_id())
     branches = in_shards(numbered, F.pmod(F.hash(F.spark_partition_id()) + F.col("branch"), F.lit(n_lanes)))
@@ -163,6 +161,7 @@ def _trim(baskets: DataFrame, branches: DataFrame, keys: Sequence[str], search:
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
         .where(F.size("cells") > 1)
         .select(
+            "basket_id",
             *per_basket,
             F.col("cells.item").alias("items"),
             F.col("cells.branch").alias("branches"),
@@ -188,23 +187,30 @@ def _finish_in_tasks(
             *(after(name, unneeded).alias(name) for name in ("items", "branches", *search.cell_columns)),
         )
     )
-    small = branches.where(F.col("shard") != _STAYS_IN_SPARK).select(*scope, *BRANCH_COLUMNS)
+    small = branches.where(F.col("shard") >= 0).select(*scope, *BRANCH_COLUMNS)
     layout = small.select(*scope, "items", *(F.lit(0).cast("long").alias(name) for name in search.measures))
-    return (
-        small.repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .cogroup(baskets.repartitionById(n_shards, "shard").groupBy("shard"))
-        .applyInArrow(lambda own, held: finish_branches(own, held, search, max_size), layout.schema.toNullable())
-    )
 
+    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        own = rows.select([*scope, *BRANCH_COLUMNS]).filter(rows["branch"].is_valid())
+        rows = rows.filter(rows["branch"].is_null())
+        yield from finish_branches(own, rows, search, max_size)
+
+    shards = small.unionByName(baskets, allowMissingColumns=True).repartitionById(n_shards, "shard")
+    return shards.groupBy("shard").applyInArrow(search_shard, layout.schema.toNullable())
 
-def _split_large_branches(trimmed: DataFrame, search: SupportSearch) -> DataFrame:
-    """The baskets of the branches that stay in Spark, with the branch as ``parent`` and equal ones merged."""
+
+def _tails_of_large_branches(trimmed: DataFrame, search: SupportSearch) -> DataFrame:
+    """The baskets of the branches that stay in Spark, with the branch as ``parent``.
+
+    The tails of a wide basket are far larger than the basket, so its stripes are cut by many tasks.
+    """
     arrays = ["items", *search.cell_columns]
     position = F.col("position")
     tails = (
-        trimmed.select("*", F.posexplode("shards").alias("position", "shard"))
-        .where(F.col("shard") == _STAYS_IN_SPARK)
+        in_stripes(trimmed, 2)
+        .withColumn("position", F.explode(F.sequence("stripe", F.size("items") - 1, "n_stripes")))
+        .where(F.get("shards", position) == _STAYS_IN_SPARK)
         .select(
             F.get("branches", position).alias("parent"),
             F.struct(*(F.get(name, position).alias(name) for name in arrays)).alias("head"),
@@ -213,4 +219,9 @@ def _split_large_branches(trimmed: DataFrame, search: SupportSearch) -> DataFram
             *search.weights,
         )
     )
-    return search.descend(tails).groupBy("parent", *arrays, *search.basket_columns).agg(*sums(*search.weights))
+    return search.descend(tails).select("parent", *arrays, *search.basket_columns, *search.weights)
+
+
+def _merge_equal_tails(tails: DataFrame, search: SupportSearch) -> DataFrame:
+    merged = tails.groupBy(*tails.drop(*search.weights).columns).agg(*sums(*search.weights))
+    return merged.withColumn("basket_id", F.monotonically_increasing_id())

@@ -66,6 +66,14 @@ class SupportSearch:
         """Which itemsets to report and extend. If an itemset fails, all its extensions must fail too."""
         return tally[self.measures[0]] >= min_count
 
+    def goes_on(self, tally: DataFrame | Arrays) -> Column | np.ndarray | bool:
+        """For which promising itemsets the last item stays in the search; ``parent_count`` is the count without it."""
+        return True
+
+    def worth_opening(self, cells: Arrays, opens: np.ndarray) -> np.ndarray:
+        """``opens``, the itemset that ends with each cell, with -1 for those known to have no promising extension."""
+        return opens
+
     def descend(self, tails: DataFrame) -> DataFrame:
         """Adjust what is left of baskets after their ``head`` cell has joined the itemset."""
         return tails
@@ -75,6 +83,21 @@ class SupportSearch:
         return tails
 
 
+class ClosureSearch(SupportSearch):
+    """Reports an item that is in all baskets of an itemset once, and leaves it out of that itemset's branch.
+
+    Such an item is *implied*: it could join any extension without changing the count. A branch with n of them
+    is thus 2^n times smaller. Further ``weights`` are added up as usual.
+    """
+
+    def __init__(self, *weights: str):
+        super().__init__("support_count", *weights)
+        self.measures = (*self.weights, "parent_count")
+
+    def goes_on(self, tally):
+        return tally["support_count"] != tally["parent_count"]
+
+
 class ShopperSearch(SupportSearch):
     """Counts the different ``shopper_id`` values among the baskets that hold an itemset."""
 
@@ -108,7 +131,8 @@ class RevenueSearch(SupportSearch):
     """Adds up the ``amounts``, none of them negative, paid for an itemset's own items.
 
     Revenue can rise as an itemset grows, so the search prunes on ``reachable_cents`` instead: the
-    revenue so far plus everything that is left in the same baskets.
+    revenue so far plus everything that is left in the same baskets. An itemset is extended only if the
+    items after its last one can still make up the revenue.
     """
 
     cell_columns = ("amounts",)
@@ -137,6 +161,14 @@ class RevenueSearch(SupportSearch):
     def promising(self, tally, min_count):
         return super().promising(tally, min_count) & (tally["reachable_cents"] >= self.min_revenue)
 
+    def worth_opening(self, cells, opens):
+        if not len(opens):
+            return opens
+        before = np.cumsum(cells["amounts"]) - cells["amounts"]
+        from_here = np.cumsum(sum_by(cells["basket"], cells["amounts"]))[cells["basket"]] - before
+        reachable = sum_by(opens + 1, self._earnings(cells, from_here)["reachable_cents"])
+        return np.where(reachable[opens + 1] >= self.min_revenue, opens, -1)
+
     def descend(self, tails):
         earned = F.col("support_count") * F.col("head.amounts")
         return tails.withColumn("revenue_cents", F.col("revenue_cents") + earned)
@@ -146,6 +178,27 @@ class RevenueSearch(SupportSearch):
         return {**tails, "revenue_cents": tails["revenue_cents"] + earned}
 
 
+class OfferSearch(SupportSearch):
+    """Counts itemsets whose ``categories`` all differ and whose ``prices`` fit into the basket's ``budget``."""
+
+    basket_columns = ("budget",)
+    cell_columns = ("prices", "categories")
+
+    def descend(self, tails):
+        def fits(cell):
+            return (cell["prices"] <= F.col("budget")) & (cell["categories"] != F.col("head.categories"))
+
+        arrays = ("items", *self.cell_columns)
+        paid = tails.withColumn("budget", F.col("budget") - F.col("head.prices"))
+        fitting = paid.withColumn("fitting", F.filter(F.arrays_zip(*arrays), fits))
+        return fitting.withColumns({name: F.col("fitting")[name] for name in arrays})
+
+    def descend_arrays(self, tails, cells, head):
+        paid = {**tails, "budget": tails["budget"] - cells["prices"][head]}
+        fits = (paid["prices"] <= paid["budget"]) & (paid["categories"] != cells["categories"][head])
+        return {name: values[fits] for name, values in paid.items()}
+
+
 class DisjointSearch(SupportSearch):
     """Counts itemsets whose items stand for intervals, and never combines two that overlap.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.aggregates import basket_total
-from cartloom.staging import parallelism
+from cartloom.staging import parallelism, stage
 
 SUBSETS_PER_STRIPE = 100_000
 
@@ -17,21 +17,26 @@ def in_stripes(baskets: DataFrame, k: int) -> DataFrame:
     """The baskets with ``stripe`` and ``n_stripes``, the wide ones copied and spread over the cluster.
 
     A wide basket has far too many subsets of ``k`` items for one task. Each of its stripes is responsible
-    for those that start at every ``n_stripes``-th item. The other baskets stay where they are.
+    for those that start at every ``n_stripes``-th item. The other baskets stay where they are. The wide ones
+    are measured first, so that the tasks grow in number with their subsets.
     """
-    size, n_tasks = F.size("items"), parallelism(baskets.sparkSession)
+    size = F.size("items")
     # A basket of n items has about n^k / k! subsets.
     widest = max(k, int(math.exp((math.log(SUBSETS_PER_STRIPE) + math.lgamma(k + 1)) / k)))
+    narrow = baskets.where(size <= widest).withColumns({"n_stripes": F.lit(1), "stripe": F.lit(0)})
+    n_stripes = F.ceil(F.least(F.pow(size / widest, k), size)).cast("int")
+    wide = stage(baskets.where(size > widest).withColumn("n_stripes", n_stripes), n_stripes=F.sum("n_stripes"))
+    if not wide.n_rows:
+        return narrow
+    n_tasks = parallelism(baskets.sparkSession, wide.totals["n_stripes"] * SUBSETS_PER_STRIPE)
     last_stripe = F.col("n_stripes") - 1
     # A task gets one copy and cuts its stripes from that. Spark buffers a stripe's rows, so they stay small.
     spread = (
-        baskets.where(size > widest)
-        .withColumn("n_stripes", F.ceil(F.least(F.pow(size / widest, k), size)).cast("int"))
-        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.least(last_stripe, F.lit(n_tasks - 1)))))
+        wide.frame.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.least(last_stripe, F.lit(n_tasks - 1)))))
         .repartitionById(n_tasks, F.pmod(F.hash("basket_id"), F.lit(n_tasks)) + F.col("stripe"))
         .withColumn("stripe", F.explode(F.sequence("stripe", last_stripe, F.lit(n_tasks))))
     )
-    return baskets.where(size <= widest).withColumns({"n_stripes": F.lit(1), "stripe": F.lit(0)}).unionByName(spread)
+    return narrow.unionByName(spread)
 
 
 def basket_subsets(baskets: DataFrame, k: int) -> DataFrame:

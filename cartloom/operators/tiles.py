@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.staging import parallelism
+from cartloom.staging import parallelism, stage
 
 TILE_SIDE = 256
 
@@ -18,15 +18,17 @@ def tiled_self_join(members: DataFrame, keys: Sequence[str], member: str) -> Dat
     A group's members are hashed into blocks of about ``TILE_SIDE``, and each two blocks meet under a
     join key of their own. A group that fits one block is not copied.
     """
-    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_SIDE).cast("int").alias("n_blocks"))
-    placed = members.join(sizes, list(keys)).select(
+    n_blocks = F.ceil(F.count("*") / TILE_SIDE).cast("int")
+    sizes = members.groupBy(*keys).agg(F.count("*").alias("n_members"), n_blocks.alias("n_blocks"))
+    sizes = stage(sizes, n_pairs=F.sum(F.pow("n_members", 2)))
+    placed = members.join(sizes.lookup(), list(keys)).select(
         *keys,
         member,
         F.pmod(F.hash(member), "n_blocks").alias("own_block"),
         F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other_block"),
     )
     tile = [*keys, "tile_row", "tile_column"]
-    n_tasks = parallelism(members.sparkSession)
+    n_tasks = parallelism(members.sparkSession, sizes.totals["n_pairs"] or 0)
     left = placed.toDF(*keys, "smaller", "tile_row", "tile_column").repartition(n_tasks, *tile)
     right = placed.toDF(*keys, "larger", "tile_column", "tile_row").repartition(n_tasks, *tile)
     joined = left.join(right.hint("merge"), tile)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -18,6 +19,7 @@ from cartloom.settings import BROADCAST_BYTES
 from cartloom.sources import folders
 
 OBSERVATION_WAIT_SECONDS = 30
+ROWS_PER_TASK = 10_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +45,9 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The number of tasks over which to spread work that is much larger than its input."""
-    return max(2, spark.sparkContext.defaultParallelism)
+def parallelism(spark: SparkSession, n_rows: float = 0) -> int:
+    """The number of tasks for work that makes so many rows: one per core, and more as the rows grow."""
+    return max(2, spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

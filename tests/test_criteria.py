@@ -52,6 +52,34 @@ def test_high_revenue(spark, every_mode):
     assert any((item,) not in expected for x in expected for item in x)
 
 
+def test_constrained(spark, every_mode):
+    baskets = random_baskets(seed=14)
+    offered = {item: (place % 5, 150 * (1 + place % 4)) for place, item in enumerate(ITEMS[:-3])}
+    products = [(item, None, *traits) for item, traits in offered.items()]
+    products += [(ITEMS[-3], None, None, 100), (ITEMS[-2], None, 9, 0)]
+    fit = [x for x in subsets(offered, range(2, 6)) if len({offered[item][0] for item in x}) == len(x)]
+    totals = {x: sum(offered[item][1] for item in x) for x in fit}
+    expected = {x: (n, totals[x]) for x, n in supports(baskets, 3).items() if 450 <= totals.get(x, 0) <= 1200}
+    catalogue = frame(spark, "products", products)
+    found = criteria.constrained_itemsets(basket_frame(spark, baskets), catalogue, 0.05, 450, 1200)
+    assert keyed(found, "items", "support_count", "total_cents") == expected
+    assert max(map(len, expected)) > 3
+
+
+@pytest.mark.parametrize(("n_categories", "price"), [(1, 10), (40, 1001)], ids=["one_category", "too_dear"])
+def test_unfit_combinations_are_never_searched(spark, n_categories, price):
+    baskets = basket_frame(spark, {n: set(range(40)) for n in range(5)})
+    products = frame(spark, "products", [(item, None, item % n_categories, price) for item in range(40)])
+    assert criteria.constrained_itemsets(baskets, products, 0.001, 10, 2000, floor=5).isEmpty()
+
+
+def test_only_itemsets_that_can_still_earn_enough_are_extended(spark):
+    rows = [(basket_id, item, 100) for basket_id in range(5) for item in range(40)]
+    table = frame(spark, "basket_id bigint, item_id bigint, amount_cents bigint", rows)
+    found = criteria.high_revenue_itemsets(table, 0.95, 5)
+    assert keyed(found.groupBy("k").count(), "k", "count") == {38: 780, 39: 40, 40: 1}
+
+
 def test_shopper_support(spark, every_mode):
     baskets = random_baskets(seed=13)
     shopper = F.when(F.col("basket_id") < 20, 0).when(F.col("basket_id") < 55, F.col("basket_id") % 16)

@@ -1,17 +1,19 @@
 """All mining methods and execution modes agree with listing every subset."""
 
 import math
+from itertools import islice
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cartloom import frequent_itemsets
 from cartloom.functions.thresholds import min_count
-from cartloom.operators import growth
 from cartloom.operators.branches import finish_branches
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import METHODS
+from cartloom.operators.searches import SupportSearch
 from cartloom.operators.segments import contrast_itemsets, mine_segments
 from cartloom.settings import TASK_CELLS, configured
 from tests.helpers import TEXTBOOK, basket_frame, counts, frame, item_rows, keyed, random_baskets, supports
@@ -99,12 +101,13 @@ def test_a_result_far_larger_than_its_input(spark):
     assert keyed(sizes, "k", "support_count", "count") == {k: (3, math.comb(19, k)) for k in range(1, 20)}
 
 
-def test_a_result_too_large_for_a_task_is_still_whole(spark):
-    baskets = random_baskets(seed=2)
-    with patch("cartloom.operators.branches.MAX_RESULT_BYTES", 100):
-        with patch("cartloom.operators.growth._run_passes", wraps=growth._run_passes) as attempts:
-            assert counts(grow_itemsets(basket_frame(spark, baskets), 5)) == supports(baskets, 5)
-    assert attempts.call_count == 2
+def test_itemsets_leave_a_task_before_its_search_ends():
+    items = list(range(60))
+    branch = pa.table({"shard": [0], "branch": [0], "own_count": [1], "min_count": [1], "items": [[0]]})
+    basket = pa.table({"items": [items], "branches": [items], "support_count": [1]})
+    first_batches = list(islice(finish_branches(branch, basket, SupportSearch(), math.inf), 20))
+    assert len(first_batches) == 20
+    assert max(batch.nbytes for batch in first_batches) < 2**26
 
 
 def test_no_task_gets_much_more_than_its_limit_when_an_item_is_in_every_basket(spark):
