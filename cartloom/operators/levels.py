@@ -24,19 +24,25 @@ def mine_levels(
 ) -> DataFrame:
     """All frequent itemsets by Apriori, in built-in operators alone. Stops at the first empty level.
 
-    Before each level the baskets lose the items that have dropped out, and those that become equal are
-    merged, so the later levels read only a small part of the input.
+    Whenever items have dropped out, the baskets lose them and those that become equal are merged, so the
+    later levels read only a small part of the input.
 
     :param finished: the levels of sizes 1, 2, ... that are known already and are not mined again.
     :param save: stores each new level durably and returns it as stored.
     """
-    levels = list(finished) or [save(frequent_items(item_supports(baskets), min_count))]
+    levels, n_items = list(finished), None
+    if not levels:
+        supports = stage(item_supports(baskets))
+        levels, n_items = [save(frequent_items(supports.frame, min_count))], supports.n_rows
     while len(levels) != max_size:
         k = len(levels) + 1
         alive = stage(levels[-1].select(F.explode("items").alias("item_id")).distinct())
         if not alive.n_rows:
             break
-        baskets = checkpoint(merge_equal_baskets(keep_items(baskets, alive.lookup()).where(F.size("items") >= k)))
+        baskets = baskets.where(F.size("items") >= k)
+        if alive.n_rows != n_items:
+            baskets = checkpoint(merge_equal_baskets(keep_items(baskets, alive.lookup()).where(F.size("items") >= k)))
+            n_items = alive.n_rows
         if k == 2:
             # Any two frequent items are a candidate, so listing the candidates would rule nothing out.
             level = frequent_subsets(basket_subsets(baskets, k), min_count)
