@@ -2,35 +2,34 @@
 
 from __future__ import annotations
 
-import itertools
-import math
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from cartloom.functions.aggregates import basket_total
 from cartloom.functions.thresholds import Share
-from cartloom.operators.baskets import item_supports, keep_items, merge_equal_baskets
+from cartloom.operators.baskets import frequent_items, item_supports, keep_items, merge_equal_baskets
 from cartloom.operators.containment import match_itemsets
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import mine_baskets
-from cartloom.operators.subsets import basket_subsets
 from cartloom.sources.tables import small_table
 from cartloom.staging import Staged, cached, checkpoint, lookup, stage
 
+BATCH_GROWTH = 4
+LARGEST_BATCH = 100_000
+
 
 def top_itemsets(baskets: DataFrame, limit: int, min_size: int) -> DataFrame:
     """The ``limit`` most common itemsets of at least ``min_size`` items, with their ``rank``.
 
     Ties go to the smaller itemset, then to the smaller items. An itemset thus ranks behind its subsets,
-    so the support of the last place is found among itemsets of exactly ``min_size`` items, by halving a
-    threshold. Larger itemsets must beat that support, and few can.
+    so the support of the last place is found among itemsets of exactly ``min_size`` items. Larger
+    itemsets must beat that support, and few can.
     """
     if limit < 1 or min_size < 1:
         raise ValueError(f"the limit and the size must be at least 1, got {limit} and {min_size}")
     with cached(baskets):
         leaders = _top_of_size(baskets, limit, min_size)
-        last_support = leaders.totals["last_support"] if leaders.n_rows == limit else 0
+        last_support = -leaders.totals["last"].fewer if leaders.n_rows == limit else 0
         larger = grow_itemsets(baskets, last_support + 1).where(F.col("k") > min_size)
     top = leaders.frame.unionByName(larger).orderBy(*_by_rank()).limit(limit)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*_by_rank())))
@@ -41,43 +40,46 @@ def _by_rank() -> list[Column]:
 
 
 def _top_of_size(baskets: DataFrame, limit: int, k: int) -> Staged:
-    """The ``limit`` most common itemsets of exactly ``k`` items, and the ``last_support`` among them."""
-
-    def best(itemsets: DataFrame) -> Staged:
-        return stage(itemsets.orderBy(*_by_rank()).limit(limit), last_support=F.min("support_count"))
+    """The ``limit`` most common itemsets of exactly ``k`` items, by a best-first search, and the ``last`` rank.
 
-    commonest = item_supports(baskets).orderBy(F.desc("support_count")).limit(limit)
-    threshold = max(2, commonest.agg(F.min("support_count")).first()[0] or 0)
+    An itemset grows by larger items only, so it ranks ahead of all that grow from it, ties included. Each
+    pass extends the best of the shorter itemsets that still rank ahead of the last leader.
+    """
+    rank = F.struct((-F.col("support_count")).alias("fewer"), "items")
+    baskets = baskets.where(F.size("items") >= k)
+    first_items = baskets.withColumn("items", F.slice("items", 1, F.size("items") - k + 1))
+    known, batch = checkpoint(frequent_items(item_supports(first_items), 1)), limit
     while True:
-        leaders = best(grow_itemsets(baskets, threshold, max_size=k).where(F.col("k") == k))
+        leaders = stage(known.where(F.col("k") == k).orderBy(*_by_rank()).limit(limit), last=F.max(rank))
+        unfinished = known.where(F.col("k") < k)
         if leaders.n_rows == limit:
+            unfinished = unfinished.where(rank < _as_rank(leaders.totals["last"]))
+        best = stage(unfinished.orderBy(F.desc("support_count"), "items").limit(batch), last=F.max(rank))
+        if not best.n_rows:
             return leaders
-        if threshold == 2:
-            break
-        threshold = max(2, threshold // 2)
-    # The places left go to itemsets of a single basket. Mining would list every subset of every basket.
-    held_once = _first_subsets(baskets, k, limit).join(leaders.frame, "items", "left_anti")
-    return best(leaders.frame.unionByName(held_once.withColumn("support_count", F.lit(1))))
-
-
-def _first_subsets(baskets: DataFrame, k: int, limit: int) -> DataFrame:
-    """Subsets of ``k`` items that include, for each basket, the ``limit`` that sort first.
-
-    The larger a basket, the more of its smallest items those subsets all start with.
-    """
-    size = F.size("items")
-    parts, too_large = [], math.inf
-    for n_free in range(1, k + 1):
-        n_fixed = k - n_free
-        needed = n_fixed + next(n for n in itertools.count(n_free) if math.comb(n, n_free) >= limit)
-        split = baskets.where((size >= (needed if n_fixed else k)) & (size < too_large)).select(
-            "basket_id",
-            F.slice("items", 1, n_fixed).alias("fixed"),
-            F.slice("items", n_fixed + 1, size).alias("items"),
-        )
-        parts.append(basket_subsets(split, n_free).select(F.concat("fixed", "items").alias("items")))
-        too_large = needed
-    return reduce(DataFrame.union, parts).withColumn("k", F.lit(k))
+        waiting = unfinished.where(rank > _as_rank(best.totals["last"]))
+        known = checkpoint(_extensions(baskets, best.frame, k).union(waiting).union(leaders.frame))
+        batch = min(batch * BATCH_GROWTH, max(limit, LARGEST_BATCH))
+
+
+def _as_rank(rank: Row) -> Column:
+    return F.struct(F.lit(rank["fewer"]).alias("fewer"), F.lit(rank["items"]).alias("items"))
+
+
+def _extensions(baskets: DataFrame, itemsets: DataFrame, k: int) -> DataFrame:
+    """The itemsets with one larger item more, counted in the baskets where they can still grow to ``k`` items."""
+    matches = match_itemsets(baskets.withColumn("held", F.col("items")), itemsets.select("items", "k"))
+    last_place = F.array_position("held", F.element_at("items", -1)).cast("int")
+    n_choices = F.greatest(F.size("held") - last_place - (k - F.col("k") - 1), F.lit(0))
+    # One column per item keeps the count in Spark's fastest kind of aggregation.
+    members = [F.get("items", place).alias(f"item_{place}") for place in range(k - 1)]
+    counts = (
+        matches.withColumn("added", F.explode(F.slice("held", last_place + 1, n_choices)))
+        .groupBy(*members, "added")
+        .agg(basket_total(matches).alias("support_count"))
+    )
+    items = F.array_compact(F.array(*counts.columns[:-1]))
+    return counts.select(items.alias("items"), F.size(items).alias("k"), "support_count")
 
 
 def covering_itemsets(baskets: DataFrame, min_support: Share, n_picks: int) -> DataFrame:

@@ -32,6 +32,20 @@ def test_top_itemsets_of_one_huge_basket(spark):
     assert keyed(top, "rank", "items") == dict(enumerate(islice(combinations(range(20_000), 3), 50), 1))
 
 
+def test_top_itemsets_of_two_copies_of_a_bulk_order_whose_items_also_sell_alone(spark):
+    baskets = {-1: set(range(1000)), -2: set(range(1000))} | {n: {n % 1000} for n in range(1500)}
+    top = top_itemsets(basket_frame(spark, baskets), 300, 3)
+    assert keyed(top, "rank", "items", "support_count") == {n: ((0, 1, n + 1), 2) for n in range(1, 301)}
+
+
+@pytest.mark.parametrize("min_size", [1, 2, 4])
+def test_top_itemsets_of_other_sizes(spark, min_size):
+    baskets = random_baskets(seed=6, n_baskets=25)
+    ranked = sorted((-n, len(items), items) for items, n in supports(baskets).items() if len(items) >= min_size)
+    top = top_itemsets(basket_frame(spark, baskets), 9, min_size)
+    assert keyed(top, "rank", "items") == {rank: items for rank, (_, _, items) in enumerate(ranked[:9], 1)}
+
+
 @pytest.mark.parametrize("baskets", [random_baskets(seed=9), TEXTBOOK, {}], ids=["many", "ends_early", "empty"])
 def test_covering_itemsets(spark, baskets):
     purchases = {
