@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.jobs import export
 from cartloom.operators import bundles, condensed, selection
+from cartloom.operators.closures import mine_closures
 from cartloom.operators.mining import mine_baskets
 from cartloom.plans.common import read_baskets, read_bundles, readable
 from cartloom.plans.sql import BUNDLES, ITEMSET, counted, with_baskets, with_mining
@@ -58,7 +59,7 @@ SELECT {ITEMSET}, support_count FROM frequent f WHERE NOT EXISTS (
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent itemsets, at 0.3%, that no further item always accompanies."""
-    return readable(condensed.closed_itemsets(_frequent(spark, data_dir)))
+    return readable(mine_closures(read_baskets(spark, data_dir), 0.003).closed())
 
 
 MAXIMAL_ITEMSETS_SQL = f"""{with_mining("0.003 * count(*)")}
@@ -68,7 +69,7 @@ WHERE NOT EXISTS (FROM frequent g WHERE len(g.items) > len(f.items) AND list_has
 
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent itemsets, at 0.3%, that lie inside no other."""
-    return readable(condensed.maximal_itemsets(_frequent(spark, data_dir)))
+    return readable(mine_closures(read_baskets(spark, data_dir), 0.003).maximal())
 
 
 MINIMAL_GENERATORS_SQL = f"""{with_mining("0.003 * count(*)")},
@@ -82,7 +83,7 @@ GROUP BY items, support_count"""
 
 def minimal_generators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest itemsets, at 0.3%, that pick out their baskets, with all that those baskets share."""
-    return readable(condensed.minimal_generators(_frequent(spark, data_dir)), "closure")
+    return readable(mine_closures(read_baskets(spark, data_dir), 0.003).generators(), "closure")
 
 
 NEGATIVE_BORDER_SQL = f"""{with_mining("0.005 * count(*)")},
