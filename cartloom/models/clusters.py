@@ -27,11 +27,13 @@ def cluster_baskets(baskets: DataFrame, min_support: Share, n_clusters: int, n_s
             .groupBy("basket_id")
             .agg(F.sort_array(F.collect_list(F.when(F.col("is_frequent"), F.col("item_id")))).alias("items"))
         )
-    if frequent.isEmpty():
+    n_items = frequent.count()
+    if not n_items:
         return described.withColumn("cluster_no", F.lit(0))
 
     worded = described.withColumn("words", F.col("items").cast("array<string>"))
-    with cached(CountVectorizer(inputCol="words", outputCol="features").fit(worded).transform(worded)) as vectors:
+    encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_items).fit(worded)
+    with cached(encoder.transform(worded)) as vectors:
         # MLlib's block solver fails when there are fewer distinct baskets than clusters.
         k_means = KMeans(k=n_clusters, predictionCol="cluster_no", solver="row")
         runs = [k_means.fit(vectors, {k_means.seed: seed}) for seed in range(n_starts)]

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.thresholds import Share
 from cartloom.operators.baskets import item_supports
-from cartloom.operators.condensed import closed_itemsets
+from cartloom.operators.closures import mine_closures
 from cartloom.operators.containment import match_itemsets
-from cartloom.operators.mining import mine_baskets
 from cartloom.staging import Staged, cached, checkpoint, lookup, stage
 
 
@@ -30,18 +29,18 @@ class Description(NamedTuple):
     """``basket_id`` and its ``parts``: itemsets from ``codes`` that together are exactly the basket."""
 
 
-def compress_baskets(baskets: DataFrame, min_support: Share, floor: int = 5, passes: int = 2) -> Description:
+def compress_baskets(baskets: DataFrame, min_support: Share, floor: int = 5) -> Description:
     """Choose codes among the closed itemsets; each must be used in ``min_support`` of the baskets.
 
     Each pass writes all baskets with the codes still in the running, prices these by the use that they
-    got, and drops those that do not pay. All candidates are thus judged at once, not one per pass.
+    got, and drops those that do not pay, until all do. All candidates are thus judged at once, not one per pass.
     """
     with cached(baskets):
-        mined = mine_baskets(baskets, min_support, floor=floor)
+        mined = mine_closures(baskets, min_support, floor)
         singles = stage(item_supports(baskets), n_cells=F.coalesce(F.sum("support_count"), F.lit(0)))
         n_cells = singles.totals["n_cells"]
         candidates = (
-            closed_itemsets(mined.itemsets)
+            mined.closed()
             .where("k > 1")
             .select("items", F.col("support_count").alias("usage"), F.explode("items").alias("item_id"))
             .join(singles.lookup(), "item_id")
@@ -57,8 +56,11 @@ def compress_baskets(baskets: DataFrame, min_support: Share, floor: int = 5, pas
 
         table = paying(candidates)
         with cached(match_itemsets(baskets, table.frame).select("basket_id", "items")) as matches:
-            for _ in range(passes):
-                table = paying(_usages(_cover(matches, table)).join(table.lookup(), "items"))
+            while True:
+                repriced = paying(_usages(_cover(matches, table)).join(table.lookup(), "items"))
+                if repriced.n_rows == table.n_rows:
+                    break
+                table = repriced
             covered = baskets.join(_cover(matches, table), "basket_id", "left")
             chosen = F.coalesce("parts", F.array())
             rest = F.transform(F.array_except("items", F.flatten(chosen)), lambda item: F.array(item))
@@ -86,11 +88,12 @@ def _usages(written: DataFrame) -> DataFrame:
     return written.select(F.explode("parts").alias("items")).groupBy("items").agg(F.count("*").alias("usage"))
 
 
-def unusual_baskets(description: Description, share: float = 0.01) -> DataFrame:
+def unusual_baskets(description: Description, fence: float = 3.0) -> DataFrame:
     """Per basket, the learned ``itemsets`` that it uses, its length in ``bits``, and whether it ``is_unusual``.
 
     ``surprise`` is its excess over the usual length for as many items, scaled by the root of their number
-    so that sizes compare. At most the given share of the baskets, the most surprising, are unusual.
+    so that sizes compare. A basket is unusual if that lies above the upper quartile by more than ``fence``
+    times the interquartile range, taken to be at least one bit. There may be none, or up to a quarter.
     """
     lengths = stage(
         description.baskets.select("basket_id", F.explode("parts").alias("items"))
@@ -107,5 +110,6 @@ def unusual_baskets(description: Description, share: float = 0.01) -> DataFrame:
     # Two decimals leave few distinct values, which bounds the memory of the exact percentile.
     surprise = F.round((F.col("bits") - size * F.lit(lengths.totals["bits_per_item"])) / F.sqrt(size), 2)
     scored = lengths.frame.withColumns({"bits_per_item": F.col("bits") / size, "surprise": surprise})
-    cutoff = scored.select(F.percentile("surprise", 1 - share)).scalar()
+    lower, upper = (F.percentile("surprise", share) for share in (0.25, 0.75))
+    cutoff = scored.select(upper + fence * F.greatest(upper - lower, F.lit(1.0))).scalar()
     return scored.withColumn("is_unusual", F.col("surprise") > cutoff)

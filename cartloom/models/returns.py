@@ -83,7 +83,8 @@ def _regress(features: DataFrame, strength: float) -> tuple[list[tuple[str, floa
     """The features whose weight is not zero, each with that weight, and the intercept."""
     label = F.col("returned").cast("int").alias("label")
     examples = checkpoint(features.groupBy("basket_id", label).agg(F.collect_list("feature").alias("words")))
-    encoder = CountVectorizer(inputCol="words", outputCol="features").fit(examples)
+    n_features = examples.select(F.explode("words")).distinct().count()
+    encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_features).fit(examples)
     regression = LogisticRegression(regParam=strength, elasticNetParam=1.0, maxIter=40, tol=1e-5)
     model = regression.fit(encoder.transform(examples))
     weights = zip(encoder.vocabulary, model.coefficients.toArray().tolist())
