@@ -3,13 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartloom.functions.itemsets import collect_itemset
 from cartloom.functions.thresholds import Share, checked_support
-from cartloom.operators.mining import frequent_itemsets
+from cartloom.operators.mining import frequent_itemsets, mine_baskets
 from cartloom.sources import folders
-from cartloom.sources.order_files import is_valid, malformed_lines, parse_lines, read_basket_items, read_lines
+from cartloom.sources.order_files import (
+    as_text_lines,
+    counted_malformed_lines,
+    evidence,
+    is_valid,
+    malformed_lines,
+    parse_lines,
+    read_basket_items,
+    read_lines,
+)
 from cartloom.sources.sinks import write_report, write_table
+from cartloom.sources.text_files import find_files, read_files
 from cartloom.sources.versions import VersionedTable
+from cartloom.staging import checkpoint
 
 
 def mine_order_files(
@@ -28,12 +41,17 @@ def mine_order_files(
         raise ValueError("an input path and a report path are required")
     checked_support(min_support)
     if quarantine_path is None:
-        basket_items = read_basket_items(spark, input_path)
-    else:
-        lines = parse_lines(read_lines(spark, input_path))
-        write_table(malformed_lines(lines), quarantine_path)
-        basket_items = lines.where(is_valid())
-    return write_report(frequent_itemsets(basket_items, min_support, method=method), report_path)
+        itemsets = frequent_itemsets(read_basket_items(spark, input_path), min_support, method=method)
+        return write_report(itemsets, report_path)
+    # Malformed lines go through the grouping as groups of their own, so the text is read and parsed once.
+    groups = checkpoint(
+        parse_lines(read_lines(spark, input_path))
+        .groupBy("basket_id", *evidence("file_name", "line_text", "line_class"))
+        .agg(collect_itemset("item_id").alias("items"), F.count("*").alias("count"))
+    )
+    write_table(counted_malformed_lines(groups), quarantine_path)
+    baskets = groups.where(F.col("line_class").isNull()).select("basket_id", "items")
+    return write_report(mine_baskets(baskets, min_support, method=method).itemsets, report_path)
 
 
 class OrderTable:
@@ -49,21 +67,21 @@ class OrderTable:
 
     def load(self, folder: str) -> list[str]:
         """Load the files of a folder that are new, without reading the others, and return their names."""
-        if not folders.exists(self.spark, folder):
-            raise FileNotFoundError(folder)
+        sizes, root = find_files(self.spark, folders.literal_path(folder)), f"{folders.qualified(self.spark, folder)}/"
         versions = self.table.versions()
-        loaded = {name for version in versions for name in version.notes["files"]}
-        new = [name for name in folders.list_names(self.spark, folder) if name not in loaded]
+        loaded = {root + name for version in versions for name in version.notes["files"]}
+        sizes = {file: size for file, size in sizes.items() if file not in loaded}
+        new = [file.removeprefix(root) for file in sizes]
         if new or not versions:
-            lines = parse_lines(read_lines(self.spark, [folders.literal_path(f"{folder}/{name}") for name in new]))
-            rows = lines.where(is_valid()).select("file_name", "basket_id", "item_id")
-            self.table.commit({"rows": rows, "quarantine": malformed_lines(lines)}, files=new)
+            lines = parse_lines(as_text_lines(read_files(self.spark, sizes))).where("line_class != 'empty'")
+            typed = lines.select("file_name", "basket_id", "item_id", "line_class", *evidence("line_text"))
+            self.table.commit({"lines": typed}, files=new)
         return new
 
     def rows(self) -> DataFrame:
         """One row per valid line: ``file_name``, ``basket_id`` and ``item_id``."""
-        return self.table.read_all("rows")
+        return self.table.read_all("lines").where(is_valid()).select("file_name", "basket_id", "item_id")
 
     def quarantine(self) -> DataFrame:
         """One row per malformed line: ``file_name``, ``line_text`` and ``line_class``."""
-        return self.table.read_all("quarantine")
+        return malformed_lines(self.table.read_all("lines"))

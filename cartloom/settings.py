@@ -26,6 +26,9 @@ BROADCAST_BYTES = Setting("spark.cartloom.broadcastBytes", 64 * 2**20)
 ITEMSET_CHUNK_BYTES = Setting("spark.cartloom.itemsetChunkBytes", 64 * 2**20)
 """The size of the itemsets that one pass of the containment join looks for."""
 
+SPLIT_BYTES = Setting("spark.cartloom.splitBytes", 128 * 2**20)
+"""The most bytes of uncompressed order files that one task reads."""
+
 TASK_CELLS = Setting("spark.cartloom.taskCells", 8_000_000)
 """The most basket items in a branch that a Python task searches; a task gets less than twice that in all.
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a :func:`qualified` one, by which a Python task can reach it."""
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that a path or pattern names; there must be at least one."""
+    file_system, location = hadoop_path(spark, pattern)
+    if not (matches := file_system.globStatus(location)):
+        raise FileNotFoundError(pattern)
+    return [status.getPath().toString() for status in matches]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = hadoop_path(spark, path)

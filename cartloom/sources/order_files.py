@@ -2,7 +2,8 @@
 
 Only a line feed ends a line, and one carriage return before it is dropped. An id is an optional minus
 and ASCII digits that fit 64 bits. Spark's CSV reader would also take plus signs and other scripts'
-digits, so the lines are read as text and checked here.
+digits, so the lines are read as text and checked here. Every file counts, whatever its name, and a byte
+order mark is part of the first line, which it makes malformed.
 """
 
 from __future__ import annotations
@@ -11,36 +12,34 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cartloom.sources.text_files import find_files, read_files, stream_files
 from cartloom.staging import lookup
 
 PAIR_SCHEMA = StructType([StructField("basket_id", LongType()), StructField("item_id", LongType())])
 LINE_CLASSES = ("empty", "field_count", "empty_field", "not_integer", "out_of_range", "valid")
 
 
-def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
-    # Spark reports the name as it stands in a URI, where a plus sign means itself.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line_text"), *more)
+def as_text_lines(raw_lines: DataFrame, *more: Column) -> DataFrame:
+    """The rows of :func:`read_files` as ``file_name``, any further columns, and ``line_text``."""
+    return raw_lines.select("file_name", *more, F.col("line").cast("string").alias("line_text"))
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The lines of order files as ``file_name`` and ``line_text``. Large files are read in splits."""
-    return _named_lines(spark.read.text(paths, lineSep="\n"))
+    return as_text_lines(read_files(spark, find_files(spark, paths)))
 
 
 def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """:func:`read_lines` with ``line_no`` from 1. A first pass counts the lines of each split of a file."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    lines = _named_lines(spark.read.text(paths, lineSep="\n"), split, F.monotonically_increasing_id().alias("id"))
-    splits = lines.groupBy("split").agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
-    last_line_no = F.sum("size").over(Window.partitionBy("split.file_path").orderBy("split.file_block_start"))
-    shifts = lookup(splits.select("split", (last_line_no - F.col("last_id")).alias("shift")))
-    return lines.join(shifts, "split").select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text")
+    lines, split = read_files(spark, find_files(spark, paths)), ["file_key", "split_start"]
+    n_earlier = F.sum("count").over(Window.partitionBy("file_key").orderBy("split_start")) - F.col("count")
+    shifts = lookup(lines.groupBy(*split).count().select(*split, n_earlier.alias("n_earlier")))
+    return as_text_lines(lines.join(shifts, split), (F.col("n_earlier") + F.col("place") + 1).alias("line_no"))
 
 
-def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_lines` as a stream over the files that appear in a folder."""
-    return _named_lines(spark.readStream.options(**options).text(folder, lineSep="\n"))
+    return as_text_lines(stream_files(spark, folder))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -73,11 +72,21 @@ def is_malformed() -> Column:
     return ~F.col("line_class").isin("valid", "empty")
 
 
+def evidence(*names: str) -> list[Column]:
+    """The named columns of a parsed line if it is not valid, and else nulls, which cost nothing to carry along."""
+    return [F.when(~is_valid(), F.col(name)).alias(name) for name in names]
+
+
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine: their file, their text as it came, and their fault."""
     return parsed.where(is_malformed()).select("file_name", "line_text", "line_class")
 
 
+def counted_malformed_lines(groups: DataFrame) -> DataFrame:
+    """:func:`malformed_lines` from rows that each stand for ``count`` equal lines."""
+    return malformed_lines(groups.where(is_malformed()).withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))))
+
+
 def read_basket_items(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The pairs in order files. Empty lines are skipped, and a malformed line fails the job."""
     complaint = F.format_string("malformed line (%s) in %s: %s", "line_class", "file_name", "line_text")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.functions.itemsets import collect_itemset
 from cartloom.operators.baskets import complete_rows
 from cartloom.operators.containment import match_itemsets
 from cartloom.staging import checkpoint, stage
 from cartloom.streaming.job import Outcome, StreamJob
-from cartloom.streaming.sightings import track_sightings
+from cartloom.streaming.sightings import track_baskets
 
 
 class BundleMatches(StreamJob):
@@ -30,17 +29,17 @@ class BundleMatches(StreamJob):
     def prepare(self, scans: DataFrame) -> DataFrame:
         members = self.bundles.lookup(self.bundles.frame.select(F.explode("items").alias("item_id")))
         relevant = complete_rows(scans).join(members, "item_id", "left_semi")
-        first_at = F.min("received_at").alias("first_at")
-        return track_sightings(relevant, collect_itemset("item_id").alias("items"), first_at)
+        arrivals = relevant.select("basket_id", "item_id", "received_at")
+        return arrivals.unionByName(track_baskets(relevant), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> Outcome:
-        sightings = checkpoint(batch)
-        baskets = sightings.where("subject IS NULL").select("basket_id", "items")
-        arrivals = sightings.where("is_new").select("basket_id", "subject", "first_at")
+        events = checkpoint(batch)
+        baskets = events.where("items IS NOT NULL").select("basket_id", "items", "new_items")
+        arrivals = complete_rows(events).groupBy("basket_id", "item_id").agg(F.min("received_at").alias("first_at"))
         matches = (
-            match_itemsets(baskets, self.bundles.frame)
-            .select("basket_id", "bundle_id", F.explode("items").alias("subject"))
-            .join(arrivals.hint("merge"), ["basket_id", "subject"])
+            match_itemsets(baskets.where(F.size("new_items") > 0), self.bundles.frame)
+            .select("basket_id", "bundle_id", F.explode(F.array_intersect("items", "new_items")).alias("item_id"))
+            .join(arrivals.hint("merge"), ["basket_id", "item_id"])
             .groupBy("basket_id", "bundle_id")
             .agg(F.max("first_at").alias("completed_at"))
         )

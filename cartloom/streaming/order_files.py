@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.aggregates import sums
 from cartloom.functions.thresholds import Share, min_count
-from cartloom.sources.order_files import is_malformed, is_valid, malformed_lines, parse_lines
+from cartloom.sources.order_files import counted_malformed_lines, evidence, is_valid, parse_lines
 from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob
-from cartloom.streaming.sightings import track_sightings
+from cartloom.streaming.sightings import track_baskets
 
 
 class OrderFileCounts(StreamJob):
     """Counts each item's lines and baskets in a stream from ``stream_lines``, and quarantines bad lines.
 
-    A basket may go on in any later file, so Spark's state store keeps every purchase; a batch costs
+    A basket may go on in any later file, so Spark's state store keeps a row for each; a batch costs
     only the lookups of its own.
     """
 
@@ -27,10 +27,12 @@ class OrderFileCounts(StreamJob):
     def prepare(self, lines: DataFrame) -> DataFrame:
         """Three kinds of event: an item's line, a malformed line, and a new basket or item in a basket."""
         parsed = parse_lines(lines)
-        new = track_sightings(parsed.where(is_valid())).where("is_new")
-        evidence = [F.when(~is_valid(), F.col(name)).alias(name) for name in ("file_name", "line_text")]
-        return parsed.select("item_id", "line_class", *evidence).unionByName(
-            new.select(F.col("subject").alias("item_id"), "is_new"), allowMissingColumns=True
+        baskets = track_baskets(parsed.where(is_valid()))
+        # A null among a basket's new items stands for the basket itself.
+        is_new = F.size("new_items") == F.size("items")
+        news = F.when(is_new, F.array_append("new_items", F.lit(None).cast("long"))).otherwise(F.col("new_items"))
+        return parsed.select("item_id", "line_class", *evidence("file_name", "line_text")).unionByName(
+            baskets.select(F.explode(news).alias("item_id"), F.lit(True).alias("is_new")), allowMissingColumns=True
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> Outcome:
@@ -43,9 +45,9 @@ class OrderFileCounts(StreamJob):
             .groupBy("item_id")
             .agg(*sums("occurrences", "support_count"))
         )
-        bad_lines = events.frame.where(is_malformed()).withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
         n_baskets = self.notes().get("n_baskets", 0) + (events.totals["n_baskets"] or 0)
-        return Outcome({"counts": counts, "quarantine": malformed_lines(bad_lines)}, {"n_baskets": n_baskets})
+        parts = {"counts": counts, "quarantine": counted_malformed_lines(events.frame)}
+        return Outcome(parts, {"n_baskets": n_baskets})
 
     def counts(self, min_support: Share) -> DataFrame:
         """Per item, its ``occurrences``, its ``support_count``, and whether it ``is_frequent``."""

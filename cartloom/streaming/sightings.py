@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def track_sightings(scans: DataFrame, *aggregates: Column) -> DataFrame:
-    """Running aggregates per basket and ``subject``: one of its items, or null for the whole basket.
+def track_baskets(scans: DataFrame) -> DataFrame:
+    """For each basket that a batch touches, in update mode: all its ``items`` so far, and its ``new_items``.
 
-    In update mode a batch emits the subjects that it touched, with ``is_new`` for those that no earlier
-    batch did. Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a basket
-    that is sent a million times weighs no more than any other.
+    The state is one row per basket, which lists an item once for each batch that brought it. Unlike
+    ``dropDuplicates``, an aggregation merges a batch's copies before the shuffle, so a basket that is sent a
+    million times weighs no more than any other.
     """
-    return (
-        scans.withColumn("subject", F.explode(F.array("item_id", F.lit(None))))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("basket_id", "subject")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *aggregates)
+    batch = F.unix_micros(F.current_timestamp())
+    baskets = (
+        scans.withColumn("batch", batch)
+        .groupBy("basket_id")
+        .agg(F.collect_set(F.struct("item_id", "batch")).alias("sightings"), F.max("batch").alias("batch"))
     )
+    items = F.sort_array(F.array_distinct("sightings.item_id"))
+    earlier = F.filter("sightings", lambda sighting: sighting["batch"] < F.col("batch"))["item_id"]
+    return baskets.select("basket_id", items.alias("items"), F.array_except(items, earlier).alias("new_items"))
