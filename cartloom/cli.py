@@ -49,8 +49,11 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> str:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> str:
-    result = ready_made_queries()[arguments.name](spark, arguments.data_dir)
-    return f"{write_table(result, arguments.output).count()} rows written to {arguments.output}"
+    query, output = ready_made_queries()[arguments.name], arguments.output
+    if "output" not in inspect.signature(query).parameters:
+        return f"{write_table(query(spark, arguments.data_dir), output).count()} rows written to {output}"
+    result = write_table(query(spark, arguments.data_dir, output=f"{output}/files"), f"{output}/rows")
+    return f"{result.count()} rows written to {output}/rows, and the query's own files to {output}/files"
 
 
 def _support(text: str) -> Fraction:
@@ -91,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("data_dir", help="the folder of the warehouse tables")
-    query.add_argument("output")
+    query.add_argument("output", help="a folder; a query with an export, model or table fills its rows/ and files/")
     query.set_defaults(run=_query)
     return parser
 

@@ -49,4 +49,5 @@ def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write UTF-8 CSV files with a header and return the rows as stored."""
     _replacing(frame, path).options(**CSV_OPTIONS).csv(path, quoteAll=True)
     reader = frame.sparkSession.read.schema(frame.schema).options(**CSV_OPTIONS)
-    return reader.csv(folders.literal_path(path), multiLine=True, mode="FAILFAST")
+    # The parser takes U+0000 for its second escape character unless it is given another.
+    return reader.csv(folders.literal_path(path), multiLine=True, mode="FAILFAST", charToEscapeQuoteEscaping='"')

@@ -25,3 +25,12 @@ def test_commands(spark, tmp_path, sample_dir, capsys):
     main(["query", "support_threshold", sample_dir("0.001"), str(tmp_path / "thresholds")])
     said = [" ".join(line.split()[:3]) for line in capsys.readouterr().out.splitlines()]
     assert said == ["9 frequent itemsets", "0 of 1", "1 new files", "4 rows written"]
+
+
+def test_an_export_lands_in_the_named_folder_and_a_rerun_replaces_it(spark, tmp_path, sample_dir):
+    exports = []
+    for _ in range(2):
+        main(["query", "export_named_itemsets", sample_dir("0.001"), str(tmp_path)])
+        exports.append({file.name: file.stat().st_size for file in tmp_path.glob("files/part-*.csv")})
+    assert exports[0].keys().isdisjoint(exports[1])
+    assert sum(exports[0].values()) == sum(exports[1].values()) > 0

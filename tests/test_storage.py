@@ -28,6 +28,7 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
 
 def test_csv_keeps_every_character(spark, tmp_path):
     names = dict(enumerate([*filter(None, PRODUCT_NAMES), '"', '\\"', "ends\\", "#1", "lone\rreturn", "\ttab", "null"]))
+    names |= {-1: 'quote"\0then', -2: '\0"\0\0""', -3: '""a""'}
     stored = write_csv(frame(spark, "id int, name string", names.items()), str(tmp_path / "export"))
     assert keyed(stored, "id", "name") == names
 
