@@ -8,9 +8,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.sources import folders
@@ -31,7 +29,7 @@ def list_archives(spark: SparkSession, folder: str, extension: str) -> DataFrame
 @contextmanager
 def open_archive(file: str) -> Iterator[BinaryIO]:
     """The file's bytes, decompressed as they are read."""
-    file_system, path = _locate(file)
+    file_system, path = folders.arrow_path(file)
     with file_system.open_input_stream(path, compression=None) as stream:
         yield gzip.GzipFile(fileobj=stream, mode="rb") if file.endswith(".gz") else io.BufferedReader(stream)
 
@@ -50,16 +48,10 @@ def write_archive(file: str, records: Iterable[bytes]) -> None:
 
     Each record is compressed on its own, which lets other tools start reading at any of them.
     """
-    file_system, path = _locate(file)
+    file_system, path = folders.arrow_path(file)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     file_system.create_dir(path.rpartition("/")[0])
     with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         for record in records:
             stream.write(gzip.compress(record, COMPRESSION_LEVEL, mtime=0) if file.endswith(".gz") else record)
     file_system.move(draft, path)
-
-
-def _locate(file: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop writes it: unescaped, and with ``s3a`` for S3."""
-    scheme, _, rest = file.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
