@@ -46,7 +46,7 @@ class Block:
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks that have text, and all block-level elements; both in page order. Two line breaks end a block."""
     parser = _BlockParser()
-    parser.feed(html.lstrip("﻿"))
+    parser.feed(html.lstrip("\ufeff"))
     parser.close()
     parser.end_block()
     return parser.blocks, parser.elements
