@@ -3,6 +3,7 @@
 Both sides are cut into windows of tokens, as written and as templates (see :mod:`cartloom.llm.templates`), and
 joined on the windows' hashes. A Bloom filter of bounded size keeps nearly all windows of the corpus from ever
 leaving their task. It has no false negatives, so a benchmark of any size gives the same result as without it.
+Texts with the same hits in the same arrangement are joined as one, so a passage that many share costs little.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.llm.joins import unused_name, with_lookup
 from cartloom.llm.templates import Templates
 from cartloom.llm.texts import chunks, map_texts, or_empty, text_digest
-from cartloom.staging import Staged, stage
+from cartloom.staging import Staged, checkpoint, lookup, stage
 
 FILTER_BITS_PER_WINDOW = 256
 MAX_FILTER_BITS = 2**27
@@ -54,42 +55,54 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Equal texts get equal results whatever their ids, so null ids and repeated rows pass through. Repeated
     items count once, those without text are ignored, and an empty benchmark leaves every document clean.
     """
-    details = ["item_id", "matched_tokens", "reparameterised", "first_token", "last_token"]
-    best = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *details))
-    matches = item_matches(docs, benchmark, matching)
-    found = stage(matches.groupBy("text_digest").agg(F.count("*").alias("n_items"), best.alias("best")))
 
-    def columns(match: Column) -> dict[str, Column]:
-        summary = {"contaminated": match.isNotNull(), "n_items": F.coalesce(match["n_items"], F.lit(0))}
-        return summary | {name: match["best"][name] for name in details}
+    def columns(found: Column) -> dict[str, Column]:
+        summary = {"contaminated": found.isNotNull(), "n_items": F.coalesce(found["n_items"], F.lit(0))}
+        item = {name: found[name] for name in ("item_id", "matched_tokens", "reparameterised")}
+        return summary | item | {name: found["origin"] + found[name] for name in ("first_token", "last_token")}
 
-    return with_lookup(docs, found, {"text_digest": text_digest()}, columns)
+    return with_lookup(docs, _contaminated_texts(docs, benchmark, matching), {"text_digest": text_digest()}, columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, unchanged."""
-    found = stage(item_matches(docs, benchmark, matching).select("text_digest").distinct())
-    clean = unused_name(docs, "clean")
-    marked = with_lookup(docs, found, {"text_digest": text_digest()}, lambda match: {clean: match.isNull()})
+    contaminated, clean = _contaminated_texts(docs, benchmark, matching), unused_name(docs, "clean")
+    marked = with_lookup(docs, contaminated, {"text_digest": text_digest()}, lambda found: {clean: found.isNull()})
     return marked.where(F.col(clean)).drop(clean)
 
 
-def item_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row for each distinct text, by ``text_digest``, and each item that it holds."""
+def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Staged:
+    """A row per ``text_digest`` that holds items, with the best of them and its span from the text's ``origin``."""
     items = benchmark.select("item_id", or_empty().alias("text")).distinct()
     n_tokens = map_texts(lambda texts: pa.array(Templates.of(texts).tokens.count()), "bigint")
     lengths = items.select(F.least(n_tokens, F.lit(matching.window))).distinct().collect()
     widths = sorted(width for (width,) in lengths if width >= min(matching.min_item_tokens, matching.window))
-    items = items.withColumn("wording", F.xxhash64("text"))
-    item_windows = _windows(items, widths, lambda keys: np.arange(len(keys)))
+    item_windows = _windows(items.withColumn("wording", F.xxhash64("text")), widths, lambda keys: np.arange(len(keys)))
     index = stage(item_windows.where(F.col("width") == F.least("n_tokens", F.lit(matching.window))))
 
     texts = docs.select(text_digest().alias("text_digest"), or_empty().alias("text"))
-    seen = _windows(texts, widths, _bloom_filter(index)).select(
-        "text_digest", "key", "width", F.col("start").alias("position"), F.col("slots").alias("fillers")
+    windows = _windows(texts, widths, _bloom_filter(index))
+    hits = checkpoint(_arranged(windows.join(index.lookup(index.frame.select("key")), "key", "semi")))
+    pairs = hits.drop("text_digest", "origin").distinct().join(index.lookup(), ["key", "width"])
+
+    matches = _covered_items(pairs, matching)
+    best = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *matches.drop("arrangement").columns))
+    found = matches.groupBy("arrangement").agg(F.count("*").alias("n_items"), best.alias("best"))
+    arrangements = hits.select("text_digest", "arrangement", "origin").distinct()
+    return stage(arrangements.join(lookup(found), "arrangement").select("text_digest", "origin", "n_items", "best.*"))
+
+
+def _arranged(hits: DataFrame) -> DataFrame:
+    """Each distinct text's hits by ``position`` from the first, at ``origin``, with a hash of them all."""
+    of_text = Window.partitionBy("text_digest")
+    return (
+        hits.select("text_digest", "key", "width", "start", F.col("slots").alias("fillers"))
+        .distinct()
+        .withColumn("origin", F.min("start").over(of_text))
+        .withColumn("position", F.col("start") - F.col("origin"))
+        .withColumn("arrangement", F.bit_xor(F.xxhash64("key", "position", "fillers")).over(of_text))
+        .drop("start")
     )
-    # Copies of a text collapse here, before their windows can multiply in the join.
-    return _covered_items(seen.distinct().join(index.lookup(), ["key", "width"]), matching)
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -139,7 +152,7 @@ def _covered_items(hits: DataFrame, matching: Matching) -> DataFrame:
 
     A passage is the hits of one item at one offset in a text, so its lists are bounded by the item's length.
     """
-    pair = ["text_digest", "item_id", "wording", "n_tokens", "width"]
+    pair = ["arrangement", "item_id", "wording", "n_tokens", "width"]
     offset, templated = F.col("position") - F.col("start"), F.size("slots") > 0
     passages = hits.groupBy(*pair, offset.alias("offset"), templated.alias("templated")).agg(
         F.collect_set("start").alias("starts"),
@@ -149,7 +162,7 @@ def _covered_items(hits: DataFrame, matching: Matching) -> DataFrame:
     consistent = passages.where(n_values >= matching.min_consistency * F.size("bindings"))
 
     runs = F.transform("starts", lambda start: F.sequence(start, start + F.col("width") - 1))
-    tokens = consistent.select(*pair, "offset", "templated", F.explode(F.array_distinct(F.flatten(runs))).alias("token"))
+    tokens = consistent.withColumn("token", F.explode(F.array_distinct(F.flatten(runs))))
     place = F.col("offset") + F.col("token")
     covered = tokens.groupBy(*pair).agg(
         F.size(F.collect_set("token")).cast("long").alias("matched_tokens"),
@@ -160,5 +173,5 @@ def _covered_items(hits: DataFrame, matching: Matching) -> DataFrame:
     needed = F.least(F.lit(matching.min_tokens), matching.min_share * F.col("n_tokens"))
     reparameterised = (F.col("literal_tokens") < F.col("matched_tokens")).alias("reparameterised")
     return covered.where(F.col("matched_tokens") >= needed).select(
-        "text_digest", "item_id", "matched_tokens", reparameterised, "first_token", "last_token"
+        "arrangement", "item_id", "matched_tokens", reparameterised, "first_token", "last_token"
     )
