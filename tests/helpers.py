@@ -23,6 +23,9 @@ TEXTBOOK_LINES = [f"{basket_id}\t{item}" for basket_id, items in TEXTBOOK.items(
 # Ids whose text order differs from their numeric order, up to the ends of the 64-bit range.
 ITEMS = [2, 10, -8, 7, 0, 2**63 - 1, 100, -(2**63), 4300000001, 33, 9, -150]
 
+# Spark's names for the types that DuckDB calls otherwise. DuckDB widens sums of integers to 128 bits.
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "HUGEINT": "bigint"}
+
 
 def arrow_table(schema, rows):
     columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
@@ -91,23 +94,24 @@ def counts(itemsets):
     return keyed(itemsets, "items", "support_count")
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, tables=SCHEMAS):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        cursor = connection.execute(sql)
-        return [column[0] for column in cursor.description], cursor.fetchall()
+        result = connection.sql(sql)
+        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
-def assert_matches_sql(result, data_dir, sql):
-    """Compare names and rows, doubles up to rounding, and return the number of rows."""
+def assert_matches_sql(result, data_dir, sql, tables=SCHEMAS):
+    """Compare names, types and rows, doubles up to rounding, and return the number of rows."""
 
     def in_order(rows):
         return sorted(rows, key=lambda row: [str(value) for value in row if not isinstance(value, float)])
 
-    names, expected = run_sql(data_dir, sql)
+    columns, expected = run_sql(data_dir, sql, tables)
     actual = result.collect()
-    assert result.columns == names
+    assert result.dtypes == columns
     assert len(actual) == len(expected)
     for got, wanted in zip(in_order(actual), in_order(expected)):
         for x, y in zip(got, wanted):
