@@ -35,30 +35,42 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._seen: list[Version] = []
+        self._seen: dict[int, Version] = {}
+        self._n_finished = 0
         self._written: dict[str, list[str]] = defaultdict(list)
 
+    def version(self, number: int) -> Version:
+        """One finished version; only its own manifest is read."""
+        if number not in self._seen:
+            self._seen[number] = Version(**json.loads(folders.read_text(self.spark, self._manifest(number))))
+        return self._seen[number]
+
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        while folders.exists(self.spark, manifest := self._manifest(len(self._seen) + 1)):
-            self._seen.append(Version(**json.loads(folders.read_text(self.spark, manifest))))
-        return list(self._seen)
+        return [self.version(number) for number in range(1, self.next_number())]
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        return next(reversed(self.versions()), None)
+        number = self.next_number() - 1
+        return self.version(number) if number else None
 
     def find(self, **notes) -> Version | None:
         """The first version that carries the given notes, if there is one."""
         return next((version for version in self.versions() if notes.items() <= version.notes.items()), None)
 
     def next_number(self) -> int:
-        """The number that the next commit will get."""
-        return len(self.versions()) + 1
+        """The number that the next commit will get, found in steps that double and then halve."""
+        step = 1
+        while step:
+            if folders.exists(self.spark, self._manifest(self._n_finished + step)):
+                self._n_finished, step = self._n_finished + step, step * 2
+            else:
+                step //= 2
+        return self._n_finished + 1
 
     def read(self, part: str, version: Version | None = None) -> DataFrame:
         """One part of a version, by default of the newest."""
-        return self.read_all(part, [version] if version else self.versions()[-1:])
+        return self.read_all(part, filter(None, [version or self.latest()]))
 
     def read_all(self, part: str, versions: Iterable[Version] | None = None) -> DataFrame:
         """The rows of one part in several versions, by default in all: a table that only grows."""
@@ -67,7 +79,7 @@ class VersionedTable:
         if not holders:
             raise FileNotFoundError(f"no finished version of {self.path} has {part!r}")
         reader = self.spark.read.schema(StructType.fromJson(holders[-1].schemas[part]))
-        return reader.parquet(*(folders.literal_path(self._folder(version, part)) for version in holders))
+        return reader.parquet(*(folders.literal_path(self.folder(version, part)) for version in holders))
 
     def commit(self, parts: Mapping[str, DataFrame], **notes) -> Version:
         """Write the next version. The notes must be JSON values."""
@@ -75,10 +87,10 @@ class VersionedTable:
         schemas = {part: frame.schema.jsonValue() for part, frame in parts.items()}
         version = Version(number, f"v{number}-{uuid.uuid4().hex}", schemas, notes)
         for part, frame in parts.items():
-            frame.write.parquet(self._folder(version, part))
+            frame.write.parquet(self.folder(version, part))
         self.seal(version)
         for part in parts:
-            self._written[part].append(self._folder(version, part))
+            self._written[part].append(self.folder(version, part))
         return version
 
     def seal(self, version: Version) -> None:
@@ -92,7 +104,8 @@ class VersionedTable:
             file_system, location = folders.hadoop_path(self.spark, copies.pop(0))
             file_system.delete(location, True)
 
-    def _folder(self, version: Version, part: str) -> str:
+    def folder(self, version: Version, part: str) -> str:
+        """Where a part of a version lies."""
         return f"{self.path}/{version.folder}/{part}"
 
     def _manifest(self, number: int) -> str:

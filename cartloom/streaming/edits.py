@@ -24,7 +24,7 @@ class EditedItemSupport(StreamJob):
             first = self.baskets.create(basket_items)
             counts = item_supports(self.baskets.baskets(first.number))
             old_count = F.col("support_count").alias("old_count")
-            self.table.commit({"counts": counts.select("item_id", old_count, "support_count")})
+            self._commit(Outcome({"counts": counts.select("item_id", old_count, "support_count")}))
 
     def prepare(self, edits: DataFrame) -> DataFrame:
         return edits

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import reduce
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,10 @@ from cartloom.settings import configured
 from cartloom.sources import folders
 from cartloom.sources.tables import empty_table
 from cartloom.sources.versions import VersionedTable
+from cartloom.staging import checkpoint
 
 KEPT_VERSIONS = 10
+MERGED_AT_ONCE = 8
 
 # No job emits rows when its state expires, so that can wait for the next batch with data.
 STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -35,6 +38,9 @@ class StreamJob(ABC):
     All that a batch writes is committed together with its number. Spark delivers a batch again after a
     stop, and one that is in the table already is passed over, so no row is lost or doubled.
 
+    Each version notes which versions hold its parts, so a restart reads no history. The pieces of a part that
+    grows are merged eight at a time, and these again, which keeps their number logarithmic in the batches.
+
     On a cluster, Spark keeps the query's state in RocksDB; a local session uses its own choice of store.
     """
 
@@ -80,7 +86,11 @@ class StreamJob(ABC):
 
     def catch_up(self, *feeds: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived, and stop."""
-        self.start(*feeds, state_partitions=state_partitions, availableNow=True).awaitTermination()
+        begun, done = (folders.list_names(self.spark, f"{self.path}/checkpoint/{x}") for x in ("offsets", "commits"))
+        # With a source written in Python, a run that has a stopped batch to redo ends after that batch.
+        was_stopped = max(map(int, begun), default=-1) > max(map(int, done), default=-1)
+        for _ in range(1 + was_stopped):
+            self.start(*feeds, state_partitions=state_partitions, availableNow=True).awaitTermination()
 
     def notes(self) -> dict:
         """The notes of the newest version."""
@@ -89,21 +99,49 @@ class StreamJob(ABC):
 
     def stored(self, part: str) -> DataFrame:
         """A part as it stands; empty until a batch has written it."""
-        holders = [version for version in self.table.versions() if part in version.schemas]
-        if not holders:
-            return empty_table(self.spark, {**self.replaced_parts, **self.appended_parts}[part])
-        return self.table.read_all(part, holders if part in self.appended_parts else holders[-1:])
+        if holders := self.notes().get("holders", {}).get(part):
+            return self._read(part, holders)
+        return empty_table(self.spark, {**self.replaced_parts, **self.appended_parts}[part])
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced parts that earlier runs left and no reader needs; the caller may remove them."""
+        holders = self.notes().get("holders", {})
+        return [
+            folder
+            for part in self.replaced_parts.keys() & holders.keys()
+            for version in self.table.versions()[: max(holders[part][-1][0] - KEPT_VERSIONS, 0)]
+            if folders.exists(self.spark, folder := self.table.folder(version, part))
+        ]
+
+    def _read(self, part: str, holders: list[list[int]]) -> DataFrame:
+        """A part's rows in the given versions, each with the number of times that its rows have been merged."""
+        plain, merged = ([self.table.version(n) for n, tier in holders if bool(tier) == side] for side in (False, True))
+        pieces = [self.table.read_all(name, held) for name, held in ((part, plain), (f"{part}_merged", merged)) if held]
+        return reduce(DataFrame.unionByName, pieces)
+
+    def _commit(self, outcome: Outcome, **notes) -> None:
+        number, parts, holders = self.table.next_number(), dict(outcome.parts), dict(self.notes().get("holders", {}))
+        for part, rows in outcome.parts.items():
+            earlier = holders.get(part, []) if part in self.appended_parts else []
+            kept, tier = earlier, 0
+            while sum(own_tier == tier for _, own_tier in kept) == MERGED_AT_ONCE - 1:
+                kept, tier = kept[: 1 - MERGED_AT_ONCE], tier + 1
+            if tier:
+                parts[part] = checkpoint(rows)
+                merged = self._read(part, earlier[len(kept) :]).unionByName(parts[part])
+                parts[f"{part}_merged"] = merged.hint("rebalance")
+            holders[part] = [*kept, [number, tier]]
+        self.table.commit(parts, **outcome.notes, **notes, holders=holders)
 
     def _finish_with(self, outcome: Outcome) -> None:
-        self.table.commit(outcome.parts, **outcome.notes, finished=True)
+        self._commit(outcome, finished=True)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.notes().get("batch_id", -1):
             # Spark rebuilds its own state for a batch only as the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        outcome = self.process(self._in_own_session(batch), batch_id)
-        self.table.commit(outcome.parts, **outcome.notes, batch_id=batch_id)
+        self._commit(self.process(self._in_own_session(batch), batch_id), batch_id=batch_id)
         for part in self.replaced_parts:
             self.table.expire(part, KEPT_VERSIONS)
 

@@ -15,12 +15,15 @@ from cartloom.operators.baskets import basket_members, build_baskets, complete_r
 from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob
 
+FEEDS = ("scans", "receipts")
+
 
 class StoreItemCounts(StreamJob):
     """Counts baskets per store and item, for the scans that arrive within ``max_gap`` of their receipt.
 
     Watermarks bound all state to about twice that gap. Scans that arrive together enter the join as one
     row, and its key includes the period of arrival, which spreads a basket id that never stops sending.
+    Spark may drop a row that breaks the order of arrival; :meth:`n_out_of_order` counts all such rows.
     """
 
     replaced_parts = {
@@ -34,7 +37,12 @@ class StoreItemCounts(StreamJob):
         self.max_gap = max_gap
 
     def prepare(self, scans: DataFrame, receipts: DataFrame) -> DataFrame:
-        """The matched items, with their time of arrival and the last at which their basket can get more."""
+        """The matched items, with their time of arrival and the last at which their basket can get more.
+
+        Every row of either feed also passes by the join as its ``feed`` and ``received_at``.
+        """
+        feeds = zip(FEEDS, (scans, receipts))
+        arrivals = [feed.select(F.lit(name).alias("feed"), "received_at") for name, feed in feeds]
 
         def period(arrival: Column) -> Column:
             length = 2 * self.max_gap // timedelta(microseconds=1)
@@ -56,12 +64,20 @@ class StoreItemCounts(StreamJob):
         same_key = (F.col("basket_id") == F.col("receipt_id")) & (F.col("period") == F.col("receipt_period"))
         times = [F.unix_micros(latest).alias("deadline"), F.unix_micros("arrival").alias("clock")]
         matched = uploads.join(receipts, same_key & F.col("arrival").between(earliest, latest))
-        return matched.select("store_id", "basket_id", "items", *times)
+        matched = matched.select("store_id", "basket_id", "items", *times)
+        return matched.unionByName(DataFrame.union(*arrivals), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> Outcome:
+        reached = {name: F.lit(self.notes().get(name)).cast("timestamp_ntz") for name in FEEDS}
+        arrival = {name: F.when(F.col("feed") == name, F.col("received_at")) for name in FEEDS}
+        events = stage(
+            batch,
+            n_behind=sum(F.count(F.when(arrival[name] < reached[name], 1)) for name in FEEDS),
+            **{name: F.greatest(F.max(arrival[name]), reached[name]).cast("string") for name in FEEDS},
+        )
         # The recent baskets, which have no clock, say what is counted already of those that may still grow.
         recent = self.stored("recent")
-        rows = basket_members(batch.unionByName(recent, allowMissingColumns=True))
+        rows = basket_members(events.frame.unionByName(recent, allowMissingColumns=True))
         counted = F.collect_set(F.when(F.col("clock").isNull(), F.col("item_id"))).alias("counted")
         baskets = stage(
             build_baskets(rows, ["store_id", "deadline"], counted, F.max("clock").alias("clock")), clock=F.max("clock")
@@ -75,9 +91,14 @@ class StoreItemCounts(StreamJob):
                 "items": items.groupBy("store_id", "item_id").agg(*sums("support_count")),
                 "stores": stores.groupBy("store_id").agg(*sums("store_baskets")),
                 "recent": baskets.frame.where(may_grow).select(*recent.columns),
-            }
+            },
+            events.totals | {"n_behind": self.n_out_of_order() + events.totals["n_behind"]},
         )
 
+    def n_out_of_order(self) -> int:
+        """The rows so far that came in a later batch than a newer row of their feed, and may be missing."""
+        return self.notes().get("n_behind", 0)
+
     def frequent_items(self, min_support: Share, floor: int = 1) -> DataFrame:
         """The items that reach the support among the ``store_baskets`` of their store."""
         items = self.stored("items").join(self.stored("stores"), "store_id")

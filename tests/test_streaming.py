@@ -7,6 +7,7 @@ from collections import Counter, defaultdict, namedtuple
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,13 +16,14 @@ from cartloom.functions.thresholds import min_count
 from cartloom.operators.bundles import build_bundles
 from cartloom.session import STATE_ON_DISK
 from cartloom.settings import configured
+from cartloom.sources import folders
 from cartloom.sources.order_files import stream_lines
 from cartloom.sources.tables import read_feed
 from cartloom.streaming.assembly import BasketAssembly
 from cartloom.streaming.bundles import BundleMatches
 from cartloom.streaming.edits import EditedItemSupport
 from cartloom.streaming.heavy_pairs import HeavyPairs
-from cartloom.streaming.job import KEPT_VERSIONS
+from cartloom.streaming.job import KEPT_VERSIONS, MERGED_AT_ONCE, Outcome, StreamJob
 from cartloom.streaming.order_files import OrderFileCounts
 from cartloom.streaming.stores import StoreItemCounts
 from cartloom.streaming.windows import SlidingPairs, WeeklyItemsets
@@ -93,7 +95,7 @@ def mined_per_scope(entries, support, floor, sizes=None):
 def test_order_file_counts(spark, tmp_path):
     def catch_up():
         job = OrderFileCounts(spark, str(tmp_path / "job"))
-        job.catch_up(stream_lines(spark, str(tmp_path / "in"), maxFilesPerTrigger=1))
+        job.catch_up(stream_lines(spark, str(tmp_path / "in")))
         return job
 
     write_lines(tmp_path / "in/a b.tsv", [*ORDER_LINES, MALFORMED_LINES[0]])
@@ -114,11 +116,15 @@ def test_order_file_counts(spark, tmp_path):
 
 
 def test_a_running_job_expires_its_old_counts_and_needs_its_checkpoint(spark, tmp_path):
-    for n in range(KEPT_VERSIONS + 2):
-        folder = write_lines(tmp_path / f"in/{n}.tsv", [f"{n}\t7"])
+    folder = write_lines(tmp_path / "in/0.tsv", ["0\t7"])
     job = OrderFileCounts(spark, str(tmp_path / "job"))
-    query = job.start(stream_lines(spark, folder, maxFilesPerTrigger=1), state_partitions=1)
+    query = job.start(stream_lines(spark, folder), state_partitions=1)
     query.processAllAvailable()
+    for n in range(1, KEPT_VERSIONS + 2):
+        write_lines(tmp_path / "draft.tsv", [f"{n}\t7"])
+        (tmp_path / "draft.tsv").rename(tmp_path / f"in/{n}.tsv")
+        while job.notes()["batch_id"] < n:
+            query.processAllAvailable()
     query.stop()
     assert keyed(job.counts(1), "item_id", "support_count") == {7: KEPT_VERSIONS + 2}
     assert len(list(tmp_path.glob("job/table/v*/counts"))) == KEPT_VERSIONS
@@ -271,3 +277,50 @@ def test_heavy_pairs(spark, tmp_path, n_uploads):
     for pair, estimate in found.items():
         assert max(0.04 * n_uploads, true[pair] - 0.01 * n_uploads) <= estimate <= true[pair]
     assert job.stored("summary").count() < len(true) / 20
+
+
+def test_rows_that_break_the_order_of_arrival_are_counted(spark, tmp_path):
+    job = StoreItemCounts(spark, str(tmp_path / "job"))
+    for hours in ([5, 6], [6, 1, 2, 7]):
+        times = [datetime(2025, 1, 1, hour) for hour in hours]
+        scans, receipts = [(1, 2, 1, 1, None, time) for time in times], [(1, None, 1, None, None, times[1], None)]
+        for name, rows in {"basket_items": scans, "receipts": receipts}.items():
+            frame(spark, name, rows).write.parquet(str(tmp_path / name), "append")
+        feeds = [read_feed(spark, str(tmp_path / name), name) for name in ("basket_items", "receipts")]
+        job.catch_up(*feeds, state_partitions=1)
+    assert job.n_out_of_order() == 3
+
+
+def test_the_state_is_one_row_per_basket(spark, tmp_path):
+    folder = write_lines(tmp_path / "in/a.tsv", [f"{basket}\t{item}" for basket in range(5) for item in range(9)] * 2)
+    job = OrderFileCounts(spark, str(tmp_path / "job"))
+    job.catch_up(stream_lines(spark, folder), state_partitions=1)
+    assert spark.read.format("statestore").load(f"{job.path}/checkpoint").count() == 5
+
+
+class Echo(StreamJob):
+    replaced_parts, appended_parts = {"last": "id bigint"}, {"all": "id bigint"}
+
+    def prepare(self, feed):
+        return feed
+
+    def process(self, batch, batch_id):
+        return Outcome({"last": batch, "all": batch})
+
+
+def test_a_job_reads_few_manifests_and_folders_after_many_restarts(spark, tmp_path):
+    n_restarts = 70
+    for number in range(n_restarts):
+        with patch("cartloom.sources.folders.read_text", wraps=folders.read_text) as reads:
+            Echo(spark, str(tmp_path))._write(spark.range(number, number + 1, 1, 1), number)
+        assert reads.call_count <= (1 if (number + 1) % MERGED_AT_ONCE else 2 * MERGED_AT_ONCE)
+    job = Echo(spark, str(tmp_path))
+    with patch("cartloom.sources.folders.read_text", wraps=folders.read_text) as reads:
+        assert sorted(keyed(job.stored("all"), "id")) == list(range(n_restarts))
+        assert job.stored("last").collect() == [(n_restarts - 1,)]
+    assert reads.call_count == len(job.stored("all").inputFiles()) == 7
+
+    for folder in job.superseded():
+        shutil.rmtree(folder)
+    assert len(list(tmp_path.glob("table/v*/last"))) == KEPT_VERSIONS
+    assert job.stored("last").count() == 1
