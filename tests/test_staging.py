@@ -1,5 +1,6 @@
 """Where intermediate results go, what is broadcast, and what the plans may contain."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock, patch
 
@@ -7,12 +8,26 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from cartloom import frequent_itemsets
+from cartloom import frequent_itemsets, mine_order_files
+from cartloom.jobs.order_files import OrderTable
+from cartloom.operators.baskets import keep_items
 from cartloom.operators.growth import grow_itemsets
+from cartloom.operators.levels import mine_levels
+from cartloom.operators.subsets import in_stripes
 from cartloom.plans import criteria, itemsets, pairs, segments, stages
 from cartloom.settings import BROADCAST_BYTES, TASK_CELLS, configured
+from cartloom.sources import text_files
 from cartloom.staging import cached, checkpoint, lookup, shared_folder, stage
-from tests.helpers import TEXTBOOK, basket_frame, counts, item_rows, random_baskets, supports
+from tests.helpers import (
+    TEXTBOOK,
+    TEXTBOOK_LINES,
+    basket_frame,
+    counts,
+    item_rows,
+    random_baskets,
+    supports,
+    write_lines,
+)
 
 
 @pytest.fixture
@@ -110,3 +125,38 @@ def test_building_baskets_reads_two_columns_and_shuffles_once(spark, sample_dir,
 def test_every_join_has_a_key(spark, sample_dir, plans_of, query):
     plans = plans_of(lambda: query(spark, sample_dir("0.001")))
     assert not any(node in plans for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+
+def test_the_last_size_is_counted_in_stripes_without_shuffling_tails(spark, plans_of):
+    baskets = basket_frame(spark, {n: set(range(600)) for n in range(2)})
+    with configured(spark, {TASK_CELLS.key: 0}):
+        plans = plans_of(lambda: grow_itemsets(baskets, 2, max_size=2))
+        assert grow_itemsets(baskets, 2, max_size=2).where("support_count = 2").count() == 600 * 601 // 2
+    assert "shufflepartitionidpassthrough" in plans.lower()
+    assert not re.search(r"hashpartitioning\(parent#\d+L, items#", plans)
+
+
+def test_tasks_grow_in_number_with_the_subsets_to_be_listed(spark):
+    baskets = spark.range(300).select(F.col("id").alias("basket_id"), F.sequence(F.lit(1), F.lit(2000)).alias("items"))
+    n_tasks = [in_stripes(baskets.limit(n), 2).rdd.getNumPartitions() for n in (3, 300)]
+    assert n_tasks[0] < 10 and n_tasks[1] > 50
+
+
+def test_baskets_are_not_rewritten_for_a_level_unless_an_item_has_dropped_out(spark):
+    baskets = basket_frame(spark, {1: {1, 2, 3}, 2: {1, 2, 3}, 3: {3, 4}, 4: {3, 4}})
+    with patch("cartloom.operators.levels.keep_items", wraps=keep_items) as rewrites:
+        assert len(counts(mine_levels(baskets, 2))) == 9
+    assert rewrites.call_count == 1
+
+
+def test_order_files_are_parsed_once_for_report_and_quarantine(spark, tmp_path):
+    folder, n_splits = write_lines(tmp_path / "in/a.tsv", ["x", *TEXTBOOK_LINES]), spark.sparkContext.accumulator(0)
+
+    def counting(split, blocks=text_files._blocks):
+        n_splits.add(1)
+        return blocks(split)
+
+    with patch("cartloom.sources.text_files._blocks", counting):
+        mine_order_files(spark, folder, 0.5, str(tmp_path / "report"), str(tmp_path / "quarantine"))
+        OrderTable(spark, str(tmp_path / "table")).load(folder)
+    assert n_splits.value == 2
