@@ -8,14 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions.aggregates import sums
+from cartloom.functions.aggregates import basket_total, sums
 from cartloom.functions.itemsets import all_but_last
-from cartloom.functions.thresholds import Share, checked_support, support_options
-from cartloom.operators.baskets import item_supports
+from cartloom.functions.thresholds import Share, checked_support, min_count, support_options
+from cartloom.operators.baskets import item_supports, merge_equal_baskets
 from cartloom.operators.candidates import generate_candidates
 from cartloom.operators.containment import match_itemsets
 from cartloom.operators.mining import mine_baskets
-from cartloom.staging import cached, checkpoint
+from cartloom.staging import cached, checkpoint, stage
 
 
 def level_statistics(baskets: DataFrame, min_support: Share) -> DataFrame:
@@ -86,3 +86,23 @@ def support_sweep(baskets: DataFrame, min_supports: Sequence[Share]) -> DataFram
 def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
     """The rows of all parts, with 0 for the figures that a part lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).fillna(0)
+
+
+def repeated_baskets(baskets: DataFrame, min_support: Share, max_itemsets: int) -> DataFrame:
+    """The contents whose copies alone, two or more, would make over ``max_itemsets`` itemsets frequent.
+
+    Each comes with its ``n_copies``, the first of them, and the ``support_count`` of all baskets that hold it.
+    """
+    checked_support(min_support)
+    if max_itemsets < 0:
+        raise ValueError(f"the allowed number of itemsets must not be negative, got {max_itemsets}")
+    contents = stage(merge_equal_baskets(baskets), n_baskets=F.sum("n_copies"))
+    threshold = min_count(contents.totals["n_baskets"] or 0, min_support, 2)
+    # The fewest items that have more non-empty subsets than are allowed.
+    wide = contents.frame.where(F.size("items") >= (max_itemsets + 1).bit_length())
+    repeated = wide.where(F.col("n_copies") >= threshold).toDF("items", "first_basket_id", "own_copies")
+    matches = match_itemsets(wide, repeated)
+    supports = matches.groupBy(*repeated.columns).agg(basket_total(matches).alias("support_count"))
+    return supports.selectExpr(
+        "items", "size(items) AS basket_size", "own_copies AS n_copies", "support_count", "first_basket_id"
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.functions.itemsets import as_text
-from cartloom.models import clusters, compression, vectors
+from cartloom.models import clusters, compression, vectors, zones
 from cartloom.models.copurchase import CoPurchaseModel, hide_one_item
 from cartloom.models.returns import ReturnModel
 from cartloom.plans.common import before, read_baskets, readable
@@ -73,3 +73,8 @@ def compressing_itemsets(spark: SparkSession, data_dir: str, output: str | None
     write_table(description.codes, output or work_folder(spark, "code-table"))
     used = F.array_join(F.transform("itemsets", lambda items: as_text(items)), ";")
     return compression.unusual_baskets(description).withColumn("itemsets", used)
+
+
+def picking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's place in one of eight equally busy warehouse zones, chosen so that orders need few stops."""
+    return zones.picking_zones(read_baskets(spark, data_dir), n_zones=8)

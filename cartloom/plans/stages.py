@@ -209,3 +209,16 @@ def support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, depth and coverage of the result at six minimum supports."""
     sweep = diagnostics.support_sweep(read_baskets(spark, data_dir), [0.003, 0.005, 0.01, 0.02, 0.05, 0.6])
     return sweep.withColumn("min_support", F.col("min_support").cast("decimal(4,3)"))
+
+
+REPEATED_BASKETS_SQL = f"""{with_baskets("standing_order_items")}
+SELECT array_to_string(items, ',') AS itemset, len(items)::INTEGER AS basket_size, count(*) AS n_copies,
+    (SELECT count(*) FROM baskets other WHERE list_has_all(other.items, own.items)) AS support_count,
+    min(basket_id) AS first_basket_id
+FROM baskets own WHERE len(items) >= 20 GROUP BY items HAVING count(*) >= greatest(2, 0.003 * (FROM total))"""
+
+
+def repeated_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standing orders so wide, and so often repeated, that each alone gives a million itemsets at 0.3%."""
+    orders = baskets.build_baskets(read_table(spark, data_dir, "standing_order_items"))
+    return readable(diagnostics.repeated_baskets(orders, 0.003, max_itemsets=1_000_000))

@@ -21,6 +21,7 @@ SCHEMAS = {
         "edit_id bigint, basket_id bigint, item_id bigint, edit_kind string, "
         "edited_at timestamp_ntz, received_at timestamp_ntz"
     ),
+    "standing_order_items": "basket_id bigint, item_id bigint",
     "products": "item_id bigint, item_name string, category_id bigint, price_cents bigint",
     "product_categories": "category_id bigint, parent_id bigint, category_name string",
     "bundle_items": "bundle_id bigint, item_id bigint",

@@ -43,6 +43,9 @@ TIMES = [
 ]
 DELAYS = [timedelta(hours=hours) for hours in (0, 0, 0, 0, 0, 0.5, 1, 24, 25, 48, 49, 700)]
 
+# Wide contents that come twice or more, lie inside one another, or fall one item or one copy short.
+STANDING_ORDERS = [range(-5, 15)] * 3 + [range(-5, 16), range(19), range(1100)] * 2 + [range(-5, 17), range(1)]
+
 
 def odd_tables(seed=5):
     draw = random.Random(seed)
@@ -85,6 +88,11 @@ def odd_tables(seed=5):
     event_types = ["click", "error", "purchase", "signup", "view", "View", " click", None]
     return {
         "basket_items": scans + scans[::9],
+        "standing_order_items": [
+            *((n, item) for n, items in enumerate(STANDING_ORDERS) for item in [*items, items[0], None]),
+            (None, 2),
+            (99, None),
+        ],
         "receipts": receipts + receipts[::7],
         "basket_edits": edits + edits[::5],
         "products": [

@@ -1,6 +1,7 @@
 """Models must beat simple baselines on held-out baskets, and cope with next to no training data."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from cartloom.models.compression import compress_baskets, unusual_baskets
 from cartloom.models.copurchase import CoPurchaseModel, hide_one_item
 from cartloom.models.returns import ReturnModel
 from cartloom.models.vectors import item_vectors
+from cartloom.models.zones import picking_zones
 from cartloom.plans import models
 from cartloom.plans.sql import WITH_RECEIPTS, with_baskets
 from tests.helpers import TEXTBOOK, basket_frame, frame, keyed, run_sql
@@ -141,3 +143,31 @@ def test_compression_finds_planted_itemsets_and_loses_nothing(spark):
     written = {n: sorted(item for part in parts for item in part) for n, parts in description.baskets.collect()}
     assert written == {n: sorted(items) for n, items in baskets.items()}
     assert keyed(unusual_baskets(description).where("is_unusual"), "basket_id").keys() == {999}
+
+
+@pytest.mark.parametrize("n_planted", [0, 20])
+def test_baskets_are_flagged_by_how_badly_they_fit_and_not_by_quota(spark, n_planted):
+    baskets = {n: set(range(1, 6) if n % 2 else range(10, 13)) | {100 + n % 19} for n in range(380)}
+    planted = {1000 + n: set(range(1000 + 5 * n, 1005 + 5 * n)) for n in range(n_planted)}
+    flags = unusual_baskets(compress_baskets(basket_frame(spark, baskets | planted), 0.02))
+    assert keyed(flags.where("is_unusual"), "basket_id").keys() == planted.keys()
+
+
+@pytest.mark.parametrize("items_per_task", [100_000, 2000])
+def test_picking_zones_are_balanced_and_save_stops(spark, sample_dir, items_per_task):
+    _, baskets = run_sql(sample_dir("0.01"), f"{with_baskets()} SELECT items FROM baskets")
+    with patch("cartloom.models.zones.ITEMS_PER_TASK", items_per_task):
+        result = models.picking_zones(spark, sample_dir("0.01"))
+    assert result.dtypes == [("item_id", "bigint"), ("support_count", "bigint"), ("zone_no", "int")]
+    support, zone = keyed(result, "item_id", "support_count"), keyed(result, "item_id", "zone_no")
+    assert support == Counter(item for (items,) in baskets for item in items)
+    loads = [[support[item] for item in zone if zone[item] == number] for number in range(8)]
+    assert all(sum(own) - min(own) <= 1.05 * sum(support.values()) / 8 for own in loads)
+    stops = sum(len({zone[item] for item in items}) for (items,) in baskets)
+    assert stops <= 0.8 * sum(8 * (1 - (7 / 8) ** len(items)) for (items,) in baskets)
+
+
+def test_an_item_heavier_than_a_zone_gets_one_to_itself(spark):
+    baskets = basket_frame(spark, {n: {0, 1 + n % 9} for n in range(90)})
+    zone = keyed(picking_zones(baskets, 4, passes=2), "item_id", "zone_no")
+    assert len(zone) == 10 and list(zone.values()).count(zone[0]) == 1
