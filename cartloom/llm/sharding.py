@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.llm.joins import unused_name, with_lookup
+from cartloom.llm.joins import unused_name
 from cartloom.llm.texts import or_empty, text_digest
 from cartloom.operators.ranking import with_place
-from cartloom.staging import checkpoint, lookup, stage
+from cartloom.staging import checkpoint, lookup
 
 PLACES_PER_BLOCK = 1024
 
@@ -48,21 +48,21 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     group = F.struct((text_digest() if group is None else group).alias("value"))
     size = F.greatest((stored_size() if size is None else size).cast("long"), F.lit(0))
-    row = unused_name(docs, "row")
+    row, found = unused_name(docs, "row"), unused_name(docs, "found")
     # Written once, so that the numbers that tell repeated rows apart are the same after any retry.
     numbered = checkpoint(docs.withColumn(row, F.monotonically_increasing_id()))
     members = checkpoint(numbered.select(F.col(row).alias("row"), "doc_id", group.alias("group"), size.alias("size")))
 
     groups = _schedule_groups(members.groupBy("group").agg(F.sum("size").alias("size")), n_shards)
-    members = members.drop("size").join(lookup(groups), "group")
+    # Groups and slots grow with the corpus, so they are never broadcast. Adaptive execution splits a hot group.
+    members = members.drop("size").join(groups.hint("merge"), "group")
     placed = with_place(members, "shard", F.xxhash64("group"), "group", "doc_id", "row")
     firsts = placed.groupBy("shard").agg(F.min("place").alias("first"))
-    slots = placed.join(F.broadcast(firsts), "shard").selectExpr("row", "shard", "place - first AS slot")
-
-    def columns(found: Column) -> dict[str, Column]:
-        return {"shard": found["shard"], "slot": found["slot"]}
-
-    return with_lookup(numbered, stage(slots), {"row": F.col(row)}, columns).drop(row)
+    slots = placed.join(F.broadcast(firsts), "shard").select(
+        F.col("row").alias(row), F.struct("shard", (F.col("place") - F.col("first")).alias("slot")).alias(found)
+    )
+    joined = numbered.join(slots.hint("merge"), row)
+    return joined.withColumns({name: F.col(found)[name] for name in ("shard", "slot")}).drop(row, found)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
