@@ -30,6 +30,7 @@ HASH_SEED = 42
 SHARD_NODES = 4096
 EXPECTED_TREE_NODES = 64
 MAX_KEYS = 128
+TREE_BROADCAST_BYTES = 10 * 2**20
 
 
 def simhash(shingle_words: int = SHINGLE_WORDS, column: str = "text") -> Column:
@@ -67,7 +68,7 @@ def near_duplicate_groups(
     """
     prints = checkpoint(docs.select("doc_id", simhash(shingle_words).alias("fingerprint")))
     groups = _least_of_group(prints, F.col("doc_id"), max_distance).withColumnRenamed("least", "component_id")
-    return prints.join(lookup(groups), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -81,19 +82,19 @@ def drop_near_duplicates(
     identity = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64(or_empty())}
     described = docs.withColumns({**identity, "fingerprint": simhash(shingle_words)})
     prints = checkpoint(described.groupBy(*identity, "fingerprint").agg(F.count("*").alias("n_rows")))
-    rank = F.struct(F.col("doc_id").isNull().alias("anonymous"), *identity, "fingerprint", "n_rows")
-    groups = _least_of_group(prints, rank, max_distance)
-    keepers = stage(groups.where("fingerprint = least.fingerprint").select("least.*"), most=F.max("n_rows"))
-
-    n_rows = unused_name(docs, "n_rows")
-    marked = with_lookup(docs, keepers, identity, lambda keeper: {n_rows: keeper["n_rows"]})
-    kept = marked.where(F.col(n_rows) == 1).drop(n_rows)
-    if (keepers.totals["most"] or 0) <= 1:
+    rank = F.struct(F.col("doc_id").isNull().alias("anonymous"), *identity)
+    ranked = prints.join(_least_of_group(prints, rank, max_distance).hint("merge"), "fingerprint")
+    # Most rows simply stay. Only those that go, or that stay but came more than once, are looked up.
+    exceptions = ranked.withColumn("stays", rank == F.col("least")).where("NOT stays OR n_rows > 1")
+    exceptions = stage(exceptions.select(*identity, "stays"), any_stays=F.bool_or("stays"))
+
+    stays, key = unused_name(docs, "stays"), unused_name(docs, "identity")
+    marked = with_lookup(docs, exceptions, identity, lambda exception: {stays: exception["stays"]})
+    kept = marked.where(F.col(stays).isNull()).drop(stays)
+    if not exceptions.totals["any_stays"]:
         return kept
-    # Only the keepers that came more than once need their texts shuffled.
-    key = unused_name(marked, "identity")
-    repeated = marked.where(F.col(n_rows) > 1).withColumn(key, F.struct(*identity.values()))
-    return kept.union(repeated.dropDuplicates([key]).drop(key, n_rows))
+    repeated = marked.where(F.col(stays)).withColumn(key, F.struct(*identity.values()))
+    return kept.union(repeated.dropDuplicates([key]).drop(key, stays))
 
 
 def _least_of_group(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
@@ -131,7 +132,8 @@ def close_fingerprints(distinct: Staged, max_distance: int, shard_nodes: int = S
 
     The trees of many keys make a shard, which is one row. A shard that a hot key swells beyond ``shard_nodes``
     is cut into pieces, each probed by its own fingerprints and by those of the later pieces, so no link is
-    lost. The trees are broadcast to the probes if they are measured to be small, and shuffled if not.
+    lost. Trees that are measured to be small are broadcast to the probes. An executor needs only its own share
+    of them, so beyond ``TREE_BROADCAST_BYTES`` they are shuffled there instead.
     """
     masks = key_masks(distinct.n_rows, max_distance)
     n_shards = max(1, math.ceil(2 * distinct.n_rows * len(masks) / shard_nodes))
@@ -150,7 +152,8 @@ def close_fingerprints(distinct: Staged, max_distance: int, shard_nodes: int = S
         F.col("keys").alias("probe_keys"),
         F.col("values").alias("probe_values"),
     )
-    meetings = probes.repartition("shard", "piece").join(trees.lookup(), ["shard", "piece"])
+    sent = trees.lookup() if trees.n_bytes <= TREE_BROADCAST_BYTES else trees.frame.hint("merge")
+    meetings = probes.repartition("shard", "piece").join(sent, ["shard", "piece"])
     return meetings.mapInArrow(partial(_probe, radius=max_distance), "a bigint, b bigint").distinct()
 
 
