@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
+from cartloom.llm.sampling import lowest_draws
 from cartloom.llm.texts import Tokens, as_lists, as_struct, map_texts, split_words
-from cartloom.staging import stage
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -65,11 +65,8 @@ def train_quality_model(
     if unknown := monotonic.keys() - FEATURES.keys():
         raise ValueError(f"no such features: {sorted(unknown)}")
     labelled = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label")).dropna()
-    labelled = stage(labelled.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    # Thinning to about twice the bound first keeps the final choice small, however many partitions there are.
-    likely = draw / 2.0**64 + 0.5 <= (2 * max_rows + 100) / max(labelled.n_rows, 1)
-    sample = labelled.frame.where(likely).orderBy(draw, "doc_id").limit(max_rows)
+    labelled = labelled.join(docs.select("doc_id").distinct(), "doc_id", "semi")
+    sample = lowest_draws(labelled.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")), max_rows)
 
     def feature_lists(texts: pa.Array) -> pa.Array:
         return as_lists(features_of(text_counts(texts)).ravel(), np.full(len(texts), len(FEATURES)))
