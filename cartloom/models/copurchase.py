@@ -15,7 +15,7 @@ from cartloom.operators.ranking import best_per_group, with_place
 from cartloom.sources.versions import VersionedTable
 from cartloom.staging import cached, lookup
 
-POPULARITY_WEIGHT = 0.5
+POPULARITY_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
