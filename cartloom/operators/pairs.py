@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.thresholds import Share, exact, min_count, ratio_at_least, ratio_at_most, times
-from cartloom.operators.candidates import join_candidates
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import Mined
 from cartloom.operators.ranking import best_per_group, with_place
-from cartloom.staging import cached, stage
+from cartloom.sources.tables import small_table
+from cartloom.staging import cached, parallelism, stage
 
 
 def pair_counts(baskets: DataFrame, threshold: int | Column, *, commonest_first: bool = False) -> DataFrame:
@@ -77,12 +80,30 @@ def pairs_of_frequent_items(baskets: DataFrame, min_support: Share, floor: int =
 def _expected_pairs(baskets: DataFrame, min_support: Share, min_expected: Share) -> DataFrame:
     """Pairs of frequent items, also those that never meet, that chance would put in enough baskets."""
     mined = pairs_of_frequent_items(baskets, min_support)
-    pairs = join_candidates(mined.level(1)).join(mined.level(2), ["items", "k"], "left").fillna(0, ["support_count"])
-    chance = times("count_a", "count_b")
+    expected = _pairs_reaching(mined.level(1), exact(min_expected) * mined.n_baskets)
+    pairs = expected.join(mined.level(2), "items", "left").fillna(0, ["support_count"])
+    expected_count = times("count_a", "count_b").cast("double") / mined.n_baskets
+    counted = with_item_counts(pairs, mined.level(1))
+    return counted.withColumns({"n_baskets": F.lit(mined.n_baskets), "expected_count": expected_count})
+
+
+def _pairs_reaching(frequent_items: DataFrame, min_product: Fraction) -> DataFrame:
+    """The pairs whose counts multiply to a minimum, without listing the others.
+
+    In the order of their counts, an item's partners are all from some place on. The frequent items are few
+    enough for the driver: see :func:`pairs_of_frequent_items`.
+    """
+    spark, ranked = frequent_items.sparkSession, sorted(frequent_items.select("support_count", "items").collect())
+    counts = [count for count, _ in ranked]
+    firsts = [max(place + 1, bisect_left(counts, min_product / count)) for place, count in enumerate(counts)]
+    schema = f"place int, items {frequent_items.schema['items'].dataType.simpleString()}, first int"
+    items = stage(small_table(spark, schema, [(place, row[1], firsts[place]) for place, row in enumerate(ranked)]))
     return (
-        with_item_counts(pairs, mined.level(1))
-        .where(ratio_at_least(chance, mined.n_baskets, min_expected))
-        .withColumns({"n_baskets": F.lit(mined.n_baskets), "expected_count": chance.cast("double") / mined.n_baskets})
+        items.frame.where(F.col("first") < len(counts))
+        .repartition(parallelism(spark, sum(len(counts) - first for first in firsts)), "place")
+        .select(F.col("items").alias("own"), F.explode(F.sequence("first", F.lit(len(counts) - 1))).alias("place"))
+        .join(items.lookup(), "place")
+        .select(F.sort_array(F.concat("own", "items")).alias("items"))
     )
 
 
