@@ -128,8 +128,7 @@ class StreamJob(ABC):
                 kept, tier = kept[: 1 - MERGED_AT_ONCE], tier + 1
             if tier:
                 parts[part] = checkpoint(rows)
-                merged = self._read(part, earlier[len(kept) :]).unionByName(parts[part])
-                parts[f"{part}_merged"] = merged.hint("rebalance")
+                parts[f"{part}_merged"] = self._read(part, earlier[len(kept) :]).unionByName(parts[part])
             holders[part] = [*kept, [number, tier]]
         self.table.commit(parts, **outcome.notes, **notes, holders=holders)
 

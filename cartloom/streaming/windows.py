@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.itemsets import merge_itemsets
 from cartloom.functions.thresholds import Share, checked_support
-from cartloom.jobs.day_log import is_among, read_days, with_day
+from cartloom.jobs.day_log import is_among, with_day
 from cartloom.operators.baskets import build_baskets, complete_rows
 from cartloom.operators.segments import mine_segments
 from cartloom.operators.sliding import sliding_pairs
@@ -40,22 +40,20 @@ class _WindowJob(StreamJob):
 
     def _outcome(self, new_baskets: DataFrame, new_days: list[int], starts: Collection[int], **notes) -> Outcome:
         parts = {"baskets": new_baskets.sortWithinPartitions("day")} if new_days else {}
+        version = self.table.next_number()
         if starts:
             days = {day for start in starts for day in self._days_of(start)}
-            logged = read_days(self.table, "baskets", _DAY_BASKETS, days)
-            baskets = logged.unionByName(new_baskets.where(is_among("day", days)))
-            parts["results"] = self._mine(baskets, starts).withColumn("version", F.lit(self.table.next_number()))
-        return Outcome(parts, {"days": sorted(new_days), "mined": sorted(starts), **notes})
+            baskets = self.stored("baskets").unionByName(new_baskets).where(is_among("day", days))
+            parts["results"] = self._mine(baskets, starts).withColumn("version", F.lit(version))
+        newest = dict(self.notes().get("newest", [])) | dict.fromkeys(starts, version)
+        return Outcome(parts, {"mined": sorted(starts), "newest": sorted(newest.items()), **notes})
 
     def _results(self, start_name: str) -> DataFrame:
-        """Each window as it was last mined; versions that have been revised in full are not read."""
-        newest = {start: version for version in self.table.versions() for start in version.notes["mined"]}
-        if newest:
-            current = ", ".join(f"({start}, {version.number})" for start, version in newest.items())
-            versions = {version.number: version for version in newest.values()}
-            results = self.table.read_all("results", versions.values()).where(f"(start, version) IN ({current})")
-        else:
-            results = self.stored("results")
+        """Each window as it was last mined; the files' statistics let Spark skip those revised in full."""
+        results = self.stored("results")
+        if newest := dict(self.notes().get("newest", [])):
+            current = ", ".join(f"({start}, {version})" for start, version in newest.items())
+            results = results.where(is_among("version", set(newest.values()))).where(f"(start, version) IN ({current})")
         dated = results.withColumn("start", F.date_from_unix_date("start"))
         return dated.withColumnRenamed("start", start_name).drop("version")
 

@@ -318,7 +318,7 @@ def test_a_job_reads_few_manifests_and_folders_after_many_restarts(spark, tmp_pa
     with patch("cartloom.sources.folders.read_text", wraps=folders.read_text) as reads:
         assert sorted(keyed(job.stored("all"), "id")) == list(range(n_restarts))
         assert job.stored("last").collect() == [(n_restarts - 1,)]
-    assert reads.call_count == len(job.stored("all").inputFiles()) == 7
+    assert reads.call_count == len(set(map(os.path.dirname, job.stored("all").inputFiles()))) == 7
 
     for folder in job.superseded():
         shutil.rmtree(folder)
