@@ -2,16 +2,19 @@
 
 Groups go, largest first, to the shard that holds least. That rule is sequential, but groups of equal size are
 interchangeable. The heap therefore needs only the number of groups of each size, and says how many of them each
-shard takes; Spark ranks the groups and hands them out. The loads are exactly those of the one-by-one rule. A
-corpus of b bytes has fewer than √(2b) different sizes, and nothing else comes to the driver.
+shard takes; Spark ranks the groups and hands them out. A corpus of b bytes has fewer than √(2b) different sizes.
+
+One heap serves a *lane* of up to 64 shards. More shards make more lanes, which are dealt the ranked groups in turn
+and scheduled by a task each. Within a lane, the loads are exactly those of placing the groups one by one.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +24,11 @@ from pyspark.sql import functions as F
 from cartloom.llm.joins import unused_name
 from cartloom.llm.texts import or_empty, text_digest
 from cartloom.operators.ranking import with_place
-from cartloom.staging import checkpoint, lookup
+from cartloom.staging import checkpoint
 
+SHARDS_PER_LANE = 64
 PLACES_PER_BLOCK = 1024
+STEPS_PER_BATCH = 2**16
 
 
 def stored_size(column: str = "text") -> Column:
@@ -38,7 +43,7 @@ def assign_shards(
 
     Rows with an equal ``group``, by default equal texts, share a shard and take consecutive slots in the order
     of ``doc_id``, null first. Groups follow each other in the order of a hash. ``size`` is an integer, by default
-    :func:`stored_size`. No shard exceeds the least loaded one by more than its own smallest group.
+    :func:`stored_size`. No shard exceeds the emptiest of its lane by more than its own smallest group.
 
     Null is a group like any other, and null and empty texts are equal. A null or negative size is zero. Of
     equally loaded shards the lowest is filled first. Repeated rows each count and each get a slot. An empty
@@ -92,16 +97,32 @@ def schedule(sizes: Iterable[tuple[int, int]], n_shards: int) -> Iterator[tuple[
 
 
 def _schedule_groups(groups: DataFrame, n_shards: int) -> DataFrame:
-    """Each ``group`` with its ``shard``: every step of the schedule takes the next range of the ranked groups."""
-    ranked = with_place(groups, F.desc("size"), "group")
-    sizes = ranked.groupBy("size").count().toArrow().sort_by([("size", "descending")])
-    runs = zip(map(int, sizes["size"].to_numpy()), map(int, sizes["count"].to_numpy()))
-    size, shard, count = np.fromiter(schedule(runs, n_shards), (np.int64, 3)).T
-    steps = pa.table({"size": size, "shard": shard.astype(np.int32), "count": count, "last": np.cumsum(count)})
-    steps = groups.sparkSession.createDataFrame(steps).withColumn("first", F.expr("last - count + 1"))
+    """Each ``group`` with its ``shard``: every step of a lane's schedule takes the next range of its groups."""
+    n_lanes = math.ceil(n_shards / SHARDS_PER_LANE)
+    cycle, turn = f"((place - 1) div {n_shards})", f"((place - 1) % {n_shards})"
+    lane_width = f"ceil(({n_shards} - lane) / {n_lanes})"
+    ranked = (
+        with_place(groups, F.desc("size"), "group")
+        .withColumn("lane", F.expr(f"{turn} % {n_lanes}"))
+        .withColumn("place", F.expr(f"{cycle} * {lane_width} + {turn} div {n_lanes}"))
+    )
 
+    def plan_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = pa.Table.from_batches(batches).sort_by([("size", "descending")])
+        lane, n_placed = sizes["lane"][0].as_py(), 0
+        shards = np.arange(lane, n_shards, n_lanes, dtype=np.int32)
+        steps = schedule(zip(sizes["size"].to_pylist(), sizes["count"].to_pylist()), len(shards))
+        while some := list(islice(steps, STEPS_PER_BATCH)):
+            size, shard, count = np.array(some).T
+            stop = n_placed + np.cumsum(count)
+            n_placed = stop[-1]
+            ranges = {"lane": np.full(len(some), lane), "size": size, "start": stop - count, "stop": stop}
+            yield pa.record_batch({**ranges, "shard": shards[shard]})
+
+    histograms = ranked.groupBy("lane", "size").count().groupBy("lane")
+    plans = histograms.applyInArrow(plan_lane, "lane bigint, size bigint, start bigint, stop bigint, shard int")
     # Joining on blocks of places spreads a size that very many groups have.
-    blocks = F.expr(f"explode(sequence(first div {PLACES_PER_BLOCK}, last div {PLACES_PER_BLOCK}))")
+    blocks = F.expr(f"explode(sequence(start div {PLACES_PER_BLOCK}, stop div {PLACES_PER_BLOCK}))")
     ranked = ranked.withColumn("block", F.expr(f"place div {PLACES_PER_BLOCK}"))
-    paired = ranked.join(lookup(steps.withColumn("block", blocks)), ["size", "block"])
-    return paired.where("place BETWEEN first AND last").select("group", "shard")
+    paired = ranked.join(plans.withColumn("block", blocks).hint("merge"), ["lane", "size", "block"])
+    return paired.where("start <= place AND place < stop").select("group", "shard")

@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -49,7 +48,8 @@ def test_the_schedule_by_size_gives_the_loads_of_placing_one_by_one(counts, n_sh
 
 def test_a_hot_group_and_a_hot_size_in_any_layout(spark):
     draw = random.Random(0)
-    rows = numbered(["copy"] * 2000 + [f"{n:05}" for n in range(3000)] + ["é" * draw.randrange(200) for _ in range(900)])
+    varied = ["é" * draw.randrange(200) for _ in range(900)]
+    rows = numbered(["copy"] * 2000 + [f"{n:05}" for n in range(3000)] + varied)
     sharded = assign_shards(documents(spark, rows), 5).collect()
     assert_sharded(sharded, rows, 5)
     with configured(spark, {BROADCAST_BYTES.key: 0, "spark.sql.adaptive.coalescePartitions.enabled": False}):
@@ -62,6 +62,17 @@ def test_odd_rows_clashing_names_and_more_shards_than_groups(spark):
     assert_keeps_own_columns(sharded, "shard", "slot")
 
 
+def test_many_shards_are_scheduled_in_lanes_and_stay_even(spark):
+    draw = random.Random(1)
+    docs = frame(spark, "doc_id bigint, cost int", [(n, int(draw.lognormvariate(6, 1))) for n in range(20_000)])
+    lanes, loads = defaultdict(list), [0] * 130
+    for row in assign_shards(docs, 130, group=F.col("doc_id"), size=F.col("cost")).collect():
+        lanes[row.shard % 3].append(row.cost)
+        loads[row.shard] += row.cost
+    assert all(loads[lane::3] == one_by_one(sizes, len(loads[lane::3])) for lane, sizes in lanes.items())
+    assert max(loads) < 1.01 * min(loads)
+
+
 def test_own_groups_and_sizes_are_written_in_slot_order(spark, tmp_path):
     rows = [(1, "a", 5), (2, None, 4), (3, "a", 2), (4, None, 4), (5, "b", None), (6, "c", -3)]
     docs = frame(spark, "doc_id bigint, site string, cost int", rows)
