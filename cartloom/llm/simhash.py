@@ -8,8 +8,9 @@ close fingerprints share at least one (Manku, Jain and Das Sarma, 2007), and eac
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -28,6 +29,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 SHARD_NODES = 4096
+MAX_PIECES = 16
 EXPECTED_TREE_NODES = 64
 MAX_KEYS = 128
 TREE_BROADCAST_BYTES = 10 * 2**20
@@ -110,7 +112,7 @@ def _least_of_group(prints: DataFrame, rank: Column, max_distance: int) -> DataF
     )
 
 
-def key_masks(n_fingerprints: int, max_distance: int) -> list[int]:
+def key_masks(n_fingerprints: int, max_distance: int, seed: int = 0) -> list[int]:
     """Signed bit masks such that two fingerprints within the distance agree under at least one.
 
     The bits are dealt into blocks, and each mask leaves out another choice of ``max_distance`` blocks. A larger
@@ -122,7 +124,8 @@ def key_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     n_blocks = max_distance + 1
     while BITS * (1 - max_distance / n_blocks) < wanted_bits and math.comb(n_blocks + 1, max_distance) <= MAX_KEYS:
         n_blocks += 1
-    blocks = [sum(1 << bit for bit in range(first, BITS, n_blocks)) for first in range(n_blocks)]
+    bits = random.Random(seed).sample(range(BITS), BITS)
+    blocks = [sum(1 << bit for bit in bits[first::n_blocks]) for first in range(n_blocks)]
     masks = [sum(chosen) for chosen in combinations(blocks, n_blocks - max_distance)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
@@ -135,15 +138,7 @@ def close_fingerprints(distinct: Staged, max_distance: int, shard_nodes: int = S
     lost. Trees that are measured to be small are broadcast to the probes. An executor needs only its own share
     of them, so beyond ``TREE_BROADCAST_BYTES`` they are shuffled there instead.
     """
-    masks = key_masks(distinct.n_rows, max_distance)
-    n_shards = max(1, math.ceil(2 * distinct.n_rows * len(masks) / shard_nodes))
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = distinct.frame.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-    entries = entries.withColumn("shard", F.pmod("key", F.lit(n_shards)))
-    swollen = entries.groupBy("shard").agg(F.ceil(F.count("*") / shard_nodes).alias("n_pieces")).where("n_pieces > 1")
-    piece = F.pmod(F.xxhash64("fingerprint"), F.coalesce("n_pieces", F.lit(1)))
-    entries = entries.join(lookup(swollen), "shard", "left").select("shard", piece.alias("piece"), "key", "fingerprint")
-
+    entries = _file_under_keys(distinct, max_distance, shard_nodes)
     schema = ", ".join(["shard bigint", "piece bigint", *(f"{name} binary" for name in Forest._fields)])
     trees = stage(entries.groupBy("shard", "piece").applyInArrow(_plant, schema))
     probes = trees.frame.select(
@@ -157,6 +152,32 @@ def close_fingerprints(distinct: Staged, max_distance: int, shard_nodes: int = S
     return meetings.mapInArrow(partial(_probe, radius=max_distance), "a bigint, b bigint").distinct()
 
 
+def _file_under_keys(distinct: Staged, max_distance: int, shard_nodes: int) -> DataFrame:
+    """Each ``fingerprint`` under each ``key``, with the ``shard`` and ``piece`` that hold it.
+
+    The work between pieces is quadratic. So where a huge family of near copies would make too many, its
+    fingerprints are filed again, under narrower keys that add other blocks of bits to the crowded one.
+    """
+    pending, n_pending = distinct.frame.withColumn("key", F.lit(0)), distinct.n_rows
+    masks, first_shard, filed = key_masks(n_pending, max_distance), 0, []
+    while n_pending or not filed:
+        n_shards = max(1, math.ceil(2 * n_pending * len(masks) / shard_nodes))
+        keys = [F.xxhash64("key", F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+        entries = pending.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+        entries = entries.withColumn("shard", first_shard + F.pmod("key", F.lit(n_shards)))
+        sizes = entries.groupBy("shard").count().withColumn("n_pieces", F.ceil(F.col("count") / shard_nodes))
+        is_crowded = F.col("n_pieces") > MAX_PIECES
+        swollen = stage(sizes.where("n_pieces > 1"), n_crowded=F.sum(F.when(is_crowded, F.col("count"))))
+        entries = entries.join(swollen.lookup(), "shard", "left").fillna(1, ["n_pieces"])
+
+        piece = F.pmod(F.xxhash64("fingerprint"), "n_pieces").alias("piece")
+        filed.append(entries.where(~is_crowded).select("shard", piece, "key", "fingerprint"))
+        masks, first_shard = key_masks(0, max_distance, seed=len(filed)), first_shard + n_shards
+        if n_pending := swollen.totals["n_crowded"]:
+            pending = checkpoint(entries.where(is_crowded).select("key", "fingerprint"))
+    return reduce(DataFrame.union, filed)
+
+
 def _plant(entries: pa.Table) -> pa.Table:
     forest = Forest.build(entries["key"].to_numpy(), entries["fingerprint"].to_numpy())
     arrays = {name: [array.tobytes()] for name, array in forest._asdict().items()}

@@ -65,7 +65,8 @@ def test_round_trip_of_both_versions(spark, arc_folder, tmp_path):
 
     compressed = (tmp_path / "new/two.warc.gz").read_bytes()
     assert zlib.decompressobj(31).decompress(compressed).count(b"WARC-Type") == 1
-    assert b"\r\nARC-Result-Code: 302\r\nARC-Checksum: fac0\r\nARC-Location: http://b.test/\r\n" in gzip.decompress(compressed)
+    kept_fields = b"\r\nARC-Result-Code: 302\r\nARC-Checksum: fac0\r\nARC-Location: http://b.test/\r\n"
+    assert kept_fields in gzip.decompress(compressed)
     assert TRICKY not in (tmp_path / "new/_one.warc").read_bytes()
 
 

@@ -24,7 +24,7 @@ from tests.llm.corpus import (
 TEMPLATE = "{} buys {} {} of flour and gives {} {} to {}. How many {} does {} keep after {} walks home with {}?"
 QUESTION = TEMPLATE.format("Tom", 12, "kg", 5, "kg", "Ann", "kg", "Tom", "Ann", "Tom")
 PASSAGE = prose("passage", 40) + " Straße."
-ITEMS = [(1, QUESTION), (2, PASSAGE), (3, "who painted the blue tram"), (4, "yes or no"), (5, None), (6, ""), (2, PASSAGE)]
+ITEMS = [(1, QUESTION), *[(2, PASSAGE)] * 2, (3, "who painted the blue tram"), (4, "yes or no"), (5, None), (6, "")]
 RENAMED = TEMPLATE.format("Maria", "1,250.5", "pounds", "seven", "pounds", "Li", "pounds", "Maria", "Li", "Maria")
 
 # Each text with the item that it holds and whether other values stand in its slots.

@@ -10,7 +10,14 @@ import xxhash
 
 from cartloom.llm.bk_trees import Forest, hamming
 from cartloom.llm.queries import simhash_groups
-from cartloom.llm.simhash import close_fingerprints, drop_near_duplicates, key_masks, near_duplicate_groups
+from cartloom.llm.simhash import (
+    MAX_PIECES,
+    _file_under_keys,
+    close_fingerprints,
+    drop_near_duplicates,
+    key_masks,
+    near_duplicate_groups,
+)
 from cartloom.settings import BROADCAST_BYTES, configured
 from cartloom.staging import stage
 from tests.helpers import frame, keyed
@@ -68,7 +75,7 @@ def test_close_fingerprints_share_a_key_at_any_size(n_fingerprints, n_masks):
     assert all(any(not flipped & mask for mask in masks) for flipped in flips)
 
 
-@pytest.mark.parametrize(("radius", "shard_nodes", "broadcast"), [(3, 4096, 2**26), (3, 16, 0), (5, 64, 2**26)])
+@pytest.mark.parametrize(("radius", "shard_nodes", "broadcast"), [(3, 4096, 2**26), (3, 8, 0), (5, 64, 2**26)])
 def test_links_connect_what_all_pairs_would_however_shards_are_cut(spark, radius, shard_nodes, broadcast):
     values = clustered(1, 700).tolist()
     with configured(spark, {BROADCAST_BYTES.key: broadcast}):
@@ -77,6 +84,18 @@ def test_links_connect_what_all_pairs_would_however_shards_are_cut(spark, radius
     assert components(values, links) == components(values, close_pairs(values, radius))
 
 
+def test_a_huge_family_is_filed_again_rather_than_cut_into_ever_more_pieces(spark):
+    hot_mask, *other_masks = key_masks(0, 3)
+    family = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 3000) & ~hot_mask
+    # These differ from their originals under every key but the crowded one.
+    neighbours = family[:300] ^ sum(mask & -mask for mask in other_masks)
+    values = np.unique(np.concatenate([family, neighbours])).tolist()
+    distinct = stage(frame(spark, "fingerprint bigint", zip(values)))
+    assert _file_under_keys(distinct, 3, 32).where(f"piece >= {MAX_PIECES}").isEmpty()
+    links = close_fingerprints(distinct, 3, 32).collect()
+    assert components(values, links) == components(values, close_pairs(values, 3))
+
+
 def test_the_sample_corpus(spark, sample_dir):
     prints = {n: fingerprint(text) for n, text in sample_rows(sample_dir("0.1"), "documents", "doc_id, text")}
     groups = components(prints.values(), close_pairs(prints.values(), 3))
