@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # HTML's elements that flow within a line, that have no end tag, and whose content is not text for reading.
 INLINE = frozenset(
@@ -52,14 +53,20 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     return parser.blocks, parser.elements
 
 
+class _OpenTag(NamedTuple):
+    name: str
+    is_block: bool = False
+    is_hidden: bool = False
+    is_link: bool = False
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.element = Element("", frozenset(), None, 0)
         self.elements, self.blocks = [self.element], []
         self.pieces, self.link_chars, self.after_break = [], 0, False
-        # Each open tag, whether it is an element of the tree, and whether its content is hidden.
-        self.open, self.n_open, self.n_unread = [("", False, False)], Counter(), 0
+        self.open, self.n_open, self.n_unread = [_OpenTag("")], Counter(), 0
 
     def handle_starttag(self, tag, attrs):
         attributes = {name: value or "" for name, value in attrs}
@@ -79,14 +86,15 @@ class _BlockParser(HTMLParser):
             self.element = Element(tag, words, self.element, self.element.depth + 1)
             self.elements.append(self.element)
         hides = tag in UNREAD or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-        self.open.append((tag, is_block, self.open[-1][2] or bool(hides)))
+        outer = self.open[-1]
+        self.open.append(_OpenTag(tag, is_block, outer.is_hidden or bool(hides), outer.is_link or "href" in attributes))
         self.n_open[tag] += 1
         self.n_unread += tag in UNREAD
 
     def handle_endtag(self, tag):
         closed = None if self.n_open[tag] else tag
         while closed != tag:
-            closed, is_block, _ = self.open.pop()
+            closed, is_block, *_ = self.open.pop()
             self.n_open[closed] -= 1
             self.n_unread -= closed in UNREAD
             if is_block:
@@ -94,10 +102,10 @@ class _BlockParser(HTMLParser):
                 self.element = self.element.parent
 
     def handle_data(self, data):
-        if not self.open[-1][2]:
+        if not self.open[-1].is_hidden:
             self.pieces.append(data)
             self.after_break &= data.isspace()
-            if self.n_open["a"]:
+            if self.open[-1].is_link:
                 self.link_chars += sum(map(len, data.split()))
 
     def parse_marked_section(self, i, report=1):

@@ -20,6 +20,9 @@ FURNITURE_NAMES = frozenset(
     paywall popup promo recommended related replies reply respond search share sharing side sidebar signup social
     sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
+# Words by which a header belongs to the article, and by which a name only says what a page has or lacks.
+ARTICLE_NAMES = frozenset("article content entry post story".split())
+MODIFIERS = frozenset("has no with without".split())
 PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of|subscribe|sign (up|in)|log ?in", re.I)
@@ -123,8 +126,9 @@ def _in_furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
         holds_most = 2 * prose[element] > prose[elements[0]]
         if element.tag == "article" and element.parent in in_article and not (landmarks[element] or holds_most):
             return True
-        marks = (element.names & FURNITURE_NAMES) | ({element.tag} & FURNITURE_TAGS)
-        is_own_header = marks == {"header"} and (element in in_article or element in in_main)
+        names = frozenset() if element.names & MODIFIERS and holds_most else element.names
+        marks = (names & FURNITURE_NAMES) | ({element.tag} & FURNITURE_TAGS)
+        is_own_header = marks == {"header"} and (element in in_article or element in in_main or names & ARTICLE_NAMES)
         if not marks or is_own_header or element.tag in ("html", "body", "main"):
             return False
         return not (landmarks[element] and paragraphs[element] > 1 and holds_most)
@@ -160,8 +164,11 @@ def _article_and_core(blocks: list[Block], elements: list[Element]) -> tuple[set
     if not +scores:
         return set(), set()
 
-    def merit(element: Element) -> tuple[bool, float]:
-        return bool(declared[element] and titled[declared[element]]), scores[element] * (3 if titled[element] else 1)
+    in_main = _below({element for element in elements if element.tag == "main"}, elements)
+
+    def merit(element: Element) -> tuple[bool, bool, float]:
+        boost = 3 if titled[element] or declared[element] else 1
+        return bool(declared[element] and titled[declared[element]]), element in in_main, boost * scores[element]
 
     core = max(scores, key=merit)
     kind = (core.parent, core.tag, core.names)

@@ -61,7 +61,7 @@ def fill_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFram
     """The sources (``source_size``, ``weight``) with their ``target``: the lesser of cap and level times weight.
 
     Each pass clamps the sources that the level lifts above their caps, and raises the level so that the others
-    share the rest of the budget. Only two sums come to the driver, so there may be any number of sources.
+    share the rest of the budget. Only two sums are collected, so there may be any number of sources.
     """
     cap, weight = (max_epochs * F.col("source_size")).cast("double"), F.col("weight")
     level = 0.0

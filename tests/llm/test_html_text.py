@@ -46,6 +46,10 @@ LAYOUTS = {
     "teasers": "<main><article>{title}{first}{rest}</article><article><h2>More</h2>{remarks}</article></main>",
     "unmarked_replies": "<div>{title}{first}<div><a href=x>Buy it now.</a></div>{rest}<div>{remarks}</div></div>",
     "no_heading": "<div><div>A title</div>{first}{rest}</div><div>{remarks}{remarks}{remarks}</div>",
+    "named_header": "<div class=header>{other}</div><div><div class=entry-header>{title}</div>{first}{rest}</div>",
+    "modified": "<div class=has-sidebar><div><h2>A title</h2>{first}{rest}</div><div id=side>{other}</div></div>",
+    "short_main": "<main><h2>A title</h2>{first}{rest}</main><div>" + "{other}" * 12 + "</div>",
+    "open_anchor": "<div><a name=top>{title}{first}{rest}</div>{links}",
     "in_a_form": "<form><nav>{links}</nav><div>{title}{first}{rest}</div></form>",
     "bare": "{links}{title}{first}{rest}{links}",
     "hidden": "<head><title>T</title><body><article>{title}<script>a='</p><p>b'</script><style>p{{}}</style>{first}"
