@@ -91,7 +91,7 @@ def _pairs_reaching(frequent_items: DataFrame, min_product: Fraction) -> DataFra
     """The pairs whose counts multiply to a minimum, without listing the others.
 
     In the order of their counts, an item's partners are all from some place on. The frequent items are few
-    enough for the driver: see :func:`pairs_of_frequent_items`.
+    enough to collect: see :func:`pairs_of_frequent_items`.
     """
     spark, ranked = frequent_items.sparkSession, sorted(frequent_items.select("support_count", "items").collect())
     counts = [count for count, _ in ranked]
