@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartloom.functions.itemsets import collect_itemset
 from cartloom.functions.thresholds import Share, checked_support
-from cartloom.operators.mining import frequent_itemsets, mine_baskets
+from cartloom.operators.mining import frequent_itemsets
 from cartloom.sources import folders
 from cartloom.sources.order_files import (
     as_text_lines,
-    counted_malformed_lines,
     evidence,
     is_valid,
     malformed_lines,
@@ -22,7 +19,7 @@ from cartloom.sources.order_files import (
 from cartloom.sources.sinks import write_report, write_table
 from cartloom.sources.text_files import find_files, read_files
 from cartloom.sources.versions import VersionedTable
-from cartloom.staging import checkpoint
+from cartloom.staging import cached
 
 
 def mine_order_files(
@@ -42,16 +39,13 @@ def mine_order_files(
     checked_support(min_support)
     if quarantine_path is None:
         itemsets = frequent_itemsets(read_basket_items(spark, input_path), min_support, method=method)
-        return write_report(itemsets, report_path)
-    # Malformed lines go through the grouping as groups of their own, so the text is read and parsed once.
-    groups = checkpoint(
-        parse_lines(read_lines(spark, input_path))
-        .groupBy("basket_id", *evidence("file_name", "line_text", "line_class"))
-        .agg(collect_itemset("item_id").alias("items"), F.count("*").alias("count"))
-    )
-    write_table(counted_malformed_lines(groups), quarantine_path)
-    baskets = groups.where(F.col("line_class").isNull()).select("basket_id", "items")
-    return write_report(mine_baskets(baskets, min_support, method=method).itemsets, report_path)
+    else:
+        parsed = parse_lines(read_lines(spark, input_path))
+        # The ids are cached without their text, so the files are read and parsed once.
+        with cached(parsed.select("basket_id", "item_id", *evidence("file_name", "line_text", "line_class"))) as lines:
+            write_table(malformed_lines(lines), quarantine_path)
+            itemsets = frequent_itemsets(lines, min_support, method=method)
+    return write_report(itemsets, report_path)
 
 
 class OrderTable:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,9 @@ def eligible_baskets(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     return baskets.withColumn("k", F.lit(smallest).cast("int")).where(F.size("items") >= F.col("k"))
 
 
-def frequent_candidates(baskets: DataFrame, candidates: DataFrame, min_count: int) -> DataFrame:
+def frequent_candidates(
+    baskets: DataFrame, candidates: DataFrame, min_count: int, longest: float = math.inf
+) -> DataFrame:
     """The distinct candidates that at least ``min_count`` baskets hold, with their ``support_count``."""
     proposed = candidates.select("items").distinct().withColumn("k", F.size("items"))
-    return frequent_subsets(match_itemsets(baskets.drop("k"), proposed), min_count)
+    return frequent_subsets(match_itemsets(baskets.drop("k"), proposed, longest=longest), min_count)

@@ -19,11 +19,13 @@ MAX_PREFIX = 4
 FEW_ITEMSETS = 1000
 
 
-def match_itemsets(baskets: DataFrame, itemsets: DataFrame, condition: Column | bool = True) -> DataFrame:
+def match_itemsets(
+    baskets: DataFrame, itemsets: DataFrame, condition: Column | bool = True, longest: float = math.inf
+) -> DataFrame:
     """One row per basket and row of ``itemsets`` whose non-empty ``items`` the basket holds.
 
     The result has the columns of both inputs but for the basket's own items. Only a further ``condition``
-    on the match sees those, as ``basket``.
+    on the match sees those, as ``basket``. ``longest`` is a bound on the baskets' size, if one is known.
 
     A basket's subsets are grown an item at a time, and kept only while some itemset starts with them.
     The work thus follows the number of matches, not baskets times itemsets, nor the subsets of a large
@@ -35,7 +37,7 @@ def match_itemsets(baskets: DataFrame, itemsets: DataFrame, condition: Column |
     wanted = stage(itemsets.where(F.size("items") > 0), longest=F.max(F.size("items")))
     depth = min(wanted.totals["longest"] or 1, MAX_PREFIX)
     if wanted.n_rows > FEW_ITEMSETS:
-        stripes = in_stripes(baskets, 2)
+        stripes = in_stripes(baskets, 2, longest)
     else:
         stripes = baskets.withColumns({"stripe": F.lit(0), "n_stripes": F.lit(1)})
     stripes = stripes.where(F.size("items") > 0).withColumnRenamed("items", "basket")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cartloom.operators.baskets import frequent_items, item_supports, keep_items, merge_equal_baskets
 from cartloom.operators.candidates import frequent_candidates, generate_candidates
 from cartloom.operators.subsets import basket_subsets, frequent_subsets
-from cartloom.staging import checkpoint, stage
+from cartloom.staging import Staged, checkpoint, stage
 
 
 def mine_levels(
@@ -20,7 +21,7 @@ def mine_levels(
     *,
     max_size: int | None = None,
     finished: Sequence[DataFrame] = (),
-    save: Callable[[DataFrame], DataFrame] = checkpoint,
+    save: Callable[[DataFrame], DataFrame] = lambda level: level,
 ) -> DataFrame:
     """All frequent itemsets by Apriori, in built-in operators alone. Stops at the first empty level.
 
@@ -28,25 +29,32 @@ def mine_levels(
     later levels read only a small part of the input.
 
     :param finished: the levels of sizes 1, 2, ... that are known already and are not mined again.
-    :param save: stores each new level durably and returns it as stored.
+    :param save: stores each new level for later runs and returns it as stored.
     """
-    levels, n_items = list(finished), None
-    if not levels:
-        supports = stage(item_supports(baskets))
-        levels, n_items = [save(frequent_items(supports.frame, min_count))], supports.n_rows
-    while len(levels) != max_size:
+    if finished:
+        levels, n_items, last = list(finished), None, _with_item_count(finished[-1], len(finished))
+    else:
+        singles = stage(item_supports(baskets), n_items=F.count(F.when(F.col("support_count") >= min_count, 1)))
+        last = replace(singles, frame=frequent_items(singles.frame, min_count))
+        levels, n_items = [save(last.frame)], singles.n_rows
+    while len(levels) != max_size and last.totals["n_items"]:
         k = len(levels) + 1
-        alive = stage(levels[-1].select(F.explode("items").alias("item_id")).distinct())
-        if not alive.n_rows:
-            break
         baskets = baskets.where(F.size("items") >= k)
-        if alive.n_rows != n_items:
-            baskets = checkpoint(merge_equal_baskets(keep_items(baskets, alive.lookup()).where(F.size("items") >= k)))
-            n_items = alive.n_rows
+        if last.totals["n_items"] != n_items:
+            alive = last.lookup(last.frame.select(F.explode("items").alias("item_id")).distinct())
+            baskets = checkpoint(merge_equal_baskets(keep_items(baskets, alive).where(F.size("items") >= k)))
+            n_items = last.totals["n_items"]
         if k == 2:
             # Any two frequent items are a candidate, so listing the candidates would rule nothing out.
-            level = frequent_subsets(basket_subsets(baskets, k), min_count)
+            level = frequent_subsets(basket_subsets(baskets, k, longest=n_items), min_count)
         else:
-            level = frequent_candidates(baskets, generate_candidates(levels[-1]), min_count)
-        levels.append(save(level))
+            level = frequent_candidates(baskets, generate_candidates(last.frame), min_count, longest=n_items)
+        last = _with_item_count(level, k)
+        levels.append(save(last.frame))
     return reduce(DataFrame.unionByName, levels)
+
+
+def _with_item_count(level: DataFrame, k: int) -> Staged:
+    """Checkpoint a level and count, in the same pass, the distinct items that are still in it."""
+    by_place = [F.collect_set(F.get("items", place)) for place in range(k)]
+    return stage(level, n_items=F.size(F.array_distinct(F.concat(*by_place))))

@@ -13,17 +13,20 @@ from cartloom.staging import parallelism, stage
 SUBSETS_PER_STRIPE = 100_000
 
 
-def in_stripes(baskets: DataFrame, k: int) -> DataFrame:
+def in_stripes(baskets: DataFrame, k: int, longest: float = math.inf) -> DataFrame:
     """The baskets with ``stripe`` and ``n_stripes``, the wide ones copied and spread over the cluster.
 
     A wide basket has far too many subsets of ``k`` items for one task. Each of its stripes is responsible
     for those that start at every ``n_stripes``-th item. The other baskets stay where they are. The wide ones
-    are measured first, so that the tasks grow in number with their subsets.
+    are measured first, so that the tasks grow in number with their subsets; that pass is saved if no basket
+    can be wide, because none has more than ``longest`` items.
     """
     size = F.size("items")
     # A basket of n items has about n^k / k! subsets.
     widest = max(k, int(math.exp((math.log(SUBSETS_PER_STRIPE) + math.lgamma(k + 1)) / k)))
     narrow = baskets.where(size <= widest).withColumns({"n_stripes": F.lit(1), "stripe": F.lit(0)})
+    if longest <= widest:
+        return narrow
     n_stripes = F.ceil(F.least(F.pow(size / widest, k), size)).cast("int")
     wide = stage(baskets.where(size > widest).withColumn("n_stripes", n_stripes), n_stripes=F.sum("n_stripes"))
     if not wide.n_rows:
@@ -39,12 +42,12 @@ def in_stripes(baskets: DataFrame, k: int) -> DataFrame:
     return narrow.unionByName(spread)
 
 
-def basket_subsets(baskets: DataFrame, k: int) -> DataFrame:
+def basket_subsets(baskets: DataFrame, k: int, longest: float = math.inf) -> DataFrame:
     """One row per basket and subset of ``k`` of its items, with the baskets' other columns."""
     if k < 1:
         raise ValueError(f"a subset has at least one item, got a size of {k}")
     size = F.size("items")
-    subsets = in_stripes(baskets, k).where(F.col("stripe") <= size - k)
+    subsets = in_stripes(baskets, k, longest).where(F.col("stripe") <= size - k)
 
     places = [f"place_{i}" for i in range(k)]
     subsets = subsets.withColumn(places[0], F.explode(F.sequence("stripe", size - k, "n_stripes")))

@@ -105,7 +105,7 @@ FROM purchases x JOIN purchases y USING (basket_id) WHERE x.item_id < y.item_id"
 
 def basket_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subset of two items of every basket."""
-    return readable(subsets.basket_subsets(read_baskets(spark, data_dir), 2))
+    return readable(subsets.basket_subsets(checkpoint(read_baskets(spark, data_dir)), 2))
 
 
 FREQUENT_SUBSETS_SQL = f"""{with_mining("0.002 * count(*)")}
