@@ -49,12 +49,12 @@ class TokenLedger:
         versions = [counter.version for counter in counters]
         if not versions or len(set(versions)) < len(versions):
             raise ValueError("a batch needs one or more tokenizers, each with a version of its own")
-        if self.table.find(batch_id=batch_id):
+        if self.table.find(batch=batch_id):
             return False
         states = _new_states(changes, counters)
         entries = checkpoint(_net(_entered(states.frame).unionByName(self._taken_back(states, versions)), "doc_id"))
         totals = _net(self.totals().unionByName(entries.drop("doc_id")))
-        self.table.commit({"entries": entries, "totals": totals}, batch_id=batch_id)
+        self.table.commit({"entries": entries, "totals": totals}, batch=batch_id)
         return True
 
     def totals(self) -> DataFrame:
