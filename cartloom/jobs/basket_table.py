@@ -29,9 +29,8 @@ class BasketTable:
 
     def create(self, basket_items: DataFrame) -> Version:
         """Store the first baskets, unless the table exists, and return the first version."""
-        existing = self.table.versions()
-        if existing:
-            return existing[0]
+        if self.table.latest():
+            return self.table.version(1)
         return self._write_snapshot(_unedited(basket_items).withColumn("version", F.lit(1)))
 
     def merge_edits(self, edits: DataFrame, batch: str) -> Version:
@@ -48,7 +47,7 @@ class BasketTable:
 
     def changes(self, after: int, up_to: int) -> DataFrame:
         """The baskets that differ between two versions: ``previous_items``, ``items`` and the kind of ``change``."""
-        batches = [version for version in self.table.versions()[after:up_to] if "changes" in version.schemas]
+        batches = [version for version in self.table.versions(after, up_to) if "changes" in version.schemas]
         rows = self.table.read_all("changes", batches) if batches else empty_table(self.table.spark, _CHANGES)
         if len(batches) > 1:
             rows = rows.groupBy("basket_id").agg(
@@ -85,10 +84,10 @@ class BasketTable:
 
     def _since_snapshot(self, as_of: int | None = None) -> list[Version]:
         """The newest snapshot, followed by the batches after it."""
-        versions = self.table.versions()[:as_of]
+        versions = self.table.since("snapshot", as_of)
         if not versions:
             raise FileNotFoundError(f"there is no basket table at {self.table.path}")
-        return versions[max(i for i, version in enumerate(versions) if "snapshot" in version.schemas) :]
+        return versions
 
     def _state(self, as_of: int | None = None) -> DataFrame:
         first, *batches = self._since_snapshot(as_of)

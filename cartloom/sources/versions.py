@@ -7,6 +7,7 @@ has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections import defaultdict
@@ -45,18 +46,26 @@ class VersionedTable:
             self._seen[number] = Version(**json.loads(folders.read_text(self.spark, self._manifest(number))))
         return self._seen[number]
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        return [self.version(number) for number in range(1, self.next_number())]
+    def versions(self, after: int = 0, up_to: int | None = None) -> list[Version]:
+        """The finished versions in a range of numbers, by default all, oldest first."""
+        return [self.version(number) for number in range(1, self.next_number())[after:up_to]]
+
+    def since(self, part: str, up_to: int | None = None) -> list[Version]:
+        """The newest version that has a part and those after it, or all if none has it. No older one is read."""
+        newest_first = reversed(range(1, self.next_number())[:up_to])
+        first = next((number for number in newest_first if part in self.version(number).schemas), 1)
+        return self.versions(first - 1, up_to)
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
         number = self.next_number() - 1
         return self.version(number) if number else None
 
-    def find(self, **notes) -> Version | None:
-        """The first version that carries the given notes, if there is one."""
-        return next((version for version in self.versions() if notes.items() <= version.notes.items()), None)
+    def find(self, batch: str) -> Version | None:
+        """The version that a named batch became, if any. Only the numbers that it tried for are looked at."""
+        attempts = map(int, filter(str.isdigit, folders.list_names(self.spark, self._attempts(batch))))
+        finished = (self.version(number) for number in sorted(attempts) if number < self.next_number())
+        return next((version for version in finished if version.notes.get("batch") == batch), None)
 
     def next_number(self) -> int:
         """The number that the next commit will get, found in steps that double and then halve."""
@@ -82,12 +91,14 @@ class VersionedTable:
         return reader.parquet(*(folders.literal_path(self.folder(version, part)) for version in holders))
 
     def commit(self, parts: Mapping[str, DataFrame], **notes) -> Version:
-        """Write the next version. The notes must be JSON values."""
+        """Write the next version. The notes must be JSON values; by the note ``batch`` it can be found again."""
         number = self.next_number()
         schemas = {part: frame.schema.jsonValue() for part, frame in parts.items()}
         version = Version(number, f"v{number}-{uuid.uuid4().hex}", schemas, notes)
         for part, frame in parts.items():
             frame.write.parquet(self.folder(version, part))
+        if "batch" in notes and not folders.exists(self.spark, marker := f"{self._attempts(notes['batch'])}/{number}"):
+            folders.create_text(self.spark, marker, "")
         self.seal(version)
         for part in parts:
             self._written[part].append(self.folder(version, part))
@@ -110,3 +121,6 @@ class VersionedTable:
 
     def _manifest(self, number: int) -> str:
         return f"{self.path}/_versions/{number}.json"
+
+    def _attempts(self, batch: str) -> str:
+        return f"{self.path}/_batches/{hashlib.sha256(json.dumps(batch).encode()).hexdigest()}"

@@ -109,7 +109,7 @@ class StreamJob(ABC):
         return [
             folder
             for part in self.replaced_parts.keys() & holders.keys()
-            for version in self.table.versions()[: max(holders[part][-1][0] - KEPT_VERSIONS, 0)]
+            for version in self.table.versions(up_to=max(holders[part][-1][0] - KEPT_VERSIONS, 0))
             if folders.exists(self.spark, folder := self.table.folder(version, part))
         ]
 

@@ -1,14 +1,16 @@
 """Result files and versioned tables."""
 
 import csv
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cartloom.sources import folders
 from cartloom.sources.sinks import write_csv, write_table
 from cartloom.sources.versions import VersionedTable
-from tests.helpers import frame, keyed
+from tests.helpers import frame, keyed, stopping_before_commit
 from tests.odd_warehouse import PRODUCT_NAMES
 
 
@@ -51,6 +53,23 @@ def test_a_failed_commit_leaves_the_previous_version(spark, tmp_path):
     assert (table.read("rows", table.find(batch="first")).count(), table.read_all("rows").count()) == (3, 7)
 
 
+def test_a_batch_is_found_by_its_own_attempts_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for _ in range(2):
+        with stopping_before_commit():
+            table.commit({}, batch="stopped/twice")
+    assert table.find("stopped/twice") is None
+    for number in range(30):
+        table.commit({}, batch=f"other {number}")
+    assert table.find("stopped/twice") is None
+    version = table.commit({}, batch="stopped/twice")
+
+    restarted = VersionedTable(spark, str(tmp_path))
+    with patch.object(folders, "read_text", wraps=folders.read_text) as read_text:
+        assert (restarted.find("stopped/twice"), restarted.find("unknown")) == (version, None)
+    assert read_text.call_count == 2
+
+
 def test_a_version_cannot_be_sealed_twice(spark, tmp_path):
     version = VersionedTable(spark, str(tmp_path)).commit({})
     with pytest.raises(FileExistsError):
