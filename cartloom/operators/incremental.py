@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.thresholds import Share, min_count
-from cartloom.operators.baskets import basket_members
+from cartloom.operators.baskets import basket_members, keep_items
 from cartloom.operators.candidates import generate_candidates
 from cartloom.operators.containment import match_itemsets
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import Mined
+from cartloom.operators.pairs import pair_counts
 from cartloom.operators.searches import SupportSearch
-from cartloom.staging import cached, checkpoint, stage
+from cartloom.staging import cached, checkpoint, lookup, stage
 
 
 def update_itemsets(stored: Mined, baskets: DataFrame, changes: DataFrame, min_support: Share) -> Mined:
@@ -39,7 +40,7 @@ def update_itemsets(stored: Mined, baskets: DataFrame, changes: DataFrame, min_s
     if needed_gain < 1:
         gains = _gains(corrections, stored.itemsets.where("k > 1"))
     else:
-        gains = checkpoint(_gains(corrections, generate_candidates(stored.itemsets)))
+        gains = checkpoint(_gains(corrections, watched_itemsets(stored, changes, needed_gain)))
         risers = stage(gains.where(F.col("gain") >= needed_gain).join(stored.itemsets, "items", "left_anti"))
         searched = _holding_any(searched, risers.frame) if risers.n_rows else None
 
@@ -62,6 +63,18 @@ def update_itemsets(stored: Mined, baskets: DataFrame, changes: DataFrame, min_s
     return Mined(checkpoint(counts.withColumn("status", status)), n_baskets, threshold)
 
 
+def watched_itemsets(stored: Mined, changes: DataFrame, needed_gain: int) -> DataFrame:
+    """The ``items`` of the stored itemsets above size one, and of those just outside that may have risen.
+
+    Every two frequent items are stored or just outside, which is too many to list. But a pair cannot gain more
+    than the changed baskets that hold it now, so the pairs worth watching are mined from these.
+    """
+    frequent = lookup(stored.level(1).select(F.get("items", 0).alias("item_id")))
+    common = pair_counts(keep_items(changes.select("basket_id", "items"), frequent), needed_gain)
+    pairs = common.select(F.array("item_a", "item_b").alias("items")).union(stored.level(2).select("items"))
+    return pairs.distinct().union(generate_candidates(stored.itemsets.where("k > 1")).select("items"))
+
+
 def _weighted(baskets: DataFrame, items: str, old: int, new: int) -> DataFrame:
     """Baskets with their weights in the old and the new counts, which also keep one basket's rows apart."""
     weights = [F.lit(old).alias("old_count"), F.lit(new).alias("new_count")]

@@ -10,6 +10,9 @@ from cartloom.jobs.basket_table import BasketTable
 from cartloom.jobs.daily_counts import DailyItemCounts
 from cartloom.jobs.itemset_table import ItemsetTable
 from cartloom.jobs.resumable import mine_resumably
+from cartloom.operators.incremental import update_itemsets, watched_itemsets
+from cartloom.operators.mining import mine_baskets
+from cartloom.sources import folders
 from cartloom.sources.versions import VersionedTable
 from tests.helpers import (
     TEXTBOOK,
@@ -79,6 +82,21 @@ def test_a_stopped_merge_leaves_the_table_readable(spark, tmp_path):
     assert contents(table.baskets()).keys() == {200, 300, 400}
 
 
+def test_a_merge_reads_no_manifest_from_before_the_last_snapshot(spark, tmp_path):
+    table = BasketTable(spark, str(tmp_path), snapshot_every=1)
+    table.create(item_rows(spark, TEXTBOOK))
+    first = table.merge_edits(edit_rows(spark, (1, 100, None, "cancel", 1)), "first")
+    table.merge_edits(edit_rows(spark, (2, 200, None, "cancel", 1)), "second")
+
+    restarted, edits = BasketTable(spark, str(tmp_path)), edit_rows(spark, (3, 300, None, "cancel", 1))
+    with patch.object(folders, "read_text", wraps=folders.read_text) as read_text:
+        merged = restarted.merge_edits(edits, "third")
+        assert keyed(restarted.changes(merged.number - 1, merged.number), "basket_id", "change") == {300: "delete"}
+    assert read_text.call_count == 2
+    assert restarted.merge_edits(edits, "first") == first
+    assert contents(restarted.baskets()).keys() == {400}
+
+
 def publish(spark, tmp_path, baskets, support):
     source = BasketTable(spark, str(tmp_path / "baskets"))
     source.create(item_rows(spark, baskets))
@@ -125,6 +143,18 @@ def test_nothing_is_mined_again_when_no_itemset_can_have_entered(spark, tmp_path
         publish(spark, tmp_path, TEXTBOOK, 0.4).refresh()
 
 
+def test_only_pairs_that_the_changed_baskets_hold_are_watched(spark):
+    baskets = basket_frame(spark, {n: {n // 2} for n in range(2000)})
+    stored = mine_baskets(baskets, 0.001)
+    arrivals = [(-1, [], [7, 8, 5000]), (-2, [], [7, 8, 5000]), (-3, [], [7, 8, 9])]
+    changes = frame(spark, "basket_id bigint, previous_items array<bigint>, items array<bigint>", arrivals)
+    assert stored.itemsets.count() == 1000
+    assert watched_itemsets(stored, changes, needed_gain=2).collect() == [([7, 8],)]
+
+    entered = update_itemsets(stored, baskets, changes, 0.001).itemsets.where("status = 'entered'")
+    assert keyed(entered, "items", "old_count", "new_count") == {(7, 8): (0, 3)}
+
+
 def test_a_load_replaces_only_the_days_that_it_touches(spark, tmp_path):
     def scans(*rows):
         dated = [(basket_id, item, day and datetime(2025, 1, day, 23, 30)) for basket_id, item, day in rows]
