@@ -25,12 +25,16 @@ class TokenLedger:
 
     A batch tokenises only its own texts. It takes back what the ledger holds for its documents, enters their
     new counts, and adds both to the previous totals. Entries, totals and the batch's id become visible
-    together, so a batch counts once however often it is repeated or stopped.
+    together, so a batch counts once however often it is repeated or stopped. Every ``snapshot_every`` batches
+    the entries are folded into the documents' counts, so the work of a batch does not grow with the history.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 20):
+        if snapshot_every < 1:
+            raise ValueError("snapshots must be at least one batch apart")
         self.spark = spark
         self.table = VersionedTable(spark, path)
+        self.snapshot_every = snapshot_every
 
     def commit(self, batch_id: str, changes: DataFrame, counters: Sequence[TokenCounter]) -> bool:
         """Apply a batch unless its id is in the ledger already, and return whether it was applied.
@@ -53,8 +57,12 @@ class TokenLedger:
             return False
         states = _new_states(changes, counters)
         entries = checkpoint(_net(_entered(states.frame).unionByName(self._taken_back(states, versions)), "doc_id"))
-        totals = _net(self.totals().unionByName(entries.drop("doc_id")))
-        self.table.commit({"entries": entries, "totals": totals}, batch=batch_id)
+        parts = {"entries": entries, "totals": _net(self.totals().unionByName(entries.drop("doc_id")))}
+        if self.table.next_number() % self.snapshot_every == 0:
+            # Sorted files let a batch of recent documents skip the row groups of all older ones.
+            folded = _net(self._since_snapshot().unionByName(entries), "doc_id")
+            parts["snapshot"] = folded.sortWithinPartitions("doc_id")
+        self.table.commit(parts, batch=batch_id)
         return True
 
     def totals(self) -> DataFrame:
@@ -65,8 +73,21 @@ class TokenLedger:
         """The signed entries of all batches. Summed by document they are its present counts."""
         return self.table.read_all("entries") if self.table.latest() else empty_table(self.spark, ENTRIES_SCHEMA)
 
+    def counts(self) -> DataFrame:
+        """Each document's present counts under each tokenizer. Those without an id are summed by their keys."""
+        return _net(self._since_snapshot(), "doc_id")
+
+    def _since_snapshot(self) -> DataFrame:
+        """Rows with the same sums as all entries: the newest snapshot, and the entries after it."""
+        versions = self.table.since("snapshot")
+        if not versions or "snapshot" not in versions[0].schemas:
+            return self.entries()
+        snapshot = self.table.read("snapshot", versions[0])
+        return snapshot.unionByName(self.table.read_all("entries", versions[1:])) if versions[1:] else snapshot
+
     def _taken_back(self, states: Staged, versions: list[str]) -> DataFrame:
-        touched = self.entries().join(states.lookup(states.frame.select("doc_id", "deleted")), "doc_id")
+        near = self._since_snapshot().where(F.col("doc_id").between(states.totals["lowest"], states.totals["highest"]))
+        touched = near.join(states.lookup(states.frame.select("doc_id", "deleted")), "doc_id")
         outdated = touched.where(F.col("deleted") | F.col("tokenizer").isin(versions))
         return outdated.select("doc_id", *KEYS, *((-F.col(name)).alias(name) for name in MEASURES))
 
@@ -88,7 +109,9 @@ def _new_states(changes: DataFrame, counters: Sequence[TokenCounter]) -> Staged:
         changes.select(F.col("doc_id").cast("long"), state.alias("state"))
         .groupBy("doc_id", F.when(is_anonymous, F.col("state")).alias("anonymous"))
         .agg(F.max("state").alias("state"), F.count("*").alias("n_rows"))
-        .select("doc_id", "state.*", F.when(is_anonymous, F.col("n_rows")).otherwise(1).alias("n_docs"))
+        .select("doc_id", "state.*", F.when(is_anonymous, F.col("n_rows")).otherwise(1).alias("n_docs")),
+        lowest=F.min("doc_id"),
+        highest=F.max("doc_id"),
     )
 
 

@@ -60,6 +60,21 @@ def test_totals_follow_inserts_revisions_and_deletes_through_repeats_and_stops(s
         assert totals(ledger) == recount(row[:4] for row in corpus.values() if row[4] != "delete")
 
 
+def test_batches_after_a_snapshot_do_not_read_the_entries_before_it(spark, tmp_path):
+    batches = [
+        [(1, "a b c", "en", "web", "insert"), (2, "a", "en", "web", "insert"), (None, "a b", "en", "web", None)],
+        [(1, "a b c d", "en", "web", "revise"), (3, "a", "en", "web", "insert")],
+        [(2, None, None, None, "delete"), (3, "a b c d e", "de", "web", "revise")],
+    ]
+    for number, rows in enumerate(batches):
+        ledger = TokenLedger(spark, str(tmp_path), snapshot_every=2)
+        ledger.commit(f"batch {number}", frame(spark, CHANGES, rows), [word_counter()])
+    assert totals(ledger) == {("web", "en", "words"): (2, 10, 6), ("web", "de", "words"): (1, 9, 5)}
+    assert keyed(ledger.counts(), "doc_id", "n_tokens") == {None: 2, 1: 4, 3: 5}
+    read = {(file.split("/")[-3][:2], file.split("/")[-2]) for file in ledger.counts().inputFiles()}
+    assert read == {("v2", "snapshot"), ("v3", "entries")}
+
+
 def test_odd_rows_and_clashing_names(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
     rows = [(*row, "insert") for row in ODD_DOCUMENTS] + [(21, None, None, None, "delete")]
