@@ -9,20 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cartloom.llm.boosting import sigmoid
 from cartloom.llm.html_blocks import Block, Element, parse_blocks
 from cartloom.llm.html_features import block_features
 from cartloom.llm.min_cut import cheapest_labels
-from cartloom.llm.sampling import lowest_draws
-from cartloom.llm.texts import map_texts, or_empty
+from cartloom.llm.texts import map_texts
 
-# What each feature of `block_features` adds to the log-odds of content, until `train_block_classifier` refits it.
+# What each feature of `block_features` adds to the log-odds of content before training: see `html_training`.
 WEIGHTS = {
     "bias": -1.0,
     "length": 0.5,
@@ -42,7 +37,6 @@ WEIGHTS = {
 SMOOTHNESS = 1.5
 FARTHEST = 6
 COST_UNITS = 100
-MAX_TRAINING_BLOCKS = 50_000
 
 
 def extract_main_text(
@@ -61,34 +55,6 @@ def extract_main_text(
     return pages.withColumn("text", map_texts(extract, "string", "html"))
 
 
-def train_block_classifier(
-    pages: DataFrame, *, max_blocks: int = MAX_TRAINING_BLOCKS, pull: float = 0.1, steps: int = 500
-) -> dict[str, float]:
-    """Weights fitted to pages whose right ``text`` is known, by logistic regression on at most ``max_blocks``.
-
-    A block is content if it is one of the text's. Each weight is drawn to its default with strength ``pull``,
-    so features that the pages lack keep theirs. Pages without a text are ignored, and repeated ones each count.
-    """
-
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for html, text in (row for batch in batches for row in zip(*batch.columns)):
-            (blocks, elements), content = parse_blocks(html.as_py()), set(text.as_py().split("\n\n"))
-            features = [[float(row[name]) for name in WEIGHTS] for row in block_features(blocks, elements)]
-            if texts := [block.text for block in blocks]:
-                yield pa.record_batch({"text": texts, "features": features, "label": [x in content for x in texts]})
-
-    labelled = pages.where(F.col("text").isNotNull()).select(or_empty("html").alias("html"), "text")
-    blocks = labelled.mapInArrow(examples, "text string, features array<double>, label boolean")
-    sample = lowest_draws(blocks.select(F.xxhash64("*").alias("draw"), "features", "label"), max_blocks).toArrow()
-    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(WEIGHTS))
-    labels, defaults = sample["label"].to_numpy(), np.array([*WEIGHTS.values()])
-    # Steps by an upper bound on the curvature (Böhning and Lindsay, 1988) cannot overshoot.
-    step, weights = np.linalg.inv(features.T @ features / 4 + pull * np.eye(len(WEIGHTS))), defaults
-    for _ in range(steps):
-        weights = weights - step @ (features.T @ (sigmoid(features @ weights) - labels) + pull * (weights - defaults))
-    return dict(zip(WEIGHTS, weights.tolist()))
-
-
 def main_text(html: str, weights: Mapping[str, float] = WEIGHTS, smoothness: float = SMOOTHNESS) -> str:
     """The main text of one page."""
     blocks, elements = parse_blocks(html)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartloom.llm import decontamination, html_text, language_model, mixing, quality, sharding, simhash, url_filter
 from cartloom.llm.boosting import BoostedTrees
+from cartloom.llm.html_training import train_on_markup
 from cartloom.llm.texts import WORD, or_empty, text_digest
 from cartloom.sources.tables import small_table
 
@@ -130,8 +131,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, and its length in code points."""
-    extracted = html_text.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    """The main text of every page, by a classifier learned from the pages' markup, and its length in code points."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = html_text.extract_main_text(pages, train_on_markup(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_within_share(draw: Column, share: float) -> Column:
+    """Whether a 64-bit hash is in the lowest ``share`` of all its possible values."""
+    return draw / 2.0**64 + 0.5 <= share
+
+
 def lowest_draws(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows: those with the lowest ``draw``, which is a 64-bit hash.
 
     A first pass counts the rows. Thinning them to about twice the limit then keeps the final choice small,
     however many partitions there are.
     """
-    likely = F.col("draw") / 2.0**64 + 0.5 <= (2 * limit + 100) / max(rows.count(), 1)
+    likely = is_within_share(F.col("draw"), (2 * limit + 100) / max(rows.count(), 1))
     return rows.where(likely).orderBy("draw", *rows.drop("draw").columns).limit(limit).drop("draw")

@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartloom.llm.html_text import WEIGHTS, extract_main_text, main_text, train_block_classifier
+from cartloom.llm.html_text import WEIGHTS, extract_main_text, main_text
+from cartloom.llm.html_training import train_block_classifier, train_on_markup
 from cartloom.llm.min_cut import cheapest_labels
-from cartloom.llm.queries import page_texts
+from cartloom.llm.queries import page_texts, read_corpus_table
 from tests.helpers import frame, keyed
 from tests.llm.corpus import PAGES, assert_keeps_own_columns, prose, sample_rows, with_clashes
 
@@ -62,6 +63,13 @@ def test_layouts(layout):
     assert main_text(LAYOUTS[layout].format(**PARTS)).split("\n\n") == BLOCKS
 
 
+def test_weights_learned_from_one_layout_still_read_the_others(spark, sample_dir):
+    weights = train_on_markup(read_corpus_table(spark, sample_dir("0.01"), "pages"))
+    assert weights != WEIGHTS
+    extracted = {name: main_text(page.format(**PARTS), weights).split("\n\n") for name, page in LAYOUTS.items()}
+    assert extracted == dict.fromkeys(LAYOUTS, BLOCKS)
+
+
 def test_markup_within_an_article():
     page = """<article><h1> A&nbsp;&amp;\n B </h1><p>un<b>believ</b>able<br>&#x1F600; &lt;p&gt; <a href=x>see</a> it
         <ul><li>one<li>two</ul><blockquote>Said.</blockquote><table><tr><td>1<td>2</table>end<br><br>more</article>"""
@@ -88,6 +96,21 @@ def test_training_adapts_the_classifier_to_held_out_pages(spark):
     assert train_block_classifier(pages.limit(0)) == WEIGHTS
 
 
+def test_pages_with_markup_teach_the_classifier_to_read_pages_without(spark):
+    def page(seed, article, aside):
+        plea = f"<{aside}><p>Subscribe now</p></{aside}>"
+        return f"<div>{PARTS['links']}</div><{article}><h1>Title</h1><p>{sentence(seed)}</p>{plea}</{article}>"
+
+    rows = [(n, None, page(n, "article", "aside")) for n in range(40)] + [(None, None, None), (None, None, "<p>x")] * 2
+    pages = with_clashes(frame(spark, PAGES, rows))
+    weights = train_on_markup(pages, n_pages=30)
+    for seed in range(40, 50):
+        unmarked = page(seed, "div", "div")
+        assert main_text(unmarked, weights) == f"Title\n\n{sentence(seed)}" != main_text(unmarked)
+    assert train_on_markup(pages.repartition(7), n_pages=30) == pytest.approx(weights)
+    assert train_on_markup(pages.where("page_id IS NULL")) == train_on_markup(pages.limit(0)) == WEIGHTS
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.integers(-9, 9), min_size=7, max_size=7),
