@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.llm.joins import unused_name, with_lookup
-from cartloom.llm.templates import Templates
+from cartloom.llm.templates import WINDOWS_SCHEMA, Templates
 from cartloom.llm.texts import chunks, map_texts, or_empty, text_digest
 from cartloom.staging import Staged, checkpoint, lookup, stage
 
@@ -29,7 +29,8 @@ MAX_FILTER_BITS = 2**27
 class Matching:
     """When a text counts as holding an item.
 
-    Shared runs of ``window`` tokens must cover ``min_tokens`` of the item's tokens or ``min_share`` of them.
+    Shared runs of ``window`` tokens must cover ``min_tokens`` of the item's tokens or ``min_share`` of them. In
+    a template, a value of several tokens takes one place of the window, so "Tom" may become "Mary Ann".
     An item shorter than a window must occur whole, and one of fewer than ``min_item_tokens`` is not looked
     for, since it cannot be told from ordinary prose. Runs that match only as templates count if their slots
     are consistent: along a passage, each of the item's values must go with one value of the text and the
@@ -74,11 +75,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Staged:
     """A row per ``text_digest`` that holds items, with the best of them and its span from the text's ``origin``."""
     items = benchmark.select("item_id", or_empty().alias("text")).distinct()
-    n_tokens = map_texts(lambda texts: pa.array(Templates.of(texts).tokens.count()), "bigint")
-    lengths = items.select(F.least(n_tokens, F.lit(matching.window))).distinct().collect()
+    n_steps = F.explode(map_texts(lambda texts: Templates.of(texts).n_steps(), "array<bigint>")).alias("n_steps")
+    own_width = F.least("n_steps", F.lit(matching.window))
+    lengths = items.select(n_steps).select(own_width).distinct().collect()
     widths = sorted(width for (width,) in lengths if width >= min(matching.min_item_tokens, matching.window))
     item_windows = _windows(items.withColumn("wording", F.xxhash64("text")), widths, lambda keys: np.arange(len(keys)))
-    index = stage(item_windows.where(F.col("width") == F.least("n_tokens", F.lit(matching.window))))
+    index = stage(item_windows.where(F.col("width") == own_width))
 
     texts = docs.select(text_digest().alias("text_digest"), or_empty().alias("text"))
     windows = _windows(texts, widths, _bloom_filter(index))
@@ -93,15 +95,21 @@ def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, matching: Matchin
 
 
 def _arranged(hits: DataFrame) -> DataFrame:
-    """Each distinct text's hits by ``position`` from the first, at ``origin``, with a hash of them all."""
-    of_text = Window.partitionBy("text_digest")
+    """Each distinct text's hits in steps and tokens from the first, at ``origin``, with a hash of them all."""
+    of_text, templated = Window.partitionBy("text_digest"), F.size("fillers") > 0
+    origin = F.min("start").over(of_text)
+    first_step = F.when(templated, F.min(F.when(templated, F.col("step"))).over(of_text)).otherwise(origin)
+    places = {
+        "position": F.col("step") - first_step,
+        "first_token": F.col("start") - origin,
+        "last_token": F.col("stop") - 1 - origin,
+    }
     return (
-        hits.select("text_digest", "key", "width", "start", F.col("slots").alias("fillers"))
+        hits.select("text_digest", "key", "width", "step", "start", "stop", F.col("slots").alias("fillers"))
         .distinct()
-        .withColumn("origin", F.min("start").over(of_text))
-        .withColumn("position", F.col("start") - F.col("origin"))
-        .withColumn("arrangement", F.bit_xor(F.xxhash64("key", "position", "fillers")).over(of_text))
-        .drop("start")
+        .withColumns({"origin": origin, **places})
+        .withColumn("arrangement", F.bit_xor(F.xxhash64("key", *places, "fillers")).over(of_text))
+        .drop("step", "start", "stop")
     )
 
 
@@ -117,8 +125,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: Callable[[np.ndarr
                 owners = windows.pop("owner")
                 yield pa.record_batch({name: rows[name].take(owners) for name in names} | windows)
 
-    added = "n_tokens bigint, start bigint, width bigint, key bigint, slots array<bigint>"
-    return texts.mapInArrow(cut, f"{carried.schema.toDDL()}, {added}")
+    return texts.mapInArrow(cut, f"{carried.schema.toDDL()}, {WINDOWS_SCHEMA}")
 
 
 def _bloom_filter(index: Staged) -> Callable[[np.ndarray], np.ndarray]:
@@ -153,22 +160,22 @@ def _covered_items(hits: DataFrame, matching: Matching) -> DataFrame:
     A passage is the hits of one item at one offset in a text, so its lists are bounded by the item's length.
     """
     pair = ["arrangement", "item_id", "wording", "n_tokens", "width"]
-    offset, templated = F.col("position") - F.col("start"), F.size("slots") > 0
+    offset, templated = F.col("position") - F.col("step"), F.size("slots") > 0
+    span = [F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token")]
     passages = hits.groupBy(*pair, offset.alias("offset"), templated.alias("templated")).agg(
-        F.collect_set("start").alias("starts"),
+        F.collect_set(F.struct("start", "stop")).alias("runs"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "fillers")))).alias("bindings"),
+        *span,
     )
     n_values = F.least(*(F.size(F.array_distinct(F.col("bindings")[side])) for side in ("slots", "fillers")))
     consistent = passages.where(n_values >= matching.min_consistency * F.size("bindings"))
 
-    runs = F.transform("starts", lambda start: F.sequence(start, start + F.col("width") - 1))
+    runs = F.transform("runs", lambda run: F.sequence(run["start"], run["stop"] - 1))
     tokens = consistent.withColumn("token", F.explode(F.array_distinct(F.flatten(runs))))
-    place = F.col("offset") + F.col("token")
     covered = tokens.groupBy(*pair).agg(
         F.size(F.collect_set("token")).cast("long").alias("matched_tokens"),
         F.size(F.collect_set(F.when(~F.col("templated"), F.col("token")))).alias("literal_tokens"),
-        F.min(place).alias("first_token"),
-        F.max(place).alias("last_token"),
+        *span,
     )
     needed = F.least(F.lit(matching.min_tokens), matching.min_share * F.col("n_tokens"))
     reparameterised = (F.col("literal_tokens") < F.col("matched_tokens")).alias("reparameterised")

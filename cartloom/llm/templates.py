@@ -12,12 +12,17 @@ import xxhash
 
 from cartloom.llm.texts import Tokens, as_lists, ranges, split_words
 
-LITERAL, NUMBER, UNIT, NAME = range(4)
-PLACEHOLDERS = ["", "<number>", "<unit>", "<name>"]
+LITERAL, NUMBER, UNIT, NAME, PRONOUN = range(5)
+PLACEHOLDERS = ["", "<number>", "<unit>", "<name>", "<pronoun>"]
 MIN_LITERALS = 2
+WINDOWS_SCHEMA = (
+    "n_tokens bigint, n_steps bigint, step bigint, start bigint, stop bigint, width bigint, key bigint, "
+    "slots array<bigint>"
+)
 
 # A token is a number with its separators, a run of letters, or a sign that is a unit. All else is dropped.
 _TOKEN_OR_OTHER = r"(?s)(\pN+(?:[.,:/]\pN+)*|[\pL\pM]+|[\p{Sc}%°])|."
+_END_OF_CLAUSE = r"[.,;:!?][^\pL\pN]*$"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # English numbers that are written out.
@@ -36,9 +41,11 @@ UNIT_SYMBOLS = """
     mm cm m km inch inches ft foot feet mg g kg oz lb lbs ml l ms sec min h hr hrs
     yen usd eur gbp $ € £ ¥ % percent ° mph kph kw kwh hz kb mb gb
 """.split()
+# English pronouns that change along with a name.
+PRONOUNS = "he him his himself she her hers herself".split()
 # Words that open English sentences and questions, and are no names although they have a capital.
 OPENERS = """
-    a an the this that these those each every all some no i you he she it we they his her its their there
+    a an the this that these those each every all some no i you it we they its their there
     what which who whose when where why how if then so and but or as at after before by for from in of on to with
     is are was were do does did has have can will find calculate compute solve suppose given let
 """.split()
@@ -46,15 +53,20 @@ OPENERS = """
 
 @dataclass(frozen=True)
 class Templates:
-    """The lower-cased tokens of several texts, with the kind of each vocabulary entry."""
+    """The lower-cased tokens of several texts, with the kind of each vocabulary entry.
+
+    A text is read in *steps*. As it is written, each token is one. As a template, so is each value, however
+    many tokens it has ("Mary Ann", "twenty-five", "km/h"); ``heads`` are the tokens that begin these steps.
+    """
 
     tokens: Tokens
     kinds: np.ndarray
+    heads: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Templates:
-        """A name is a capitalised word that is no number, unit or common opener of a sentence."""
-        tokens = _tokenise(texts)
+        """A name is a capitalised word that is no number, unit, pronoun or common opener of a sentence."""
+        tokens, opens_clause = _tokenise(texts)
         lower = pc.utf8_lower(tokens.vocabulary)
 
         def among(words: list[str]) -> np.ndarray:
@@ -63,51 +75,74 @@ class Templates:
         is_number = np.asarray(pc.utf8_is_numeric(pc.utf8_slice_codeunits(lower, 0, 1))) | among(NUMBER_WORDS)
         is_unit = among([*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)])
         is_name = np.asarray(pc.utf8_is_title(tokens.vocabulary)) & ~among(OPENERS)
-        kinds = np.select([is_number, is_unit, is_name], [NUMBER, UNIT, NAME], LITERAL)
+        kinds = np.select([is_number, is_unit, among(PRONOUNS), is_name], [NUMBER, UNIT, PRONOUN, NAME], LITERAL)
+        in_order = kinds.astype(np.int8)[tokens.ids]
+        heads = np.flatnonzero((in_order == LITERAL) | (in_order != np.roll(in_order, 1)) | opens_clause)
         # In capitals the sharp s is written SS, so a copy in capitals is only found if both are spelt alike.
         folded = pc.replace_substring(lower, "ß", "ss")
-        return cls(Tokens(folded, tokens.ids, tokens.owners, tokens.n_texts), kinds)
+        return cls(Tokens(folded, tokens.ids, tokens.owners, tokens.n_texts), kinds, heads)
+
+    def n_steps(self) -> pa.Array:
+        """For each text, a list of its number of steps as it is written and as a template."""
+        both = np.column_stack([self.tokens.count(), self.tokens.count(self.heads)])
+        return as_lists(both.ravel(), np.full(len(both), 2))
 
     def windows(self, width: int, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[dict]:
-        """The runs of ``width`` tokens, as columns, for whose hashes ``wanted`` returns the index.
+        """The runs of ``width`` steps, as columns, for whose hashes ``wanted`` returns the index.
 
-        A run is given as it is written, without ``slots``. If it has placeholders and at least two other
-        tokens, it is given once more as a template, with the values of the placeholders in ``slots``.
+        A run begins at a ``step`` and covers the tokens from ``start`` to before ``stop``. Those of the text as
+        it is written have no ``slots``. Those of the template have the values of their placeholders there,
+        and are given only if they have a placeholder and at least two other tokens.
         """
         ids, owners, vocabulary = self.tokens.ids, self.tokens.owners, self.tokens.vocabulary
-        lengths = self.tokens.count()
-        first_of_text = np.cumsum(lengths) - lengths
+        text_starts = np.append(0, np.cumsum(self.tokens.count()))
         as_written = _hashes(np.asarray(vocabulary.cast(pa.large_binary())))
         as_template = np.where(self.kinds == LITERAL, as_written, _hashes(map(str.encode, PLACEHOLDERS))[self.kinds])
-        for hashes in (as_written, as_template):
-            keys = _window_hashes(hashes[ids], width)
-            starts = wanted(keys)
-            starts = starts[owners[starts] == owners[starts + width - 1]]
-            members = ids[starts[:, None] + np.arange(width)]
-            is_slot = np.zeros(members.shape, bool)
+        # A value is the sum of its tokens' hashes. "Her" may replace both "him" and "his", so pronouns are all alike.
+        sums = np.append(np.uint64(0), np.cumsum(np.where(self.kinds == PRONOUN, as_template, as_written)[ids]))
+        for hashes, heads in ((as_written, np.arange(len(ids))), (as_template, self.heads)):
+            keys = _window_hashes(hashes[ids[heads]], width)
+            steps = wanted(keys)
+            steps = steps[owners[heads[steps]] == owners[heads[steps + width - 1]]]
+            bounds = np.append(heads, len(ids))[steps[:, None] + np.arange(width + 1)]
+            is_slot = np.zeros((len(steps), width), bool)
             if hashes is as_template:
-                is_slot = self.kinds[members] != LITERAL
+                is_slot = self.kinds[ids[bounds[:, :-1]]] != LITERAL
                 telling = is_slot.any(axis=1) & ((~is_slot).sum(axis=1) >= MIN_LITERALS)
-                starts, members, is_slot = starts[telling], members[telling], is_slot[telling]
+                steps, bounds, is_slot = steps[telling], bounds[telling], is_slot[telling]
+            owner, first_steps = owners[bounds[:, 0]], np.searchsorted(heads, text_starts)
             yield {
-                "owner": owners[starts],
-                "n_tokens": lengths[owners[starts]],
-                "start": starts - first_of_text[owners[starts]],
-                "width": np.full(len(starts), width),
-                "key": keys[starts].view(np.int64),
-                "slots": as_lists(as_written[members[is_slot]].view(np.int64), is_slot.sum(axis=1)),
+                "owner": owner,
+                "n_tokens": np.diff(text_starts)[owner],
+                "n_steps": np.diff(first_steps)[owner],
+                "step": steps - first_steps[owner],
+                "start": bounds[:, 0] - text_starts[owner],
+                "stop": bounds[:, -1] - text_starts[owner],
+                "width": np.full(len(steps), width),
+                "key": keys[steps].view(np.int64),
+                "slots": as_lists(np.diff(sums[bounds])[is_slot].view(np.int64), is_slot.sum(axis=1)),
             }
 
 
-def _tokenise(texts: pa.Array) -> Tokens:
-    """Split at white space, then split each distinct word once, if it has anything but letters."""
+def _tokenise(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
+    """The tokens, and whether each is the first of its text or follows the end of a clause.
+
+    Texts are split at white space. Then each distinct word is split once, if it has anything but letters.
+    """
     words = split_words(texts)
-    mixed = pc.invert(pc.utf8_is_alpha(words.vocabulary))
-    spaced = pc.replace_substring_regex(words.vocabulary.filter(mixed), _TOKEN_OR_OTHER, r"\1 ")
-    parts = split_words(pc.replace_with_mask(words.vocabulary, mixed, spaced))
+    is_mixed = pc.invert(pc.utf8_is_alpha(words.vocabulary))
+    mixed = words.vocabulary.filter(is_mixed)
+    spaced = pc.replace_substring_regex(mixed, _TOKEN_OR_OTHER, r"\1 ")
+    parts = split_words(pc.replace_with_mask(words.vocabulary, is_mixed, spaced))
     n_parts = parts.count()
-    chosen = ranges((np.cumsum(n_parts) - n_parts)[words.ids], n_parts[words.ids])
-    return Tokens(parts.vocabulary, parts.ids[chosen], np.repeat(words.owners, n_parts[words.ids]), len(texts))
+    lengths = n_parts[words.ids]
+    chosen = ranges((np.cumsum(n_parts) - n_parts)[words.ids], lengths)
+    tokens = Tokens(parts.vocabulary, parts.ids[chosen], np.repeat(words.owners, lengths), len(texts))
+
+    ends_clause, opens_clause = np.zeros(len(words.vocabulary), bool), np.zeros(len(chosen) + 1, bool)
+    ends_clause[np.asarray(is_mixed)] = np.asarray(pc.match_substring_regex(mixed, _END_OF_CLAUSE))
+    opens_clause[np.r_[0, np.cumsum(tokens.count()), np.cumsum(lengths)[ends_clause[words.ids]]]] = True
+    return tokens, opens_clause[:-1]
 
 
 def _hashes(tokens) -> np.ndarray:

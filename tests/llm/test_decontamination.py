@@ -60,6 +60,21 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark, filter_bits,
     assert (rows[3].matched_tokens, rows[3].first_token, rows[3].last_token) == (41, 120, 160)
 
 
+def test_values_of_several_tokens_and_pronouns_fill_one_slot(spark):
+    ride = "{0} rides at {1} until {2} meets {3}, who lends {4} {5} apples. Then {0} halves {6} speed of {1}."
+    own = ride.format("Tom", "12 mph", "he", "Ann Lee", "him", "5", "his")
+    other = ride.format("Mary Ann", "twenty-five km/h", "she", "Omar", "her", "two hundred", "her")
+    mixed_up = other.replace("Then Mary Ann", "Then Mary Jo").replace("of twenty-five", "of twenty-one")
+    texts = [f"One two three: {other} Ida left.", other, "How old is Li today?", mixed_up, "How old is Li, Jo today?"]
+    benchmark = frame(spark, BENCHMARK, [(1, own), (2, "How old is Jo Ann Smith today?")])
+    flagged = flag_contaminated(documents(spark, numbered(texts)), benchmark).where("contaminated")
+    assert keyed(flagged, "doc_id", "item_id", "reparameterised", "matched_tokens", "first_token", "last_token") == {
+        0: (1, True, 23, 3, 31),
+        1: (1, True, 23, 0, 28),
+        2: (2, True, 7, 0, 4),
+    }
+
+
 def test_odd_rows_and_clashing_names(spark):
     leaks = [(None, QUESTION, None, None), *[(20, f"{QUESTION} {PASSAGE}", "en", "web")] * 2]
     docs, benchmark = with_clashes(documents(spark, ODD_DOCUMENTS + leaks)), frame(spark, BENCHMARK, ITEMS)
