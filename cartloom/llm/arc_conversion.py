@@ -48,9 +48,9 @@ def convert_archives(
     repeated records, go to the earlier file and place. Empty payloads are equal like any others.
 
     Identifiers follow from a record's file, place and content, so a rerun writes the same bytes. A record that
-    its file cuts short is kept and marked as truncated. Returns a row per ``arc_file``, and so none for an empty
-    folder, with its ``warc_file``, ``n_records``, ``n_revisits``, ``n_truncated`` and ``skipped_bytes``: those
-    that belong to no record.
+    its file, compressed or not, cuts short is kept and marked as truncated. Returns a row per ``arc_file``, and
+    so none for an empty folder, with its ``warc_file``, ``n_records``, ``n_revisits``, ``n_truncated`` and
+    ``skipped_bytes``: those that belong to no record.
     """
     if not list_archives(spark, warc_folder, ".warc").isEmpty():
         raise FileExistsError(f"{warc_folder} holds archives already")

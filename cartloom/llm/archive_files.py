@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import io
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -15,7 +16,11 @@ from cartloom.sources import folders
 from cartloom.sources.tables import small_table
 
 READ_BYTES = 2**24
+BUFFER_BYTES = 2**20
+# Deflate shrinks data about a thousandfold at best, so this many bytes inflate to little more than READ_BYTES.
+INFLATED_AT_ONCE = 2**14
 COMPRESSION_LEVEL = 3
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 
 def list_archives(spark: SparkSession, folder: str, extension: str) -> DataFrame:
@@ -28,10 +33,46 @@ def list_archives(spark: SparkSession, folder: str, extension: str) -> DataFrame
 
 @contextmanager
 def open_archive(file: str) -> Iterator[BinaryIO]:
-    """The file's bytes, decompressed as they are read."""
+    """The file's bytes, decompressed as they are read.
+
+    A compressed file that is cut short gives all that it still holds, as a plain one does. Any other damage to
+    it is an error that names the file.
+    """
     file_system, path = folders.arrow_path(file)
-    with file_system.open_input_stream(path, compression=None) as stream:
-        yield gzip.GzipFile(fileobj=stream, mode="rb") if file.endswith(".gz") else io.BufferedReader(stream)
+    with file_system.open_input_stream(path, compression=None, buffer_size=BUFFER_BYTES) as stream:
+        yield io.BufferedReader(_Joined(_inflate(stream, file)) if file.endswith(".gz") else stream)
+
+
+def _inflate(stream: BinaryIO, file: str) -> Iterator[bytes]:
+    """The content of gzip members, piece by piece. Zeros between members are padding."""
+    member = None
+    while compressed := stream.read(INFLATED_AT_ONCE):
+        while compressed := compressed if member else compressed.lstrip(b"\0"):
+            member = member or zlib.decompressobj(GZIP_FORMAT)
+            try:
+                yield member.decompress(compressed)
+            except zlib.error as error:
+                raise ValueError(f"{file} is damaged: {error}") from error
+            compressed = member.unused_data
+            if member.eof:
+                member = None
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of bytes as one stream."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self.pieces = filter(None, pieces)
+        self.rest = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        piece = self.rest or memoryview(next(self.pieces, b""))
+        n_bytes = min(len(buffer), len(piece))
+        buffer[:n_bytes], self.rest = piece[:n_bytes], piece[n_bytes:]
+        return n_bytes
 
 
 def read_declared(stream: BinaryIO, length: int) -> bytes:
@@ -51,7 +92,7 @@ def write_archive(file: str, records: Iterable[bytes]) -> None:
     file_system, path = folders.arrow_path(file)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     file_system.create_dir(path.rpartition("/")[0])
-    with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+    with file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
         for record in records:
             stream.write(gzip.compress(record, COMPRESSION_LEVEL, mtime=0) if file.endswith(".gz") else record)
     file_system.move(draft, path)

@@ -3,11 +3,13 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 
 import pytest
 
 from cartloom.llm.arc_conversion import TALLIES, convert_archives
+from cartloom.llm.archive_files import open_archive
 from cartloom.llm.warc import read_warc, resolve_revisits
 from tests.helpers import keyed
 
@@ -91,3 +93,29 @@ def test_damaged_repeated_concatenated_and_empty_files(spark, tmp_path):
     assert written.read_bytes().count(b"WARC-Truncated") == 1
     written.write_bytes(written.read_bytes().replace(b"\x00\xff", b"\x00\xfe", 1))
     assert read_warc(spark, str(tmp_path / "new")).where("NOT is_intact").count() == 1
+
+
+def test_a_compressed_file_that_is_cut_short_is_converted_as_far_as_it_goes(spark, tmp_path):
+    noise = random.Random(0).randbytes(100_000)
+    last = record("http://a.test/cut 192.0.2.1 19990101000000 image/gif", HTTP + noise)
+    (tmp_path / "a.arc.gz").write_bytes(b"".join(map(gzip.compress, [*VERSION_1[:2], last]))[:-40_000])
+    report = convert_archives(spark, str(tmp_path), str(tmp_path / "new"))
+    assert report.select(TALLIES).collect() == [(3, 0, 1, 0)]
+    payloads = keyed(read_warc(spark, str(tmp_path / "new")).where("is_intact"), "target_uri", "payload")
+    assert payloads["http://a.test/late"] == TRICKY
+    assert len(payloads["http://a.test/cut"]) > 59_000 and noise.startswith(payloads["http://a.test/cut"])
+
+
+def test_gzip_members_cut_anywhere_padded_or_damaged(tmp_path):
+    def content(compressed):
+        (tmp_path / "a.gz").write_bytes(compressed)
+        with open_archive(f"file:{tmp_path}/a.gz") as stream:
+            return stream.read()
+
+    members, whole = [gzip.compress(piece) for piece in VERSION_2], b"".join(VERSION_2)
+    compressed = b"".join(members)
+    starts = [content(compressed[:length]) for length in range(len(compressed) + 1)]
+    assert all(map(whole.startswith, starts)) and starts == sorted(starts) and starts[-1] == whole
+    assert content(bytes(40_000).join([*members, gzip.compress(b""), gzip.compress(LARGE), b""])) == whole + LARGE
+    with pytest.raises(ValueError, match="a.gz is damaged"):
+        content(members[0][:-8] + bytes(8) + members[1])
