@@ -90,7 +90,14 @@ def _literal_tokens(pattern: Column) -> Column:
 
 
 def _regex(pattern: Column) -> Column:
+    """Each piece between wildcards is an atomic group that takes its earliest match.
+
+    That leaves most room for the pieces after it, so no other match is tried, and the time stays linear in the
+    length of the address however many wildcards there are.
+    """
     escaped = F.regexp_replace(F.regexp_replace(pattern, r"\A\|\||\|\z", ""), r"[\p{Punct}&&[^*^]]", r"\\$0")
-    body = F.regexp_replace(F.replace(escaped, F.lit("^"), F.lit(r"(?:[^A-Za-z0-9]|\A|\z)")), r"\*+", ".*")
-    start = F.when(pattern.startswith("||"), r"\A(?:[^/?]*\.)?").otherwise("")
-    return F.concat(F.lit("(?s)"), start, body, F.when(pattern.endswith("|"), r"\z").otherwise("")).alias("regex")
+    separated = F.replace(escaped, F.lit("^"), F.lit(r"(?:\A|[^A-Za-z0-9]|\z)"))
+    pieces = F.regexp_replace(separated, r"\*+", ")(?>.*?")
+    start = F.when(pattern.startswith("||"), r"(?:[^/?]*?\.)??").otherwise(".*?")
+    end = F.when(pattern.endswith("|"), r"\z").otherwise("")
+    return F.concat(F.lit(r"(?s)\A(?>"), start, pieces, end, F.lit(")")).alias("regex")

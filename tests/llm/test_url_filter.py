@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 from cartloom.llm.queries import url_verdicts
 from cartloom.llm.url_filter import candidate_rules, judge_urls, site_rules
@@ -79,3 +80,22 @@ def test_repeated_rows_odd_rules_and_clashing_names(spark):
     assert verdicts == {("a.test", "block"): 6, ("z", "allow"): 2, (None, "allow"): 2}
     assert_keeps_own_columns(judged, "rule", "verdict")
     assert judge_urls(pages, odd.limit(0)).where("verdict = 'allow'").count() == len(urls)
+
+
+def test_every_short_pattern_fits_the_same_addresses_as_with_backtracking(spark):
+    def spellings(signs, longest):
+        return ["".join(chosen) for length in range(longest + 1) for chosen in product(signs, repeat=length)]
+
+    patterns = list(map("".join, product(["", "||"], spellings("a.*^", 4)[1:], ["", "|"])))
+    addresses = spellings("a./", 4)
+    rules = frame(spark, RULES, [(pattern, pattern, "block", 0) for pattern in patterns])
+    found = candidate_rules(frame(spark, "address string", zip(addresses)), rules).where("address RLIKE regex")
+    expected = {pair for pair in product(patterns, addresses) if fits(*pair)}
+    assert set(map(tuple, found.select("pattern", "address").collect())) == expected
+
+
+def test_many_wildcards_on_the_address_of_a_crawler_trap(spark):
+    trap = "http://a.test" + "/page" * 20_000
+    pages = frame(spark, PAGES, [(0, f"{trap}/ad/x", None), (1, f"{trap}/ad/x.gif", None)])
+    rules = frame(spark, RULES, [("banner", "/page/*/page/*/page/*/ad/*.gif|", "block", 0)])
+    assert keyed(judge_urls(pages, rules), "page_id", "verdict") == {0: "allow", 1: "block"}
