@@ -39,6 +39,7 @@ class DailyItemCounts:
             version = self.log.commit(
                 {"rows": logged.frame.sortWithinPartitions("day")}, batch=batch, days=sorted(logged.totals["days"])
             )
+        self.log.fold_manifests()
         counts = _daily_counts(read_days(self.log, "rows", _LOG, version.notes["days"]))
         # Ranges, which adaptive execution sizes, keep most days in one file and let several tasks write a large day.
         ranges = counts.repartitionByRange("scan_date", "item_id")

@@ -70,6 +70,7 @@ class OrderTable:
             lines = parse_lines(as_text_lines(read_files(self.spark, sizes))).where("line_class != 'empty'")
             typed = lines.select("file_name", "basket_id", "item_id", "line_class", *evidence("line_text"))
             self.table.commit({"lines": typed}, files=new)
+        self.table.fold_manifests()
         return new
 
     def rows(self) -> DataFrame:

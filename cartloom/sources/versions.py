@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from cartloom.sources import folders
 
+FOLDED_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Version:
@@ -48,7 +50,26 @@ class VersionedTable:
 
     def versions(self, after: int = 0, up_to: int | None = None) -> list[Version]:
         """The finished versions in a range of numbers, by default all, oldest first."""
-        return [self.version(number) for number in range(1, self.next_number())[after:up_to]]
+        numbers = range(1, self.next_number())[after:up_to]
+        for number in reversed(numbers):
+            may_be_folded = number % FOLDED_AT_ONCE == 0 and number - 1 not in self._seen
+            if may_be_folded and folders.exists(self.spark, self._fold(number)):
+                manifests = json.loads(folders.read_text(self.spark, self._fold(number)))
+                self._seen |= {manifest["number"]: Version(**manifest) for manifest in manifests}
+        return [self.version(number) for number in numbers]
+
+    def fold_manifests(self) -> None:
+        """Gather the newest manifests into one file, eight at a time and these again, if so many are due.
+
+        A writer that needs the whole history calls this after each commit. :meth:`versions` then reads a number
+        of files that is logarithmic in the versions. A fold that a stop left out costs only some more reads.
+        """
+        number, span = self.next_number() - 1, 1
+        while number and number % (span * FOLDED_AT_ONCE) == 0:
+            span *= FOLDED_AT_ONCE
+        if span > 1 and not folders.exists(self.spark, self._fold(number)):
+            manifests = [asdict(version) for version in self.versions(after=number - span)]
+            folders.create_text(self.spark, self._fold(number), json.dumps(manifests))
 
     def since(self, part: str, up_to: int | None = None) -> list[Version]:
         """The newest version that has a part and those after it, or all if none has it. No older one is read."""
@@ -122,5 +143,8 @@ class VersionedTable:
     def _manifest(self, number: int) -> str:
         return f"{self.path}/_versions/{number}.json"
 
+    def _fold(self, number: int) -> str:
+        return f"{self.path}/_folds/{number}.json"
+
     def _attempts(self, batch: str) -> str:
         return f"{self.path}/_batches/{hashlib.sha256(json.dumps(batch).encode()).hexdigest()}"

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cartloom.jobs.order_files import OrderTable
 from cartloom.sources import folders
 from cartloom.sources.sinks import write_csv, write_table
-from cartloom.sources.versions import VersionedTable
+from cartloom.sources.versions import FOLDED_AT_ONCE, VersionedTable
 from tests.helpers import frame, keyed, stopping_before_commit
 from tests.odd_warehouse import PRODUCT_NAMES
 
@@ -70,6 +71,32 @@ def test_a_batch_is_found_by_its_own_attempts_alone(spark, tmp_path):
     assert read_text.call_count == 2
 
 
+@pytest.mark.parametrize(("left_out", "n_reads"), [(None, 1 + 1 + 3), (16, 1 + 1 + 3), (64, 7 + 8 + 1 + 3)])
+def test_a_folded_history_is_read_from_few_files(spark, tmp_path, left_out, n_reads):
+    table, written = VersionedTable(spark, str(tmp_path)), []
+    table.fold_manifests()
+    for number in range(1, 76):
+        written.append(table.commit({}, days=[number]))
+        if number != left_out:
+            table.fold_manifests()
+    with patch.object(folders, "read_text", wraps=folders.read_text) as read_text:
+        assert VersionedTable(spark, str(tmp_path)).versions() == written
+    assert read_text.call_count == n_reads
+    assert VersionedTable(spark, str(tmp_path)).versions(after=5, up_to=20) == written[5:20]
+
+
+def test_an_order_table_knows_its_files_from_folded_manifests(spark, tmp_path):
+    orders, path = tmp_path / "orders", str(tmp_path / "table")
+    orders.mkdir()
+    for number in range(FOLDED_AT_ONCE):
+        (orders / f"{number}.tsv").write_text(f"{number}\t1\n")
+        assert OrderTable(spark, path).load(str(orders)) == [f"{number}.tsv"]
+    restarted = OrderTable(spark, path)
+    with patch.object(folders, "read_text", wraps=folders.read_text) as read_text:
+        assert (restarted.load(str(orders)), restarted.rows().count()) == ([], FOLDED_AT_ONCE)
+    assert read_text.call_count == 1
+
+
 def test_a_version_cannot_be_sealed_twice(spark, tmp_path):
     version = VersionedTable(spark, str(tmp_path)).commit({})
     with pytest.raises(FileExistsError):
