@@ -7,15 +7,20 @@ columns of these names. An empty table passes through every stage as an empty ta
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.llm.decontamination import drop_contaminated
 from cartloom.llm.mixing import cycled_weights, mix_sources
 from cartloom.llm.quality import drop_low_quality
 from cartloom.llm.queries import N_SHARDS, WEIGHT_CYCLE, quality_model, read_corpus_table
-from cartloom.llm.sharding import assign_shards
+from cartloom.llm.sharding import assign_shards, write_shards
 from cartloom.llm.simhash import drop_near_duplicates
-from cartloom.sources.sinks import write_table
+from cartloom.session import build_session
+from cartloom.sources import folders
+from cartloom.sources.versions import VersionedTable
 from cartloom.staging import work_folder
 
 
@@ -53,10 +58,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with each result written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, progress: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, with each result written as Parquet and read again.
+
+    The results go to the folder ``progress``, by default a new one in the shared folder. Given that folder
+    again, a stopped run goes on after its last finished stage. The input must not have changed in between.
+    """
+    results = VersionedTable(spark, progress or work_folder(spark, "corpus"))
+    origin, finished = folders.qualified(spark, sf_dir), results.latest()
+    if finished and finished.notes.get("origin") != origin:
+        raise ValueError(f"{progress} holds the progress of another corpus than {origin}")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    folder = work_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        version = results.find(name) or results.commit({name: stage(spark, docs, sf_dir)}, batch=name, origin=origin)
+        docs = results.read(name, version)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the shards of a corpus, as a script for Python or spark-submit."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mix and shard documents.")
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--progress", help="a folder for each stage's result, from which a stopped run goes on")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    if folders.exists(spark, arguments.output):
+        parser.error(f"{arguments.output} exists already")
+    sharded = run(spark, arguments.data_dir, arguments.progress)
+    write_shards(sharded, arguments.output)
+    print(f"{sharded.count()} documents written to {arguments.output}")
+
+
+if __name__ == "__main__":
+    main()
