@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from cartloom.llm import queries
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, stopping_before_commit
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
     assert_keeps_own_columns,
@@ -82,3 +82,27 @@ def test_each_stage_takes_odd_rows_and_clashing_names(spark, tmp_path, name, sta
     assert result.columns == docs.columns
     assert {row[:4] for row in result.collect()} <= set(ODD_DOCUMENTS)
     assert_keeps_own_columns(result, *(["shard", "slot"] if name == "sharding" else []))
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, progress = [], str(tmp_path / "progress")
+
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            started.append(doc_id)
+            return docs.where(f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(dropping, range(3)), corpus_pipeline.STAGES[-1]])
+    data_dir = write_corpus(tmp_path, documents=numbered(map(prose, range(5))))
+    with stopping_before_commit(lambda table, version: version.number == 2):
+        corpus_pipeline.run(spark, data_dir, progress)
+    corpus_pipeline.main([data_dir, str(tmp_path / "shards"), "--progress", progress])
+    assert started == [0, 1, 1, 2]
+    assert sorted(row.doc_id for row in spark.read.parquet(str(tmp_path / "shards")).collect()) == [3, 4]
+
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([data_dir, str(tmp_path / "shards")])
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), progress)
