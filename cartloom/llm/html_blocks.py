@@ -8,7 +8,13 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# HTML's elements that flow within a line, that have no end tag, and whose content is not text for reading.
+# HTML's elements that start a new block, that flow within a line, that have no end tag, and whose content is not
+# text for reading.
+BLOCK = frozenset(
+    """address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section summary
+    table tbody td tfoot th thead tr ul""".split()
+)
 INLINE = frozenset(
     """a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr picture q
     rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
@@ -23,6 +29,10 @@ ENDED_BY |= {"tr": {"td", "th", "tr"}, "body": {"head"}}
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
+_START_OF_MARKUP = re.compile(r"<[A-Za-z/!?]")
+# Python refuses to convert thousands of digits, and eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -45,10 +55,15 @@ class Block:
 
 
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The blocks that have text, and all block-level elements; both in page order. Two line breaks end a block."""
+    """The blocks that have text, and all block-level elements; both in page order.
+
+    Two line breaks end a block. A custom or foreign element flows within a line of text and is a block anywhere
+    else. As in browsers, a tag or comment that never ends is no text.
+    """
     parser = _BlockParser()
-    parser.feed(html.lstrip("\ufeff"))
-    parser.close()
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.lstrip("\ufeff")))
+    if not _START_OF_MARKUP.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.blocks, parser.elements
 
@@ -65,12 +80,13 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self.element = Element("", frozenset(), None, 0)
         self.elements, self.blocks = [self.element], []
-        self.pieces, self.link_chars, self.after_break = [], 0, False
+        self.pieces, self.link_chars, self.after_break, self.has_text = [], 0, False, False
         self.open, self.n_open, self.n_unread = [_OpenTag("")], Counter(), 0
 
     def handle_starttag(self, tag, attrs):
         attributes = {name: value or "" for name, value in attrs}
-        is_block = tag not in INLINE and tag not in UNREAD and not self.n_unread
+        in_line = self.has_text or self.element.tag == "p" or self.element.tag in HEADINGS
+        is_block = not self.n_unread and (tag in BLOCK if in_line else tag not in INLINE and tag not in UNREAD)
         if tag == "br" and not self.after_break:
             self.pieces.append(" ")
             self.after_break = True
@@ -92,6 +108,10 @@ class _BlockParser(HTMLParser):
         self.n_unread += tag in UNREAD
 
     def handle_endtag(self, tag):
+        if tag == "br":
+            self.pieces.append(" ")
+        elif tag == "p" and not self.n_unread:
+            self.end_block()
         closed = None if self.n_open[tag] else tag
         while closed != tag:
             closed, is_block, *_ = self.open.pop()
@@ -104,10 +124,15 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data):
         if not self.open[-1].is_hidden:
             self.pieces.append(data)
-            self.after_break &= data.isspace()
+            if not data.isspace():
+                self.after_break, self.has_text = False, True
             if self.open[-1].is_link:
                 self.link_chars += sum(map(len, data.split()))
 
+    def parse_comment(self, i, report=1):
+        # Browsers also end a comment at "--!>", and take "<!-->" for a whole one.
+        return _COMMENT.match(self.rawdata, i).end()
+
     def parse_marked_section(self, i, report=1):
         # Browsers read "<![...>" as a comment, whereas the base class refuses keywords that it does not know.
         return self.parse_bogus_comment(i, report)
@@ -115,4 +140,4 @@ class _BlockParser(HTMLParser):
     def end_block(self):
         if words := "".join(self.pieces).split():
             self.blocks.append(Block(" ".join(words), self.link_chars / sum(map(len, words)), self.element))
-        self.pieces, self.link_chars, self.after_break = [], 0, False
+        self.pieces, self.link_chars, self.after_break, self.has_text = [], 0, False, False

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cartloom.llm.html_blocks import parse_blocks
 from cartloom.llm.html_text import WEIGHTS, extract_main_text, main_text
 from cartloom.llm.html_training import train_block_classifier, train_on_markup
 from cartloom.llm.min_cut import cheapest_labels
@@ -52,6 +53,9 @@ LAYOUTS = {
     "short_main": "<main><h2>A title</h2>{first}{rest}</main><div>" + "{other}" * 12 + "</div>",
     "open_anchor": "<div><a name=top>{title}{first}{rest}</div>{links}",
     "in_a_form": "<form><nav>{links}</nav><div>{title}{first}{rest}</div></form>",
+    "custom_elements": "<x-bar class=menu>{other}</x-bar><x-story>{title}{first}<x-box class=ad>{other}</x-box>{rest}"
+    "</x-story>",
+    "cut_short": "<article>{title}{first}{rest}<p><a href='/next",
     "bare": "{links}{title}{first}{rest}{links}",
     "hidden": "<head><title>T</title><body><article>{title}<script>a='</p><p>b'</script><style>p{{}}</style>{first}"
     "<div hidden>{other}</div><p style='display: none'>x</p><noscript>{other}</noscript><!-- {other} -->{rest}",
@@ -76,6 +80,33 @@ def test_markup_within_an_article():
     assert main_text(page).split("\n\n") == "A & B|unbelievable 😀 <p> see it|one|two|Said.|1|2|end|more".split("|")
 
 
+SLOPPY_MARKUP = {
+    "custom_element": ("<p>It costs <x-price>5 euros</x-price> today.", ["It costs 5 euros today."]),
+    "foreign_elements": ("<p><meta itemprop=a>So <o:p></o:p><math><mi>x</mi><mo>=</mo>2</math>.", ["So x=2."]),
+    "custom_element_in_a_list": ("<li>Sent <x-time>now</x-time> by us<li>Next", ["Sent now by us", "Next"]),
+    "stray_end_tags": ("<div>one</p>two</br>three<br/>four</div>", ["one", "two three four"]),
+    "long_references": (f"<p title='&#{'7' * 5000};'>&#{'0' * 5000}65; &#{'1' * 5000};", ["A \ufffd"]),
+    "odd_comments": ("<p>a<!-->b<!--->c<!-- <p> --!>d<!-- never closed <p>e", ["abcd"]),
+    "text_at_the_end": ("<p>1 < 2 &amp", ["1 < 2 &"]),
+    "endless_tag": ("<p>Text." + "<a " * 100_000, ["Text."]),
+    "endless_comment": ("<p>Text." + "<!--x>" * 100_000, ["Text."]),
+    "endless_end_tag": ("<p>Text." + "</" * 100_000, ["Text."]),
+}
+
+
+@pytest.mark.parametrize("case", SLOPPY_MARKUP)
+def test_sloppy_markup_is_read_as_browsers_do(case):
+    page, texts = SLOPPY_MARKUP[case]
+    assert [block.text for block in parse_blocks(page)[0]] == texts
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from("<p> </p> <x> </x> <br> <li> <svg> <script> <!-- --> <![ <a < > ' &# 9 a.".split())))
+def test_any_soup_of_markup_gives_trimmed_blocks(pieces):
+    text = main_text("".join(pieces))
+    assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n") if block)
+
+
 def test_neighbours_keep_a_doubtful_block():
     page = "<div>{title}{first}<p><a href=x>The full report</a></p>{rest}</div>".format(**PARTS)
     assert "The full report" in main_text(page)
