@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from cartloom.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from cartloom.llm.sampling import lowest_draws
-from cartloom.llm.texts import Tokens, as_lists, as_struct, map_texts, split_words
+from cartloom.llm.texts import Tokens, as_lists, as_struct, map_texts, ranges, split_words
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MAX_TRAINING_ROWS = 20_000
+# Distinct words are counted block by block, since their share of a whole text falls as any prose grows longer.
+BLOCK_WORDS = 100
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 VERDICTS = {"base_failed": "boolean", "kept": "boolean", "quality_score": "double"}
@@ -127,7 +129,7 @@ def features_of(counts: Mapping[str, np.ndarray]) -> np.ndarray:
 
 
 def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Exact counts for each text."""
+    """Exact counts for each text. ``n_distinct_words`` is the sum over all its blocks."""
     words, lines = split_words(texts), Tokens.of(pc.split_pattern(texts, "\n"))
     word_ids = _ids_by_text(words)
     counts = {
@@ -136,7 +138,7 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_symbols": words.total(pc.count_substring_regex(words.vocabulary, r"[#*$%&|<>]")),
         "n_non_letters": words.total(pc.count_substring_regex(words.vocabulary, r"[^\pL\pM]")),
         "n_capital_words": words.total(pc.utf8_is_upper(words.vocabulary)),
-        "n_distinct_words": words.count(_is_first(word_ids)),
+        "n_distinct_words": words.count(_is_first(_ids_by_block(words))),
         "n_repeat_words": words.count(_in_repeated_window(word_ids)),
         "n_lines": lines.count(),
         "n_dup_lines": lines.count(~_is_first(_ids_by_text(lines))),
@@ -149,6 +151,13 @@ def _ids_by_text(tokens: Tokens) -> np.ndarray:
     return pd.factorize(tokens.owners * len(tokens.vocabulary) + tokens.ids)[0]
 
 
+def _ids_by_block(words: Tokens) -> np.ndarray:
+    """Like :func:`_ids_by_text`, for each block of ``BLOCK_WORDS`` words. A text's last block may be shorter."""
+    lengths = words.count()
+    blocks = np.cumsum(ranges(np.zeros_like(lengths), lengths) % BLOCK_WORDS == 0)
+    return pd.factorize(blocks * len(words.vocabulary) + words.ids)[0]
+
+
 def _is_first(ids: np.ndarray) -> np.ndarray:
     return np.diff(np.maximum.accumulate(ids), prepend=-1) > 0
 

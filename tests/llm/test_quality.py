@@ -3,10 +3,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartloom.llm.boosting import Boosting, fit_boosted_trees, sigmoid
-from cartloom.llm.quality import COUNTS, drop_low_quality, judge_quality, train_quality_model
+from cartloom.llm.quality import COUNTS, drop_low_quality, judge_quality, text_counts, train_quality_model
 from cartloom.llm.queries import read_corpus_table
 from tests.helpers import frame
 from tests.llm.corpus import (
@@ -59,6 +60,22 @@ def test_held_out_accuracy_on_documents_that_pass_the_base_rules(spark, sample_d
     assert outcomes[0, False] > 20 * outcomes[0, True]
 
 
+def test_clean_documents_are_kept_however_long(spark, sample_dir):
+    docs, labels = (read_corpus_table(spark, sample_dir("0.1"), name) for name in ("documents", "labels"))
+    # Made up for the test: clean prose, and junk of the same length behind a clean opening.
+    junk = " ".join(word for word in words(prose(2, 50_000)) for _ in range(4))
+    made_up = documents(spark, numbered([prose(1, 200_000), f"{prose(3, 500)} {junk}"]))
+    longest = docs.where("doc_id = 634").select(made_up.columns).union(made_up)
+    kept = drop_low_quality(longest, train_quality_model(docs, labels))
+    assert sorted(doc_id for (doc_id,) in kept.select("doc_id").collect()) == [0, 634]
+
+
+def test_distinct_words_are_counted_in_every_block_of_every_text():
+    texts = ["", "echo " * 250, "echo", prose(1, 100), " ", prose(1, 101), prose(2, 1234)]
+    expected = [sum(len(set(found[n : n + 100])) for n in range(0, len(found), 100)) for found in map(words, texts)]
+    assert text_counts(pa.array(texts))["n_distinct_words"].tolist() == expected
+
+
 def test_no_more_than_the_bound_is_learned_from(spark):
     docs = documents(spark, numbered(prose(n, 30) for n in range(400)) * 2)
     model = train_quality_model(docs, frame(spark, LABELS, [(n, 1) for n in range(400)] * 2), max_rows=25)
