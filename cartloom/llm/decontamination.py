@@ -31,10 +31,11 @@ class Matching:
 
     Shared runs of ``window`` tokens must cover ``min_tokens`` of the item's tokens or ``min_share`` of them. In
     a template, a value of several tokens takes one place of the window, so "Tom" may become "Mary Ann".
-    An item shorter than a window must occur whole, and one of fewer than ``min_item_tokens`` is not looked
-    for, since it cannot be told from ordinary prose. Runs that match only as templates count if their slots
-    are consistent: along a passage, each of the item's values must go with one value of the text and the
-    other way round, for a share of ``min_consistency`` of the pairs of values.
+    An item shorter than a window must occur whole. One of fewer than ``min_item_tokens`` places, arithmetic signs
+    included, cannot be told from ordinary prose, so it must also be a whole line or sentence, or several. Runs
+    that match only as templates count if their slots are consistent: along a passage, each of the item's values
+    must go with one value of the text and the other way round, for a share of ``min_consistency`` of the pairs
+    of values.
     """
 
     window: int = 8
@@ -78,18 +79,21 @@ def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, matching: Matchin
     n_steps = F.explode(map_texts(lambda texts: Templates.of(texts).n_steps(), "array<bigint>")).alias("n_steps")
     own_width = F.least("n_steps", F.lit(matching.window))
     lengths = items.select(n_steps).select(own_width).distinct().collect()
-    widths = sorted(width for (width,) in lengths if width >= min(matching.min_item_tokens, matching.window))
-    item_windows = _windows(items.withColumn("wording", F.xxhash64("text")), widths, lambda keys: np.arange(len(keys)))
+    widths, floor = sorted(width for (width,) in lengths if width), min(matching.min_item_tokens, matching.window)
+    worded = items.withColumn("wording", F.xxhash64("text"))
+    item_windows = _windows(worded, widths, lambda keys: np.arange(len(keys)), floor)
     index = stage(item_windows.where(F.col("width") == own_width))
 
     texts = docs.select(text_digest().alias("text_digest"), or_empty().alias("text"))
-    windows = _windows(texts, widths, _bloom_filter(index))
+    windows = _windows(texts, widths, _bloom_filter(index), floor)
     hits = checkpoint(_arranged(windows.join(index.lookup(index.frame.select("key")), "key", "semi")))
     pairs = hits.drop("text_digest", "origin").distinct().join(index.lookup(), ["key", "width"])
 
     matches = _covered_items(pairs, matching)
-    best = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *matches.drop("arrangement").columns))
-    found = matches.groupBy("arrangement").agg(F.count("*").alias("n_items"), best.alias("best"))
+    best = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *matches.drop("arrangement", "wording").columns))
+    # An item may be found in readings of several widths, and counts once.
+    n_items = F.count_distinct(F.struct("item_id", "wording"))
+    found = matches.groupBy("arrangement").agg(n_items.alias("n_items"), best.alias("best"))
     arrangements = hits.select("text_digest", "arrangement", "origin").distinct()
     return stage(arrangements.join(lookup(found), "arrangement").select("text_digest", "origin", "n_items", "best.*"))
 
@@ -113,15 +117,16 @@ def _arranged(hits: DataFrame) -> DataFrame:
     )
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _windows(
+    texts: DataFrame, widths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray], floor: int
+) -> DataFrame:
     """The wanted windows of each ``text``, with the other columns of its row."""
     carried = texts.drop("text")
     names = carried.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
-            templates = Templates.of(rows["text"])
-            for windows in (view for width in widths for view in templates.windows(width, wanted)):
+            for windows in Templates.of(rows["text"]).windows(widths, wanted, floor):
                 owners = windows.pop("owner")
                 yield pa.record_batch({name: rows[name].take(owners) for name in names} | windows)
 
@@ -162,7 +167,7 @@ def _covered_items(hits: DataFrame, matching: Matching) -> DataFrame:
     pair = ["arrangement", "item_id", "wording", "n_tokens", "width"]
     offset, templated = F.col("position") - F.col("step"), F.size("slots") > 0
     span = [F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token")]
-    passages = hits.groupBy(*pair, offset.alias("offset"), templated.alias("templated")).agg(
+    passages = hits.groupBy(*pair, "strict", offset.alias("offset"), templated.alias("templated")).agg(
         F.collect_set(F.struct("start", "stop")).alias("runs"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "fillers")))).alias("bindings"),
         *span,
@@ -180,5 +185,5 @@ def _covered_items(hits: DataFrame, matching: Matching) -> DataFrame:
     needed = F.least(F.lit(matching.min_tokens), matching.min_share * F.col("n_tokens"))
     reparameterised = (F.col("literal_tokens") < F.col("matched_tokens")).alias("reparameterised")
     return covered.where(F.col("matched_tokens") >= needed).select(
-        "arrangement", "item_id", "matched_tokens", reparameterised, "first_token", "last_token"
+        "arrangement", "item_id", "wording", "matched_tokens", reparameterised, "first_token", "last_token"
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,17 @@ PLACEHOLDERS = ["", "<number>", "<unit>", "<name>", "<pronoun>"]
 MIN_LITERALS = 2
 WINDOWS_SCHEMA = (
     "n_tokens bigint, n_steps bigint, step bigint, start bigint, stop bigint, width bigint, key bigint, "
-    "slots array<bigint>"
+    "slots array<bigint>, strict boolean"
 )
 
-# A token is a number with its separators, a run of letters, or a sign that is a unit. All else is dropped.
-_TOKEN_OR_OTHER = r"(?s)(\pN+(?:[.,:/]\pN+)*|[\pL\pM]+|[\p{Sc}%°])|."
+# Each arithmetic sign in the ways it is written, and the marks that end a sentence even if no space follows.
+_SIGNS = ["+", "-−–", "*×·⋅", "/÷", "^", "=", "<", ">", "≤", "≥", "≠"]
+_STOPS = "!?。！？："
+_MARKS = {mark: ord(ways[0]) for ways in _SIGNS for mark in ways} | dict.fromkeys(_STOPS, -1)
+# A token is a number with its separators, a run of letters, or a sign that is a unit. All else but marks is dropped.
+_TOKEN_OR_OTHER = r"(?s)(\pN+(?:[.,:/]\pN+)*|[\pL\pM]+|[\p{Sc}%°" + "".join(_MARKS).replace("-", r"\-") + "])|."
 _END_OF_CLAUSE = r"[.,;:!?][^\pL\pN]*$"
+_END_OF_SENTENCE = r"[.:…][^\pL\pN]*$"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # English numbers that are written out.
@@ -51,22 +57,35 @@ OPENERS = """
 """.split()
 
 
+class _Steps(NamedTuple):
+    """Steps in reading order. Each covers the tokens from its start to before its stop; a sign covers none."""
+
+    starts: np.ndarray
+    stops: np.ndarray
+
+
 @dataclass(frozen=True)
 class Templates:
     """The lower-cased tokens of several texts, with the kind of each vocabulary entry.
 
     A text is read in *steps*. As it is written, each token is one. As a template, so is each value, however
     many tokens it has ("Mary Ann", "twenty-five", "km/h"); ``heads`` are the tokens that begin these steps.
+
+    Both have a *strict* reading as well. There an arithmetic sign is a literal step of its own, and no value runs
+    on over a sign or the end of a line. ``signs`` has the code point of the sign before each token, or 0, and
+    ``breaks`` tells for each token, and for the end, whether a line or sentence ends before it.
     """
 
     tokens: Tokens
     kinds: np.ndarray
     heads: np.ndarray
+    signs: np.ndarray
+    breaks: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Templates:
         """A name is a capitalised word that is no number, unit, pronoun or common opener of a sentence."""
-        tokens, opens_clause = _tokenise(texts)
+        tokens, opens_clause, signs, breaks = _tokenise(texts)
         lower = pc.utf8_lower(tokens.vocabulary)
 
         def among(words: list[str]) -> np.ndarray:
@@ -77,22 +96,31 @@ class Templates:
         is_name = np.asarray(pc.utf8_is_title(tokens.vocabulary)) & ~among(OPENERS)
         kinds = np.select([is_number, is_unit, among(PRONOUNS), is_name], [NUMBER, UNIT, PRONOUN, NAME], LITERAL)
         in_order = kinds.astype(np.int8)[tokens.ids]
-        heads = np.flatnonzero((in_order == LITERAL) | (in_order != np.roll(in_order, 1)) | opens_clause)
+        heads = (in_order == LITERAL) | (in_order != np.roll(in_order, 1)) | opens_clause
+        # A sign stands between numbers, units or single letters, but not within "twenty-five" or "km/h".
+        is_operand = (is_number | is_unit | (np.asarray(pc.utf8_length(lower)) == 1))[tokens.ids]
+        is_word = np.asarray(pc.utf8_is_alpha(lower))[tokens.ids]
+        joins_words = ~heads & is_word & np.roll(is_word, 1) & ((signs == ord("-")) | (signs == ord("/")))
+        signs = signs * (is_operand & np.roll(is_operand, 1) & ~opens_clause & ~joins_words)
         # In capitals the sharp s is written SS, so a copy in capitals is only found if both are spelt alike.
         folded = pc.replace_substring(lower, "ß", "ss")
-        return cls(Tokens(folded, tokens.ids, tokens.owners, tokens.n_texts), kinds, heads)
+        return cls(Tokens(folded, tokens.ids, tokens.owners, tokens.n_texts), kinds, heads, signs, breaks)
 
     def n_steps(self) -> pa.Array:
-        """For each text, a list of its number of steps as it is written and as a template."""
-        both = np.column_stack([self.tokens.count(), self.tokens.count(self.heads)])
-        return as_lists(both.ravel(), np.full(len(both), 2))
+        """For each text, a list of its number of steps in each reading."""
+        readings = (self._steps(templated, strict) for templated in (False, True) for strict in (False, True))
+        counts = np.column_stack([self.tokens.count(steps.starts) for steps in readings])
+        return as_lists(counts.ravel(), np.full(len(counts), counts.shape[1]))
 
-    def windows(self, width: int, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[dict]:
-        """The runs of ``width`` steps, as columns, for whose hashes ``wanted`` returns the index.
+    def windows(self, widths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray], floor: int) -> Iterator[dict]:
+        """The runs of each width in steps, as columns, for whose hashes ``wanted`` returns the index.
 
         A run begins at a ``step`` and covers the tokens from ``start`` to before ``stop``. Those of the text as
         it is written have no ``slots``. Those of the template have the values of their placeholders there,
-        and are given only if they have a placeholder and at least two other tokens.
+        and are given only if they have a placeholder and at least two other steps.
+
+        Runs narrower than ``floor`` are read strictly, and given only if they are whole lines or sentences. The
+        others are read plainly, and strictly too in the texts where that makes a difference.
         """
         ids, owners, vocabulary = self.tokens.ids, self.tokens.owners, self.tokens.vocabulary
         text_starts = np.append(0, np.cumsum(self.tokens.count()))
@@ -100,49 +128,90 @@ class Templates:
         as_template = np.where(self.kinds == LITERAL, as_written, _hashes(map(str.encode, PLACEHOLDERS))[self.kinds])
         # A value is the sum of its tokens' hashes. "Her" may replace both "him" and "his", so pronouns are all alike.
         sums = np.append(np.uint64(0), np.cumsum(np.where(self.kinds == PRONOUN, as_template, as_written)[ids]))
-        for hashes, heads in ((as_written, np.arange(len(ids))), (as_template, self.heads)):
-            keys = _window_hashes(hashes[ids[heads]], width)
+
+        def runs(reading: _Steps, templated: bool, strict: bool, width: int) -> dict:
+            starts, stops = reading
+            hashes = (as_template if templated else as_written)[ids[starts]]
+            if strict:
+                # Inverted, so that a strict run never equals a plain one.
+                hashes = np.where(starts == stops, self.signs[starts].astype(np.uint64), ~hashes)
+            keys = _window_hashes(hashes, width)
             steps = wanted(keys)
-            steps = steps[owners[heads[steps]] == owners[heads[steps + width - 1]]]
-            bounds = np.append(heads, len(ids))[steps[:, None] + np.arange(width + 1)]
-            is_slot = np.zeros((len(steps), width), bool)
-            if hashes is as_template:
-                is_slot = self.kinds[ids[bounds[:, :-1]]] != LITERAL
+            steps = steps[owners[starts[steps]] == owners[starts[steps + width - 1]]]
+            if width < floor:
+                steps = steps[self.breaks[starts[steps]] & self.breaks[stops[steps + width - 1]]]
+            start, stop = (bounds[steps[:, None] + np.arange(width)] for bounds in reading)
+            is_slot = (self.kinds[ids[start]] != LITERAL) & (start < stop) & templated
+            if templated:
                 telling = is_slot.any(axis=1) & ((~is_slot).sum(axis=1) >= MIN_LITERALS)
-                steps, bounds, is_slot = steps[telling], bounds[telling], is_slot[telling]
-            owner, first_steps = owners[bounds[:, 0]], np.searchsorted(heads, text_starts)
-            yield {
+                steps, start, stop, is_slot = steps[telling], start[telling], stop[telling], is_slot[telling]
+            owner, first_steps = owners[start[:, 0]], np.searchsorted(starts, text_starts)
+            return {
                 "owner": owner,
                 "n_tokens": np.diff(text_starts)[owner],
                 "n_steps": np.diff(first_steps)[owner],
                 "step": steps - first_steps[owner],
-                "start": bounds[:, 0] - text_starts[owner],
-                "stop": bounds[:, -1] - text_starts[owner],
+                "start": start[:, 0] - text_starts[owner],
+                "stop": stop[:, -1] - text_starts[owner],
                 "width": np.full(len(steps), width),
                 "key": keys[steps].view(np.int64),
-                "slots": as_lists(np.diff(sums[bounds])[is_slot].view(np.int64), is_slot.sum(axis=1)),
+                "slots": as_lists((sums[stop] - sums[start])[is_slot].view(np.int64), is_slot.sum(axis=1)),
+                "strict": np.full(len(steps), strict),
             }
 
+        for templated in (False, True):
+            plain, strict = self._steps(templated, False), self._steps(templated, True)
+            differs = (self.tokens.count(plain.starts) != self.tokens.count(strict.starts))[owners[strict.starts]]
+            for width in widths:
+                if width < floor:
+                    yield runs(strict, templated, True, width)
+                else:
+                    yield runs(plain, templated, False, width)
+                    yield runs(_Steps(strict.starts[differs], strict.stops[differs]), templated, True, width)
+
+    def _steps(self, templated: bool, strict: bool) -> _Steps:
+        begins = self.heads if templated else np.ones_like(self.heads)
+        starts = np.flatnonzero(begins | self.breaks[:-1] | (self.signs > 0) if strict else begins)
+        if strict:
+            signed = np.flatnonzero(self.signs)
+            starts = np.insert(starts, np.searchsorted(starts, signed), signed)
+        return _Steps(starts, np.append(starts, len(begins))[1:])
 
-def _tokenise(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
-    """The tokens, and whether each is the first of its text or follows the end of a clause.
+
+def _tokenise(texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens, whether each opens a text or clause, the first sign before each, and the ``breaks``.
 
     Texts are split at white space. Then each distinct word is split once, if it has anything but letters.
     """
-    words = split_words(texts)
+    lines = pc.split_pattern(texts, "\n")
+    words = split_words(lines.flatten())
     is_mixed = pc.invert(pc.utf8_is_alpha(words.vocabulary))
     mixed = words.vocabulary.filter(is_mixed)
     spaced = pc.replace_substring_regex(mixed, _TOKEN_OR_OTHER, r"\1 ")
     parts = split_words(pc.replace_with_mask(words.vocabulary, is_mixed, spaced))
     n_parts = parts.count()
     lengths = n_parts[words.ids]
-    chosen = ranges((np.cumsum(n_parts) - n_parts)[words.ids], lengths)
-    tokens = Tokens(parts.vocabulary, parts.ids[chosen], np.repeat(words.owners, lengths), len(texts))
-
-    ends_clause, opens_clause = np.zeros(len(words.vocabulary), bool), np.zeros(len(chosen) + 1, bool)
-    ends_clause[np.asarray(is_mixed)] = np.asarray(pc.match_substring_regex(mixed, _END_OF_CLAUSE))
-    opens_clause[np.r_[0, np.cumsum(tokens.count()), np.cumsum(lengths)[ends_clause[words.ids]]]] = True
-    return tokens, opens_clause[:-1]
+    pieces = parts.ids[ranges((np.cumsum(n_parts) - n_parts)[words.ids], lengths)]
+    entries = pc.index_in(parts.vocabulary, pa.array(list(_MARKS), parts.vocabulary.type))
+    marks = np.asarray(pa.array(list(_MARKS.values()), pa.int16()).take(entries).fill_null(0))[pieces]
+    is_token = marks == 0
+    line_of = np.repeat(words.owners, lengths)[is_token]
+    owners = np.repeat(np.arange(len(texts)), lines.value_lengths().to_numpy())[line_of]
+    tokens = Tokens(parts.vocabulary, pieces[is_token], owners, len(texts))
+    n_before = np.append(0, np.cumsum(is_token))
+    word_ends = n_before[np.cumsum(lengths)]
+
+    def follows(ending: str) -> np.ndarray:
+        ends, found = np.zeros(len(words.vocabulary), bool), np.zeros(len(owners) + 1, bool)
+        ends[np.asarray(is_mixed)] = np.asarray(pc.match_substring_regex(mixed, ending))
+        found[np.r_[0, np.cumsum(tokens.count()), word_ends[ends[words.ids]]]] = True
+        return found
+
+    breaks, signs = follows(_END_OF_SENTENCE), np.zeros(len(owners) + 1, np.int16)
+    breaks[np.r_[np.flatnonzero(np.diff(line_of)) + 1, n_before[np.flatnonzero(marks < 0)]]] = True
+    first_signs = np.flatnonzero((marks > 0) & np.roll(is_token, 1))
+    signs[n_before[first_signs]] = marks[first_signs]
+    return tokens, follows(_END_OF_CLAUSE)[:-1], signs[:-1], breaks
 
 
 def _hashes(tokens) -> np.ndarray:

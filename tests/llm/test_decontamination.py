@@ -75,6 +75,27 @@ def test_values_of_several_tokens_and_pronouns_fill_one_slot(spark):
     }
 
 
+def test_short_and_arithmetic_items_are_found(spark):
+    items = ["What is 12 + 7?", "What is 128 * 46 - 17?", "Who wrote Hamlet?", "Photosynthesis", "天为什么蓝？", "?!"]
+    planted = {
+        "What is 12 + 7?": (0, False),
+        "she asked what is 12+7 and left": (0, False),
+        "What is twenty-five + two?": (0, True),
+        "What is 128 * 46 - 17?": (1, False),
+        "what is 128 46 17": (1, False),
+        f"{prose(1)} so what is 31 × 5 − 2 then {prose(2)}": (1, True),
+        f"{prose(3)} WHO WROTE HAMLET? {prose(4)}": (2, False),
+        "Question: Who wrote Hamlet? Nobody knows.": (2, False),
+        "Quiz\n- Who wrote Little Women\r\nAnswer below": (2, True),
+        "topics\nphotosynthesis\nand more": (3, False),
+        "他问。天为什么蓝？不知道。": (4, False),
+    }
+    clean = ["What is 12 - 7?", "What is 12?", "What is 3 * 4 / 5?", "he who wrote Hamlet", "on photosynthesis", "?!"]
+    docs, benchmark = documents(spark, numbered([*planted, *clean])), frame(spark, BENCHMARK, list(enumerate(items)))
+    found = keyed(flag_contaminated(docs, benchmark), "text", "item_id", "reparameterised", "n_items")
+    assert found == {text: (*item, 1) for text, item in planted.items()} | dict.fromkeys(clean, (None, None, 0))
+
+
 def test_odd_rows_and_clashing_names(spark):
     leaks = [(None, QUESTION, None, None), *[(20, f"{QUESTION} {PASSAGE}", "en", "web")] * 2]
     docs, benchmark = with_clashes(documents(spark, ODD_DOCUMENTS + leaks)), frame(spark, BENCHMARK, ITEMS)
