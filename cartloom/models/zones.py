@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.baskets import basket_members, item_supports
-from cartloom.staging import Staged, cached, stage
+from cartloom.staging import Staged, cached, parallelism, stage
 
 ITEMS_PER_TASK = 100_000
 PRICE_ROUNDS = 8
@@ -65,8 +65,9 @@ def _place(items: Staged, n_zones: int, even_load: float, slack: float) -> Stage
     """Give each item a ``zone_no``: the few heavy ones first, then the others in blocks that share the rest.
 
     An item is heavy if it outweighs a block's part of a zone's slack. Every other one thus fits somewhere.
+    There is at least one block per core, so the assignment may differ between clusters of different sizes.
     """
-    n_blocks = max(1, math.ceil(items.n_rows / ITEMS_PER_TASK))
+    n_blocks = max(parallelism(items.frame.sparkSession), math.ceil(items.n_rows / ITEMS_PER_TASK))
     rows = items.frame.select("item_id", "support_count", "pulls")
     is_heavy = F.col("support_count") > slack * even_load / (2 * n_blocks)
     schema = rows.withColumn("zone_no", F.lit(0)).schema.toNullable()
@@ -76,8 +77,9 @@ def _place(items: Staged, n_zones: int, even_load: float, slack: float) -> Stage
     def fill_block(block: pa.Table) -> pa.Table:
         return _fill(block, np.maximum(room, 0) * pc.sum(block["support_count"]).as_py() / light_load)[0]
 
-    blocks = rows.where(~is_heavy).withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
-    light = blocks.groupBy("block").applyInArrow(fill_block, schema)
+    blocks = rows.where(~is_heavy).withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)).cast("int"))
+    # Left to itself, adaptive execution would merge such small blocks into one task.
+    light = blocks.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(fill_block, schema)
     return stage(light.union(rows.sparkSession.createDataFrame(heavy, schema)))
 
 

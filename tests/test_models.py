@@ -5,15 +5,17 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartloom.models.clusters import cluster_baskets
 from cartloom.models.compression import compress_baskets, unusual_baskets
 from cartloom.models.copurchase import CoPurchaseModel, hide_one_item
 from cartloom.models.returns import ReturnModel
 from cartloom.models.vectors import item_vectors
-from cartloom.models.zones import picking_zones
+from cartloom.models.zones import _place, picking_zones
 from cartloom.plans import models
 from cartloom.plans.sql import WITH_RECEIPTS, with_baskets
+from cartloom.staging import stage
 from tests.helpers import TEXTBOOK, basket_frame, frame, keyed, run_sql
 
 LABELLED = "basket_id bigint, items array<bigint>, channel string, returned boolean"
@@ -167,6 +169,15 @@ def test_picking_zones_are_balanced_and_save_stops(spark, sample_dir, items_per_
     assert stops <= 0.8 * sum(8 * (1 - (7 / 8) ** len(items)) for (items,) in baskets)
 
 
+def test_a_small_assortment_is_placed_on_all_cores(spark):
+    rows = [(item, 1, pulls) for item, pulls in enumerate(np.random.default_rng(0).random((4000, 4)).tolist())]
+    items = stage(frame(spark, "item_id bigint, support_count bigint, pulls array<double>", rows))
+    placed = _place(items, n_zones=4, even_load=1000, slack=0.05).frame
+    by_task = keyed(placed.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
+    assert len(by_task) == spark.sparkContext.defaultParallelism and sum(by_task.values()) == 4000
+    assert max(Counter(keyed(placed, "item_id", "zone_no").values()).values()) <= 1050
+
+
 def test_an_item_heavier_than_a_zone_gets_one_to_itself(spark):
     baskets = basket_frame(spark, {n: {0, 1 + n % 9} for n in range(90)})
     zone = keyed(picking_zones(baskets, 4, passes=2), "item_id", "zone_no")
