@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,6 @@ from cartloom.functions.thresholds import Share, exact, min_count, ratio_at_leas
 from cartloom.operators.growth import grow_itemsets
 from cartloom.operators.mining import Mined
 from cartloom.operators.ranking import best_per_group, with_place
-from cartloom.sources.tables import small_table
 from cartloom.staging import cached, parallelism, stage
 
 
@@ -90,18 +89,23 @@ def _expected_pairs(baskets: DataFrame, min_support: Share, min_expected: Share)
 def _pairs_reaching(frequent_items: DataFrame, min_product: Fraction) -> DataFrame:
     """The pairs whose counts multiply to a minimum, without listing the others.
 
-    In the order of their counts, an item's partners are all from some place on. The frequent items are few
-    enough to collect: see :func:`pairs_of_frequent_items`.
+    In the order of their counts, an item's partners are all from some place on. That place is found by sorting
+    the count that each item needs of a partner together with the items' own counts.
     """
-    spark, ranked = frequent_items.sparkSession, sorted(frequent_items.select("support_count", "items").collect())
-    counts = [count for count, _ in ranked]
-    firsts = [max(place + 1, bisect_left(counts, min_product / count)) for place, count in enumerate(counts)]
-    schema = f"place int, items {frequent_items.schema['items'].dataType.simpleString()}, first int"
-    items = stage(small_table(spark, schema, [(place, row[1], firsts[place]) for place, row in enumerate(ranked)]))
+    spark, count = frequent_items.sparkSession, F.col("support_count")
+    items = stage(with_place(frequent_items.select(count, "items"), count, "items"), most=F.max(count))
+    # No pair exceeds the square of the largest count, so any higher minimum comes to the same.
+    product = min(math.ceil(min_product), (items.totals["most"] or 0) ** 2 + 1)
+    needed = F.call_function("div", times(product, 1) + count - 1, count)
+    entries = (F.struct(n.alias("n"), F.lit(is_own).alias("is_own")) for n, is_own in ((needed, False), (count, True)))
+    both = items.frame.select(F.col("items").alias("own"), F.col("place").alias("rank"), F.inline(F.array(*entries)))
+    # Needs fall as ranks rise. Before an item's need thus lie those of all later items, and the counts that miss it.
+    first = F.greatest(F.col("rank") + 1, F.col("place") - (items.n_rows - F.col("rank"))).alias("first")
+    firsts = with_place(both, "n", "is_own", F.desc("rank")).where(~F.col("is_own")).select("own", "rank", first)
+    partnered = stage(firsts.where(F.col("first") <= items.n_rows), n_pairs=F.sum(items.n_rows + 1 - F.col("first")))
     return (
-        items.frame.where(F.col("first") < len(counts))
-        .repartition(parallelism(spark, sum(len(counts) - first for first in firsts)), "place")
-        .select(F.col("items").alias("own"), F.explode(F.sequence("first", F.lit(len(counts) - 1))).alias("place"))
+        partnered.frame.repartition(parallelism(spark, partnered.totals["n_pairs"] or 0), "rank")
+        .select("own", F.explode(F.sequence("first", F.lit(items.n_rows))).alias("place"))
         .join(items.lookup(), "place")
         .select(F.sort_array(F.concat("own", "items")).alias("items"))
     )

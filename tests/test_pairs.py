@@ -2,13 +2,15 @@
 
 import math
 import random
+from fractions import Fraction
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartloom.operators.graph import connected_components, copurchase_rank
-from cartloom.operators.pairs import discoveries, significant_pairs
+from cartloom.operators.pairs import _pairs_reaching, discoveries, significant_pairs
 from cartloom.operators.ranking import with_place
 from cartloom.settings import configured
 from tests.helpers import basket_frame, frame, keyed, random_baskets, supports
@@ -36,6 +38,17 @@ def test_significant_pairs(spark):
     assert found[51, 52][0] == 0
 
 
+@pytest.mark.parametrize("min_product", [0, 36, Fraction(73, 2), 144, 10**40])
+def test_partners_are_found_without_collecting_the_items(spark, min_product):
+    count = {item: 1 + item * 7 % 12 for item in range(-10, 30)}
+    items = frame(spark, "items array<bigint>, support_count bigint", [([item], n) for item, n in count.items()])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        with patch.object(type(items), "collect", side_effect=AssertionError("the items were collected")):
+            pairs = _pairs_reaching(items, Fraction(min_product))
+    expected = [[a, b] for a, b in combinations(count, 2) if count[a] * count[b] >= min_product]
+    assert sorted(pair for (pair,) in pairs.collect()) == expected
+
+
 @pytest.mark.parametrize(
     ("p_values", "n_kept"), [([0.03, 0.03, 0.035, 0.9], 3), ([0.02, 0.03, 0.04, 0.9], 0), ([0.0, 0.0], 2), ([], 0)]
 )
