@@ -6,7 +6,7 @@ still extend it. One pass of the miner
 1. counts, with a partial aggregation, the items that extend each open branch;
 2. drops the other items from the baskets and orders the rest, rarest first, which leaves the hottest
    items the shortest tails;
-3. sends each new branch that is known to fit a task to one, which searches it to the end;
+3. sends each new branch that is known to fit a task to one, which searches a few at a time to the end;
 4. keeps the larger branches in Spark, merges their equal baskets, and splits them in the next pass.
 
 No task therefore holds more than a bounded amount of data, however hot an item, store or month is, and
@@ -35,6 +35,8 @@ from cartloom.operators.subsets import in_stripes
 from cartloom.settings import TASK_CELLS
 from cartloom.staging import Staged, cached, checkpoint, parallelism, stage
 
+SHARDS_PER_TASK = 16
+
 _STAYS_IN_SPARK, _ENDS_HERE = -1, -2
 
 
@@ -74,15 +76,15 @@ def grow_itemsets(
                 found.append(promising)
                 break
             described = {"rank": rank, "own_count": F.col(search.measures[0]), "goes_on": F.lit(search.goes_on(tally))}
-            branches, n_shards = _route(promising.withColumns(described), task_cells)
+            branches, n_tasks = _route(promising.withColumns(described), task_cells)
             found.append(branches.frame)
 
             trimmed = _trim(baskets, branches.lookup(branches.frame.where("goes_on")), keys, search)
             has_large = branches.totals["n_large"] > 0
             if has_large:
                 caches.enter_context(cached(trimmed))
-            if n_shards:
-                found.append(_finish_in_tasks(branches.frame, trimmed, n_shards, scope, search, max_size))
+            if n_tasks:
+                found.append(_finish_in_tasks(branches.frame, trimmed, n_tasks, scope, search, max_size))
             if not has_large:
                 break
 
@@ -121,10 +123,11 @@ def _first_tally(baskets: DataFrame, by: Sequence[str], min_count: int | Column,
 
 
 def _route(promising: DataFrame, task_cells: int) -> tuple[Staged, int]:
-    """Number the new branches and pack the small ones into shards; also return the number of shards.
+    """Number the new branches and pack the small ones into shards; also return the number of tasks for them.
 
     The small branches are dealt out in turn to one lane per core. A lane starts a new shard whenever its
-    load passes another multiple of the task limit, so no shard reaches twice that limit.
+    load passes another of ``SHARDS_PER_TASK`` parts of the task limit, so a shard is less than one such part
+    plus its last branch. Python holds one shard at a time; the others wait in Spark's sort, which can spill.
     """
     n_lanes = parallelism(promising.sparkSession)
     fits_a_task = F.col("goes_on") & (F.col("load") <= task_cells)
@@ -133,7 +136,7 @@ def _route(promising: DataFrame, task_cells: int) -> tuple[Staged, int]:
         "n_small": F.count(small_load),
         "n_large": F.count(F.when(F.col("shard") == _STAYS_IN_SPARK, 1)),
         "small_load": F.sum(small_load),
-        "last_shard": F.max("shard"),
+        "last_task": F.max(_task_of_shard(n_lanes)),
     }
 
     def in_shards(branches: DataFrame, shard: Column) -> Staged:
@@ -144,10 +147,17 @@ def _route(promising: DataFrame, task_cells: int) -> tuple[Staged, int]:
     branches = in_shards(numbered, F.pmod(F.hash(F.spark_partition_id()) + F.col("branch"), F.lit(n_lanes)))
     if not branches.totals["n_small"]:
         return branches, 0
-    if branches.totals["small_load"] > task_cells:
+    if branches.totals["small_load"] * SHARDS_PER_TASK > task_cells:
         load_before = F.sum(small_load).over(Window.partitionBy("shard").orderBy("branch")) - small_load
-        branches = in_shards(branches.frame, F.col("shard") + n_lanes * F.floor(load_before / task_cells))
-    return branches, branches.totals["last_shard"] + 1
+        place_in_lane = F.floor(load_before * SHARDS_PER_TASK / task_cells)
+        branches = in_shards(branches.frame, F.col("shard") + n_lanes * place_in_lane)
+    return branches, branches.totals["last_task"] + 1
+
+
+def _task_of_shard(n_lanes: int) -> Column:
+    """Successive shards of a lane share a task, whose load stays below twice the task limit."""
+    shard = F.col("shard")
+    return (shard % n_lanes + n_lanes * F.floor(shard / (n_lanes * SHARDS_PER_TASK))).cast("int")
 
 
 def _trim(baskets: DataFrame, branches: DataFrame, keys: Sequence[str], search: SupportSearch) -> DataFrame:
@@ -173,7 +183,7 @@ def _trim(baskets: DataFrame, branches: DataFrame, keys: Sequence[str], search:
 
 
 def _finish_in_tasks(
-    branches: DataFrame, trimmed: DataFrame, n_shards: int, scope: list[str], search: SupportSearch, max_size: float
+    branches: DataFrame, trimmed: DataFrame, n_tasks: int, scope: list[str], search: SupportSearch, max_size: float
 ) -> DataFrame:
     """Send each basket once to every shard that has a branch in it, and search the shards."""
     unneeded = F.array_position("shards", F.col("shard")).cast("int") - 2
@@ -189,15 +199,19 @@ def _finish_in_tasks(
     )
     small = branches.where(F.col("shard") >= 0).select(*scope, *BRANCH_COLUMNS)
     layout = small.select(*scope, "items", *(F.lit(0).cast("long").alias(name) for name in search.measures))
+    basket_columns = baskets.drop("shard").columns
 
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        own = rows.select([*scope, *BRANCH_COLUMNS]).filter(rows["branch"].is_valid())
-        rows = rows.filter(rows["branch"].is_null())
-        yield from finish_branches(own, rows, search, max_size)
-
-    shards = small.unionByName(baskets, allowMissingColumns=True).repartitionById(n_shards, "shard")
-    return shards.groupBy("shard").applyInArrow(search_shard, layout.schema.toNullable())
+        own, rows = [], []
+        for batch in batches:
+            own.append(batch.select([*scope, *BRANCH_COLUMNS]).filter(batch["branch"].is_valid()))
+            rows.append(batch.select(basket_columns).filter(batch["branch"].is_null()))
+        yield from finish_branches(pa.Table.from_batches(own), pa.Table.from_batches(rows), search, max_size)
+
+    task = _task_of_shard(parallelism(branches.sparkSession))
+    shards = small.unionByName(baskets, allowMissingColumns=True).withColumn("task", task)
+    shards = shards.repartitionById(n_tasks, "task").groupBy("shard", "task")
+    return shards.applyInArrow(search_shard, layout.schema.toNullable())
 
 
 def _tails_of_large_branches(trimmed: DataFrame, search: SupportSearch) -> DataFrame:
