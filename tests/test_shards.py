@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from cartloom.operators.branches import finish_branches
-from cartloom.plans import criteria, pairs
+from cartloom.plans import criteria, itemsets, pairs
 from cartloom.settings import TASK_CELLS, configured
 from tests.helpers import assert_matches_sql
 from tests.odd_warehouse import odd_tables, write_warehouse
@@ -17,6 +17,7 @@ TASK_LIMIT = 2500
 STATEMENTS = {
     pairs.copurchase_rank: pairs.COPURCHASE_RANK_SQL,
     criteria.cross_level_itemsets: criteria.CROSS_LEVEL_ITEMSETS_SQL,
+    itemsets.write_itemsets: itemsets.ITEMSET_REPORT_SQL,
 }
 
 
