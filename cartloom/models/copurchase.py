@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,9 +14,10 @@ from cartloom.operators.baskets import basket_members, item_supports
 from cartloom.operators.pairs import both_ways, pair_counts
 from cartloom.operators.ranking import best_per_group, with_place
 from cartloom.sources.versions import VersionedTable
-from cartloom.staging import cached, lookup
+from cartloom.staging import cached, lookup, parallelism, stage
 
 POPULARITY_WEIGHT = 0.25
+SCORES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -71,10 +73,18 @@ class CoPurchaseModel:
 
         An item without a link has only its popularity. So for an owner of n items, no such item beyond
         the n + ``limit`` most popular can make the list.
+
+        There are many more scores than holdings, so they are counted first and the tasks grow in number with them.
         """
-        # With an owner's rows side by side, their scores merge before the shuffle.
-        holdings = holdings.repartition(owner)
-        linked = holdings.join(lookup(self.links), "item_id").select(
+        links = stage(self.links)
+        n_links = links.lookup(links.frame.groupBy("item_id").agg(F.count("*").alias("n_links")))
+        # Beside its links, a holding brings one popular item and the row that marks it as held.
+        n_scores = F.sum(F.coalesce("n_links", F.lit(0)) + 2) + limit * F.approx_count_distinct(owner)
+        n_scores = holdings.join(n_links, "item_id", "left").agg(n_scores).first()[0] or 0
+        n_tasks = max(parallelism(holdings.sparkSession), math.ceil(n_scores / SCORES_PER_TASK))
+
+        holdings = holdings.repartition(n_tasks, owner)
+        linked = holdings.join(links.lookup(), "item_id").select(
             owner, F.col("partner_id").alias("item_id"), (F.col("weight") * F.col("chance")).alias("score")
         )
         popular = (
@@ -88,6 +98,7 @@ class CoPurchaseModel:
         scores = (
             linked.union(popular)
             .union(held)
+            .repartition(n_tasks, owner)
             .groupBy(owner, "item_id")
             .agg(combine("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_held"))
             .where(~F.col("is_held"))

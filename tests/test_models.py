@@ -182,3 +182,19 @@ def test_an_item_heavier_than_a_zone_gets_one_to_itself(spark):
     baskets = basket_frame(spark, {n: {0, 1 + n % 9} for n in range(90)})
     zone = keyed(picking_zones(baskets, 4, passes=2), "item_id", "zone_no")
     assert len(zone) == 10 and list(zone.values()).count(zone[0]) == 1
+
+
+def test_scoring_takes_more_tasks_as_the_baskets_grow(spark, every_mode):
+    links = [(a, b, 1 / (2 + b)) for a in range(20) for b in range(20) if a != b]
+    model = CoPurchaseModel(
+        frame(spark, "item_id bigint, partner_id bigint, chance double", links),
+        frame(spark, "item_id bigint, chance double, place bigint", [(item, 0.01, item + 1) for item in range(20)]),
+    )
+    for n_baskets in (200, 800):
+        baskets = {n: {n % 20, n % 7} for n in range(n_baskets)}
+        with patch("cartloom.models.copurchase.SCORES_PER_TASK", 2000, create=True):
+            guesses = model.complete(basket_frame(spark, baskets), 1).withColumn("task", F.spark_partition_id())
+        found = keyed(guesses, "basket_id", "item_id", "task")
+        expected = {n: min(set(range(20)) - held) for n, held in baskets.items()}
+        assert {n: item for n, (item, _) in found.items()} == expected
+        assert max(Counter(task for _, task in found.values()).values()) < 100
