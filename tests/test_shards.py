@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from cartloom.operators.branches import finish_branches
-from cartloom.plans import criteria, itemsets, maintenance, pairs
+from cartloom.plans import criteria, itemsets, maintenance, models, pairs
 from cartloom.settings import TASK_CELLS, configured
 from tests.helpers import assert_matches_sql
 from tests.odd_warehouse import odd_tables, write_warehouse
@@ -19,6 +19,7 @@ STATEMENTS = {
     criteria.cross_level_itemsets: criteria.CROSS_LEVEL_ITEMSETS_SQL,
     itemsets.write_itemsets: itemsets.ITEMSET_REPORT_SQL,
     maintenance.refresh_itemsets_with_new_rows: maintenance.REFRESHED_ITEMSETS_SQL,
+    models.return_classifier: None,
 }
 
 
