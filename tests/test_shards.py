@@ -21,6 +21,7 @@ STATEMENTS = {
     maintenance.refresh_itemsets_with_new_rows: maintenance.REFRESHED_ITEMSETS_SQL,
     models.return_classifier: None,
     pairs.copurchase_groups: pairs.COPURCHASE_GROUPS_SQL,
+    models.compression_code_table: None,
 }
 
 
