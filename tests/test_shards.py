@@ -22,6 +22,7 @@ STATEMENTS = {
     models.return_classifier: None,
     pairs.copurchase_groups: pairs.COPURCHASE_GROUPS_SQL,
     models.compression_code_table: None,
+    models.shopper_recommendations: None,
 }
 
 
