@@ -16,6 +16,7 @@ from cartloom.staging import stage
 from cartloom.streaming.job import Outcome, StreamJob
 
 FEEDS = ("scans", "receipts")
+WINDOWS_PER_PERIOD = 8
 
 
 class StoreItemCounts(StreamJob):
@@ -23,6 +24,7 @@ class StoreItemCounts(StreamJob):
 
     Watermarks bound all state to about twice that gap. Scans that arrive together enter the join as one
     row, and its key includes the period of arrival, which spreads a basket id that never stops sending.
+    A receipt is kept once for each period that its window of two gaps touches, so a period is many windows long.
     Spark may drop a row that breaks the order of arrival; :meth:`n_out_of_order` counts all such rows.
     """
 
@@ -43,9 +45,9 @@ class StoreItemCounts(StreamJob):
         """
         feeds = zip(FEEDS, (scans, receipts))
         arrivals = [feed.select(F.lit(name).alias("feed"), "received_at") for name, feed in feeds]
+        length = self._windows_per_period() * 2 * self.max_gap // timedelta(microseconds=1)
 
         def period(arrival: Column) -> Column:
-            length = 2 * self.max_gap // timedelta(microseconds=1)
             return F.call_function("div", F.unix_micros(arrival), F.lit(length))
 
         # An interval in seconds is a fixed length; one in days would follow daylight saving.
@@ -55,7 +57,7 @@ class StoreItemCounts(StreamJob):
             _with_arrival(receipts.where("store_id IS NOT NULL"), "receipt_arrival", "basket_id", "store_id")
             .dropDuplicates()
             .withColumnRenamed("basket_id", "receipt_id")
-            .withColumn("receipt_period", F.explode(F.array(period(earliest), period(latest))))
+            .withColumn("receipt_period", F.explode(F.sequence(period(earliest), period(latest))))
         )
         rows = complete_rows(scans).select("basket_id", "received_at", "item_id")
         uploads = rows.mapInArrow(_combine_scans, "basket_id bigint, received_at timestamp_ntz, items array<bigint>")
@@ -86,13 +88,14 @@ class StoreItemCounts(StreamJob):
         new_baskets = baskets.frame.where(F.size("counted") == 0).select("store_id", F.lit(1))
         items, stores = self.stored("items").union(new_items), self.stored("stores").union(new_baskets)
         may_grow = F.col("deadline") >= (baskets.totals["clock"] or 0)
+        n_behind = self.n_out_of_order() + events.totals["n_behind"]
         return Outcome(
             {
                 "items": items.groupBy("store_id", "item_id").agg(*sums("support_count")),
                 "stores": stores.groupBy("store_id").agg(*sums("store_baskets")),
                 "recent": baskets.frame.where(may_grow).select(*recent.columns),
             },
-            events.totals | {"n_behind": self.n_out_of_order() + events.totals["n_behind"]},
+            events.totals | {"n_behind": n_behind, "windows_per_period": self._windows_per_period()},
         )
 
     def n_out_of_order(self) -> int:
@@ -104,6 +107,11 @@ class StoreItemCounts(StreamJob):
         items = self.stored("items").join(self.stored("stores"), "store_id")
         return items.where(F.col("support_count") >= min_count_column("store_baskets", min_support, floor))
 
+    def _windows_per_period(self) -> int:
+        """The keys of the join's state depend on this, so a job keeps what it began with: one, if not noted."""
+        notes = self.notes()
+        return notes.get("windows_per_period", 1) if notes else WINDOWS_PER_PERIOD
+
 
 def _combine_scans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Group each batch on its own. A streaming aggregation before a join would hold the newest rows back."""

@@ -250,6 +250,32 @@ def test_the_join_forgets_old_rows_but_none_that_can_still_match(spark, tmp_path
     assert job.stored("recent").count() == 4
 
 
+def test_the_join_keeps_most_receipts_once_and_matches_across_periods(spark, tmp_path):
+    paid = [datetime(2025, 1, 1) + timedelta(hours=12 * n) for n in range(128)]
+    receipts = [(n, None, 1, None, None, time, None) for n, time in enumerate(paid)]
+    scans = [(n, h, 1, 1, None, time + timedelta(hours=h)) for n, time in enumerate(paid) for h in (-25, -24, 24, 25)]
+    for name, rows in {"basket_items": scans, "receipts": receipts}.items():
+        frame(spark, name, rows).write.parquet(str(tmp_path / name))
+    job = StoreItemCounts(spark, str(tmp_path / "job"))
+    job.catch_up(*(read_feed(spark, str(tmp_path / x), x) for x in ("basket_items", "receipts")), state_partitions=1)
+    assert keyed(job.frequent_items(0.001), "item_id", "support_count") == {-24: len(paid), 24: len(paid)}
+    state = spark.read.format("statestore").options(operatorId=0, joinSide="right").load(f"{job.path}/checkpoint")
+    assert state.count() < 1.2 * len(paid)
+
+
+def test_a_job_keeps_the_periods_that_it_began_with(spark, tmp_path):
+    paid = datetime(2025, 1, 1)
+    frame(spark, "receipts", [(1, None, 1, None, None, paid, None)]).write.parquet(str(tmp_path / "receipts"))
+    for item, n_windows in enumerate([1, 8]):
+        scans = frame(spark, "basket_items", [(1, item, 1, 1, None, paid + timedelta(hours=item))])
+        scans.write.parquet(str(tmp_path / "basket_items"), "append")
+        feeds = [read_feed(spark, str(tmp_path / name), name) for name in ("basket_items", "receipts")]
+        with patch("cartloom.streaming.stores.WINDOWS_PER_PERIOD", n_windows):
+            job = StoreItemCounts(spark, str(tmp_path / "job"))
+            job.catch_up(*feeds, state_partitions=1)
+    assert keyed(job.frequent_items(1), "item_id", "support_count") == {0: 1, 1: 1}
+
+
 def test_the_gap_to_a_receipt_ignores_daylight_saving(spark, tmp_path):
     # In the session's zone, the clocks change in the night after each of these.
     paid = [datetime(2025, 3, 29, 12), datetime(2025, 10, 25, 12)]
