@@ -25,6 +25,7 @@ STATEMENTS = {
     models.shopper_recommendations: None,
     pairs.bought_together: pairs.BOUGHT_TOGETHER_SQL,
     criteria.high_revenue_itemsets: criteria.HIGH_REVENUE_ITEMSETS_SQL,
+    models.compressing_itemsets: None,
 }
 
 
