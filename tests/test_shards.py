@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from cartloom.operators.branches import finish_branches
-from cartloom.plans import criteria, itemsets, maintenance, models, pairs
+from cartloom.plans import criteria, itemsets, maintenance, models, pairs, segments
 from cartloom.settings import TASK_CELLS, configured
 from tests.helpers import assert_matches_sql
 from tests.odd_warehouse import odd_tables, write_warehouse
@@ -27,6 +27,7 @@ STATEMENTS = {
     criteria.high_revenue_itemsets: criteria.HIGH_REVENUE_ITEMSETS_SQL,
     models.compressing_itemsets: None,
     criteria.constrained_itemsets: criteria.CONSTRAINED_ITEMSETS_SQL,
+    segments.return_rules: segments.RETURN_RULES_SQL,
 }
 
 
