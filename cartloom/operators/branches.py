@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartloom.operators.searches import Arrays, SupportSearch
+from cartloom.operators.searches import Arrays, SupportSearch, sum_by
 
 BRANCH_COLUMNS = ["shard", "branch", "own_count", "min_count", "items"]
 CELLS_PER_STEP = 100_000
@@ -26,6 +26,26 @@ class _Prefixes(NamedTuple):
     min_count: np.ndarray
 
 
+def merge_equal_rows(baskets: pa.RecordBatch, search: SupportSearch) -> pa.RecordBatch:
+    """One row, with the sums of their weights, for all the baskets that a search cannot tell apart.
+
+    Only the few still commoner items follow a common one, so the largest branches shrink the most.
+    """
+    if not len(baskets):
+        return baskets
+    sizes = pc.list_value_length(baskets["items"]).to_numpy()
+    columns = [_flat(baskets[name]) for name in ("branches", *search.cell_columns)]
+    columns += [np.repeat(baskets[name].to_numpy(zero_copy_only=False), sizes) for name in search.basket_columns]
+    codes = np.column_stack([pd.factorize(column)[0] for column in columns])
+    # Arrow cannot group by lists, so the codes of each basket's cells are read as one string of bytes.
+    offsets = np.append(0, np.cumsum(sizes, dtype=np.int64)) * codes[0].nbytes
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(codes.ravel())]
+    content = pa.Array.from_buffers(pa.large_binary(), len(baskets), buffers).dictionary_encode().indices.to_numpy()
+    firsts = baskets.take(np.unique(content, return_index=True)[1])
+    weights = {name: sum_by(content, baskets[name].to_numpy()) for name in search.weights}
+    return pa.record_batch([weights.get(name, firsts[name]) for name in baskets.column_names], schema=baskets.schema)
+
+
 def finish_branches(
     branches: pa.Table, baskets: pa.Table, search: SupportSearch, max_size: float
 ) -> Iterator[pa.RecordBatch]:
@@ -161,5 +181,5 @@ def _widened(column: np.ndarray) -> np.ndarray:
     return column.astype(np.int64) if column.dtype == np.int32 else column
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)

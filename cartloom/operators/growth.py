@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.aggregates import copies, sums
 from cartloom.functions.itemsets import after
-from cartloom.operators.branches import BRANCH_COLUMNS, finish_branches
+from cartloom.operators.branches import BRANCH_COLUMNS, finish_branches, merge_equal_rows
 from cartloom.operators.searches import SupportSearch
 from cartloom.operators.subsets import in_stripes
 from cartloom.settings import TASK_CELLS
@@ -205,7 +205,7 @@ def _finish_in_tasks(
         own, rows = [], []
         for batch in batches:
             own.append(batch.select([*scope, *BRANCH_COLUMNS]).filter(batch["branch"].is_valid()))
-            rows.append(batch.select(basket_columns).filter(batch["branch"].is_null()))
+            rows.append(merge_equal_rows(batch.select(basket_columns).filter(batch["branch"].is_null()), search))
         yield from finish_branches(pa.Table.from_batches(own), pa.Table.from_batches(rows), search, max_size)
 
     task = _task_of_shard(parallelism(branches.sparkSession))

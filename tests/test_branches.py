@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartloom.operators.branches import finish_branches
+from cartloom.operators.branches import finish_branches, merge_equal_rows
 from cartloom.operators.searches import (
     ClosureSearch,
     DisjointSearch,
@@ -81,3 +81,15 @@ def test_shoppers_and_revenue_are_exact_across_pieces():
         assert searched(baskets, RevenueSearch(1), 1) == sorted(
             (items, shoppers[items].total(), cents) for items, cents in revenue.items()
         )
+
+
+@each_search
+def test_merging_equal_baskets_changes_nothing(search):
+    rows = baskets_of_item_zero(600, 5, 3).to_pylist()
+    for row in rows[::3]:
+        row.update(amounts=[1, 2, 3], categories=[0, 1, 1], ends=[1, 9, 9])
+    for row in rows[::5]:
+        row.update(budget=4)
+    merged = pa.Table.from_batches([merge_equal_rows(pa.RecordBatch.from_pylist(rows), search)])
+    assert len(merged) <= 6 * 40
+    assert searched(merged, search, 4) == searched(pa.Table.from_pylist(rows), search, 4) != []

@@ -61,3 +61,32 @@ def test_python_holds_little_beside_one_branch(spark, even_dir, query):
     with configured(spark, {TASK_CELLS.key: TASK_LIMIT}), patch("cartloom.operators.growth.finish_branches", checked):
         result, sql = query(spark, even_dir), STATEMENTS[query]
         assert (assert_matches_sql(result, even_dir, sql) if sql else result.count()) > 0
+
+
+@pytest.fixture(scope="module")
+def staples_dir(spark, tmp_path_factory):
+    """A made-up warehouse in which each basket holds a bag, a pair of staples and an item of its own."""
+    scans, receipts = [], []
+    for n in range(400):
+        time, pair = datetime(2025, 5 if n < 360 else 6, 2), 2 + 2 * (n % 5)
+        scans += [(n, item, 1, 400, time, time) for item in (0, pair, pair + 1, 100 + n)]
+        receipts.append((n, n % 50, 1, "till", time, time, n % 5 == 0 or n % 7 == 0))
+    tables = {"basket_items": scans, "receipts": receipts, "products": [(item, None, item, 400) for item in range(12)]}
+    return write_warehouse(tmp_path_factory.mktemp("staples"), odd_tables() | tables)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        itemsets.write_itemsets,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_python_keeps_equal_tails_once(spark, staples_dir, query):
+    def checked(branches, baskets, search, max_size):
+        assert len(baskets) == len(set(map(tuple, baskets["branches"].to_pylist())))
+        return finish_branches(branches, baskets, search, max_size)
+
+    with patch("cartloom.operators.growth.finish_branches", checked):
+        result, sql = query(spark, staples_dir), STATEMENTS[query]
+        assert (assert_matches_sql(result, staples_dir, sql) if sql else result.count()) > 0
