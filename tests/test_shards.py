@@ -79,6 +79,7 @@ def staples_dir(spark, tmp_path_factory):
     "query",
     [
         itemsets.write_itemsets,
+        maintenance.refresh_itemsets_with_new_rows,
     ],
     ids=lambda query: query.__name__,
 )
