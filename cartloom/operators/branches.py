@@ -57,25 +57,40 @@ def finish_branches(
     items = _flat(branches["items"]).reshape(len(branches), -1)
     own_count, min_count = (branches[name].to_numpy() for name in ("own_count", "min_count"))
     roots = _Prefixes(items, own_count, np.arange(len(branches)), min_count)
-    cells = _joined(_cells(baskets, pd.Index(branches["branch"].to_numpy()), search))
-    for found, tally in _grow(roots, cells, search, max_size):
+    pieces = _cells(baskets, pd.Index(branches["branch"].to_numpy()), search)
+    # A basket's further columns, such as its shopper, may tie it to baskets in other pieces.
+    if items.shape[1] + 1 < max_size or search.basket_columns:
+        extensions = _grow(roots, _joined(list(pieces)), search, max_size)
+    else:
+        extensions = _count(roots, pieces, search)
+    for found, tally in extensions:
         itemsets = pa.FixedSizeListArray.from_arrays(pa.array(found.items.ravel(), item_type), found.items.shape[1])
         columns = {name: scopes[name].take(found.branch) for name in scopes.column_names}
         yield from pa.table({**columns, "items": itemsets.cast(pa.list_(item_type)), **tally}).to_batches()
 
 
-def _cells(baskets: pa.Table, branches: pd.Index, search: SupportSearch) -> list[Arrays]:
+def _cells(baskets: pa.Table, branches: pd.Index, search: SupportSearch) -> Iterator[Arrays]:
     """Pieces of arrays with one entry per cell, in the order of the baskets and, within each, of its items."""
     sizes = pc.list_value_length(baskets["items"]).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CELLS_PER_STEP)) + 1
-    pieces = []
     for start, end in pairwise([0, *cuts, len(baskets)]):
         rows, basket = baskets[start:end], np.repeat(np.arange(end - start), sizes[start:end])
         cells = {"basket": start + basket, "item": _flat(rows["items"])}
         cells |= {name: _flat(rows[name]) for name in search.cell_columns}
         cells |= {name: rows[name].to_numpy()[basket] for name in (*search.weights, *search.basket_columns)}
-        pieces.append(_narrowed(cells | {"opens": branches.get_indexer(_flat(rows["branches"]))}))
-    return pieces
+        yield _narrowed(cells | {"opens": branches.get_indexer(_flat(rows["branches"]))})
+
+
+def _count(prefixes: _Prefixes, pieces: Iterator[Arrays], search: SupportSearch) -> Iterator[tuple[_Prefixes, Arrays]]:
+    """As :func:`_grow` for the last size. That is only counted, so each piece is dropped once it is tallied."""
+    tally = {}
+    for cells in pieces:
+        last_cell = np.cumsum(np.bincount(cells["basket"])) - 1
+        for prefix, tails in _project(cells, _heads(cells, last_cell), last_cell, search):
+            tally, _ = _add_tails(tally, prefix, tails, search)
+    if tally:
+        grown, measures, _ = _promising(prefixes, tally, search)
+        yield grown, measures
 
 
 def _grow(
@@ -89,21 +104,15 @@ def _grow(
     goes_deeper = prefixes.items.shape[1] + 1 < max_size
     last_cell = np.cumsum(np.bincount(cells["basket"])) - 1
     for heads in _steps(cells, last_cell):
-        tally, pieces = {"parent": np.empty(0, np.int64), "item": cells["item"][:0]}, []
+        tally, pieces = {}, []
         for prefix, tails in _project(cells, heads, last_cell, search):
             tally, extension = _add_tails(tally, prefix, tails, search)
             if goes_deeper:
                 first_basket = pieces[-1]["basket"][-1] + 1 if pieces else 0
                 pieces.append(_narrowed(tails | {"basket": first_basket + tails["basket"], "opens": extension}))
-        if not len(tally["parent"]):
+        if not tally:
             continue
-        tally["parent_count"] = prefixes.own_count[tally["parent"]]
-        is_promising = search.promising(tally, prefixes.min_count[tally["parent"]])
-
-        parent = tally["parent"][is_promising]
-        items = np.column_stack([prefixes.items[parent], tally["item"][is_promising]])
-        measures = {name: tally[name][is_promising] for name in search.measures}
-        grown = _Prefixes(items, measures[search.measures[0]], prefixes.branch[parent], prefixes.min_count[parent])
+        grown, measures, is_promising = _promising(prefixes, tally, search)
         yield grown, measures
 
         stays = is_promising & search.goes_on(tally)
@@ -112,11 +121,27 @@ def _grow(
             yield from _grow(grown, _remaining(pieces, places), search, max_size)
 
 
-def _steps(cells: Arrays, last_cell: np.ndarray) -> list[np.ndarray]:
-    """The *heads*, the cells that end a prefix but not their basket, for a few prefixes at a time."""
+def _promising(prefixes: _Prefixes, tally: Arrays, search: SupportSearch) -> tuple[_Prefixes, Arrays, np.ndarray]:
+    """The promising itemsets of a tally, their measures, and a mask of their rows. The tally gains ``parent_count``."""
+    tally["parent_count"] = prefixes.own_count[tally["parent"]]
+    is_promising = search.promising(tally, prefixes.min_count[tally["parent"]])
+    parent = tally["parent"][is_promising]
+    items = np.column_stack([prefixes.items[parent], tally["item"][is_promising]])
+    measures = {name: tally[name][is_promising] for name in search.measures}
+    grown = _Prefixes(items, measures[search.measures[0]], prefixes.branch[parent], prefixes.min_count[parent])
+    return grown, measures, is_promising
+
+
+def _heads(cells: Arrays, last_cell: np.ndarray) -> np.ndarray:
+    """The *heads*: the cells that end a prefix but not their basket."""
     is_head = cells["opens"] >= 0
     is_head[last_cell] = False
-    heads = np.flatnonzero(is_head)
+    return np.flatnonzero(is_head)
+
+
+def _steps(cells: Arrays, last_cell: np.ndarray) -> list[np.ndarray]:
+    """The heads, for a few prefixes at a time."""
+    heads = _heads(cells, last_cell)
     heads = heads[np.argsort(cells["opens"][heads], kind="stable")]
     prefix = cells["opens"][heads]
     if not len(heads):
@@ -147,6 +172,7 @@ def _add_tails(tally: Arrays, prefix: np.ndarray, tails: Arrays, search: Support
 
     Rows are numbered in the order of their first appearance, so the earlier ones keep their places.
     """
+    tally = tally or {"parent": np.empty(0, np.int64), "item": tails["item"][:0]}
     n_known = len(tally["parent"])
     item, values = pd.factorize(np.concatenate([tally["item"], tails["item"]]))
     rows, keys = pd.factorize(np.concatenate([tally["parent"], prefix]) * len(values) + item)

@@ -37,10 +37,10 @@ def baskets_of_item_zero(n_baskets, n_items, size):
     return pa.Table.from_pylist(rows)
 
 
-def searched(baskets, search, min_count):
+def searched(baskets, search, min_count, max_size=math.inf):
     own_count = baskets["support_count"].to_numpy().sum()
     branch = pa.table({"shard": [0], "branch": [0], "own_count": [own_count], "min_count": [min_count], "items": [[0]]})
-    rows = (row for batch in finish_branches(branch, baskets, search, math.inf) for row in batch.to_pylist())
+    rows = (row for batch in finish_branches(branch, baskets, search, max_size) for row in batch.to_pylist())
     return sorted((tuple(row.pop("items")), *row.values()) for row in rows)
 
 
@@ -93,3 +93,26 @@ def test_merging_equal_baskets_changes_nothing(search):
     merged = pa.Table.from_batches([merge_equal_rows(pa.RecordBatch.from_pylist(rows), search)])
     assert len(merged) <= 6 * 40
     assert searched(merged, search, 4) == searched(pa.Table.from_pylist(rows), search, 4) != []
+
+
+def peak_bytes(n_baskets, search, max_size):
+    baskets = baskets_of_item_zero(2000, 200, 10).take(np.arange(n_baskets) % 2000)
+    tracemalloc.start()
+    try:
+        searched(baskets, search, n_baskets // 50, max_size)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_counting_pairs_needs_no_more_room_for_more_baskets():
+    assert peak_bytes(200_000, SupportSearch(), 2) < 1.1 * peak_bytes(50_000, SupportSearch(), 2)
+
+
+@each_search
+def test_pairs_counted_in_pieces_are_those_of_the_whole_search(search):
+    baskets = baskets_of_item_zero(150, 9, 5)
+    pairs = [row for row in searched(baskets, search, 20) if len(row[0]) == 2]
+    with patch("cartloom.operators.branches.CELLS_PER_STEP", 3):
+        assert searched(baskets, search, 20, max_size=2) == pairs != []
+        assert searched(baskets[:0], search, 1, max_size=2) == []

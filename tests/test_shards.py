@@ -81,6 +81,7 @@ def staples_dir(spark, tmp_path_factory):
         itemsets.write_itemsets,
         maintenance.refresh_itemsets_with_new_rows,
         models.return_classifier,
+        pairs.copurchase_groups,
     ],
     ids=lambda query: query.__name__,
 )
