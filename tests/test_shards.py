@@ -82,6 +82,7 @@ def staples_dir(spark, tmp_path_factory):
         maintenance.refresh_itemsets_with_new_rows,
         models.return_classifier,
         pairs.copurchase_groups,
+        models.compression_code_table,
     ],
     ids=lambda query: query.__name__,
 )
