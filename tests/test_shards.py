@@ -83,6 +83,7 @@ def staples_dir(spark, tmp_path_factory):
         models.return_classifier,
         pairs.copurchase_groups,
         models.compression_code_table,
+        models.shopper_recommendations,
     ],
     ids=lambda query: query.__name__,
 )
