@@ -84,6 +84,7 @@ def staples_dir(spark, tmp_path_factory):
         pairs.copurchase_groups,
         models.compression_code_table,
         models.shopper_recommendations,
+        pairs.bought_together,
     ],
     ids=lambda query: query.__name__,
 )
