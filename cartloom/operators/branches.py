@@ -100,9 +100,11 @@ def _grow(
 
     The array ``opens`` gives for each cell the prefix that ends with it, or -1.
     """
-    cells["opens"] = search.worth_opening(cells, cells["opens"])
+    cells["opens"] = search.worth_opening(_in_pieces(cells), cells["opens"])
     goes_deeper = prefixes.items.shape[1] + 1 < max_size
-    last_cell = np.cumsum(np.bincount(cells["basket"])) - 1
+    # Unlike counting, this makes no 64-bit copy of all the cells.
+    baskets = np.arange(cells["basket"].max(initial=-1) + 1, dtype=cells["basket"].dtype)
+    last_cell = np.searchsorted(cells["basket"], baskets, side="right") - 1
     for heads in _steps(cells, last_cell):
         tally, pieces = {}, []
         for prefix, tails in _project(cells, heads, last_cell, search):
@@ -192,6 +194,15 @@ def _remaining(pieces: list[Arrays], places: np.ndarray) -> Arrays:
     return _joined(pieces)
 
 
+def _in_pieces(cells: Arrays) -> Iterator[Arrays]:
+    """The cells of a few whole baskets at a time, with the baskets of each piece numbered from zero."""
+    basket = cells["basket"]
+    starts = np.unique(np.searchsorted(basket, basket[::CELLS_PER_STEP]))
+    for start, end in pairwise([*starts, len(basket)]):
+        piece = {name: column[start:end] for name, column in cells.items()}
+        yield piece | {"basket": piece["basket"] - basket[start]}
+
+
 def _joined(pieces: list[Arrays]) -> Arrays:
     """The pieces as one. They are emptied on the way, so only one array at a time is held twice."""
     return {name: np.concatenate([piece.pop(name) for piece in pieces]) for name in list(pieces[0])}

@@ -75,8 +75,11 @@ class SupportSearch:
         """For which promising itemsets the last item stays in the search; ``parent_count`` is the count without it."""
         return True
 
-    def worth_opening(self, cells: Arrays, opens: np.ndarray) -> np.ndarray:
-        """``opens``, the itemset that ends with each cell, with -1 for those known to have no promising extension."""
+    def worth_opening(self, pieces: Iterable[Arrays], opens: np.ndarray) -> np.ndarray:
+        """``opens``, the itemset that ends with each cell, with -1 for those known to have no promising extension.
+
+        The cells come in ``pieces`` of whole baskets, each with its own part of ``opens``.
+        """
         return opens
 
     def descend(self, tails: DataFrame) -> DataFrame:
@@ -170,13 +173,14 @@ class RevenueSearch(SupportSearch):
     def promising(self, tally, min_count):
         return super().promising(tally, min_count) & (tally["reachable_cents"] >= self.min_revenue)
 
-    def worth_opening(self, cells, opens):
-        if not len(opens):
-            return opens
-        from_here = np.cumsum(sum_by(cells["basket"], cells["amounts"]))[cells["basket"]] + cells["amounts"]
-        from_here -= np.cumsum(cells["amounts"], dtype=np.int64)
-        reachable = sum_by(opens + 1, cells["revenue_cents"] + cells["support_count"] * from_here)
-        return np.where((reachable >= self.min_revenue)[opens + 1], opens, -1)
+    def worth_opening(self, pieces, opens):
+        # The last place, at -1, takes the cells that open nothing.
+        reachable = np.zeros(opens.max(initial=-1) + 2, np.int64)
+        for cells in pieces:
+            from_here = np.cumsum(sum_by(cells["basket"], cells["amounts"]))[cells["basket"]] + cells["amounts"]
+            from_here -= np.cumsum(cells["amounts"], dtype=np.int64)
+            np.add.at(reachable, cells["opens"], cells["revenue_cents"] + cells["support_count"] * from_here)
+        return np.where((reachable >= self.min_revenue)[opens], opens, -1)
 
     def descend(self, tails):
         earned = F.col("support_count") * F.col("head.amounts")

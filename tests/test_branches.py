@@ -116,3 +116,15 @@ def test_pairs_counted_in_pieces_are_those_of_the_whole_search(search):
     with patch("cartloom.operators.branches.CELLS_PER_STEP", 3):
         assert searched(baskets, search, 20, max_size=2) == pairs != []
         assert searched(baskets[:0], search, 1, max_size=2) == []
+
+
+def test_ruling_out_a_branch_by_its_revenue_takes_little_room_beside_its_cells():
+    assert peak_bytes(200_000, RevenueSearch(2**62), math.inf) < 32 * 10 * 200_000
+
+
+def test_a_branch_is_searched_just_if_all_its_pieces_together_reach_the_revenue():
+    baskets = baskets_of_item_zero(150, 4, 4)
+    revenue = sum(row["support_count"] * sum(row["amounts"]) for row in baskets.to_pylist())
+    with patch("cartloom.operators.branches.CELLS_PER_STEP", 7):
+        assert max(row[-1] for row in searched(baskets, RevenueSearch(revenue), 1)) == revenue
+        assert searched(baskets, RevenueSearch(revenue + 1), 1) == []

@@ -85,6 +85,7 @@ def staples_dir(spark, tmp_path_factory):
         models.compression_code_table,
         models.shopper_recommendations,
         pairs.bought_together,
+        criteria.high_revenue_itemsets,
     ],
     ids=lambda query: query.__name__,
 )
