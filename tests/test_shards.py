@@ -86,6 +86,7 @@ def staples_dir(spark, tmp_path_factory):
         models.shopper_recommendations,
         pairs.bought_together,
         criteria.high_revenue_itemsets,
+        models.compressing_itemsets,
     ],
     ids=lambda query: query.__name__,
 )
