@@ -87,6 +87,7 @@ def staples_dir(spark, tmp_path_factory):
         pairs.bought_together,
         criteria.high_revenue_itemsets,
         models.compressing_itemsets,
+        criteria.constrained_itemsets,
     ],
     ids=lambda query: query.__name__,
 )
