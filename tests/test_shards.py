@@ -88,6 +88,7 @@ def staples_dir(spark, tmp_path_factory):
         criteria.high_revenue_itemsets,
         models.compressing_itemsets,
         criteria.constrained_itemsets,
+        segments.return_rules,
     ],
     ids=lambda query: query.__name__,
 )
