@@ -75,7 +75,7 @@ def _cells(baskets: pa.Table, branches: pd.Index, search: SupportSearch) -> Iter
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CELLS_PER_STEP)) + 1
     for start, end in pairwise([0, *cuts, len(baskets)]):
         rows, basket = baskets[start:end], np.repeat(np.arange(end - start), sizes[start:end])
-        cells = {"basket": start + basket, "item": _flat(rows["items"])}
+        cells = {"basket": basket, "item": _flat(rows["items"])}
         cells |= {name: _flat(rows[name]) for name in search.cell_columns}
         cells |= {name: rows[name].to_numpy()[basket] for name in (*search.weights, *search.basket_columns)}
         yield _narrowed(cells | {"opens": branches.get_indexer(_flat(rows["branches"]))})
@@ -106,12 +106,10 @@ def _grow(
     baskets = np.arange(cells["basket"].max(initial=-1) + 1, dtype=cells["basket"].dtype)
     last_cell = np.searchsorted(cells["basket"], baskets, side="right") - 1
     for heads in _steps(cells, last_cell):
-        tally, pieces = {}, []
+        tally, n_pieces = {}, 0
         for prefix, tails in _project(cells, heads, last_cell, search):
             tally, extension = _add_tails(tally, prefix, tails, search)
-            if goes_deeper:
-                first_basket = pieces[-1]["basket"][-1] + 1 if pieces else 0
-                pieces.append(_narrowed(tails | {"basket": first_basket + tails["basket"], "opens": extension}))
+            n_pieces += 1
         if not tally:
             continue
         grown, measures, is_promising = _promising(prefixes, tally, search)
@@ -120,7 +118,13 @@ def _grow(
         stays = is_promising & search.goes_on(tally)
         if goes_deeper and stays.any():
             places = np.where(stays, np.cumsum(is_promising) - 1, -1).astype(np.int32)
-            yield from _grow(grown, _remaining(pieces, places), search, max_size)
+            if n_pieces == 1:
+                pieces = [_remaining(tails, places[extension])]
+            else:
+                # A large prefix is cut a second time, so that its cells that fall short are never held together.
+                again = _project(cells, heads, last_cell, search)
+                pieces = [_remaining(part, places[_extensions(tally, prefix, part)[1]]) for prefix, part in again]
+            yield from _grow(grown, _joined(pieces), search, max_size)
 
 
 def _promising(prefixes: _Prefixes, tally: Arrays, search: SupportSearch) -> tuple[_Prefixes, Arrays, np.ndarray]:
@@ -169,29 +173,30 @@ def _project(
             yield cells["opens"][heads][tails["basket"]], tails
 
 
-def _add_tails(tally: Arrays, prefix: np.ndarray, tails: Arrays, search: SupportSearch) -> tuple[Arrays, np.ndarray]:
-    """The measures per ``parent`` and ``item`` with those of the tails added, and each cell's row among them.
+def _extensions(tally: Arrays, prefix: np.ndarray, tails: Arrays) -> tuple[Arrays, np.ndarray]:
+    """Each ``parent`` and ``item`` of the tally or the tails, and each cell's row among them.
 
     Rows are numbered in the order of their first appearance, so the earlier ones keep their places.
     """
-    tally = tally or {"parent": np.empty(0, np.int64), "item": tails["item"][:0]}
-    n_known = len(tally["parent"])
     item, values = pd.factorize(np.concatenate([tally["item"], tails["item"]]))
     rows, keys = pd.factorize(np.concatenate([tally["parent"], prefix]) * len(values) + item)
-    added = {"parent": keys // len(values), "item": values[keys % len(values)]}
-    for name, sums in search.tally_arrays(tails, rows[n_known:]).items():
-        added[name] = np.concatenate([sums, np.zeros(len(keys) - len(sums), np.int64)])
-        added[name][:n_known] += tally.get(name, 0)
-    return added, rows[n_known:]
+    return {"parent": keys // len(values), "item": values[keys % len(values)]}, rows[len(tally["parent"]) :]
 
 
-def _remaining(pieces: list[Arrays], places: np.ndarray) -> Arrays:
-    """The cells whose itemset has a place among the next prefixes, which they now open. This empties the pieces."""
-    for piece in pieces:
-        piece["opens"] = places[piece["opens"]]
-        kept = np.flatnonzero(piece["opens"] >= 0)
-        piece.update({name: column[kept] for name, column in piece.items()})
-    return _joined(pieces)
+def _add_tails(tally: Arrays, prefix: np.ndarray, tails: Arrays, search: SupportSearch) -> tuple[Arrays, np.ndarray]:
+    """The measures per ``parent`` and ``item`` with those of the tails added, and each cell's row among them."""
+    tally = tally or {"parent": np.empty(0, np.int64), "item": tails["item"][:0]}
+    added, extension = _extensions(tally, prefix, tails)
+    for name, sums in search.tally_arrays(tails, extension).items():
+        added[name] = np.concatenate([sums, np.zeros(len(added["parent"]) - len(sums), np.int64)])
+        added[name][: len(tally["parent"])] += tally.get(name, 0)
+    return added, extension
+
+
+def _remaining(tails: Arrays, opens: np.ndarray) -> Arrays:
+    """The cells whose itemset has a place among the next prefixes, which they now open."""
+    kept = np.flatnonzero(opens >= 0)
+    return _narrowed({name: column[kept] for name, column in (tails | {"opens": opens}).items()})
 
 
 def _in_pieces(cells: Arrays) -> Iterator[Arrays]:
@@ -204,7 +209,11 @@ def _in_pieces(cells: Arrays) -> Iterator[Arrays]:
 
 
 def _joined(pieces: list[Arrays]) -> Arrays:
-    """The pieces as one. They are emptied on the way, so only one array at a time is held twice."""
+    """The pieces as one, with their baskets numbered through. They are emptied, so only one array is held twice."""
+    n_baskets = 0
+    for piece in pieces:
+        piece["basket"] += n_baskets
+        n_baskets = piece["basket"].max(initial=n_baskets - 1) + 1
     return {name: np.concatenate([piece.pop(name) for piece in pieces]) for name in list(pieces[0])}
 
 

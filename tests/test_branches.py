@@ -128,3 +128,34 @@ def test_a_branch_is_searched_just_if_all_its_pieces_together_reach_the_revenue(
     with patch("cartloom.operators.branches.CELLS_PER_STEP", 7):
         assert max(row[-1] for row in searched(baskets, RevenueSearch(revenue), 1)) == revenue
         assert searched(baskets, RevenueSearch(revenue + 1), 1) == []
+
+
+def repeated_baskets(n_baskets, size):
+    return baskets_of_item_zero(2000, 200, size).take(np.arange(n_baskets) % 2000)
+
+
+def peak_without_result(baskets, search, max_size=math.inf):
+    branch = pa.table({"shard": [0], "branch": [0], "own_count": [2**40], "min_count": [2**40], "items": [[0]]})
+    tracemalloc.start()
+    try:
+        assert not any(map(len, finish_branches(branch, baskets, search, max_size)))
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_cells_of_items_that_fall_short_are_not_held_a_second_time():
+    assert peak_without_result(repeated_baskets(200_000, 10), SupportSearch()) < 28 * 10 * 200_000
+
+
+def test_signed_weights_are_exact_across_pieces():
+    rows, new, old = baskets_of_item_zero(150, 9, 5).to_pylist(), Counter(), Counter()
+    removals = [row | {"support_count": -row["support_count"], "old_count": 0} for row in rows[::3]]
+    rows = [row | {"old_count": row["support_count"]} for row in rows] + removals
+    for row in rows:
+        for items in ((0, *rest) for k in range(1, 5) for rest in combinations(row["items"][1:], k)):
+            new[items] += row["support_count"]
+            old[items] += row["old_count"]
+    with patch("cartloom.operators.branches.CELLS_PER_STEP", 7):
+        found = searched(pa.Table.from_pylist(rows), SupportSearch("support_count", "old_count"), 12)
+    assert found == sorted((items, n, old[items]) for items, n in new.items() if n >= 12)
