@@ -26,6 +26,24 @@ class _Prefixes(NamedTuple):
     min_count: np.ndarray
 
 
+def gather_baskets(batches: Iterator[pa.RecordBatch], search: SupportSearch) -> pa.Table:
+    """The baskets of one or more batches, in the form in which a task holds them."""
+    return pa.Table.from_batches(list(_merged(batches, search)))
+
+
+def _merged(batches: Iterator[pa.RecordBatch], search: SupportSearch) -> Iterator[pa.RecordBatch]:
+    """Merge each batch into those before it, until their different baskets fill a piece."""
+    held = merge_equal_rows(next(batches), search)
+    for batch in batches:
+        if len(held["items"].values) < CELLS_PER_STEP:
+            columns = [pa.concat_arrays(pair) for pair in zip(held.columns, batch.columns)]
+            batch = pa.record_batch(columns, schema=batch.schema)
+        else:
+            yield held
+        held = merge_equal_rows(batch, search)
+    yield held
+
+
 def merge_equal_rows(baskets: pa.RecordBatch, search: SupportSearch) -> pa.RecordBatch:
     """One row, with the sums of their weights, for all the baskets that a search cannot tell apart.
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.aggregates import copies, sums
 from cartloom.functions.itemsets import after
-from cartloom.operators.branches import BRANCH_COLUMNS, finish_branches, merge_equal_rows
+from cartloom.operators.branches import BRANCH_COLUMNS, finish_branches, gather_baskets
 from cartloom.operators.searches import SupportSearch
 from cartloom.operators.subsets import in_stripes
 from cartloom.settings import TASK_CELLS
@@ -202,11 +202,14 @@ def _finish_in_tasks(
     basket_columns = baskets.drop("shard").columns
 
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, rows = [], []
-        for batch in batches:
+        own = []
+
+        def without_branches(batch: pa.RecordBatch) -> pa.RecordBatch:
             own.append(batch.select([*scope, *BRANCH_COLUMNS]).filter(batch["branch"].is_valid()))
-            rows.append(merge_equal_rows(batch.select(basket_columns).filter(batch["branch"].is_null()), search))
-        yield from finish_branches(pa.Table.from_batches(own), pa.Table.from_batches(rows), search, max_size)
+            return batch.select(basket_columns).filter(batch["branch"].is_null())
+
+        rows = gather_baskets(map(without_branches, batches), search)
+        yield from finish_branches(pa.Table.from_batches(own), rows, search, max_size)
 
     task = _task_of_shard(parallelism(branches.sparkSession))
     shards = small.unionByName(baskets, allowMissingColumns=True).withColumn("task", task)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartloom.operators.branches import finish_branches, merge_equal_rows
+from cartloom.operators.branches import finish_branches, gather_baskets, merge_equal_rows
 from cartloom.operators.searches import (
     ClosureSearch,
     DisjointSearch,
@@ -159,3 +159,17 @@ def test_signed_weights_are_exact_across_pieces():
     with patch("cartloom.operators.branches.CELLS_PER_STEP", 7):
         found = searched(pa.Table.from_pylist(rows), SupportSearch("support_count", "old_count"), 12)
     assert found == sorted((items, n, old[items]) for items, n in new.items() if n >= 12)
+
+
+def gathered(baskets, search, batch_size):
+    columns = ["items", "branches", *search.cell_columns, *search.basket_columns, *search.weights]
+    return gather_baskets(iter(baskets.select(columns).to_batches(batch_size)), search)
+
+
+@each_search
+@pytest.mark.parametrize("piece_size", [1, 60, 100_000])
+def test_gathering_baskets_changes_nothing(search, piece_size):
+    baskets = baskets_of_item_zero(150, 7, 4)
+    with patch("cartloom.operators.branches.CELLS_PER_STEP", piece_size):
+        held = gathered(baskets, search, 10)
+    assert searched(held, search, 4) == searched(baskets, search, 4) != []

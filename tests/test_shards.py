@@ -100,3 +100,13 @@ def test_python_keeps_equal_tails_once(spark, staples_dir, query):
     with patch("cartloom.operators.growth.finish_branches", checked):
         result, sql = query(spark, staples_dir), STATEMENTS[query]
         assert (assert_matches_sql(result, staples_dir, sql) if sql else result.count()) > 0
+
+
+def test_equal_tails_are_kept_once_however_many_batches_bring_them(spark, staples_dir):
+    def checked(branches, baskets, search, max_size):
+        assert len(baskets) == len(set(map(tuple, baskets["branches"].to_pylist())))
+        return finish_branches(branches, baskets, search, max_size)
+
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}
+    with configured(spark, small_batches), patch("cartloom.operators.growth.finish_branches", checked):
+        assert models.return_classifier(spark, staples_dir).count() == 40
