@@ -88,14 +88,17 @@ def finish_branches(
 
 
 def _cells(baskets: pa.Table, branches: pd.Index, search: SupportSearch) -> Iterator[Arrays]:
-    """Pieces of arrays with one entry per cell, in the order of the baskets and, within each, of its items."""
+    """Pieces of arrays with one entry per cell, in the order of the baskets and, within each, of its items.
+
+    Weights and basket columns have one entry per basket, at the place that a cell's ``basket`` gives.
+    """
     sizes = pc.list_value_length(baskets["items"]).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CELLS_PER_STEP)) + 1
     for start, end in pairwise([0, *cuts, len(baskets)]):
         rows, basket = baskets[start:end], np.repeat(np.arange(end - start), sizes[start:end])
         cells = {"basket": basket, "item": _flat(rows["items"])}
         cells |= {name: _flat(rows[name]) for name in search.cell_columns}
-        cells |= {name: rows[name].to_numpy()[basket] for name in (*search.weights, *search.basket_columns)}
+        cells |= {name: rows[name].to_numpy() for name in _per_basket(search)}
         yield _narrowed(cells | {"opens": branches.get_indexer(_flat(rows["branches"]))})
 
 
@@ -118,7 +121,7 @@ def _grow(
 
     The array ``opens`` gives for each cell the prefix that ends with it, or -1.
     """
-    cells["opens"] = search.worth_opening(_in_pieces(cells), cells["opens"])
+    cells["opens"] = search.worth_opening(_in_pieces(cells, search), cells["opens"])
     goes_deeper = prefixes.items.shape[1] + 1 < max_size
     # Unlike counting, this makes no 64-bit copy of all the cells.
     baskets = np.arange(cells["basket"].max(initial=-1) + 1, dtype=cells["basket"].dtype)
@@ -136,12 +139,12 @@ def _grow(
         stays = is_promising & search.goes_on(tally)
         if goes_deeper and stays.any():
             places = np.where(stays, np.cumsum(is_promising) - 1, -1).astype(np.int32)
-            if n_pieces == 1:
-                pieces = [_remaining(tails, places[extension])]
-            else:
+            found = [(tails, extension)]
+            if n_pieces > 1:
                 # A large prefix is cut a second time, so that its cells that fall short are never held together.
                 again = _project(cells, heads, last_cell, search)
-                pieces = [_remaining(part, places[_extensions(tally, prefix, part)[1]]) for prefix, part in again]
+                found = ((part, _extensions(tally, prefix, part)[1]) for prefix, part in again)
+            pieces = [_remaining(part, places[rows], search) for part, rows in found]
             yield from _grow(grown, _joined(pieces), search, max_size)
 
 
@@ -185,7 +188,8 @@ def _project(
         basket = np.repeat(np.arange(len(heads)), lengths)
         # The places from each head + 1 to the end of its basket, one run after another.
         tail = (heads + 1 + lengths - np.cumsum(lengths))[basket] + np.arange(len(basket))
-        tails = {name: _widened(column[tail]) for name, column in cells.items() if name not in ("basket", "opens")}
+        tails = {name: _widened(cells[name][tail]) for name in _per_cell(search)}
+        tails |= {name: _widened(cells[name][cells["basket"][heads]])[basket] for name in _per_basket(search)}
         tails = search.descend_arrays(tails | {"basket": basket}, cells, heads[basket])
         if len(tails["basket"]):
             yield cells["opens"][heads][tails["basket"]], tails
@@ -211,19 +215,31 @@ def _add_tails(tally: Arrays, prefix: np.ndarray, tails: Arrays, search: Support
     return added, extension
 
 
-def _remaining(tails: Arrays, opens: np.ndarray) -> Arrays:
+def _remaining(tails: Arrays, opens: np.ndarray, search: SupportSearch) -> Arrays:
     """The cells whose itemset has a place among the next prefixes, which they now open."""
     kept = np.flatnonzero(opens >= 0)
-    return _narrowed({name: column[kept] for name, column in (tails | {"opens": opens}).items()})
+    is_first = np.diff(tails["basket"][kept], prepend=-1) > 0
+    cells = {name: tails[name][kept] for name in _per_cell(search)}
+    cells |= {name: tails[name][kept[is_first]] for name in _per_basket(search)}
+    return _narrowed(cells | {"basket": np.cumsum(is_first) - 1, "opens": opens[kept]})
 
 
-def _in_pieces(cells: Arrays) -> Iterator[Arrays]:
-    """The cells of a few whole baskets at a time, with the baskets of each piece numbered from zero."""
+def _in_pieces(cells: Arrays, search: SupportSearch) -> Iterator[Arrays]:
+    """A few whole baskets at a time, numbered from zero in each piece, with one entry per cell in every array."""
     basket = cells["basket"]
     starts = np.unique(np.searchsorted(basket, basket[::CELLS_PER_STEP]))
     for start, end in pairwise([*starts, len(basket)]):
-        piece = {name: column[start:end] for name, column in cells.items()}
-        yield piece | {"basket": piece["basket"] - basket[start]}
+        piece = {name: cells[name][start:end] for name in ("opens", *_per_cell(search))}
+        piece |= {name: cells[name][basket[start:end]] for name in _per_basket(search)}
+        yield piece | {"basket": basket[start:end] - basket[start]}
+
+
+def _per_cell(search: SupportSearch) -> tuple[str, ...]:
+    return ("item", *search.cell_columns)
+
+
+def _per_basket(search: SupportSearch) -> tuple[str, ...]:
+    return (*search.weights, *search.basket_columns)
 
 
 def _joined(pieces: list[Arrays]) -> Arrays:

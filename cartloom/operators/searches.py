@@ -4,6 +4,7 @@ A *cell* is one item of one basket. A large branch of the search keeps its cells
 small one in NumPy arrays inside a task (see :mod:`cartloom.operators.growth`), so a search states
 each of its steps for both. A task tallies a branch piece by piece, as 64-bit integers. The ``cells`` of a whole
 branch, which ``divide``, ``worth_opening`` and ``descend_arrays`` see, have 32 bits where the values allow it.
+``divide`` and ``descend_arrays`` find the weights and basket columns there once per basket, not per cell.
 """
 
 from __future__ import annotations
@@ -135,7 +136,7 @@ class ShopperSearch(SupportSearch):
         }
 
     def divide(self, cells, heads, n_pieces):
-        piece = pd.factorize(cells["shopper_id"][heads])[0] % n_pieces
+        piece = pd.factorize(cells["shopper_id"][cells["basket"][heads]])[0] % n_pieces
         return (heads[piece == number] for number in range(n_pieces))
 
 

@@ -173,3 +173,10 @@ def test_gathering_baskets_changes_nothing(search, piece_size):
     with patch("cartloom.operators.branches.CELLS_PER_STEP", piece_size):
         held = gathered(baskets, search, 10)
     assert searched(held, search, 4) == searched(baskets, search, 4) != []
+
+
+def test_the_hashes_of_a_basket_are_not_repeated_for_its_items():
+    plain = hashed = repeated_baskets(200_000, 10)
+    for name in "abc":
+        hashed = hashed.append_column(name, pa.array(2**37 + np.arange(len(plain))))
+    assert peak_without_result(hashed, ClosureSearch(*"abc")) < 1.5 * peak_without_result(plain, ClosureSearch())
