@@ -28,7 +28,7 @@ class _Prefixes(NamedTuple):
 
 def gather_baskets(batches: Iterator[pa.RecordBatch], search: SupportSearch) -> pa.Table:
     """The baskets of one or more batches, in the form in which a task holds them."""
-    return pa.Table.from_batches(list(_merged(batches, search)))
+    return pa.Table.from_batches([_coded(batch) for batch in _merged(batches, search)])
 
 
 def _merged(batches: Iterator[pa.RecordBatch], search: SupportSearch) -> Iterator[pa.RecordBatch]:
@@ -44,6 +44,19 @@ def _merged(batches: Iterator[pa.RecordBatch], search: SupportSearch) -> Iterato
     yield held
 
 
+def _coded(baskets: pa.RecordBatch) -> pa.RecordBatch:
+    """The same baskets with one 32-bit code per cell, which stands for both its branch and its item."""
+    offsets = pa.array(np.append(0, np.cumsum(pc.list_value_length(baskets["items"]).to_numpy())), pa.int32())
+    codes = baskets["branches"].flatten().dictionary_encode().indices
+    examples = np.empty(codes.to_numpy().max(initial=-1) + 1, np.int64)
+    examples[codes.to_numpy()] = np.arange(len(codes))
+    columns = dict(zip(baskets.column_names, baskets.columns))
+    for name in ("items", "branches"):
+        coded = pa.DictionaryArray.from_arrays(codes, baskets[name].flatten().take(examples))
+        columns[name] = pa.ListArray.from_arrays(offsets, coded)
+    return pa.record_batch(columns)
+
+
 def merge_equal_rows(baskets: pa.RecordBatch, search: SupportSearch) -> pa.RecordBatch:
     """One row, with the sums of their weights, for all the baskets that a search cannot tell apart.
 
@@ -262,4 +275,7 @@ def _widened(column: np.ndarray) -> np.ndarray:
 
 
 def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+    values = pc.list_flatten(lists)
+    if pa.types.is_dictionary(values.type):
+        values = values.cast(values.type.value_type)
+    return values.to_numpy(zero_copy_only=False)

@@ -180,3 +180,9 @@ def test_the_hashes_of_a_basket_are_not_repeated_for_its_items():
     for name in "abc":
         hashed = hashed.append_column(name, pa.array(2**37 + np.arange(len(plain))))
     assert peak_without_result(hashed, ClosureSearch(*"abc")) < 1.5 * peak_without_result(plain, ClosureSearch())
+
+
+def test_waiting_baskets_take_one_code_per_cell():
+    held = gathered(baskets_of_item_zero(2000, 200, 10), SupportSearch(), 500)
+    assert len(held) == 2000
+    assert held.get_total_buffer_size() < 6 * 10 * 2000
