@@ -105,16 +105,23 @@ def _cells(baskets: pa.Table, branches: pd.Index, search: SupportSearch) -> Iter
 
     Weights and basket columns have one entry per basket, at the place that a cell's ``basket`` gives.
     """
-    sizes = pc.list_value_length(baskets["items"]).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CELLS_PER_STEP)) + 1
-    for start, end in pairwise([0, *cuts, len(baskets)]):
-        rows, basket = baskets[start:end], np.repeat(np.arange(end - start), sizes[start:end])
-        cells = {"basket": basket, "item": _flat(rows["items"])}
+    for rows in _slices(baskets):
+        sizes = pc.list_value_length(rows["items"]).to_numpy()
+        cells = {"basket": np.repeat(np.arange(len(rows)), sizes), "item": _flat(rows["items"])}
         cells |= {name: _flat(rows[name]) for name in search.cell_columns}
         cells |= {name: rows[name].to_numpy() for name in _per_basket(search)}
         yield _narrowed(cells | {"opens": branches.get_indexer(_flat(rows["branches"]))})
 
 
+def _slices(baskets: pa.Table) -> Iterator[pa.Table]:
+    """The baskets of one piece after another; an empty table is one piece. Only a few are measured at a time."""
+    for first in range(0, max(len(baskets), 1), CELLS_PER_STEP):
+        rows = baskets[first : first + CELLS_PER_STEP]
+        piece = np.cumsum(pc.list_value_length(rows["items"]).to_numpy()) // CELLS_PER_STEP
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(piece)) + 1, len(rows)]):
+            yield rows[start:end]
+
+
 def _count(prefixes: _Prefixes, pieces: Iterator[Arrays], search: SupportSearch) -> Iterator[tuple[_Prefixes, Arrays]]:
     """As :func:`_grow` for the last size. That is only counted, so each piece is dropped once it is tallied."""
     tally = {}

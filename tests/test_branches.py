@@ -186,3 +186,8 @@ def test_waiting_baskets_take_one_code_per_cell():
     held = gathered(baskets_of_item_zero(2000, 200, 10), SupportSearch(), 500)
     assert len(held) == 2000
     assert held.get_total_buffer_size() < 6 * 10 * 2000
+
+
+def test_counting_pairs_needs_no_more_room_for_many_more_short_baskets():
+    few, many = (peak_without_result(repeated_baskets(n, 2), SupportSearch(), 2) for n in (200_000, 1_200_000))
+    assert many < 1.1 * few
