@@ -179,23 +179,26 @@ def _promising(prefixes: _Prefixes, tally: Arrays, search: SupportSearch) -> tup
     return grown, measures, is_promising
 
 
-def _heads(cells: Arrays, last_cell: np.ndarray) -> np.ndarray:
-    """The *heads*: the cells that end a prefix but not their basket."""
-    is_head = cells["opens"] >= 0
-    is_head[last_cell] = False
-    return np.flatnonzero(is_head)
-
-
-def _steps(cells: Arrays, last_cell: np.ndarray) -> list[np.ndarray]:
-    """The heads, for a few prefixes at a time."""
-    heads = _heads(cells, last_cell)
-    heads = heads[np.argsort(cells["opens"][heads], kind="stable")]
-    prefix = cells["opens"][heads]
-    if not len(heads):
-        return []
-    starts = np.flatnonzero(np.diff(prefix, prepend=-1))
-    step = np.cumsum(np.add.reduceat(last_cell[cells["basket"][heads]] - heads, starts)) // CELLS_PER_STEP
-    return np.split(heads, starts[np.flatnonzero(np.diff(step)) + 1])
+def _heads(cells: Arrays, last_cell: np.ndarray, start: int = 0, end: int | None = None) -> np.ndarray:
+    """The *heads* in a range of the cells: those that end a prefix but not their basket."""
+    opening = start + np.flatnonzero(cells["opens"][start:end] >= 0)
+    return opening[opening < last_cell[cells["basket"][opening]]]
+
+
+def _steps(cells: Arrays, last_cell: np.ndarray) -> Iterator[np.ndarray]:
+    """The heads, for a few prefixes at a time. They are sorted piece by piece, and a step takes its part of each."""
+    opens = cells["opens"]
+    loads, pieces = np.zeros(opens.max(initial=-1) + 1, np.int64), []
+    for start in range(0, len(opens), CELLS_PER_STEP):
+        heads = _heads(cells, last_cell, start, start + CELLS_PER_STEP)
+        np.add.at(loads, opens[heads], last_cell[cells["basket"][heads]] - heads)
+        pieces.append(heads[np.argsort(opens[heads], kind="stable")].astype(np.min_scalar_type(len(opens))))
+    if not loads.any():
+        return
+    limits = np.array([0, *np.flatnonzero(np.diff(np.cumsum(loads) // CELLS_PER_STEP)) + 1, len(loads)])
+    cuts = np.column_stack([np.searchsorted(opens[heads], limits) for heads in pieces])
+    for starts, ends in pairwise(cuts):
+        yield np.concatenate([heads[start:end] for heads, start, end in zip(pieces, starts, ends)], dtype=np.int64)
 
 
 def _project(

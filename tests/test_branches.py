@@ -191,3 +191,7 @@ def test_waiting_baskets_take_one_code_per_cell():
 def test_counting_pairs_needs_no_more_room_for_many_more_short_baskets():
     few, many = (peak_without_result(repeated_baskets(n, 2), SupportSearch(), 2) for n in (200_000, 1_200_000))
     assert many < 1.1 * few
+
+
+def test_ordering_the_cells_of_a_branch_in_which_all_items_go_on_takes_little_room():
+    assert peak_bytes(200_000, ClosureSearch(), math.inf) < 45 * 10 * 200_000
