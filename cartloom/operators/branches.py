@@ -28,7 +28,7 @@ class _Prefixes(NamedTuple):
 
 def gather_baskets(batches: Iterator[pa.RecordBatch], search: SupportSearch) -> pa.Table:
     """The baskets of one or more batches, in the form in which a task holds them."""
-    return pa.Table.from_batches([_coded(batch) for batch in _merged(batches, search)])
+    return pa.Table.from_batches([_coded(batch, search) for batch in _merged(batches, search)])
 
 
 def _merged(batches: Iterator[pa.RecordBatch], search: SupportSearch) -> Iterator[pa.RecordBatch]:
@@ -44,15 +44,21 @@ def _merged(batches: Iterator[pa.RecordBatch], search: SupportSearch) -> Iterato
     yield held
 
 
-def _coded(baskets: pa.RecordBatch) -> pa.RecordBatch:
-    """The same baskets with one 32-bit code per cell, which stands for both its branch and its item."""
+def _coded(baskets: pa.RecordBatch, search: SupportSearch) -> pa.RecordBatch:
+    """The same baskets with one 32-bit code per cell, which stands for its branch and all that follows from it.
+
+    That is its item and, for example, its list price. An array such as the amounts paid gets codes of its own.
+    """
     offsets = pa.array(np.append(0, np.cumsum(pc.list_value_length(baskets["items"]).to_numpy())), pa.int32())
     codes = baskets["branches"].flatten().dictionary_encode().indices
     examples = np.empty(codes.to_numpy().max(initial=-1) + 1, np.int64)
     examples[codes.to_numpy()] = np.arange(len(codes))
     columns = dict(zip(baskets.column_names, baskets.columns))
-    for name in ("items", "branches"):
-        coded = pa.DictionaryArray.from_arrays(codes, baskets[name].flatten().take(examples))
+    for name in ("items", "branches", *search.cell_columns):
+        values = baskets[name].flatten()
+        coded = pa.DictionaryArray.from_arrays(codes, values.take(examples))
+        if name in search.cell_columns and not coded.dictionary_decode().equals(values):
+            coded = values.dictionary_encode()
         columns[name] = pa.ListArray.from_arrays(offsets, coded)
     return pa.record_batch(columns)
 
@@ -275,13 +281,20 @@ def _joined(pieces: list[Arrays]) -> Arrays:
 
 
 def _narrowed(cells: Arrays) -> Arrays:
-    """Cells that wait for their turn, with 32 bits for each array of integers that loses nothing by it."""
-    narrow = {name: column.astype(np.int32) for name, column in cells.items() if column.dtype == np.int64}
-    return cells | {name: column for name, column in narrow.items() if np.array_equal(column, cells[name])}
+    """Cells that wait for their turn: 32 bits for their places, and as few as lose nothing for other integers."""
+    places = {name: cells[name].astype(np.int32) for name in ("basket", "opens")}
+    return places | {name: _smallest(column) for name, column in cells.items() if name not in places}
+
+
+def _smallest(column: np.ndarray) -> np.ndarray:
+    if column.dtype.kind != "i":
+        return column
+    # A signed type holds n just if it holds -n - 1.
+    return column.astype(np.min_scalar_type(min(column.min(initial=0), -column.max(initial=0) - 1)), copy=False)
 
 
 def _widened(column: np.ndarray) -> np.ndarray:
-    return column.astype(np.int64) if column.dtype == np.int32 else column
+    return column.astype(np.int64, copy=False) if column.dtype.kind == "i" else column
 
 
 def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -3,7 +3,7 @@
 A *cell* is one item of one basket. A large branch of the search keeps its cells in a DataFrame and a
 small one in NumPy arrays inside a task (see :mod:`cartloom.operators.growth`), so a search states
 each of its steps for both. A task tallies a branch piece by piece, as 64-bit integers. The ``cells`` of a whole
-branch, which ``divide``, ``worth_opening`` and ``descend_arrays`` see, have 32 bits where the values allow it.
+branch, which ``divide``, ``worth_opening`` and ``descend_arrays`` see, have as few bits as the values allow.
 ``divide`` and ``descend_arrays`` find the weights and basket columns there once per basket, not per cell.
 """
 

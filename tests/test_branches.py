@@ -195,3 +195,19 @@ def test_counting_pairs_needs_no_more_room_for_many_more_short_baskets():
 
 def test_ordering_the_cells_of_a_branch_in_which_all_items_go_on_takes_little_room():
     assert peak_bytes(200_000, ClosureSearch(), math.inf) < 45 * 10 * 200_000
+
+
+def test_prices_and_categories_take_little_room():
+    held = gathered(baskets_of_item_zero(2000, 200, 10), OfferSearch(), 500)
+    assert held.get_total_buffer_size() < 7 * 10 * 2000
+    assert peak_bytes(200_000, OfferSearch(), math.inf) < 54 * 10 * 200_000
+
+
+@pytest.mark.parametrize("amount", [2**bits + over for bits in (7, 15, 31) for over in (-1, 0)])
+def test_amounts_that_differ_by_basket_are_exact_at_the_limits_of_small_integers(amount):
+    items = [[0, 1, 2]] * 2
+    weights = {"support_count": [127, 1], "revenue_cents": [0, 0]}
+    baskets = pa.table({"items": items, "branches": items, "amounts": [[amount] * 3, [1] * 3], **weights})
+    assert searched(gathered(baskets, RevenueSearch(1), 2), RevenueSearch(1), 1) == [
+        (found, 128, len(found) * (127 * amount + 1)) for found in [(0, 1), (0, 1, 2), (0, 2)]
+    ]
