@@ -245,8 +245,13 @@ def _add_tails(tally: Arrays, prefix: np.ndarray, tails: Arrays, search: Support
 
 
 def _remaining(tails: Arrays, opens: np.ndarray, search: SupportSearch) -> Arrays:
-    """The cells whose itemset has a place among the next prefixes, which they now open."""
+    """The cells whose itemset has a place among the next prefixes, which they now open.
+
+    A basket that is left with one cell holds no larger itemset, so it is dropped.
+    """
     kept = np.flatnonzero(opens >= 0)
+    basket = tails["basket"][kept]
+    kept = kept[np.bincount(basket)[basket] > 1]
     is_first = np.diff(tails["basket"][kept], prepend=-1) > 0
     cells = {name: tails[name][kept] for name in _per_cell(search)}
     cells |= {name: tails[name][kept[is_first]] for name in _per_basket(search)}

@@ -211,3 +211,16 @@ def test_amounts_that_differ_by_basket_are_exact_at_the_limits_of_small_integers
     assert searched(gathered(baskets, RevenueSearch(1), 2), RevenueSearch(1), 1) == [
         (found, 128, len(found) * (127 * amount + 1)) for found in [(0, 1), (0, 1, 2), (0, 2)]
     ]
+
+
+def test_a_basket_left_with_one_item_goes_no_deeper():
+    class Watched(SupportSearch):
+        def worth_opening(self, pieces, opens):
+            n_cells.append(len(opens))
+            return opens
+
+    n_cells, items = [], [[0, 1, 2]] * 5 + [[0, 1, 10 + n] for n in range(100)]
+    weights = {"support_count": [1] * 5 + [0] * 100, "other_count": [0] * 5 + [1] * 100}
+    baskets = pa.table({"items": items, "branches": items, **weights})
+    assert searched(baskets, Watched(*weights), 5) == [((0, 1), 5, 100), ((0, 1, 2), 5, 0), ((0, 2), 5, 0)]
+    assert n_cells[:2] == [3 * 105, 2 * 5]
