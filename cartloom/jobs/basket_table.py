@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from cartloom.operators.baskets import build_baskets
 from cartloom.operators.edits import DECISIONS_TYPE, deciding_edits, edited_items, still_deciding
 from cartloom.sources.tables import empty_table
 from cartloom.sources.versions import Version, VersionedTable
-from cartloom.staging import Staged, stage
+from cartloom.staging import Staged, cached, stage
 
 _STATE_COLUMNS = ["basket_id", "items", "decisions", "version"]
 _CHANGES = "basket_id bigint, previous_items array<bigint>, items array<bigint>"
@@ -26,12 +29,26 @@ class BasketTable:
     def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 20):
         self.table = VersionedTable(spark, path)
         self.snapshot_every = snapshot_every
+        self._first_baskets: DataFrame | None = None
 
     def create(self, basket_items: DataFrame) -> Version:
         """Store the first baskets, unless the table exists, and return the first version."""
         if self.table.latest():
             return self.table.version(1)
-        return self._write_snapshot(_unedited(basket_items).withColumn("version", F.lit(1)))
+        return self._write_snapshot(_first_state(build_baskets(basket_items)))
+
+    @contextmanager
+    def create_cached(self, basket_items: DataFrame) -> Iterator[Version]:
+        """As :meth:`create`, but within the block a new table reads its first baskets from a cache, not from its files.
+
+        The cache is still partitioned by basket, which spares each mining run and merge a shuffle of the baskets.
+        """
+        with cached(build_baskets(basket_items)) as baskets:
+            self._first_baskets = None if self.table.latest() else baskets
+            try:
+                yield self.create(basket_items)
+            finally:
+                self._first_baskets = None
 
     def merge_edits(self, edits: DataFrame, batch: str) -> Version:
         """Merge a batch of edits. An edit never overrides a newer one that came in an earlier batch."""
@@ -39,10 +56,12 @@ class BasketTable:
 
     def add_rows(self, basket_items: DataFrame, batch: str) -> Version:
         """Merge a batch of new and late rows. Stored edits also apply to the items that these bring."""
-        return self._merge(_unedited(basket_items), batch)
+        return self._merge(_unedited(build_baskets(basket_items)), batch)
 
     def baskets(self, as_of: int | None = None) -> DataFrame:
         """The baskets now, or as they were in the version with a given number."""
+        if self._first_baskets is not None and self._since_snapshot(as_of)[-1].number == 1:
+            return self._first_baskets
         return self._state(as_of).where(F.size("items") > 0).select("basket_id", "items")
 
     def changes(self, after: int, up_to: int) -> DataFrame:
@@ -82,6 +101,11 @@ class BasketTable:
         # Sorted files let a batch of recent baskets skip the row groups of all older ones.
         return self.table.commit({"snapshot": state.sortWithinPartitions("basket_id")})
 
+    def _read_snapshot(self, version: Version) -> DataFrame:
+        if self._first_baskets is not None and version.number == 1:
+            return _first_state(self._first_baskets)
+        return self.table.read("snapshot", version)
+
     def _since_snapshot(self, as_of: int | None = None) -> list[Version]:
         """The newest snapshot, followed by the batches after it."""
         versions = self.table.since("snapshot", as_of)
@@ -91,7 +115,7 @@ class BasketTable:
 
     def _state(self, as_of: int | None = None) -> DataFrame:
         first, *batches = self._since_snapshot(as_of)
-        snapshot = self.table.read("snapshot", first)
+        snapshot = self._read_snapshot(first)
         if not batches:
             return snapshot
         changes = self.table.read_all("changes", batches)
@@ -101,15 +125,19 @@ class BasketTable:
     def _stored(self, wanted: Staged) -> DataFrame:
         """The ``stored`` state of the wanted baskets, found without a shuffle of the rest if they are few."""
         first, *batches = self._since_snapshot()
-        rows = self.table.read("snapshot", first)
+        rows = self._read_snapshot(first)
         if batches:
             rows = rows.unionByName(self.table.read_all("changes", batches).select(*_STATE_COLUMNS))
         rows = rows.where(F.col("basket_id").between(wanted.totals["lowest"], wanted.totals["highest"]))
         return _newest(rows.join(wanted.lookup(wanted.frame.select("basket_id")), "basket_id", "left_semi"))
 
 
-def _unedited(basket_items: DataFrame) -> DataFrame:
-    return build_baskets(basket_items).withColumn("decisions", F.array().cast(DECISIONS_TYPE))
+def _unedited(baskets: DataFrame) -> DataFrame:
+    return baskets.withColumn("decisions", F.array().cast(DECISIONS_TYPE))
+
+
+def _first_state(baskets: DataFrame) -> DataFrame:
+    return _unedited(baskets).withColumn("version", F.lit(1))
 
 
 def _newest(rows: DataFrame) -> DataFrame:

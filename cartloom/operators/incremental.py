@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.thresholds import Share, min_count
@@ -25,42 +25,41 @@ def update_itemsets(stored: Mined, baskets: DataFrame, changes: DataFrame, min_s
     Stored counts are corrected from the changed baskets alone. An itemset can enter only if one just
     outside the stored result gained more than the threshold rose (Cheung et al., 1996). Only the baskets
     with such a riser are mined again, and without any riser the old baskets are not read at all. If the
-    threshold has fallen, anything may enter, and all baskets are mined.
+    threshold has fallen, anything may enter, and all baskets are mined. That also counts the itemsets that
+    stay, so only those that leave are corrected.
     """
-    n_created, n_deleted = changes.agg(
-        F.count_if(F.size("previous_items") == 0), F.count_if(F.size("items") == 0)
-    ).first()
-    n_baskets = stored.n_baskets + n_created - n_deleted
-    threshold = min_count(n_baskets, min_support)
-
-    # A change takes a basket's previous items out of the new counts and puts its present items in.
-    corrections = _weighted(changes, "previous_items", old=0, new=-1).union(_weighted(changes, "items", old=0, new=1))
-    searched = _weighted(baskets, "items", old=1, new=1).union(corrections)
-    needed_gain = threshold - stored.min_count + 1
-    if needed_gain < 1:
-        gains = _gains(corrections, stored.itemsets.where("k > 1"))
-    else:
-        gains = checkpoint(_gains(corrections, watched_itemsets(stored, changes, needed_gain)))
-        risers = stage(gains.where(F.col("gain") >= needed_gain).join(stored.itemsets, "items", "left_anti"))
-        searched = _holding_any(searched, risers.frame) if risers.n_rows else None
-
-    counts = stored.itemsets.join(gains, "items", "left").select(
-        "items",
-        "k",
-        F.col("support_count").alias("old_count"),
-        (F.col("support_count") + F.coalesce("gain", F.lit(0))).alias("new_count"),
-    )
-    if searched is not None:
-        with cached(searched):
-            found = grow_itemsets(searched, threshold, search=SupportSearch("new_count", "old_count"))
-        counts = counts.unionByName(found.join(stored.itemsets, "items", "left_anti"))
-
-    status = (
-        F.when(F.col("old_count") < stored.min_count, "entered")
-        .when(F.col("new_count") < threshold, "left")
-        .otherwise("stayed")
-    )
-    return Mined(checkpoint(counts.withColumn("status", status)), n_baskets, threshold)
+    # If the baskets are partitioned by basket too, the miner takes both without another shuffle.
+    with cached(changes.select("basket_id", "previous_items", "items").repartition("basket_id")) as changes:
+        n_created, n_deleted = changes.agg(
+            F.count_if(F.size("previous_items") == 0), F.count_if(F.size("items") == 0)
+        ).first()
+        n_baskets = stored.n_baskets + n_created - n_deleted
+        threshold = min_count(n_baskets, min_support)
+
+        search = SupportSearch("new_count", "old_count")
+        corrections = _corrections(changes)
+        searched = baskets.select("basket_id", *_weighted("items", old=1, new=1)).union(corrections)
+        needed_gain = threshold - stored.min_count + 1
+        if needed_gain < 1:
+            with cached(baskets):
+                found = grow_itemsets(searched, threshold, search=search)
+            leaving = checkpoint(stored.itemsets.join(lookup(found.select("items")), "items", "left_anti"))
+            counts = _corrected(leaving, _gains(corrections, leaving.where("k > 1"))).unionByName(found)
+        else:
+            gains = checkpoint(_gains(corrections, watched_itemsets(stored, changes, needed_gain)))
+            risers = stage(gains.where(F.col("gain") >= needed_gain).join(stored.itemsets, "items", "left_anti"))
+            counts = _corrected(stored.itemsets, gains)
+            if risers.n_rows:
+                with cached(_holding_any(searched, risers.frame)) as holders:
+                    found = grow_itemsets(holders, threshold, search=search)
+                counts = counts.unionByName(found.join(stored.itemsets, "items", "left_anti"))
+
+        status = (
+            F.when(F.col("old_count") < stored.min_count, "entered")
+            .when(F.col("new_count") < threshold, "left")
+            .otherwise("stayed")
+        )
+        return Mined(checkpoint(counts.withColumn("status", status)), n_baskets, threshold)
 
 
 def watched_itemsets(stored: Mined, changes: DataFrame, needed_gain: int) -> DataFrame:
@@ -75,10 +74,25 @@ def watched_itemsets(stored: Mined, changes: DataFrame, needed_gain: int) -> Dat
     return pairs.distinct().union(generate_candidates(stored.itemsets.where("k > 1")).select("items"))
 
 
-def _weighted(baskets: DataFrame, items: str, old: int, new: int) -> DataFrame:
-    """Baskets with their weights in the old and the new counts, which also keep one basket's rows apart."""
-    weights = [F.lit(old).alias("old_count"), F.lit(new).alias("new_count")]
-    return baskets.select(F.struct("basket_id", *weights).alias("basket_id"), F.col(items).alias("items"), *weights)
+def _weighted(items: str, old: int, new: int) -> list[Column]:
+    """A basket's ``items`` and their weights in the old and the new counts, which also keep its rows apart."""
+    return [F.col(items).alias("items"), F.lit(old).alias("old_count"), F.lit(new).alias("new_count")]
+
+
+def _corrections(changes: DataFrame) -> DataFrame:
+    """Two rows per change: one takes the previous items out of the new counts, one puts the present items in."""
+    sides = F.struct(*_weighted("previous_items", old=0, new=-1)), F.struct(*_weighted("items", old=0, new=1))
+    return changes.select("basket_id", F.inline(F.array(*sides)))
+
+
+def _corrected(itemsets: DataFrame, gains: DataFrame) -> DataFrame:
+    """Stored itemsets with their support as ``old_count``, and with their gain added as ``new_count``."""
+    return itemsets.join(gains, "items", "left").select(
+        "items",
+        "k",
+        F.col("support_count").alias("old_count"),
+        (F.col("support_count") + F.coalesce("gain", F.lit(0))).alias("new_count"),
+    )
 
 
 def _gains(corrections: DataFrame, combinations: DataFrame) -> DataFrame:

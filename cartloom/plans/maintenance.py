@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +30,15 @@ def merge_basket_edits(spark: SparkSession, data_dir: str, output: str | None =
     return readable(table.baskets().withColumn("basket_size", F.size("items")))
 
 
-def _first_publication(spark: SparkSession, basket_items: DataFrame, output: str | None) -> ItemsetTable:
+@contextmanager
+def _first_publication(spark: SparkSession, basket_items: DataFrame, output: str | None) -> Iterator[ItemsetTable]:
+    """Publish a first result. The baskets that it was mined from stay cached for the length of the block."""
     folder = output or work_folder(spark, "published")
     baskets = BasketTable(spark, f"{folder}/baskets")
-    baskets.create(basket_items)
-    published = ItemsetTable(spark, f"{folder}/itemsets", baskets, 0.003)
-    published.refresh()
-    return published
+    with baskets.create_cached(basket_items):
+        published = ItemsetTable(spark, f"{folder}/itemsets", baskets, 0.003)
+        published.refresh()
+        yield published
 
 
 _BOTH_STATES = "basket_items, unnest(['old', 'new']) states(state) WHERE state = 'new' OR received_at < '2025-06-01'"
@@ -51,9 +56,9 @@ def refresh_itemsets_with_new_rows(
 ) -> DataFrame:
     """Which itemsets enter, stay in or leave a stored result at 0.3% when the rows from a day on arrive."""
     rows = read_table(spark, data_dir, "basket_items")
-    published = _first_publication(spark, rows.where(before("received_at", new_from)), output)
-    published.source.add_rows(rows.where(~before("received_at", new_from)), f"rows from {new_from}")
-    return readable(published.changes(published.refresh()))
+    with _first_publication(spark, rows.where(before("received_at", new_from)), output) as published:
+        published.source.add_rows(rows.where(~before("received_at", new_from)), f"rows from {new_from}")
+        return readable(published.changes(published.refresh()))
 
 
 RESTATED_ITEMSETS_SQL = f"""{with_mining("0.003 * count(*)", EDITED_ITEMS)}
@@ -63,9 +68,9 @@ FROM frequent JOIN {counted("frequent", "basket_items")} USING (items)"""
 
 def restate_itemsets_after_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A published result at 0.3%, corrected for all edits in a new version, with the counts before them."""
-    published = _first_publication(spark, read_table(spark, data_dir, "basket_items"), output)
-    published.source.merge_edits(read_table(spark, data_dir, "basket_edits"), "all edits")
-    restated = published.changes(published.refresh()).where("status != 'left'")
+    with _first_publication(spark, read_table(spark, data_dir, "basket_items"), output) as published:
+        published.source.merge_edits(read_table(spark, data_dir, "basket_edits"), "all edits")
+        restated = published.changes(published.refresh()).where("status != 'left'")
     return readable(restated.select("items", "k", F.col("new_count").alias("support_count"), "old_count"))
 
 

@@ -12,6 +12,7 @@ from cartloom.jobs.itemset_table import ItemsetTable
 from cartloom.jobs.resumable import mine_resumably
 from cartloom.operators.incremental import update_itemsets, watched_itemsets
 from cartloom.operators.mining import mine_baskets
+from cartloom.plans.maintenance import restate_itemsets_after_edits
 from cartloom.sources import folders
 from cartloom.sources.versions import VersionedTable
 from tests.helpers import (
@@ -155,6 +156,70 @@ def test_only_pairs_that_the_changed_baskets_hold_are_watched(spark):
     assert keyed(entered, "items", "old_count", "new_count") == {(7, 8): (0, 3)}
 
 
+def test_a_restatement_writes_every_version_but_does_not_read_its_first_baskets_back(spark, sample_dir, tmp_path):
+    with patch.object(VersionedTable, "read_all", autospec=True, side_effect=VersionedTable.read_all) as read_all:
+        restate_itemsets_after_edits(spark, sample_dir(0.01), str(tmp_path))
+    assert "snapshot" not in {call.args[1] for call in read_all.call_args_list}
+
+    source, published = BasketTable(spark, f"{tmp_path}/baskets"), VersionedTable(spark, f"{tmp_path}/itemsets")
+    for number in (1, 2):
+        expected = counts(mine_baskets(source.baskets(number), 0.003).itemsets)
+        assert counts(published.read("itemsets", published.version(number))) == expected
+
+
+@pytest.mark.parametrize("n_cancelled", [1, 30], ids=["threshold_stays", "threshold_falls"])
+def test_an_update_reads_each_change_once(spark, n_cancelled):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    first, n_read = random_baskets(seed=16), spark.sparkContext.accumulator(0)
+    cancelled = [(n, sorted(first[n]), []) for n in sorted(first)[:n_cancelled]]
+    changes = frame(spark, "basket_id bigint, previous_items array<bigint>, items array<bigint>", cancelled)
+    baskets = basket_frame(spark, first)
+    stored = mine_baskets(baskets, 0.1)
+    update = update_itemsets(stored, baskets, changes.mapInArrow(counted, changes.schema), 0.1)
+    assert (update.min_count < stored.min_count) == (n_cancelled > 1)
+    assert n_read.value == n_cancelled
+
+
+def test_cached_baskets_are_restated_after_odd_edits(spark, tmp_path, every_mode):
+    before = TEXTBOOK | {500: {1, 3, 4}, 600: {2, 3, 5}, 700: {8}}
+    after = {100: {1, 3, 4}, 300: {1, 3, 5}, 400: {2, 5}, 500: {1, 3, 4, 9}, 800: {9}}
+    edits = [(1, 200, None, "cancel", 1), (2, 600, 3, "cancel", 1), (3, 700, 8, "remove", 1), (4, 300, 2, "remove", 1)]
+    edits += [(5, 500, 9, "add", 1), (6, 800, 9, "add", 1), (7, 100, None, "add", 1), (8, 400, 2, None, 1)]
+    source = BasketTable(spark, str(tmp_path / "baskets"))
+    published = ItemsetTable(spark, str(tmp_path / "itemsets"), source, 0.4)
+    with source.create_cached(item_rows(spark, before)):
+        first_version = published.refresh()
+        source.merge_edits(edit_rows(spark, *edits, *edits), "every edit twice")
+        published.refresh()
+        assert contents(source.baskets()) == after
+
+    old, new, was, now = supports(before), supports(after), supports(before, 3), supports(after, 2)
+    assert counts(published.itemsets(first_version)) == was
+    assert keyed(published.changes(), "items", "old_count", "new_count", "status") == {
+        x: (old.get(x, 0), new.get(x, 0), "entered" if x not in was else "stayed" if x in now else "left")
+        for x in was | now
+    }
+
+    source.merge_edits(edit_rows(spark, *((n, n, None, "cancel", 2) for n in after)), "nothing is left")
+    published.refresh()
+    assert keyed(published.changes(), "items", "new_count", "status") == dict.fromkeys(now, (0, "left"))
+
+
+def test_only_a_new_table_reads_from_the_cache_and_only_within_the_block(spark, tmp_path):
+    table = BasketTable(spark, str(tmp_path))
+    with table.create_cached(item_rows(spark, TEXTBOOK)):
+        held = table.baskets()
+        assert held.storageLevel.useDisk
+    assert not held.storageLevel.useDisk
+    assert table.baskets().inputFiles()
+    with table.create_cached(item_rows(spark, {1: {7}})):
+        assert contents(table.baskets()) == TEXTBOOK
+
+
 def test_a_load_replaces_only_the_days_that_it_touches(spark, tmp_path):
     def scans(*rows):
         dated = [(basket_id, item, day and datetime(2025, 1, day, 23, 30)) for basket_id, item, day in rows]
