top_itemsets: count only items that can reach the top

Symptom: The search counted and saved combinations with every rare item, then mined all baskets again to find the few larger itemsets.
Evidence: At 10 times sf0.1 the table was read once, but the search shuffled 135 MB of counts and the second mining run 107 MB of baskets, for 300 result rows.
Fix: Rare items are added only if they can still beat the last place, and larger itemsets are mined only from the items of the leading triples.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1035 -> 852 s, shuffle 3.27 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.07 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3766 -> 2263 s, shuffle 13.10 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 48.03 -> 30.20 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 1086 -> 709 s, shuffle 2.30 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 3.84 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 671 -> 201 MB.

@@ -23,15 +23,16 @@ def top_itemsets(baskets: DataFrame, limit: int, min_size: int) -> DataFrame:
 
     Ties go to the smaller itemset, then to the smaller items. An itemset thus ranks behind its subsets,
     so the support of the last place is found among itemsets of exactly ``min_size`` items. Larger
-    itemsets must beat that support, and few can.
+    itemsets must beat that support, so they are mined only from the items of those that do.
     """
     if limit < 1 or min_size < 1:
         raise ValueError(f"the limit and the size must be at least 1, got {limit} and {min_size}")
-    with cached(baskets):
+    with cached(baskets.where(F.size("items") >= min_size)) as baskets:
         leaders = _top_of_size(baskets, limit, min_size)
-        last_support = -leaders.totals["last"].fewer if leaders.n_rows == limit else 0
-        larger = grow_itemsets(baskets, last_support + 1).where(F.col("k") > min_size)
-    top = leaders.frame.unionByName(larger).orderBy(*_by_rank()).limit(limit)
+        last_support = _last_support(leaders, limit)
+        holders = _cut_to_supersets(baskets, leaders.frame.where(F.col("support_count") > last_support), min_size)
+        larger = grow_itemsets(holders, last_support + 1).where(F.col("k") > min_size)
+    top = leaders.frame.drop("postponed").unionByName(larger).orderBy(*_by_rank()).limit(limit)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*_by_rank())))
 
 
@@ -39,42 +40,93 @@ def _by_rank() -> list[Column]:
     return [F.desc("support_count"), F.asc("k"), F.asc("items")]
 
 
+def _last_support(leaders: Staged, limit: int) -> int:
+    """The support of the last place, or 0 while that is free."""
+    return -leaders.totals["last"].fewer if leaders.n_rows == limit else 0
+
+
+def _cut_to_supersets(baskets: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    """The baskets and items that can make a larger itemset whose subsets of ``k`` items are all leaders.
+
+    Such an item is in at least ``k`` leaders, so there are no more of these items than there are leaders.
+    """
+    shared = item_supports(leaders.select("items")).where(F.col("support_count") >= k)
+    wanted = [row.item_id for row in shared.collect()]
+    cut = baskets.where(F.size("items") > k).withColumn("items", F.filter("items", lambda item: item.isin(wanted)))
+    return cut.where(F.size("items") > k)
+
+
 def _top_of_size(baskets: DataFrame, limit: int, k: int) -> Staged:
     """The ``limit`` most common itemsets of exactly ``k`` items, by a best-first search, and the ``last`` rank.
 
     An itemset grows by larger items only, so it ranks ahead of all that grow from it, ties included. Each
     pass extends the best of the shorter itemsets that still rank ahead of the last leader.
+
+    As many items as the leaders can hold count as *common*, and the long tail as *rare*. An itemset that is
+    commoner than every rare item first grows by the common ones alone. It then waits again, as ``postponed``,
+    with the most support that a rare item has, and grows by the rare ones only if that can still take the lead.
     """
     rank = F.struct((-F.col("support_count")).alias("fewer"), "items")
-    baskets = baskets.where(F.size("items") >= k)
-    first_items = baskets.withColumn("items", F.slice("items", 1, F.size("items") - k + 1))
-    known, batch = checkpoint(frequent_items(item_supports(first_items), 1)), limit
+
+    def first(itemsets: DataFrame, n: int) -> Staged:
+        return stage(itemsets.orderBy(F.desc("support_count"), "items").limit(n), last=F.max(rank), longest=F.max("k"))
+
+    supports = checkpoint(item_supports(baskets))
+    common, rare_support = _common_items(supports, limit * k)
+    known, batch = frequent_items(supports, 1).withColumn("postponed", F.lit(False)), limit
+    leaders = first(known.where(F.col("k") == k), limit)
     while True:
-        leaders = stage(known.where(F.col("k") == k).orderBy(*_by_rank()).limit(limit), last=F.max(rank))
-        unfinished = known.where(F.col("k") < k)
-        if leaders.n_rows == limit:
-            unfinished = unfinished.where(rank < _as_rank(leaders.totals["last"]))
-        best = stage(unfinished.orderBy(F.desc("support_count"), "items").limit(batch), last=F.max(rank))
+        may_lead = rank < _as_rank(leaders.totals["last"]) if leaders.n_rows == limit else F.lit(True)
+        unfinished = known.where((F.col("k") < k) & may_lead)
+        best = first(unfinished, batch)
         if not best.n_rows:
             return leaders
         waiting = unfinished.where(rank > _as_rank(best.totals["last"]))
-        known = checkpoint(_extensions(baskets, best.frame, k).union(waiting).union(leaders.frame))
+        postponed = (
+            best.frame.where(F.col("support_count") > rare_support)
+            .withColumns({"support_count": F.lit(rare_support), "postponed": F.lit(True)})
+            .where("support_count > 0")
+        )
+        grown = _extensions(baskets, best.frame, k, common, rare_support).withColumn("postponed", F.lit(False))
+        kept = stage(
+            grown.where(may_lead).union(postponed).union(waiting).union(leaders.frame),
+            most_unfinished=F.max(F.when(F.col("k") < k, F.col("support_count"))),
+        )
+        known = kept.frame
+        if best.totals["longest"] == k - 1:
+            leaders = first(known.where(F.col("k") == k), limit)
+        if (kept.totals["most_unfinished"] or 0) < _last_support(leaders, limit):
+            return leaders
         batch = min(batch * BATCH_GROWTH, max(limit, LARGEST_BATCH))
 
 
+def _common_items(supports: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """A lookup of up to ``n`` items that are commoner than all others, and the most support among those others."""
+    top = stage(supports.orderBy(F.desc("support_count")).limit(n + 1), least=F.min("support_count"))
+    rare_support = top.totals["least"] if top.n_rows > n else 0
+    common = top.frame.where(F.col("support_count") > rare_support)
+    return top.lookup(common.select(F.col("item_id").alias("common_item"))), rare_support
+
+
 def _as_rank(rank: Row) -> Column:
     return F.struct(F.lit(rank["fewer"]).alias("fewer"), F.lit(rank["items"]).alias("items"))
 
 
-def _extensions(baskets: DataFrame, itemsets: DataFrame, k: int) -> DataFrame:
-    """The itemsets with one larger item more, counted in the baskets where they can still grow to ``k`` items."""
-    matches = match_itemsets(baskets.withColumn("held", F.col("items")), itemsets.select("items", "k"))
+def _extensions(baskets: DataFrame, itemsets: DataFrame, k: int, common: DataFrame, rare_support: int) -> DataFrame:
+    """The itemsets with one larger item more, counted in the baskets where they can still grow to ``k`` items.
+
+    An itemset above ``rare_support`` takes only ``common`` items, a postponed one only the rest, and any other all.
+    """
+    takes = [(~F.col("postponed")).alias("takes_common"), (F.col("support_count") <= rare_support).alias("takes_rare")]
+    matches = match_itemsets(baskets.withColumn("held", F.col("items")), itemsets.select("items", "k", *takes))
     last_place = F.array_position("held", F.element_at("items", -1)).cast("int")
     n_choices = F.greatest(F.size("held") - last_place - (k - F.col("k") - 1), F.lit(0))
     # One column per item keeps the count in Spark's fastest kind of aggregation.
     members = [F.get("items", place).alias(f"item_{place}") for place in range(k - 1)]
     counts = (
         matches.withColumn("added", F.explode(F.slice("held", last_place + 1, n_choices)))
+        .join(common, F.col("added") == F.col("common_item"), "left")
+        .where(F.when(F.col("common_item").isNotNull(), F.col("takes_common")).otherwise(F.col("takes_rare")))
         .groupBy(*members, "added")
         .agg(basket_total(matches).alias("support_count"))
     )

@@ -1,12 +1,15 @@
 """The most common itemsets and the greedy cover, against brute force."""
 
 from itertools import combinations, islice
+from unittest.mock import patch
 
 import pytest
 
 from cartloom.functions.thresholds import min_count
+from cartloom.operators import selection
+from cartloom.operators.baskets import merge_equal_baskets
 from cartloom.operators.selection import covering_itemsets, top_itemsets
-from tests.helpers import TEXTBOOK, basket_frame, keyed, random_baskets, supports
+from tests.helpers import TEXTBOOK, basket_frame, frame, keyed, random_baskets, supports
 
 
 @pytest.mark.parametrize(
@@ -46,6 +49,39 @@ def test_top_itemsets_of_other_sizes(spark, min_size):
     assert keyed(top, "rank", "items") == {rank: items for rank, (_, _, items) in enumerate(ranked[:9], 1)}
 
 
+def test_top_itemsets_neither_count_the_long_tail_nor_mine_all_baskets_again(spark):
+    contents = [{1, 2, 3, 4, 100 + n} for n in range(30)] + [{5, 6, 7}] * 10 + [{1, 2, 8 + n} for n in range(8)] * 2
+    with (
+        patch.object(selection, "stage", wraps=selection.stage) as stage,
+        patch.object(selection, "checkpoint", wraps=selection.checkpoint) as checkpoint,
+        patch.object(selection, "grow_itemsets", wraps=selection.grow_itemsets) as grow_itemsets,
+    ):
+        top = top_itemsets(basket_frame(spark, dict(enumerate(contents))), 6, 3)
+    expected = [*combinations((1, 2, 3, 4), 3), (1, 2, 3, 4), (5, 6, 7)]
+    assert keyed(top, "rank", "items") == dict(enumerate(expected, 1))
+    assert keyed(grow_itemsets.call_args.args[0], "basket_id", "items") == dict.fromkeys(range(30), (1, 2, 3, 4))
+    saved = [call.args[0] for call in stage.call_args_list + checkpoint.call_args_list if "k" in call.args[0].columns]
+    assert max(row["items"][-1] for itemsets in saved for row in itemsets.where("k > 1").collect()) < 100
+
+
+@pytest.mark.parametrize("rare", [(-9, -8), (-9, 500), (500, 501)], ids=["first", "around", "last"])
+@pytest.mark.parametrize("n_rivals", [1, 2], ids=["ahead", "tied"])
+def test_rare_items_lead_where_the_common_ones_seldom_meet(spark, rare, n_rivals):
+    contents = [{item, 1000 + 10 * item + n, 2000 + 10 * item + n} for item in range(10) for n in range(3 + item // 2)]
+    contents += [{9, *rare}] * 2 + [{7, 8, 9}] * n_rivals + [{8, 9, 600}] * 2
+    baskets = dict(enumerate(contents))
+    ranked = sorted((-n, items) for items, n in supports(baskets, sizes=[3]).items())
+    top = top_itemsets(merge_equal_baskets(basket_frame(spark, baskets)), 2, 3)
+    assert keyed(top, "items", "support_count") == {items: -n for n, items in ranked[:2]}
+
+
+def test_top_itemsets_of_text_items_among_empty_and_null_baskets(spark):
+    rows = [(1, list("abcd")), (2, list("abcd")), (3, ["", "a", "b"]), (4, []), (5, None), (6, ["a"])]
+    top = top_itemsets(frame(spark, "basket_id bigint, items array<string>", rows), 6, 3)
+    assert top.columns == ["items", "k", "support_count", "rank"]
+    assert keyed(top, "rank", "items") == dict(enumerate([*combinations("abcd", 3), tuple("abcd"), ("", "a", "b")], 1))
+
+
 @pytest.mark.parametrize("baskets", [random_baskets(seed=9), TEXTBOOK, {}], ids=["many", "ends_early", "empty"])
 def test_covering_itemsets(spark, baskets):
     purchases = {
