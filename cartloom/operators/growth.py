@@ -33,7 +33,7 @@ from cartloom.operators.branches import BRANCH_COLUMNS, finish_branches, gather_
 from cartloom.operators.searches import SupportSearch
 from cartloom.operators.subsets import in_stripes
 from cartloom.settings import TASK_CELLS
-from cartloom.staging import Staged, cached, checkpoint, parallelism, stage
+from cartloom.staging import Staged, cached, checkpoint, lookup, parallelism, stage
 
 SHARDS_PER_TASK = 16
 
@@ -117,7 +117,10 @@ def _tally(baskets: DataFrame, keys: Sequence[str], search: SupportSearch) -> Da
 def _first_tally(baskets: DataFrame, by: Sequence[str], min_count: int | Column, search: SupportSearch) -> DataFrame:
     tally = _tally(baskets, by, search)
     if by:
-        tally = tally.join(baskets.groupBy(*by).agg(F.sum(search.weights[0]).alias("scope_baskets")), list(by))
+        # In one plan with the tally, the sizes would fill the baskets' cache a second time.
+        sizes = lookup(baskets.groupBy(*by).agg(F.sum(search.weights[0]).alias("scope_baskets")))
+        # Only promising items reach this shuffle, after which they are sorted without the tally in memory.
+        tally = tally.join(sizes, list(by)).repartition("item")
     counts = {"min_count": F.lit(min_count).cast("long"), "parent_count": F.lit(0).cast("long")}
     return tally.withColumns({"items": F.array("item"), **counts})
 

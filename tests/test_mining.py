@@ -1,6 +1,7 @@
 """All mining methods and execution modes agree with listing every subset."""
 
 import math
+import re
 from itertools import islice
 from unittest.mock import patch
 
@@ -16,6 +17,7 @@ from cartloom.operators.mining import METHODS
 from cartloom.operators.searches import SupportSearch
 from cartloom.operators.segments import contrast_itemsets, mine_segments
 from cartloom.settings import TASK_CELLS, configured
+from cartloom.staging import stage
 from tests.helpers import TEXTBOOK, basket_frame, counts, frame, item_rows, keyed, random_baskets, supports
 
 each_method = pytest.mark.parametrize("method", METHODS)
@@ -135,6 +137,27 @@ def test_segments_have_their_own_thresholds(spark, every_mode):
     assert keyed(found, "store items", "support_count", "scope_baskets") == expected
 
 
+def test_segments_are_tallied_in_one_scan_and_only_their_frequent_items_move_on(spark):
+    def planned(branches, **totals):
+        plans.append(branches._jdf.queryExecution().executedPlan().toString())
+        return stage(branches, **totals)
+
+    plans, baskets = [], basket_frame(spark, TEXTBOOK).withColumn("store", F.col("basket_id") % 200)
+    with patch("cartloom.operators.growth.stage", planned):
+        mine_segments(baskets, "store", 0.6)
+    assert plans[0].count("InMemoryTableScan") == 1
+    assert not re.search(r"hashpartitioning\(store#\w+, \d+\)", plans[0])
+    assert re.search(r"Exchange .*BroadcastHashJoin [^\n]*support_count#\w+ >=", plans[0], re.DOTALL)
+
+
+def test_baskets_without_items_count_in_their_segment(spark, every_mode):
+    rows = [(1, [7, 8], "a"), (2, [7], "a"), (3, [], "a"), (4, None, "a"), (1, [8], "b"), (5, [], "c"), (6, [7], None)]
+    baskets = frame(spark, "basket_id bigint, items array<bigint>, store string", rows)
+    found = keyed(mine_segments(baskets, "store", 0.5), "store items", "support_count", "scope_baskets")
+    assert found == {("a", (7,)): (2, 4), ("b", (8,)): (1, 1)}
+    assert mine_segments(baskets.where("store IS NULL"), "store", 0.5).count() == 0
+
+
 def test_contrast_counts_the_other_side_however_low(spark, every_mode):
     baskets = random_baskets(seed=5)
     found = contrast_itemsets(basket_frame(spark, baskets), F.col("basket_id") < 50, 0.01, floor=6)
