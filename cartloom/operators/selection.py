top_itemsets: keep the mined baskets whole to bound task memory

Symptom: On a large input, the tasks that mine the larger itemsets held more memory than when all baskets were mined, and spilled.
Evidence: The miner fills a task by the baskets' sizes, so baskets cut down to the leading items put more rows in each; this showed in a local run at 100 times sf0.1, not at 10 times.
Fix: The leading items now only choose which baskets are mined; the baskets themselves stay whole.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1035 -> 852 s, shuffle 3.27 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.07 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3766 -> 2263 s, shuffle 13.10 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 48.03 -> 30.20 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 1086 -> 709 s, shuffle 2.30 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 3.84 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 671 -> 201 MB.

@@ -23,14 +23,14 @@ def top_itemsets(baskets: DataFrame, limit: int, min_size: int) -> DataFrame:
 
     Ties go to the smaller itemset, then to the smaller items. An itemset thus ranks behind its subsets,
     so the support of the last place is found among itemsets of exactly ``min_size`` items. Larger
-    itemsets must beat that support, so they are mined only from the items of those that do.
+    itemsets must beat that support, so they are mined only from baskets with enough items of those that do.
     """
     if limit < 1 or min_size < 1:
         raise ValueError(f"the limit and the size must be at least 1, got {limit} and {min_size}")
     with cached(baskets.where(F.size("items") >= min_size)) as baskets:
         leaders = _top_of_size(baskets, limit, min_size)
         last_support = _last_support(leaders, limit)
-        holders = _cut_to_supersets(baskets, leaders.frame.where(F.col("support_count") > last_support), min_size)
+        holders = _may_hold_larger(baskets, leaders.frame.where(F.col("support_count") > last_support), min_size)
         larger = grow_itemsets(holders, last_support + 1).where(F.col("k") > min_size)
     top = leaders.frame.drop("postponed").unionByName(larger).orderBy(*_by_rank()).limit(limit)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*_by_rank())))
@@ -45,15 +45,15 @@ def _last_support(leaders: Staged, limit: int) -> int:
     return -leaders.totals["last"].fewer if leaders.n_rows == limit else 0
 
 
-def _cut_to_supersets(baskets: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
-    """The baskets and items that can make a larger itemset whose subsets of ``k`` items are all leaders.
+def _may_hold_larger(baskets: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    """The baskets that may hold a larger itemset whose subsets of ``k`` items are all leaders.
 
-    Such an item is in at least ``k`` leaders, so there are no more of these items than there are leaders.
+    Each of its items is in at least ``k`` leaders, so there are no more such items than leaders. The baskets
+    stay whole: the miner fills its tasks by the baskets' sizes, so shorter ones would mean more rows in a task.
     """
     shared = item_supports(leaders.select("items")).where(F.col("support_count") >= k)
     wanted = [row.item_id for row in shared.collect()]
-    cut = baskets.where(F.size("items") > k).withColumn("items", F.filter("items", lambda item: item.isin(wanted)))
-    return cut.where(F.size("items") > k)
+    return baskets.where(F.size(F.filter("items", lambda item: item.isin(wanted))) > k)
 
 
 def _top_of_size(baskets: DataFrame, limit: int, k: int) -> Staged:

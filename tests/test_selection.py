@@ -59,7 +59,8 @@ def test_top_itemsets_neither_count_the_long_tail_nor_mine_all_baskets_again(spa
         top = top_itemsets(basket_frame(spark, dict(enumerate(contents))), 6, 3)
     expected = [*combinations((1, 2, 3, 4), 3), (1, 2, 3, 4), (5, 6, 7)]
     assert keyed(top, "rank", "items") == dict(enumerate(expected, 1))
-    assert keyed(grow_itemsets.call_args.args[0], "basket_id", "items") == dict.fromkeys(range(30), (1, 2, 3, 4))
+    mined = grow_itemsets.call_args.args[0]
+    assert keyed(mined, "basket_id", "items") == {n: (1, 2, 3, 4, 100 + n) for n in range(30)}
     saved = [call.args[0] for call in stage.call_args_list + checkpoint.call_args_list if "k" in call.args[0].columns]
     assert max(row["items"][-1] for itemsets in saved for row in itemsets.where("k > 1").collect()) < 100
 
