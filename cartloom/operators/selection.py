top_itemsets: accept baskets whose items are declared nullable

Symptom: The search could fail in Spark's optimizer on baskets that did not come straight from build_baskets.
Evidence: 7 of 18 small random inputs failed with "key not found", all of them with nullable array elements.
Fix: Single items get the same array type as the itemsets that grow from them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1035 -> 852 s, shuffle 3.27 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.07 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3766 -> 2263 s, shuffle 13.10 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 48.03 -> 30.20 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 1086 -> 709 s, shuffle 2.30 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 3.84 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 671 -> 201 MB.

@@ -73,7 +73,9 @@ def _top_of_size(baskets: DataFrame, limit: int, k: int) -> Staged:
 
     supports = checkpoint(item_supports(baskets))
     common, rare_support = _common_items(supports, limit * k)
-    known, batch = frequent_items(supports, 1).withColumn("postponed", F.lit(False)), limit
+    # Spark's optimizer fails on the union below unless all its arrays are declared free of nulls.
+    singles = frequent_items(supports, 1).withColumn("items", F.array_compact("items"))
+    known, batch = singles.withColumn("postponed", F.lit(False)), limit
     leaders = first(known.where(F.col("k") == k), limit)
     while True:
         may_lead = rank < _as_rank(leaders.totals["last"]) if leaders.n_rows == limit else F.lit(True)
